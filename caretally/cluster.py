@@ -59,14 +59,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether all inputs of ``rows`` are within the broadcast limit."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
 def fits_one_task(rows: DataFrame) -> bool:
-    """Count ``rows`` and tell whether a single task may sort them all."""
-    return rows.count() <= rows_per_task(rows.sparkSession)
+    """Tell whether a single task may sort all of ``rows``, counting them if need be."""
+    return reads_little(rows) or rows.count() <= rows_per_task(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat ``rows`` and tell whether they are within the session's broadcast limit."""
-    limit = _parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limit = _broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -85,6 +92,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
-def _parse_bytes(size: str) -> int:
+def _broadcast_limit(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

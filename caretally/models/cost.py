@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint
+from caretally.cluster import scratch_table
 from caretally.domain import ABOVE_AVERAGE, AT_AVERAGE, BELOW_AVERAGE
 from caretally.functions.numbers import mean, percent_change, ratio, rounded
 from caretally.models.encounters import is_completed
@@ -88,7 +88,7 @@ def cost_per_wrvu(
     employees: DataFrame, encounters: DataFrame, period: Sequence[str] = ()
 ) -> DataFrame:
     """Return each employee with completed visits: output, cost and their peers' benchmarks."""
-    clinicians = checkpoint(clinician_costs(employees, provider_output(encounters, period), period))
+    clinicians = scratch_table(clinician_costs(employees, provider_output(encounters, period), period))
     benchmarks = Lookup(service_line_benchmarks(clinicians, period), [*period, "service_line"])
     cost, median = F.col("cost_per_wrvu"), F.col("service_line_median_cost_per_wrvu")
     return benchmarks.join(clinicians).select(

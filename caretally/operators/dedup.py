@@ -14,7 +14,9 @@ def keep_first(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     Spark applies the limit on both sides of the shuffle, so however many rows a key has, each
     input partition sends at most one of them.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # A sort looks at the first bytes of the first key before anything else, and ids tend to share
+    # those. Leading with a hash settles nearly every comparison there.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, fits_broadcast, shuffle_partitions
+from caretally.cluster import checkpoint, fits_broadcast, reads_little, shuffle_partitions
 
 
 def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -13,6 +13,8 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
     any kind. A key gets one salt for each shuffle partition that its rows in ``skewed`` would
     fill, so only the partners of hot keys are copied. ``skewed`` is read twice.
     """
+    if reads_little(skewed):
+        return skewed.join(other, keys, how)
     hot_keys = F.broadcast(_hot_keys(skewed, keys))
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
@@ -49,8 +51,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: list[str]):
         self.keys = keys
-        self.table = checkpoint(table)
-        self.is_small = fits_broadcast(self.table)
+        if reads_little(table):
+            self.table, self.is_small = table, True
+        else:
+            self.table = checkpoint(table)
+            self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the lookup onto ``rows``, which are the left side. A null key matches nothing."""
