@@ -12,6 +12,7 @@ ROWS_PER_TASK_SETTING = "spark.caretally.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _BYTES_PER_FIELD = 24
+_MOST_TASKS_FOR_SMALL_INPUT = 16
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,7 +61,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Tell, without running a job, whether all inputs of ``rows`` are within the broadcast limit."""
+    """Tell, without running a job, whether all that ``rows`` reads could be broadcast."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
     return size <= _broadcast_limit(rows.sparkSession)
@@ -82,14 +83,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan by ``keys`` if it has so few splits that most cores would sit idle.
+    """Repartition by ``keys`` an input so small that one core would be left to work on it alone.
 
-    An input that is large enough to occupy the cluster comes back as it is, without a shuffle.
+    A larger input has splits of its own and comes back as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    if not reads_little(rows):
         return rows
-    return rows.repartition(cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MOST_TASKS_FOR_SMALL_INPUT), *keys)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

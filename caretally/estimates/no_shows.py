@@ -1,8 +1,8 @@
 """The chance that a booked visit is missed.
 
 A logistic regression gives the odds for the kind of visit: its type and weekday, and the patient's
-age and payer. The provider's record and then the patient's scale those odds by how many visits
-they missed against how many were expected, drawn towards 1 where the record is short.
+age and payer. The provider's record and the patient's each scale those odds by how many visits
+were missed against how many were expected, drawn towards 1 where the record is short.
 
 Each trait has a fixed set of values, so Spark reduces the training visits to a bounded number of
 weighted cells, and the regression costs the same however many visits there are.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint, scratch_table
 from caretally.domain import COMPLETED, NO_SHOW, PAYER_CLASSES, VISIT_TYPES
+from caretally.functions import present
 from caretally.models.encounters import VISIT_KEY
 from caretally.models.patients import AGE_BANDS, age_band, code_or_unknown
 from caretally.operators.joins import Lookup
@@ -41,16 +42,15 @@ def score_visits(encounters: DataFrame, patients: DataFrame, cutoff: date) -> Da
     visits = scratch_table(_describe(encounters, patients))
     in_training = F.col("encounter_date") < cutoff
     visits = visits.withColumn("odds", _fit_odds(visits.where(in_training)))
+    training, scored = visits.where(in_training), visits.where(~in_training).drop(*TRAITS)
     for key, prior in RECORDS.items():
-        factors = Lookup(_record_factors(visits.where(in_training), key, prior), [key])
+        factors = Lookup(_record_factors(training, key, prior), [key])
         adjusted = F.col("odds") * F.coalesce("factor", F.lit(1.0))
-        visits = factors.join(visits).withColumn("odds", adjusted).drop("factor")
+        scored = factors.join(scored).withColumn("odds", adjusted).drop("factor")
     bounded = F.greatest(
         F.least(_probability(), F.lit(1 - LEAST_PROBABILITY)), F.lit(LEAST_PROBABILITY)
     )
-    return visits.where(~in_training).select(
-        *VISIT_KEY, "no_show", bounded.alias("no_show_probability")
-    )
+    return scored.select(*VISIT_KEY, "no_show", bounded.alias("no_show_probability"))
 
 
 def _probability() -> Column:
@@ -72,7 +72,7 @@ def _describe(encounters: DataFrame, patients: DataFrame) -> DataFrame:
         "age_band": age_band("birth_date", "encounter_date"),
         "payer_class": code_or_unknown("payer_class"),
     }
-    listed = [F.when(value.isin(*TRAITS[name]), value).alias(name) for name, value in traits.items()]
+    listed = [F.when(raw.isin(*TRAITS[name]), raw).alias(name) for name, raw in traits.items()]
     described = Lookup(people, ["patient_id"]).join(booked)
     return described.select(*VISIT_KEY, "provider_npi", "no_show", *listed)
 
@@ -105,4 +105,4 @@ def _record_factors(training: DataFrame, key: str, prior: float) -> DataFrame:
     # Decimals add up to the same figure in any order, so reruns agree to the last digit.
     expected = F.sum(_probability().cast("decimal(8,7)")).cast("double")
     factor = (F.count_if("no_show") + prior) / (expected + prior)
-    return training.dropna(subset=key).groupBy(key).agg(factor.alias("factor"))
+    return training.where(present(key)).groupBy(key).agg(factor.alias("factor"))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import present
 from caretally.operators.joins import Lookup
 
 
 def expected_salaries(costs: DataFrame) -> DataFrame:
-    """Fit salary on output by least squares in each service line, and apply the line to each member.
+    """Fit salary on output by least squares in each service line, and apply the fit to its members.
 
     The fit is an aggregate of running moments, so a line of any size is reduced on the map side.
     A service line in which everyone has the same output has no fit.
     """
-    members = costs.select("employee_key", "service_line", "annual_salary", "total_wrvu").dropna(
-        subset=["service_line", "annual_salary"]
+    members = costs.where(present("service_line", "annual_salary")).select(
+        "employee_key", "service_line", "annual_salary", "total_wrvu"
     )
     varies = F.min("total_wrvu") < F.max("total_wrvu")
     fits = members.groupBy("service_line").agg(

@@ -1,5 +1,8 @@
 """Column expressions, all made of Spark's built-in functions."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def present(*columns: str) -> Column:
+    """Tell whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
+    return reduce(and_, [F.col(column).isNotNull() for column in columns])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions import ColumnOrName
+from caretally.functions import ColumnOrName, as_column
 
 # The date formats of visit exports, each with the exact shape that the text must have.
 _DATE_FORMATS = {
@@ -46,5 +46,5 @@ def completed_years(birth: ColumnOrName, day: ColumnOrName) -> Column:
 
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """Take a timestamp without time zone as UTC, whatever the session's time zone is."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    since_epoch = as_column(wall_clock) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

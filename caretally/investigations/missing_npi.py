@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
+from caretally.functions import present
 from caretally.functions.numbers import percent, sum_if, total
 from caretally.models.encounters import VISIT_COLUMNS
 from caretally.operators.frames import ascending, grand_total
@@ -43,6 +44,17 @@ def summary(encounters: DataFrame) -> DataFrame:
     )
 
 
+def recommendation(encounters: DataFrame) -> DataFrame:
+    """Return one row that states the finding, the advice and how many encounters it concerns."""
+    return summary(encounters).select(
+        F.lit("Provider NPIs that filling could not recover").alias("finding"),
+        F.lit(REASON).alias("issue"),
+        "recommendation",
+        F.col("remaining_null_npi").alias("affected_encounters"),
+        "total_encounters",
+    )
+
+
 def providers(encounters: DataFrame) -> DataFrame:
     """Count the encounters without an NPI for each provider name."""
     return _by_provider(encounters.where(_is_missing())).withColumn("reason", F.lit(REASON))
@@ -53,7 +65,7 @@ def other_npis(encounters: DataFrame) -> DataFrame:
 
     The other names are dropped before any list is built.
     """
-    named = encounters.dropna(subset="provider_name")
+    named = encounters.where(present("provider_name"))
     pairs = checkpoint(named.groupBy("provider_name", "provider_npi").count())
     affected = pairs.where(_is_missing()).select("provider_name")
     return (

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.domain import AS_OF
-from caretally.investigations import missing_npi, provider_identity, raw_profiles, workforce
+from caretally.investigations import (
+    cleaning_audits,
+    missing_npi,
+    provider_identity,
+    raw_profiles,
+    workforce,
+)
 from caretally.models.encounters import known_npis
 from caretally.models.layers import Layers
 from caretally.sources.landing import Sources
@@ -18,6 +24,13 @@ def null_npi_summary(
     return missing_npi.summary(Layers(spark, source_dir, warehouse_dir)["stg_encounters"])
 
 
+def null_npi_recommendation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """State the missing NPIs as one finding for a data quality log: issue, advice and extent."""
+    return missing_npi.recommendation(Layers(spark, source_dir, warehouse_dir)["stg_encounters"])
+
+
 def null_npi_providers(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -167,5 +180,28 @@ def npi_formatting_audit(
     return raw_profiles.malformed_npis(layers["raw_encounters"], layers["stg_employees"])
 
 
+def npi_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show for each provider name how many NPIs arrive null or as junk, and what fills them."""
+    return cleaning_audits.npi_gaps(Sources(spark, source_dir).read("raw_encounters"))
+
+
+def npi_repair_impact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the clinicians whose output and cost would change if staging dropped ".0" from NPIs."""
+    layers = Layers(spark, source_dir, warehouse_dir)
+    return cleaning_audits.suffix_repair_impact(layers["raw_encounters"], layers["stg_employees"])
+
+
+def conflicting_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the visits whose raw rows disagree, so that staging has to pick one, and in what."""
+    return cleaning_audits.visit_conflicts(Sources(spark, source_dir).read("raw_encounters"))
+
+
+def salary_parsing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the salary texts that give no usable pay, and how many employees have each."""
+    return cleaning_audits.unusable_salaries(Sources(spark, source_dir).read("raw_employees"))
+
+
 def _unmatched(layers: Layers) -> DataFrame:
     return workforce.unmatched(layers["stg_employees"], layers["stg_encounters"])

@@ -100,7 +100,7 @@ def never_completed(employees: DataFrame, encounters: DataFrame) -> DataFrame:
         )
         .where(F.col("completed") == 0)
     )
-    people = employees.dropna(subset="npi").select("npi", "employee_key", "full_name", "department")
+    people = employees.select("npi", "employee_key", "full_name", "department")
     return salted_join(people, unproductive, ["npi"], "inner").drop("npi", "completed")
 
 

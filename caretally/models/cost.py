@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caretally.cluster import scratch_table
 from caretally.domain import ABOVE_AVERAGE, AT_AVERAGE, BELOW_AVERAGE
+from caretally.functions import present
 from caretally.functions.numbers import mean, percent_change, ratio, rounded
 from caretally.models.encounters import is_completed
 from caretally.operators.frames import ascending
@@ -37,7 +38,7 @@ def clinician_costs(
     employees: DataFrame, output: DataFrame, period: Sequence[str] = ()
 ) -> DataFrame:
     """Set each employee's salary against their NPI's output. Those who share one all get it."""
-    payroll = employees.dropna(subset="npi").select(
+    payroll = employees.where(present("npi")).select(
         "npi", "employee_key", "full_name", "department", "annual_salary", "fte"
     )
     return salted_join(payroll, output, ["npi"], "inner").select(
@@ -57,7 +58,7 @@ def clinician_costs(
 def service_line_benchmarks(clinicians: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Return each named service line's mean and median cost, mean productivity and size."""
     peers = [*period, "service_line"]
-    members = clinicians.dropna(subset="service_line")
+    members = clinicians.where(present("service_line"))
     medians = quantiles(members, peers, "cost_per_wrvu", {"median": 0.5})
     return (
         members.groupBy(*peers)
@@ -79,16 +80,16 @@ def service_line_benchmarks(clinicians: DataFrame, period: Sequence[str] = ()) -
 
 def efficiency_category(cost: Column, median: Column) -> Column:
     """Classify a cost against the peers' median. An unknown cost or median counts as average."""
-    return (
-        F.when(cost < median, ABOVE_AVERAGE).when(cost > median, BELOW_AVERAGE).otherwise(AT_AVERAGE)
-    )
+    category = F.when(cost < median, ABOVE_AVERAGE).when(cost > median, BELOW_AVERAGE)
+    return category.otherwise(AT_AVERAGE)
 
 
 def cost_per_wrvu(
     employees: DataFrame, encounters: DataFrame, period: Sequence[str] = ()
 ) -> DataFrame:
     """Return each employee with completed visits: output, cost and their peers' benchmarks."""
-    clinicians = scratch_table(clinician_costs(employees, provider_output(encounters, period), period))
+    output = provider_output(encounters, period)
+    clinicians = scratch_table(clinician_costs(employees, output, period))
     benchmarks = Lookup(service_line_benchmarks(clinicians, period), [*period, "service_line"])
     cost, median = F.col("cost_per_wrvu"), F.col("service_line_median_cost_per_wrvu")
     return benchmarks.join(clinicians).select(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.functions import present
 from caretally.functions.numbers import parse_currency
 from caretally.functions.text import standardize_text
 from caretally.operators.dedup import keep_first
@@ -31,7 +32,7 @@ def clean_employees(raw: DataFrame) -> DataFrame:
 
 def identified_versions(raw: DataFrame) -> DataFrame:
     """Return the cleaned versions that have an employee id."""
-    return clean_employees(raw.select(*EMPLOYEE_COLUMNS).dropna(subset="employee_id"))
+    return clean_employees(raw.select(*EMPLOYEE_COLUMNS).where(present("employee_id")))
 
 
 def version_order() -> list[Column]:
@@ -56,7 +57,7 @@ def stage_employees(raw: DataFrame, loaded_at: datetime) -> DataFrame:
     """
     return (
         newest_versions(raw)
-        .dropna(subset="fte")
+        .where(present("fte"))
         .select(
             F.col("employee_id").alias("employee_key"),
             *EMPLOYEE_COLUMNS,
@@ -70,7 +71,7 @@ def employment_periods(raw: DataFrame) -> DataFrame:
 
     One version per day is kept first, so the calendar bounds the window over an employee.
     """
-    dated = identified_versions(raw).dropna(subset="last_updated")
+    dated = identified_versions(raw).where(present("last_updated"))
     daily = keep_first(dated, ["employee_id", "last_updated"], version_order())
     timeline = Window.partitionBy("employee_id").orderBy("last_updated")
     state = F.struct(*TRACKED_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.cluster import spread
 from caretally.domain import COMPLETED
+from caretally.functions import present
 from caretally.functions.npi import normalize_npi
 from caretally.functions.numbers import clamp_non_negative
 from caretally.functions.text import standardize_text
@@ -40,7 +41,7 @@ def is_completed() -> Column:
 
 def lacks_key() -> Column:
     """Tell whether a raw row is without its id, patient or date, and so identifies no visit."""
-    return F.greatest(*[F.isnull(column) for column in RAW_VISIT_KEY])
+    return ~present(*RAW_VISIT_KEY)
 
 
 def copy_order() -> list[Column]:
@@ -54,7 +55,7 @@ def known_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
     Every raw row with a name and an NPI votes, even one that staging drops. Junk votes as null and
     can win, so a name that mostly comes with junk is not given an NPI that strayed in.
     """
-    votes = raw.dropna(subset=["provider_name", "provider_npi"]).select(
+    votes = raw.where(present("provider_name", "provider_npi")).select(
         standardize_text("provider_name").alias("provider_name"),
         normalize_npi("provider_npi", strip_float_suffix).alias("known_npi"),
     )
@@ -64,7 +65,7 @@ def known_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
 def clean_encounters(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
     """Drop the rows that identify no visit and clean the rest. Further columns pass through."""
     return (
-        raw.dropna(subset=RAW_VISIT_KEY)
+        raw.where(present(*RAW_VISIT_KEY))
         .withColumnRenamed("patient_mrn", "patient_id")
         .withColumns(
             {
@@ -89,7 +90,7 @@ class EncounterCleaner:
     def __init__(self, extract: DataFrame, strip_float_suffix: bool = False):
         self._strip_float_suffix = strip_float_suffix
         known = known_npis(extract, strip_float_suffix).select("provider_name", "known_npi")
-        self._known = Lookup(known.dropna(), ["provider_name"])
+        self._known = Lookup(known.where(present("known_npi")), ["provider_name"])
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Apply :func:`clean_encounters` and fill the NPIs that are null or junk."""

@@ -7,6 +7,7 @@ runs over those rows, whose number does not grow with the number of visits.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.functions import present
 from caretally.functions.dates import month_of
 from caretally.functions.numbers import percent, ratio
 from caretally.models.encounters import is_completed
@@ -15,7 +16,7 @@ from caretally.models.encounters import is_completed
 def monthly_counts(encounters: DataFrame) -> DataFrame:
     """Count the visits that have a type, and their work, by month, type and status."""
     return (
-        encounters.dropna(subset="visit_type")
+        encounters.where(present("visit_type"))
         .groupBy(
             month_of("encounter_date").alias("encounter_month"), "visit_type", "encounter_status"
         )

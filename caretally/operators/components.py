@@ -7,7 +7,7 @@ number of edges never grows, and a chain of n nodes takes about log n passes rat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint
+from caretally.cluster import scratch_table
 from caretally.operators.joins import Lookup
 
 
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     while True:
-        edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+        # A checkpoint would keep Spark's size estimate, which every join of every pass squares.
+        edges = scratch_table(edges.where(F.col("high") != F.col("low")).distinct())
         neighbourhoods = Lookup(_neighbourhoods(edges), ["node"])
         # Every component is a star once no node has a smaller neighbour beside another one.
         unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)

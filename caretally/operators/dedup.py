@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
+from caretally.functions import present
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup
 
@@ -31,7 +32,7 @@ def most_frequent(rows: DataFrame, key: str, value: str, count: str) -> DataFram
 
 def repeated_rows(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Return the rows whose non-null key is on several rows, with their number in ``count``."""
-    keyed = rows.dropna(subset=keys)
+    keyed = rows.where(present(*keys))
     repeated = keyed.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)
     return Lookup(repeated, keys).join(keyed, "inner").select(*rows.columns, count)
 

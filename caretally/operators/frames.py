@@ -24,6 +24,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """Return a few Python tuples as a frame, without the Python workers of ``createDataFrame``."""
+    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the rows apart once frames are stacked."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

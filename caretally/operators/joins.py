@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint, fits_broadcast, reads_little, shuffle_partitions
 
+# A salt gets a quarter of a partition's fair share, because several may hash to the same one.
+_SALTS_PER_PARTITION = 4
+
 
 def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join on ``keys``, dealing the rows of each hot key out over several tasks.
 
     ``other`` must have a bounded number of rows per key, and ``how`` be an inner or left join of
-    any kind. A key gets one salt for each shuffle partition that its rows in ``skewed`` would
-    fill, so only the partners of hot keys are copied. ``skewed`` is read twice.
+    any kind. A key gets salts in proportion to its rows in ``skewed``, so only the partners of hot
+    keys are copied. Finding them takes a further pass over ``skewed``, unless it is tiny.
     """
     if reads_little(skewed):
         return skewed.join(other, keys, how)
@@ -22,7 +25,7 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
 
     # The partition number separates exact copies. Unlike a random number or a row's position it
     # is the same when a lost task runs again, so a retry can neither drop nor double a row.
-    origin = F.xxhash64(F.spark_partition_id(), *skewed.columns)
+    origin = F.hash(*skewed.columns).cast("long") + F.spark_partition_id()
     salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(origin, "_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
 
@@ -32,21 +35,24 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Find the keys that have more than one shuffle partition's fair share of the rows.
+    """Find the keys that have more rows than one salt should take, and their number of salts.
 
-    There are fewer such keys than partitions, at two numbers each, so the result can be broadcast.
+    Only so many keys can exceed a fixed share of all rows. The result thus has a few rows of two
+    numbers per shuffle partition at most, whatever the size of the data, and can be broadcast.
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_digest")).count()
-    fair_share = sizes.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
-    salts = F.least("count", F.ceil(F.col("count") / fair_share))
+    shares = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    rows_per_salt = sizes.agg(F.ceil(F.sum("count") / shares)).scalar()
+    salts = F.ceil(F.col("count") / rows_per_salt)
     return sizes.select("_digest", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to join onto larger tables.
+    """A table with one row per key, to join onto larger tables.
 
-    Within the session's broadcast limit it is broadcast and the larger table does not move.
-    Beyond the limit the join is a :func:`salted_join`.
+    Unless everything that it is made from is small, it is computed once and measured. Within the
+    session's broadcast limit it is broadcast and the larger table does not move. Beyond the limit
+    the join is a :func:`salted_join`.
     """
 
     def __init__(self, table: DataFrame, keys: list[str]):

@@ -15,7 +15,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, spread
+from caretally.cluster import scratch_table, shuffle_partitions
+from caretally.functions import present
 from caretally.operators.frames import union_all
 from caretally.operators.joins import Lookup, salted_join
 
@@ -45,7 +46,7 @@ def edit_distance_join(
 
 def _whole_texts(texts: DataFrame) -> DataFrame:
     """Start all texts in one block, with all of each text still to be compared."""
-    texts = texts.toDF("text").dropna()
+    texts = texts.toDF("text").where(present("text"))
     return texts.select("text", F.lit(0).alias("block"), F.col("text").alias("rest"))
 
 
@@ -81,7 +82,8 @@ def _split_blocks(texts: DataFrame, edits: int, max_growth: int) -> DataFrame:
     pieces = [F.substr("rest", start + 1, end - start) for start, end in spans]
     kept, left_out = pieces[::2], pieces[1::2]
     return (
-        spread(checkpoint(texts.distinct()), "text")
+        scratch_table(texts.distinct())
+        .repartition(shuffle_partitions(texts.sparkSession), "text")
         .withColumn("length", F.length("rest"))
         .withColumn("choice", F.explode(F.lit(choices)))
         .withColumn("growth", F.explode(F.lit(growths)))
@@ -105,9 +107,10 @@ def _crowded_blocks(candidates: DataFrame, edits: int, block_size: int) -> DataF
 
 
 def _close_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
+    # Spark sizes both sides by their texts, not by their many blocks, and would broadcast one.
     pairs = salted_join(
         probes.select("block", F.col("text").alias("probe")),
-        candidates.select("block", F.col("text").alias("candidate")),
+        candidates.select("block", F.col("text").alias("candidate")).hint("merge"),
         ["block"],
         "inner",
     )

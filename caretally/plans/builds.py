@@ -1,15 +1,15 @@
 """Full builds of all models, with or without tests between the layers."""
 
-from collections.abc import Iterator
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.functions.numbers import total
 from caretally.models.layers import MODELS, RAW_TABLES, STAGING, Build, Layers, publish_view
-from caretally.operators.frames import labelled, union_all
+from caretally.operators.frames import labelled, literal_rows, union_all
 from caretally.quality.column_tests import DECLARED_TESTS, run_tests
 from caretally.quality.suites import audit_all
 
@@ -26,9 +26,6 @@ class GateResult(NamedTuple):
     failed_tests: int | None = None
 
 
-GATE_RESULT_SCHEMA = "relation string, status string, row_count long, failed_tests long"
-
-
 def build_and_audit(build: Build, as_of: date) -> DataFrame:
     """Publish all models and the four check suites, and count the rows that each now gives.
 
@@ -48,29 +45,25 @@ def build_and_audit(build: Build, as_of: date) -> DataFrame:
     )
 
 
-def gated_build(build: Build, mode: str) -> Iterator[GateResult]:
+def gated_build(build: Build, mode: str) -> DataFrame:
     """Test the sources, then publish and test each model unless something upstream is in error.
 
     A skipped model keeps its earlier version; one that fails its own tests stays published.
     """
     if mode not in BUILD_MODES:
         raise ValueError(f"Unknown build mode: {mode}")
-    blocked = set()
+    results: dict[str, GateResult] = {}
     for name in [*RAW_TABLES, *MODELS]:
-        if name in MODELS and blocked.intersection(MODELS[name].inputs):
-            blocked.add(name)
-            yield GateResult(name, "skipped")
+        inputs = MODELS[name].inputs if name in MODELS else ()
+        if any(results[upstream].status in ("error", "skipped") for upstream in inputs):
+            results[name] = GateResult(name, "skipped")
             continue
         rows = build.publish(name) if name in MODELS else build.layers[name]
         failed = sum(not test.passed for test in run_tests(rows, DECLARED_TESTS[name]).collect())
-        if not failed:
-            status = "pass"
-        elif name in BUILD_MODES[mode]:
-            status = "warn"
-        else:
-            status = "error"
-            blocked.add(name)
-        yield GateResult(name, status, rows.count(), failed)
+        severity = "warn" if name in BUILD_MODES[mode] else "error"
+        results[name] = GateResult(name, severity if failed else "pass", rows.count(), failed)
+    schema = StructType.fromDDL("relation string, status string, row_count long, failed_tests long")
+    return literal_rows(build.warehouse.spark, schema, results.values())
 
 
 def cluster_contents(layers: Layers) -> DataFrame:

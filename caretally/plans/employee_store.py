@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import rows_per_task
+from caretally.functions import present
 from caretally.models.employees import (
     EMPLOYEE_COLUMNS,
     identified_versions,
@@ -37,7 +38,7 @@ class EmployeeStore:
 
     def dimension(self, buckets: list[str] | None = None, version: int | None = None) -> DataFrame:
         """Return the current employees, or those of some buckets or of an earlier version."""
-        return self.table.read(buckets, version).dropna(subset="fte")
+        return self.table.read(buckets, version).where(present("fte"))
 
     def changes_since(self, version: int, buckets: list[str]) -> DataFrame:
         """Return who was inserted, updated or removed; the removed with their last values."""

@@ -14,7 +14,7 @@ from caretally.sources.warehouse import Table, Warehouse
 
 
 def latest_load_first() -> list[Column]:
-    """Order a visit's rows by arrival, latest first. The extract's row, without a stamp, is last."""
+    """Order a visit's rows by arrival, latest first. The extract's row has no stamp and is last."""
     return [F.desc_nulls_last("received_at"), F.desc_nulls_last("load_row_id")]
 
 

@@ -38,12 +38,12 @@ def build_with_test_gates(
 ) -> DataFrame:
     """Build and test model by model, skipping whatever depends on a failed test.
 
-    There is one build per mode: ``strict``, or ``warn_sources`` to go on past faults in the sources.
+    Each mode is a build of its own: ``strict``, or ``warn_sources`` to go on past faulty sources.
     """
 
     def report(mode: str) -> DataFrame:
-        results = list(builds.gated_build(Build(spark, source_dir, warehouse_dir, loaded_at), mode))
-        return labelled(spark.createDataFrame(results, builds.GATE_RESULT_SCHEMA), build_mode=mode)
+        build = Build(spark, source_dir, warehouse_dir, loaded_at)
+        return labelled(builds.gated_build(build, mode), build_mode=mode)
 
     return union_all(map(report, modes))
 

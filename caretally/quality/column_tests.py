@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.domain import EFFICIENCY_CATEGORIES, QUARTILES, STATUSES, VISIT_TYPES
+from caretally.functions import present
 from caretally.operators.frames import aggregate_to_rows, labelled, union_all
 
 EVERY_COLUMN = ("*",)
@@ -130,7 +131,7 @@ def failing_values(rows: DataFrame, tests: ColumnTests) -> DataFrame:
 
     return (
         rows.select(F.inline(F.array(*[suspect(*test) for test in tests.value_tests])))
-        .dropna(subset="failing_value")
+        .where(present("failing_value"))
         .groupBy("column_name", "test_name", "failing_value")
         .agg(F.count("*").alias("row_count"))
         .where((F.col("test_name") != "unique") | (F.col("row_count") > 1))
@@ -141,10 +142,7 @@ def failing_rows(rows: DataFrame, tests: ColumnTests) -> DataFrame:
     """Return each row once for every not-null test that it fails, with that ``column_name``."""
     required = _required(rows, tests)
     nulls = F.array_compact(F.array(*[F.when(F.isnull(c), F.lit(c)) for c in required]))
-    any_null = F.lit(False)
-    for column in required:
-        any_null |= F.isnull(column)
-    return rows.where(any_null).select(F.explode(nulls).alias("column_name"), "*")
+    return rows.where(~present(*required)).select(F.explode(nulls).alias("column_name"), "*")
 
 
 def failing_source_rows(relation: str, raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import present
 from caretally.functions.dates import month_of
 from caretally.functions.npi import is_well_formed_npi
 from caretally.functions.numbers import percent
@@ -24,7 +25,7 @@ from caretally.operators.frames import aggregate_to_rows, union_all
 def dropped_employees(raw: DataFrame) -> DataFrame:
     """Return the raw rows that staging drops, untouched, with the reason as ``outcome``."""
     key = ["employee_id"]
-    versions = clean_employees(_with_original(raw.dropna(subset=key)))
+    versions = clean_employees(_with_original(raw.where(present(*key))))
     without_fte = keep_first(versions, key, version_order()).where(F.isnull("fte"))
     return union_all(
         [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.domain import ABOVE_AVERAGE, BELOW_AVERAGE
+from caretally.functions import present
 from caretally.functions.numbers import exact
 from caretally.models.cost import cheapest_first
 from caretally.operators.frames import ascending
@@ -71,8 +72,8 @@ def compensation_levels(costs: DataFrame) -> DataFrame:
 
 def cost_outliers(costs: DataFrame, factor: float) -> DataFrame:
     """Return those whose cost is over ``factor`` interquartile ranges beyond a line's quartiles."""
-    known = costs.select("employee_key", "full_name", "service_line", "cost_per_wrvu").dropna(
-        subset=["service_line", "cost_per_wrvu"]
+    known = costs.where(present("service_line", "cost_per_wrvu")).select(
+        "employee_key", "full_name", "service_line", "cost_per_wrvu"
     )
     quartiles = quantiles(known, ["service_line"], "cost_per_wrvu", {"q1": 0.25, "q3": 0.75})
     reach = (F.col("q3") - F.col("q1")) * Decimal(str(factor))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
+from caretally.functions import present
 from caretally.functions.dates import days_between, month_of
 from caretally.functions.numbers import sum_if
 from caretally.models.encounters import is_completed
@@ -20,7 +21,7 @@ def drilldown(employees: DataFrame, encounters: DataFrame) -> DataFrame:
 
     Every visit counts once: a shared NPI goes to the line of the employee with the least key.
     """
-    holders = keep_first(employees.dropna(subset="npi"), ["npi"], ascending("employee_key"))
+    holders = keep_first(employees.where(present("npi")), ["npi"], ascending("employee_key"))
     lines = holders.select(
         F.col("npi").alias("provider_npi"), F.col("department").alias("service_line")
     )
@@ -51,7 +52,7 @@ def output_by_line_at_the_time(
     that the cost mart shows under another line. Visits are summed per NPI and day first, so a
     period meets at most one row per day however busy the provider is.
     """
-    current = employees.dropna(subset="npi").select(
+    current = employees.where(present("npi")).select(
         "employee_id", "npi", F.col("department").alias("current_line")
     )
     postings = periods.join(current, "employee_id").select(

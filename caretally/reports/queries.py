@@ -151,6 +151,13 @@ def service_line_productivity(
     return service_lines.productivity(Layers(spark, source_dir, warehouse_dir)[_COSTS])
 
 
+def service_line_quartiles(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Give the quartiles of cost and of productivity in each service line, for box plots."""
+    return service_lines.box_plots(Layers(spark, source_dir, warehouse_dir)[_COSTS])
+
+
 def compensation_matrix(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -52,6 +52,14 @@ def productivity(costs: DataFrame) -> DataFrame:
     )
 
 
+def box_plots(costs: DataFrame) -> DataFrame:
+    """Give the extremes and exact quartiles of cost and of productivity in each line."""
+    fractions = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
+    values = costs.unpivot(_LINE, ["cost_per_wrvu", "wrvu_per_fte"], "measure_name", "value")
+    boxes = quantiles(values, [*_LINE, "measure_name"], "value", fractions)
+    return boxes.withColumns({name: rounded(name) for name in fractions})
+
+
 def pay_by_category(costs: DataFrame) -> DataFrame:
     """Give mean salary, output and cost for each line and efficiency category."""
     return costs.groupBy(*_LINE, "efficiency_category").agg(

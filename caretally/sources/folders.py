@@ -16,9 +16,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """List the files and folders directly inside, in order."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        """List the folders directly inside, in order."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def has(self, name: str) -> bool:
         """Tell whether a file or folder of that name is inside."""
@@ -42,3 +44,6 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
             raise FileExistsError(f"{self.location}/{name}")
+
+    def _entries(self) -> list:
+        return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []

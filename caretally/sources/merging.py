@@ -51,11 +51,16 @@ def _winning_arrivals(
 ) -> DataFrame:
     """Return the arrivals that are new or beat the stored row; ``_replaces`` tells which.
 
-    Each side has one row per key, so a key has at most two rivals.
+    Each side has one row per key, so a key has at most two rivals. Only their keys and the columns
+    in ``order`` take part, which keeps the rest of the stored table from being read.
     """
     rivals = stored.withColumn("_stored", F.lit(True)).unionByName(
         arrivals.withColumn("_stored", F.lit(False))
     )
-    rivals = rivals.withColumn("_replaces", F.max("_stored").over(Window.partitionBy(*keys)))
-    winners = keep_first(rivals, keys, [*order, F.desc("_stored")])
-    return winners.where(~F.col("_stored")).drop("_stored")
+    contest = Window.partitionBy(*keys).orderBy(*order, F.desc("_stored"))
+    verdicts = rivals.select(
+        *keys,
+        ((F.row_number().over(contest) == 1) & ~F.col("_stored")).alias("_wins"),
+        F.lead("_stored", default=False).over(contest).alias("_replaces"),
+    )
+    return arrivals.join(verdicts.where("_wins").drop("_wins"), keys)

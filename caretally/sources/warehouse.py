@@ -12,7 +12,7 @@ A table has one writer at a time, and any number of readers.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,6 +174,14 @@ class Warehouse:
         """Return the table of that name, whether or not it has been written."""
         return Table(self.spark, f"{self.location}/{name}", partition)
 
+    def tables(self) -> Iterator[Table]:
+        """Find every table that has been written here or in an area within."""
+        for name in Folder(self.spark, self.location).subfolders():
+            if (table := self.table(name)).exists():
+                yield table
+            else:
+                yield from self.area(name).tables()
+
     def area(self, name: str) -> "Warehouse":
         """Return a subfolder, for a job that keeps tables of its own."""
         return Warehouse(self.spark, f"{self.location}/{name}")
