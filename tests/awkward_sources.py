@@ -20,7 +20,9 @@ SALARIES = [
 ]
 NAMES = [None, "", "  ", "ÅS, ØRN", "ås, ørn", "DOE, JO\t", "DOE, JO\xa0", "o'neil-ray (locum) x"]
 LINES = [None, "", " Family ", "family", "Oncology", "Émergency", "Zoo", "Solo", "😀", "Ａ"]
-TITLES = [None, "", "Physician", " physician asst", "Admin Manager", "manager", "Art Director", "RN"]
+TITLES = [None, "", "Physician", " physician asst", "Admin Manager", "manager", "Director", "RN"]
+WORKERS = [None, "employee ", "Contingent Worker", "contingent_worker"]
+BIRTHS = [None, "1900-01-01", "2004-02-29", "1958-07-01", "1983-03-01", "2015-05-05", "2120-01-01"]
 TYPES = [None, "", "New Patient", " procedure", "TELEHEALTH ", "Télésanté", "Office"]
 STATUSES = [None, "", "Cancelled", "No-Show", " no-show", "Pending", "Completed\t"]
 AMOUNTS = [None, "0", "-1.25", "0.01", "0.5", "1", "1.33", "2.25", "8"]
@@ -60,7 +62,7 @@ def awkward_tables(seed):
             "full_name": mostly(" Jo Doe", NAMES, 0.7),
             "npi": mostly(rng.choice(NPIS), [*ODD_NPIS, *[NPIS[0]] * 9, "7", "0"], 0.7),
             "job_title": rng.choice(TITLES),
-            "worker_type": rng.choice([None, "employee ", "Contingent Worker", "contingent_worker"]),
+            "worker_type": rng.choice(WORKERS),
             "department": mostly("Family", LINES, 0.5),
             "cost_center": rng.choice([None, " CC", "CC"]),
             "fte": mostly("1", [None, "0", "-0.5", "0.5", "0.6", "0.8", "2", "2.5"], 0.4),
@@ -109,7 +111,6 @@ def awkward_tables(seed):
     version_key = ("employee_id", "last_updated")
     employees, hires = [employee() for _ in range(260)], [employee() for _ in range(60)]
     visits, new_visits = [encounter() for _ in range(2500)], [encounter() for _ in range(150)]
-    births = [None, "1900-01-01", "2004-02-29", "1958-07-01", "1983-03-01", "2015-05-05", "2120-01-01"]
     return {
         "raw_employees": employees + with_rivals(employees, employee, version_key, 60),
         "raw_encounters": visits + with_rivals(visits, encounter, visit_key, 400),
@@ -124,7 +125,7 @@ def awkward_tables(seed):
         "patients": [
             (
                 mrn,
-                rng.choice(births),
+                rng.choice(BIRTHS),
                 rng.choice([None, "", "F", " m"]),
                 rng.choice([None, " ", "Commercial", "SELF-PAY "]),
             )

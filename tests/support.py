@@ -7,14 +7,18 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretally.catalog import sql_statement
+from caretally.sources.folders import Folder
 from caretally.sources.schemas import SCHEMAS
 
 
@@ -149,6 +153,36 @@ def assert_matches_sql(result, name, source_dir, compare=assert_same_rows):
     compare(rows_of(result), cursor.fetchall())
 
 
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(table_name):
+    """Stop a job once it has written files for that table, just before they would take effect."""
+    create_text = Folder.create_text
+
+    def interrupt(folder, name, text):
+        if folder.location.endswith(f"/{table_name}/versions"):
+            raise Interrupted
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", interrupt):
+        with pytest.raises((Interrupted, StreamingQueryException)) as stop:
+            yield
+    assert stop.type is Interrupted or "Interrupted" in str(stop.value)
+
+
+def edit_distance(a, b):
+    """The textbook dynamic program, over code points."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        previous, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(previous[j] + 1, row[-1] + 1, previous[j - 1] + (x != y)))
+    return row[-1]
+
+
 def plan_of(result):
     """Return the physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
