@@ -10,23 +10,30 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.catalog import Query, queries
+from caretally.domain import AS_OF
 from caretally.models.layers import MODELS, Layers, publish_view
+from caretally.quality.suites import audit_all
 from caretally.session import create_session
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
 
 
 def sql(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, statement: str
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    statement: str,
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """Run Spark SQL in which the sources, the models and the check suites are views."""
-    layers, named = Layers(spark, source_dir, warehouse_dir), re.findall(r"\w+", statement.lower())
-    suites = {n: query for n, query in queries("quality").items() if n.startswith("quality_checks")}
-    for name in dict.fromkeys(named):
-        if name in SCHEMAS or name in MODELS:
-            publish_view(name, layers[name])
-        elif name in suites:
-            publish_view(name, suites[name](spark, source_dir, warehouse_dir))
+    """Run Spark SQL in which the sources, the models and the four check suites are views."""
+    layers = Layers(spark, source_dir, warehouse_dir)
+    words = set(re.findall(r"\w+", statement.lower()))
+    views = {name: layers[name] for name in [*SCHEMAS, *MODELS] if name in words}
+    if any(word.startswith("quality_checks_") for word in words):
+        views |= audit_all(layers, as_of)
+    for name, rows in views.items():
+        publish_view(name, rows)
     return spark.sql(statement)
 
 
@@ -85,7 +92,10 @@ def _option(parameter: inspect.Parameter) -> dict:
         form = {"type": {date: date.fromisoformat, datetime: _instant}.get(kind, kind)}
     if parameter.default is parameter.empty:
         return form | {"required": True}
-    return form | {"default": parameter.default, "help": "default: %(default)s"}
+    # Only the command line reads the clock, so that a scheduled run needs no dates.
+    now = datetime.now(timezone.utc).replace(microsecond=0)
+    default = {"as_of": now.date(), "loaded_at": now}.get(parameter.name, parameter.default)
+    return form | {"default": default, "help": "default: %(default)s"}
 
 
 def _instant(text: str) -> datetime:

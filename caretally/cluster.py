@@ -12,6 +12,7 @@ ROWS_PER_TASK_SETTING = "spark.caretally.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _BYTES_PER_FIELD = 24
+_SMALL_INPUT_BYTES = 16 * 1024**2
 _MOST_TASKS_FOR_SMALL_INPUT = 16
 
 
@@ -61,10 +62,13 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Tell, without running a job, whether all that ``rows`` reads could be broadcast."""
+    """Tell, without running a job, whether all inputs of ``rows`` are a few megabytes at most.
+
+    They must also be within the session's broadcast limit, so lowering that turns shortcuts off.
+    """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= _broadcast_limit(rows.sparkSession)
+    return size <= min(_SMALL_INPUT_BYTES, _broadcast_limit(rows.sparkSession))
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from caretally.domain import COMPLETED, NO_SHOW, PAYER_CLASSES, VISIT_TYPES
 from caretally.functions import present
 from caretally.models.encounters import VISIT_KEY
 from caretally.models.patients import AGE_BANDS, age_band, code_or_unknown
-from caretally.operators.joins import Lookup
+from caretally.operators.joins import Lookup, salted_join
 
 # The traits of a visit, and the values of each that get a coefficient.
 TRAITS = {
@@ -73,7 +73,7 @@ def _describe(encounters: DataFrame, patients: DataFrame) -> DataFrame:
         "payer_class": code_or_unknown("payer_class"),
     }
     listed = [F.when(raw.isin(*TRAITS[name]), raw).alias(name) for name, raw in traits.items()]
-    described = Lookup(people, ["patient_id"]).join(booked)
+    described = salted_join(booked, people, ["patient_id"], "left")
     return described.select(*VISIT_KEY, "provider_npi", "no_show", *listed)
 
 

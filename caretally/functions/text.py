@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from caretally.functions import ColumnOrName, as_column
 
-_CASES = {
-    "upper": F.upper,
-    "lower": F.lower,
-    "title": lambda text: F.initcap(F.lower(text)),
-}
+_CASES = {"upper": F.upper, "lower": F.lower, "title": F.lower}
 
 # A comma-separated field: wholly quoted with inner quotes doubled, or free of quotes and commas.
 # The quantifiers are possessive so that long fields neither backtrack nor exhaust the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def standardize_text(text: ColumnOrName, case: str | None = None) -> Column:
-    """Trim outer spaces, then apply ``upper``, ``lower`` or ``title`` case if one is named.
+def change_case(text: ColumnOrName, case: str) -> Column:
+    """Map text to ``upper``, ``lower`` or ``title`` case, in which only a space starts a word.
 
-    Tabs and no-break spaces stay. In title case only a space starts a new word.
+    Under the default collation Spark maps non-ASCII text by the rules of the JVM's locale. The
+    Unicode collation gives the same result on every machine.
     """
+    mapped = F.collate(_CASES[case](F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.initcap(mapped) if case == "title" else mapped
+
+
+def standardize_text(text: ColumnOrName, case: str | None = None) -> Column:
+    """Trim outer spaces, but no other white space, and change the case if a known one is named."""
     trimmed = F.trim(text)
-    return _CASES[case](trimmed) if case in _CASES else trimmed
+    return change_case(trimmed, case) if case in _CASES else trimmed
 
 
 def delete_characters(text: ColumnOrName, characters: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.cluster import checkpoint
 from caretally.functions import present
 from caretally.functions.npi import normalize_npi
 from caretally.functions.numbers import exact, parse_currency
@@ -44,7 +45,7 @@ def suffix_repair_impact(raw: DataFrame, employees: DataFrame) -> DataFrame:
     """
 
     def costs(prefix: str, strip_float_suffix: bool) -> DataFrame:
-        visits = EncounterCleaner(raw, strip_float_suffix).visits(raw)
+        visits = EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
         figures = [F.col(name).alias(prefix + name) for name in ("total_wrvu", "cost_per_wrvu")]
         return clinician_costs(employees, provider_output(visits)).select("employee_key", *figures)
 
@@ -65,7 +66,8 @@ def visit_conflicts(raw: DataFrame) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(column) != F.max(column)), F.lit(column))
 
-    rivals = EncounterCleaner(raw).clean(repeated_rows(raw, RAW_VISIT_KEY, "row_count"))
+    repeated = checkpoint(repeated_rows(raw, RAW_VISIT_KEY, "row_count"))
+    rivals = EncounterCleaner.for_extract(raw).clean(repeated)
     return (
         rivals.groupBy(*VISIT_KEY, "row_count")
         .agg(

@@ -1,6 +1,6 @@
 """The staged encounters that still lack an NPI after filling, and so match no employee."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
@@ -9,7 +9,7 @@ from caretally.functions.numbers import percent, sum_if, total
 from caretally.models.encounters import VISIT_COLUMNS
 from caretally.operators.frames import ascending, grand_total
 from caretally.operators.joins import Lookup, salted_join
-from caretally.operators.ranking import running_total
+from caretally.operators.ranking import ranked, running_total
 
 RECOMMENDATION = (
     "Encounters without an NPI match no employee. Leave them out of provider-level metrics."
@@ -138,16 +138,12 @@ def top_providers(encounters: DataFrame, size: int) -> DataFrame:
     """Rank the ``size`` provider names with the most missing NPIs."""
     affected = checkpoint(_by_provider(encounters).where(F.col("null_npi_count") > 0))
     order = [F.desc("null_npi_count"), *ascending("provider_name")]
-    return (
-        affected.orderBy(*order)
-        .limit(size)
-        .withColumn("all_missing", grand_total(affected, "null_npi_count"))
-        .select(
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
-            "provider_name",
-            "encounter_count",
-            "null_npi_count",
-            F.col("pct_null").alias("pct_null_for_provider"),
-            percent("null_npi_count", "all_missing").alias("pct_of_total_null_npi"),
-        )
+    top = ranked(affected.orderBy(*order).limit(size), [], order, "rank")
+    return top.withColumn("all_missing", grand_total(affected, "null_npi_count")).select(
+        "rank",
+        "provider_name",
+        "encounter_count",
+        "null_npi_count",
+        F.col("pct_null").alias("pct_null_for_provider"),
+        percent("null_npi_count", "all_missing").alias("pct_of_total_null_npi"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
 from caretally.functions.npi import is_well_formed_npi, normalize_npi
-from caretally.functions.text import standardize_text
+from caretally.functions.text import change_case, standardize_text
 from caretally.operators.components import connected_components
 from caretally.operators.dedup import keep_first
 from caretally.operators.frames import ascending
@@ -23,11 +23,11 @@ def suggest_npis(encounters: DataFrame, known_npis: DataFrame, max_distance: int
         encounters.where(has_name & F.isnull("provider_npi"))
         .groupBy("provider_name")
         .agg(F.count("*").alias("null_npi_count"))
-        .withColumn("probe", F.upper("provider_name"))
+        .withColumn("probe", change_case("provider_name", "upper"))
     )
     best_attested = [F.desc("npi_frequency"), *ascending("matched_name")]
     names = known_npis.where(has_name & is_well_formed_npi("known_npi")).select(
-        F.upper("provider_name").alias("candidate"),
+        change_case("provider_name", "upper").alias("candidate"),
         F.col("provider_name").alias("matched_name"),
         F.col("known_npi").alias("suggested_npi"),
         "npi_frequency",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.dates import days_between
 from caretally.functions.numbers import mean, percent
+from caretally.functions.text import change_case
 from caretally.models.encounters import is_completed
 from caretally.operators.frames import grand_total
 from caretally.operators.joins import salted_join
@@ -128,4 +129,4 @@ def physician_fte_levels(employees: DataFrame) -> DataFrame:
 
 
 def _title_has(word: str) -> Column:
-    return F.upper("job_title").contains(word)
+    return change_case("job_title", "upper").contains(word)

@@ -82,15 +82,20 @@ def clean_encounters(raw: DataFrame, strip_float_suffix: bool = False) -> DataFr
 
 
 class EncounterCleaner:
-    """Cleans rows and fills their missing NPIs from what one extract says about each provider.
+    """Cleans rows and fills their missing NPIs from a table of :func:`known_npis`.
 
-    The extract is read once, so the same cleaner can serve any number of later loads.
+    The table is measured once, so the same cleaner can serve any number of loads.
     """
 
-    def __init__(self, extract: DataFrame, strip_float_suffix: bool = False):
+    def __init__(self, known: DataFrame, strip_float_suffix: bool = False):
         self._strip_float_suffix = strip_float_suffix
-        known = known_npis(extract, strip_float_suffix).select("provider_name", "known_npi")
-        self._known = Lookup(known.where(present("known_npi")), ["provider_name"])
+        usable = known.where(present("known_npi")).select("provider_name", "known_npi")
+        self._known = Lookup(usable, ["provider_name"])
+
+    @classmethod
+    def for_extract(cls, raw: DataFrame, strip_float_suffix: bool = False) -> "EncounterCleaner":
+        """Return a cleaner that fills in the NPIs that the rows of ``raw`` vote for."""
+        return cls(known_npis(raw, strip_float_suffix), strip_float_suffix)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Apply :func:`clean_encounters` and fill the NPIs that are null or junk."""
@@ -108,7 +113,7 @@ def stage_encounters(
 ) -> DataFrame:
     """Return one cleaned row per visit, with missing NPIs filled from the provider's name."""
     return (
-        EncounterCleaner(raw, strip_float_suffix)
+        EncounterCleaner.for_extract(raw, strip_float_suffix)
         .visits(raw)
         .select(
             F.col("encounter_id").alias("encounter_key"),

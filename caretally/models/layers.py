@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.cluster import checkpoint, scratch_table
+from caretally.cluster import scratch_table
 from caretally.domain import LOADED_AT
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
@@ -74,7 +74,7 @@ class Layers:
         self.sources = Sources(spark, source_dir)
         self._built = Warehouse(spark, warehouse_dir) if warehouse_dir else None
         self._loaded_at = loaded_at
-        self._stage_once = False
+        self._kept: set[str] = set()
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -92,9 +92,9 @@ class Layers:
         run_time = [self._loaded_at] if model.layer == STAGING else []
         return model.transform(*[self[upstream] for upstream in model.inputs], *run_time)
 
-    def stage_once(self) -> "Layers":
-        """Set the staged encounters aside on first use, for a job that reads them several times."""
-        self._stage_once = True
+    def keep(self, *names: str) -> "Layers":
+        """Set these models aside when first computed, for a job that reads them several times."""
+        self._kept.update(names)
         return self
 
     def _obtain(self, name: str) -> DataFrame:
@@ -103,10 +103,7 @@ class Layers:
         if self._built and (table := self._built.table(name)).exists():
             return table.read()
         rows = self.compute(name)
-        if name == "stg_encounters" and self._stage_once:
-            return scratch_table(rows)
-        # Intermediate models are small next to their inputs, and are mostly read several times.
-        return checkpoint(rows) if MODELS[name].layer == INTERMEDIATE else rows
+        return scratch_table(rows) if name in self._kept else rows
 
 
 class Build:
@@ -143,7 +140,9 @@ class Build:
         return self.layers[name]
 
     def publish_all(self, clustered: bool = False) -> Layers:
-        """Publish all six models in the order of their dependencies."""
+        """Publish all six models in order, or none if a source is missing or lacks a column."""
+        for name in RAW_TABLES:
+            publish_view(name, self.layers[name])
         for name in MODELS:
             self.publish(name, clustered)
         return self.layers

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         # A checkpoint would keep Spark's size estimate, which every join of every pass squares.
         edges = scratch_table(edges.where(F.col("high") != F.col("low")).distinct())
-        neighbourhoods = Lookup(_neighbourhoods(edges), ["node"])
+        neighbourhoods = Lookup(_neighbourhoods(edges), ["node"], row_count="degree")
         # Every component is a star once no node has a smaller neighbour beside another one.
         unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
         if neighbourhoods.table.where(unsettled).isEmpty():
@@ -42,6 +42,7 @@ def _large_star(edges: DataFrame, neighbourhoods: Lookup) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of those neighbours."""
-    least = Lookup(edges.groupBy("high").agg(F.min("low").alias("least")), ["high"])
+    smaller = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    least = Lookup(smaller, ["high"], row_count="degree")
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return least.join(edges, "inner").select(follower.alias("high"), F.col("least").alias("low"))

@@ -34,7 +34,7 @@ def repeated_rows(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Return the rows whose non-null key is on several rows, with their number in ``count``."""
     keyed = rows.where(present(*keys))
     repeated = keyed.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)
-    return Lookup(repeated, keys).join(keyed, "inner").select(*rows.columns, count)
+    return Lookup(repeated, keys, row_count=count).join(keyed, "inner").select(*rows.columns, count)
 
 
 def surplus_rows(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins for keys of which one may be on a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint, fits_broadcast, reads_little, shuffle_partitions
@@ -18,10 +18,15 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
     """
     if reads_little(skewed):
         return skewed.join(other, keys, how)
-    hot_keys = F.broadcast(_hot_keys(skewed, keys))
+    return _join_with_salts(skewed, other, keys, how, _hot_keys(skewed, keys, F.lit(1)))
 
+
+def _join_with_salts(
+    skewed: DataFrame, other: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_digest", F.xxhash64(*keys)).join(hot_keys, "_digest", "left")
+        digested = rows.withColumn("_digest", F.xxhash64(*keys))
+        return digested.join(F.broadcast(hot_keys), "_digest", "left")
 
     # The partition number separates exact copies. Unlike a random number or a row's position it
     # is the same when a lost task runs again, so a retry can neither drop nor double a row.
@@ -34,13 +39,13 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str], weight: Column) -> DataFrame:
     """Find the keys that have more rows than one salt should take, and their number of salts.
 
     Only so many keys can exceed a fixed share of all rows. The result thus has a few rows of two
     numbers per shuffle partition at most, whatever the size of the data, and can be broadcast.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_digest")).count()
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_digest")).agg(F.sum(weight).alias("count"))
     shares = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     rows_per_salt = sizes.agg(F.ceil(F.sum("count") / shares)).scalar()
     salts = F.ceil(F.col("count") / rows_per_salt)
@@ -52,11 +57,13 @@ class Lookup:
 
     Unless everything that it is made from is small, it is computed once and measured. Within the
     session's broadcast limit it is broadcast and the larger table does not move. Beyond the limit
-    the join is a :func:`salted_join`.
+    the join is a :func:`salted_join`. If a column of the lookup says how many rows each key has in
+    the larger table, naming it as ``row_count`` saves that join the search for hot keys.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str]):
+    def __init__(self, table: DataFrame, keys: list[str], row_count: str | None = None):
         self.keys = keys
+        self._row_count = row_count
         if reads_little(table):
             self.table, self.is_small = table, True
         else:
@@ -67,7 +74,10 @@ class Lookup:
         """Join the lookup onto ``rows``, which are the left side. A null key matches nothing."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        if self._row_count is None:
+            return salted_join(rows, self.table, self.keys, how)
+        hot_keys = _hot_keys(self.table, self.keys, F.col(self._row_count))
+        return _join_with_salts(rows, self.table, self.keys, how, hot_keys)
 
     def fill(self, rows: DataFrame, column: str, source: str) -> DataFrame:
         """Replace the nulls of ``column`` by the lookup's column ``source``."""

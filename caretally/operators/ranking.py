@@ -19,20 +19,12 @@ def running_total(
     ``total`` names a further column for the sum over the whole group. Null is a group like any
     other, and without ``group`` all rows form one. ``order`` should leave no ties.
 
-    The input is counted first, so it should be cheap to read again. If it fits one task, a plain
-    window does the work; otherwise every group is cut into slices that are summed side by side.
+    The input may be counted first, so it should be cheap to read again. If it fits one task, a
+    plain window does the work; otherwise every group is cut into slices that are summed apart.
     """
-    if fits_one_task(rows):
-        peers = Window.partitionBy(*group)
-        summed = rows.withColumns(
-            {name: _sum_so_far(weight, group, order), "_total": F.sum(weight).over(peers)}
-        )
-    else:
-        within_slice = _sum_so_far(weight, ["_slice"], order)
-        summed = _slices(rows, group, order, weight).withColumn(
-            name, F.col("_before") + within_slice
-        )
-    return summed.select(*rows.columns, name, *([F.col("_total").alias(total)] if total else []))
+    summed = (_sum_whole if fits_one_task(rows) else _sum_sliced)(rows, group, order, weight)
+    added = [F.col("_so_far").alias(name), *([F.col("_total").alias(total)] if total else [])]
+    return summed.select(*rows.columns, *added)
 
 
 def ranked(
@@ -59,29 +51,37 @@ def tile(rank: str, size: str, tiles: int) -> Column:
     )
 
 
-def _sum_so_far(weight: Column, group: list[str], order: list[Column]) -> Column:
-    window = Window.partitionBy(*group).orderBy(*order)
-    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _sum_whole(rows: DataFrame, group: list[str], order: list[Column], weight: Column) -> DataFrame:
+    """Add ``_so_far`` and ``_total`` with a window per group, for groups known to fit a task."""
+    if not group:
+        rows, group = rows.repartition(1).withColumn("_task", F.spark_partition_id()), ["_task"]
+    peers = Window.partitionBy(*group)
+    up_to_here = peers.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {"_so_far": F.sum(weight).over(up_to_here), "_total": F.sum(weight).over(peers)}
+    )
 
 
-def _slices(rows: DataFrame, group: list[str], order: list[Column], weight: Column) -> DataFrame:
-    """Cut the sorted rows into even slices and tell each row what its group weighs before its own.
+def _sum_sliced(
+    rows: DataFrame, group: list[str], order: list[Column], weight: Column
+) -> DataFrame:
+    """Cut the sorted rows into even slices, sum within each, and add what lies before the slice.
 
-    Spark draws the bounds of the slices afresh on every run, so a checkpoint fixes them.
+    A group has at most one slice per shuffle partition. Spark draws their bounds afresh on every
+    run, so a checkpoint fixes them.
     """
     sliced = checkpoint(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
     # A struct compares equal even where its fields are null.
     slice_id = F.struct(*group, "_range").alias("_slice")
-    subtotal = F.col("_subtotal")
-    offsets = (
-        sliced.groupBy(*group, "_range")
-        .agg(F.sum(weight).alias("_subtotal"))
-        .select(
-            slice_id,
-            (_sum_so_far(subtotal, group, [F.col("_range")]) - subtotal).alias("_before"),
-            F.sum(subtotal).over(Window.partitionBy(*group)).alias("_total"),
-        )
+    subtotals = sliced.groupBy(*group, "_range").agg(F.sum(weight).alias("_subtotal"))
+    offsets = _sum_whole(subtotals, group, [F.col("_range")], F.col("_subtotal")).select(
+        slice_id,
+        (F.col("_so_far") - F.col("_subtotal")).alias("_before"),
+        F.col("_total").alias("_group_total"),
+    )
+    placed = sliced.select(*rows.columns, slice_id).join(offsets, "_slice")
+    return _sum_whole(placed, ["_slice"], order, weight).withColumns(
+        {"_so_far": F.col("_before") + F.col("_so_far"), "_total": F.col("_group_total")}
     )
-    return sliced.select(*rows.columns, slice_id).join(offsets, "_slice")

@@ -11,26 +11,30 @@ from caretally.models.employees import (
     newest_versions,
     version_order,
 )
+from caretally.sources.landing import Sources
 from caretally.sources.merging import upsert
-from caretally.sources.warehouse import Warehouse
+from caretally.sources.warehouse import Table, Warehouse
 
 _TABLE = "current_employees"
 
 
 class EmployeeStore:
-    """Each employee's winning version. The first use stages ``extract``; later only loads are read.
+    """Each employee's winning version. The first use stages the extract; later only loads are read.
 
     A winner without an FTE removes the employee from the dimension but stays in the table, so that
     a stale version arriving later cannot bring them back. The table is split into buckets by id,
     as many as the extract's size calls for, and a load rewrites only those that it changes.
     """
 
-    def __init__(self, warehouse: Warehouse, extract: DataFrame):
-        buckets = warehouse.table(_TABLE).notes().get("buckets")
-        buckets = buckets or extract.count() // rows_per_task(warehouse.spark) + 1
-        self.table = warehouse.table(_TABLE, F.pmod(F.xxhash64("employee_id"), F.lit(buckets)))
-        if not self.table.exists():
-            self.table.replace(newest_versions(extract), buckets=buckets)
+    def __init__(self, warehouse: Warehouse, sources: Sources):
+        def table(buckets: int) -> Table:
+            return warehouse.table(_TABLE, F.pmod(F.xxhash64("employee_id"), F.lit(buckets)))
+
+        if not warehouse.table(_TABLE).exists():
+            extract = sources.read("raw_employees")
+            buckets = extract.count() // rows_per_task(warehouse.spark) + 1
+            table(buckets).replace(newest_versions(extract), buckets=buckets)
+        self.table = table(warehouse.table(_TABLE).notes()["buckets"])
 
     def merge(self, loads: DataFrame) -> list[str]:
         """Clean ``loads`` and upsert them. Returns the buckets in which they have employees."""

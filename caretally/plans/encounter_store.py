@@ -1,13 +1,18 @@
 """The staged encounters as a table that takes nightly loads, and the volume kept beside it."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import month_of
-from caretally.models.encounters import VISIT_COLUMNS, VISIT_KEY, VISIT_VALUES, EncounterCleaner
+from caretally.models.encounters import (
+    VISIT_COLUMNS,
+    VISIT_KEY,
+    VISIT_VALUES,
+    EncounterCleaner,
+    known_npis,
+)
 from caretally.models.volume import monthly_counts
+from caretally.sources.landing import Sources
 from caretally.sources.merging import upsert
 from caretally.sources.schemas import LOAD_STAMP
 from caretally.sources.warehouse import Table, Warehouse
@@ -23,23 +28,28 @@ def visit_table(warehouse: Warehouse) -> Table:
     return warehouse.table("current_encounters", month_of("encounter_date"))
 
 
+def stored_cleaner(warehouse: Warehouse, sources: Sources) -> EncounterCleaner:
+    """Return a cleaner for loads. The extract's NPI per provider is worked out once and stored."""
+    known = warehouse.table("provider_npis")
+    if not known.exists():
+        known.replace(known_npis(sources.read("raw_encounters")))
+    return EncounterCleaner(known.read())
+
+
 class EncounterStore:
-    """Each visit's latest row. The first use stages ``extract``; after that only loads are read.
+    """Each visit's latest row. The first use stages the extract; after that only loads are read.
 
     A row keeps the stamp of the load that brought it, so an older load that is applied late or
     again cannot undo a correction.
     """
 
-    def __init__(self, warehouse: Warehouse, extract: DataFrame):
-        self._extract = extract
+    def __init__(self, warehouse: Warehouse, sources: Sources):
+        self._cleaner = stored_cleaner(warehouse, sources)
         self.table = visit_table(warehouse)
         if not self.table.exists():
+            staged = self._cleaner.visits(sources.read("raw_encounters"))
             no_stamp = {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
-            self.table.replace(self._cleaner.visits(extract).withColumns(no_stamp))
-
-    @cached_property
-    def _cleaner(self) -> EncounterCleaner:
-        return EncounterCleaner(self._extract)
+            self.table.replace(staged.withColumns(no_stamp))
 
     def merge(self, loads: DataFrame) -> list[str]:
         """Clean ``loads`` and upsert them. Returns the months in which they have visits."""

@@ -83,7 +83,7 @@ def merge_encounter_loads(
 ) -> DataFrame:
     """Upsert the billing loads into the stored visits, and return these with what changed."""
     sources = Sources(spark, source_dir)
-    store = EncounterStore(Warehouse(spark, warehouse_dir), sources.read("raw_encounters"))
+    store = EncounterStore(Warehouse(spark, warehouse_dir), sources)
     start = store.table.version()
     return store.compared_with(start, store.merge(sources.read("encounter_loads")))
 
@@ -93,7 +93,7 @@ def merge_employee_loads(
 ) -> DataFrame:
     """Upsert the HR loads into the stored employees, and list who came, changed or went."""
     sources = Sources(spark, source_dir)
-    store = EmployeeStore(Warehouse(spark, warehouse_dir), sources.read("raw_employees"))
+    store = EmployeeStore(Warehouse(spark, warehouse_dir), sources)
     start = store.table.version()
     return store.changes_since(start, store.merge(sources.read("employee_loads")))
 
@@ -103,7 +103,7 @@ def incremental_volume_refresh(
 ) -> DataFrame:
     """Merge the billing loads and update the stored volume by recounting only their months."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    store = EncounterStore(warehouse, sources.read("raw_encounters"))
+    store = EncounterStore(warehouse, sources)
     volume = warehouse.table("current_encounter_volume")
     if not volume.exists():
         volume.replace(encounter_volume(store.table.read()))

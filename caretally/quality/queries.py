@@ -13,6 +13,9 @@ from caretally.sources.landing import Sources
 from caretally.sources.schemas import FEEDS, SCHEMAS
 from caretally.sources.warehouse import Warehouse
 
+# The costly models that an audit of several layers reads more than once.
+_SHARED = ("stg_encounters", "int_encounter_volume", "int_cost_per_wrvu")
+
 
 def quality_checks_employees(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
@@ -34,7 +37,7 @@ def quality_checks_intermediate(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the view of 21 checks on the intermediate tables and their arithmetic."""
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
     audit = suites.audit_intermediate(layers["int_encounter_volume"], layers["int_cost_per_wrvu"])
     return publish_view("quality_checks_intermediate", audit)
 
@@ -43,7 +46,7 @@ def quality_checks_mart(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the view of 20 checks on the marts."""
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
     audit = suites.audit_marts(layers["mart_encounter_volume_trend"], layers["mart_cost_per_wrvu"])
     return publish_view("quality_checks_mart", audit)
 
@@ -73,7 +76,7 @@ def failing_checks(
     include_totals: bool = True,
 ) -> DataFrame:
     """List what the four check suites found, for triage after a build."""
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
     return suites.findings(suites.audit_all(layers, as_of), include_totals)
 
 
@@ -94,7 +97,7 @@ def schema_test_report(
     relations = [name for name in DECLARED_TESTS if layer in ("all", layer_of(name))]
     if not relations:
         raise ValueError(f"Unknown layer: {layer}")
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
     return union_all(
         labelled(column_tests.run_tests(layers[name], DECLARED_TESTS[name]), relation=name)
         for name in relations
@@ -113,7 +116,7 @@ def column_test_failing_values(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Return the values in any model that should be unique or on a list but are not."""
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
     return union_all(
         labelled(column_tests.failing_values(layers[name], tests), relation=name)
         for name, tests in [*DECLARED_TESTS.items(), *ADVISORY_TESTS.items()]

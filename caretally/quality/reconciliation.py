@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.cluster import checkpoint
 from caretally.functions import present
 from caretally.functions.dates import month_of
 from caretally.functions.npi import is_well_formed_npi
@@ -51,8 +52,8 @@ def dropped_encounters(raw: DataFrame) -> DataFrame:
 
     Only the few visits with several rows are cleaned, to see which row staging keeps.
     """
-    repeated = repeated_rows(raw, RAW_VISIT_KEY, "copies").drop("copies")
-    rivals = EncounterCleaner(raw).clean(_with_original(repeated))
+    repeated = checkpoint(repeated_rows(raw, RAW_VISIT_KEY, "copies").drop("copies"))
+    rivals = EncounterCleaner.for_extract(raw).clean(_with_original(repeated))
     duplicates = _originals(surplus_rows(rivals, VISIT_KEY, copy_order()), "duplicate")
     return unidentified_encounters(raw).unionByName(duplicates)
 

@@ -48,7 +48,7 @@ def cancellation_rates(
 
 def visit_mix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List each month's visit types and their shares, numbered in the order of a stacked chart."""
-    return volume.mix(Layers(spark, source_dir, warehouse_dir)[_TREND])
+    return volume.mix(Layers(spark, source_dir, warehouse_dir).keep(_TREND)[_TREND])
 
 
 def monthly_growth(
@@ -82,7 +82,7 @@ def volume_trend_alerts(
     change: float = 0.25,
 ) -> DataFrame:
     """Flag the months in which a visit type jumps, drops or vanishes against its recent level."""
-    trend = Layers(spark, source_dir, warehouse_dir)[_TREND]
+    trend = Layers(spark, source_dir, warehouse_dir).keep(_TREND)[_TREND]
     return volume.trend_breaks(trend, window, min_baseline, change)
 
 
@@ -176,7 +176,7 @@ def executive_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give the headline figures on visits, work, staff and cost in one row."""
-    layers = Layers(spark, source_dir, warehouse_dir).stage_once()
+    layers = Layers(spark, source_dir, warehouse_dir).keep("stg_encounters")
     return service_lines.headline_figures(layers[_TREND], layers[_COSTS])
 
 

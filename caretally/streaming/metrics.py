@@ -30,7 +30,7 @@ class CurrentEmployees(StreamJob):
     feed = "employee_loads"
 
     def prepare(self, no_loads: DataFrame) -> None:
-        self.store = EmployeeStore(self.area, self.sources.read("raw_employees"))
+        self.store = EmployeeStore(self.area, self.sources)
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
         self.store.merge(loads)
@@ -75,7 +75,7 @@ class CostPerWrvu(StreamJob):
 
     def prepare(self, no_loads: DataFrame) -> None:
         self._employees = checkpoint(stage_employees(self.sources.read("raw_employees"), LOADED_AT))
-        self.store = EncounterStore(self.area, self.sources.read("raw_encounters"))
+        self.store = EncounterStore(self.area, self.sources)
         self.totals = self.area.table("provider_output")
         self.costs = self.area.table("costs")
         if not self.costs.exists():

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from caretally.cluster import ROWS_PER_TASK_SETTING
 from caretally.session import create_session
 from tests.awkward_sources import awkward_tables
-from tests.support import settings, write_sources
+from tests.support import AS_IF_LARGE, settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Lower the size limits until small inputs get the plans meant for very large ones."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK_SETTING: 5}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

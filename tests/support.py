@@ -18,9 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretally.catalog import sql_statement
+from caretally.cluster import ROWS_PER_TASK_SETTING
 from caretally.sources.folders import Folder
 from caretally.sources.schemas import SCHEMAS
 
+# Size limits so low that small inputs get the plans meant for very large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK_SETTING: 5}
+
 
 def employee(employee_id, **values):
     """A clean raw HR row, but for ``values``."""

@@ -24,12 +24,12 @@ def source(request):
 
 @pytest.fixture(scope="module")
 def layers(spark, source):
-    return Layers(spark, source).stage_once()
+    return Layers(spark, source).keep("stg_encounters")
 
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return Layers(spark, sample_dir).stage_once()
+    return Layers(spark, sample_dir).keep("stg_encounters")
 
 
 def completed(layers, *columns):

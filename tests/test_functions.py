@@ -34,6 +34,17 @@ def test_standardize_text_trims_only_spaces(spark, case, expected):
     assert_maps(spark, standardize_text("x", case), cases)
 
 
+def test_case_does_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        for case, expected in {"upper": "IRIS É", "lower": "iris é", "title": "Iris É"}.items():
+            assert_maps(spark, standardize_text("x", case), {"irIs é": expected})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_parse_currency(spark):
     readable = {
         "$212,500": 212_500,

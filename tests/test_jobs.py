@@ -10,6 +10,7 @@ import pytest
 
 from caretally.models.layers import MODELS
 from caretally.plans import queries as jobs
+from caretally.sources.landing import SourceSchemaError
 from caretally.sources.schemas import FEEDS, RAW_ENCOUNTERS
 from caretally.sources.warehouse import Table, Warehouse
 from tests.awkward_sources import awkward_tables
@@ -18,6 +19,7 @@ from tests.support import (
     by_key,
     employee,
     encounter,
+    frame,
     land,
     loaded,
     rows_of,
@@ -55,6 +57,15 @@ def test_a_build_stopped_between_tables_completes_when_run_again(spark, source,
         assert_matches_sql(warehouse.table(name).read(), name, source)
 
 
+def test_a_build_publishes_nothing_if_a_source_lacks_a_column(spark, tmp_path, warehouse):
+    land(tmp_path, "raw_employees", [employee("E1")])
+    incomplete = frame(spark, "raw_encounters", [encounter("X")]).drop("wrvu")
+    incomplete.write.parquet(str(tmp_path / "raw_encounters.parquet"))
+    with pytest.raises(SourceSchemaError, match="wrvu"):
+        jobs.run_all_models(spark, tmp_path, warehouse.location)
+    assert not list(warehouse.tables())
+
+
 def test_a_failed_test_skips_only_what_depends_on_it(spark, source, warehouse):
     def build(mode):
         report = jobs.build_with_test_gates(spark, source, warehouse.location, modes=(mode,))
@@ -111,7 +122,9 @@ def test_clustered_marts_have_sorted_files_that_do_not_overlap(spark, awkward_di
 
 def test_an_older_load_that_lands_later_does_not_undo_a_correction(spark, source, warehouse):
     def merge(*loads):
-        folder = write_sources(f"{source}-{loads[0]['load_row_id']}", encounter_loads=loads)
+        # The folder has no extract, which a merge into an existing table must not need.
+        folder = f"{source}-{loads[0]['load_row_id']}"
+        land(folder, "encounter_loads", loads)
         result = jobs.merge_encounter_loads(spark, folder, warehouse.location)
         return by_key(result, "encounter_id", "wrvu", "merge_action")
 

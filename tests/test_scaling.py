@@ -40,6 +40,11 @@ def test_a_salted_join_spreads_even_exact_copies(spark, hot_rows):
     assert largest_task_share(salted_join(hot_rows, other, ["key"], "left")) < 0.1
 
 
+def test_a_lookup_that_knows_its_row_counts_spreads_them_too(hot_rows):
+    sizes = Lookup(hot_rows.groupBy("key").count(), ["key"], row_count="count")
+    assert largest_task_share(sizes.join(hot_rows)) < 0.1
+
+
 def test_ranking_spreads_a_hot_group(spark, hot_rows):
     rows = cluster.checkpoint(hot_rows.withColumn("id", F.monotonically_increasing_id()))
     assert largest_task_share(ranked(rows, ["key"], [F.asc("id")], "rank")) < 0.2
@@ -64,7 +69,7 @@ def test_staging_pushes_filters_down_and_drops_copies_before_the_shuffle(
 
 
 def test_a_suite_scans_its_table_twice_however_many_checks_it_has(spark, awkward_dir):
-    encounters = Layers(spark, awkward_dir).stage_once()["stg_encounters"]
+    encounters = Layers(spark, awkward_dir).keep("stg_encounters")["stg_encounters"]
     plan = plan_of(audit_encounters(encounters, AS_OF))
     assert plan.count("FileScan") == 2
     assert "ReadSchema: struct<encounter_id:string>" in plan

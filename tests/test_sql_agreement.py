@@ -1,51 +1,53 @@
 """Every query that has a plain SQL statement must return exactly its rows."""
 
 import inspect
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from caretally.catalog import queries, sql_files
 from caretally.models.layers import Build
-from tests.support import assert_close_rows, assert_matches_sql, assert_same_rows
-
-STATED = [name for name in queries() if name in sql_files()]
+from tests.support import (
+    AS_IF_LARGE,
+    assert_close_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+)
+
+STATED = {name: query for name, query in queries().items() if name in sql_files()}
 READERS = queries("quality", "investigations", "reports", "estimates")
 UNROUNDED = {"salary_output_fit"}
 
+# The source folders, by fixture, and the session settings to run them with.
+SOURCES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
-@pytest.fixture(scope="module")
-def check(spark):
-    """Compare a query with its SQL. Those that only read models share one build per source."""
-
-    @cache
-    def warehouse_dir(source_dir):
-        build = Build(spark, source_dir)
-        build.publish_all()
-        return build.warehouse.location
-
-    def run(name, source_dir):
-        query = queries()[name]
-        if name in READERS and "warehouse_dir" in inspect.signature(query).parameters:
-            result = query(spark, source_dir, warehouse_dir(source_dir))
-        else:
-            result = query(spark, source_dir)
-        compare = assert_close_rows if name in UNROUNDED else assert_same_rows
-        assert_matches_sql(result, name, source_dir, compare)
 
-    return run
+def compare_with_sql(spark, name, source_dir, warehouse_dir):
+    query = STATED[name]
+    if name in READERS and "warehouse_dir" in inspect.signature(query).parameters:
+        result = query(spark, source_dir, warehouse_dir)
+    else:
+        result = query(spark, source_dir)
+    compare = assert_close_rows if name in UNROUNDED else assert_same_rows
+    assert_matches_sql(result, name, source_dir, compare)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(check, name, sample_dir):
-    check(name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_the_plans_for_large_inputs(check, name, awkward_dir, as_if_large):
-    check(name, awkward_dir)
+@pytest.fixture(scope="module", params=SOURCES)
+def comparisons(request, spark):
+    """Run the selected comparisons side by side. Queries that only read models share one build."""
+    source_dir = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with settings(spark, SOURCES[request.param]), ThreadPoolExecutor(4) as pool:
+        build = Build(spark, source_dir)
+        build.publish_all()
+        return {
+            name: pool.submit(compare_with_sql, spark, name, source_dir, build.warehouse.location)
+            for name in selected
+        }
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_sources(check, name, empty_dir):
-    check(name, empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
