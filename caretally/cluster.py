@@ -40,7 +40,8 @@ def scratch_dir(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new ids. With the old ones, a join back to the source can fail.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -19,8 +19,16 @@ STATED = {name: query for name, query in queries().items() if name in sql_files(
 READERS = queries("quality", "investigations", "reports", "estimates")
 UNROUNDED = {"salary_output_fit"}
 
-# The source folders, by fixture, and the session settings to run them with.
-SOURCES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
+# A limit that lookups are within only once measured, and no help from adaptive execution.
+AS_IF_MEDIUM = {"spark.sql.autoBroadcastJoinThreshold": "6k", "spark.sql.adaptive.enabled": False}
+
+# The fixture that provides the sources, and the session settings to run with.
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward_medium": ("awkward_dir", AS_IF_MEDIUM),
+    "awkward_large": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
 
 def compare_with_sql(spark, name, source_dir, warehouse_dir):
@@ -33,13 +41,14 @@ def compare_with_sql(spark, name, source_dir, warehouse_dir):
     assert_matches_sql(result, name, source_dir, compare)
 
 
-@pytest.fixture(scope="module", params=SOURCES)
+@pytest.fixture(scope="module", params=SCENARIOS)
 def comparisons(request, spark):
     """Run the selected comparisons side by side. Queries that only read models share one build."""
-    source_dir = request.getfixturevalue(request.param)
+    fixture, session_settings = SCENARIOS[request.param]
+    source_dir = request.getfixturevalue(fixture)
     tests = [test for test in request.session.items if test.module is request.module]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with settings(spark, SOURCES[request.param]), ThreadPoolExecutor(4) as pool:
+    with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
         build = Build(spark, source_dir)
         build.publish_all()
         return {
