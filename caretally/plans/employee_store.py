@@ -36,16 +36,17 @@ class EmployeeStore:
             table(buckets).replace(newest_versions(extract), buckets=buckets)
         self.table = table(warehouse.table(_TABLE).notes()["buckets"])
 
-    def merge(self, loads: DataFrame) -> list[str]:
-        """Clean ``loads`` and upsert them. Returns the buckets in which they have employees."""
-        return upsert(self.table, identified_versions(loads), ["employee_id"], version_order())
+    def merge(self, loads: DataFrame) -> None:
+        """Clean ``loads`` and keep those versions that beat the stored ones."""
+        upsert(self.table, identified_versions(loads), ["employee_id"], version_order())
 
     def dimension(self, buckets: list[str] | None = None, version: int | None = None) -> DataFrame:
         """Return the current employees, or those of some buckets or of an earlier version."""
         return self.table.read(buckets, version).where(present("fte"))
 
-    def changes_since(self, version: int, buckets: list[str]) -> DataFrame:
+    def changes_since(self, version: int) -> DataFrame:
         """Return who was inserted, updated or removed; the removed with their last values."""
+        buckets = self.table.changed_since(version)
 
         def states(name: str, at: int | None) -> DataFrame:
             state = F.struct(*EMPLOYEE_COLUMNS).alias(name)

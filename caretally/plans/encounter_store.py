@@ -1,4 +1,4 @@
-"""The staged encounters as a table that takes nightly loads, and the volume kept beside it."""
+"""The staged encounters as a table that takes nightly loads."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from caretally.models.encounters import (
     EncounterCleaner,
     known_npis,
 )
-from caretally.models.volume import monthly_counts
 from caretally.sources.landing import Sources
 from caretally.sources.merging import upsert
 from caretally.sources.schemas import LOAD_STAMP
@@ -51,12 +50,16 @@ class EncounterStore:
             no_stamp = {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
             self.table.replace(staged.withColumns(no_stamp))
 
-    def merge(self, loads: DataFrame) -> list[str]:
-        """Clean ``loads`` and upsert them. Returns the months in which they have visits."""
-        return upsert(self.table, self._cleaner.clean(loads), VISIT_KEY, latest_load_first())
+    def merge(self, loads: DataFrame) -> None:
+        """Clean ``loads`` and let the latest row of each visit replace the stored one."""
+        upsert(self.table, self._cleaner.clean(loads), VISIT_KEY, latest_load_first())
 
-    def compared_with(self, version: int, months: list[str]) -> DataFrame:
-        """Return all visits, each with what merges into ``months`` did to it since ``version``."""
+    def compared_with(self, version: int) -> DataFrame:
+        """Return all visits, each with what the merges since ``version`` did to it.
+
+        Only rows that came from a load, in months that changed, are looked up in that version.
+        """
+        months = self.table.changed_since(version)
         now, values = self.table.read(), F.struct(*VISIT_VALUES)
         from_load = F.isnotnull("load_row_id") & self.table.in_partitions(months)
         before = self.table.read(months, version).select(*VISIT_KEY, values.alias("before"))
@@ -68,10 +71,3 @@ class EncounterStore:
         loaded = now.where(from_load).join(before, VISIT_KEY, "left")
         others = now.where(~from_load).select(*VISIT_COLUMNS, F.lit("unchanged"))
         return loaded.select(*VISIT_COLUMNS, action.alias("merge_action")).union(others)
-
-
-def recount_months(counts: DataFrame, visits: Table, months: list[str]) -> DataFrame:
-    """Return the monthly counts with ``months`` counted afresh. No other visits are read."""
-    recounted = monthly_counts(visits.read(months))
-    untouched = counts.where(~F.col("encounter_month").cast("string").isin(months))
-    return untouched.select(*recounted.columns).unionByName(recounted)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.domain import AS_OF, LOADED_AT
 from caretally.models.layers import MODELS, Build, Layers
-from caretally.models.volume import encounter_volume, with_cumulative_count
+from caretally.models.volume import monthly_counts, with_cumulative_count
 from caretally.operators.frames import labelled, union_all
 from caretally.plans import archive, builds
 from caretally.plans.employee_store import EmployeeStore
-from caretally.plans.encounter_store import EncounterStore, recount_months
+from caretally.plans.encounter_store import EncounterStore
 from caretally.sources import exports
 from caretally.sources.landing import Sources
+from caretally.sources.merging import refresh_summary
 from caretally.sources.warehouse import Warehouse
 
 
@@ -85,7 +86,8 @@ def merge_encounter_loads(
     sources = Sources(spark, source_dir)
     store = EncounterStore(Warehouse(spark, warehouse_dir), sources)
     start = store.table.version()
-    return store.compared_with(start, store.merge(sources.read("encounter_loads")))
+    store.merge(sources.read("encounter_loads"))
+    return store.compared_with(start)
 
 
 def merge_employee_loads(
@@ -95,7 +97,8 @@ def merge_employee_loads(
     sources = Sources(spark, source_dir)
     store = EmployeeStore(Warehouse(spark, warehouse_dir), sources)
     start = store.table.version()
-    return store.changes_since(start, store.merge(sources.read("employee_loads")))
+    store.merge(sources.read("employee_loads"))
+    return store.changes_since(start)
 
 
 def incremental_volume_refresh(
@@ -105,10 +108,16 @@ def incremental_volume_refresh(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     store = EncounterStore(warehouse, sources)
     volume = warehouse.table("current_encounter_volume")
+
+    def refresh() -> None:
+        refresh_summary(
+            volume, store.table, "encounter_month", monthly_counts, finish=with_cumulative_count
+        )
+
     if not volume.exists():
-        volume.replace(encounter_volume(store.table.read()))
-    months = store.merge(sources.read("encounter_loads"))
-    volume.replace(with_cumulative_count(recount_months(volume.read(), store.table, months)))
+        refresh()
+    store.merge(sources.read("encounter_loads"))
+    refresh()
     return volume.read()
 
 

@@ -1,4 +1,6 @@
-"""Applying deliveries to stored tables so that a repeated delivery changes nothing."""
+"""Incremental changes to stored tables. Making one a second time changes nothing."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,21 +10,20 @@ from caretally.operators.dedup import keep_first
 from caretally.sources.warehouse import Table
 
 
-def upsert(table: Table, arrivals: DataFrame, keys: list[str], order: list[Column]) -> list[str]:
+def upsert(table: Table, arrivals: DataFrame, keys: list[str], order: list[Column]) -> None:
     """Keep, for each non-null key, whichever stored or arriving row comes first in ``order``.
 
     The outcome is the same however the arrivals are batched, ordered or repeated. The table's
     partition must follow from the key. Only partitions with arrivals are read, and only those in
-    which a stored row is beaten are rewritten. Returns the partitions with arrivals.
+    which a stored row is beaten are rewritten.
     """
     arrivals = checkpoint(keep_first(arrivals, keys, order))
-    touched = table.partitions_of(arrivals)
     is_small = fits_broadcast(arrivals.select(*keys))
 
     def keys_of(some_arrivals: DataFrame) -> DataFrame:
         return F.broadcast(some_arrivals.select(*keys)) if is_small else some_arrivals.select(*keys)
 
-    stored = table.read(touched)
+    stored = table.read(table.partitions_of(arrivals))
     challenged = stored.join(keys_of(arrivals), keys, "left_semi")
     winners = checkpoint(_winning_arrivals(challenged, arrivals, keys, order))
     if not winners.isEmpty():
@@ -31,7 +32,6 @@ def upsert(table: Table, arrivals: DataFrame, keys: list[str], order: list[Colum
         survivors = table.read(rewritten).join(keys_of(replacements), keys, "left_anti")
         merged = survivors.unionByName(winners.drop("_replaces"))
         table.add(merged.select(*stored.columns), replacing=rewritten)
-    return touched
 
 
 def append_new(table: Table, arrivals: DataFrame, key: str) -> None:
@@ -46,6 +46,28 @@ def append_new(table: Table, arrivals: DataFrame, key: str) -> None:
         table.add(unseen.select(*arrivals.columns))
 
 
+def refresh_summary(
+    summary: Table,
+    detail: Table,
+    by: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Summarize again the partitions of ``detail`` that changed since ``summary`` was written.
+
+    The summary's column ``by`` holds the partition that a row stems from. ``finish`` sees the whole
+    summary, to add columns such as running totals that reach across partitions.
+    """
+    stale = detail.changed_since(summary.notes().get("detail_version", 0))
+    rows = summarize(detail.read(stale))
+    if summary.exists():
+        if not stale:
+            return
+        unaffected = summary.read().where(~F.col(by).cast("string").isin(stale))
+        rows = rows.unionByName(unaffected.select(*rows.columns))
+    summary.replace(finish(rows), detail_version=detail.version())
+
+
 def _winning_arrivals(
     stored: DataFrame, arrivals: DataFrame, keys: list[str], order: list[Column]
 ) -> DataFrame:

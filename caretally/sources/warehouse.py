@@ -22,6 +22,8 @@ from caretally.cluster import scratch_dir
 from caretally.operators.frames import empty_frame
 from caretally.sources.folders import Folder
 
+MOST_FOLDERS = 32
+
 _PART = "part"
 _ONLY_PARTITION = "all"
 
@@ -65,6 +67,11 @@ class Table:
         """Return the notes that writes have attached."""
         return self._load().notes if self.exists() else {}
 
+    def changed_since(self, version: int) -> list[str]:
+        """Name the partitions that later writes added, changed or dropped. Version 0 is empty."""
+        then, now = self._load(version).folders if version else {}, self._load().folders
+        return sorted(part for part in then | now if then.get(part) != now.get(part))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions that ``rows`` belong in."""
         if self._partition is None:
@@ -107,8 +114,14 @@ class Table:
         self._extend(rows.schema, written, {*written, *emptied}, {})
 
     def add(self, rows: DataFrame, replacing: Collection[str] = (), **notes: object) -> None:
-        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held."""
-        self._extend(rows.schema, self._write(rows), replacing, notes)
+        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held.
+
+        A partition that many additions have scattered over small folders is rewritten as one.
+        """
+        earlier = self._load().folders
+        scattered = {part for part in earlier if len(earlier[part]) >= MOST_FOLDERS} - {*replacing}
+        written = self._write(rows.unionByName(self.read(scattered)) if scattered else rows)
+        self._extend(rows.schema, written, {*replacing, *scattered}, notes)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """List the data folders that the newest versions do not need, for a retention job.

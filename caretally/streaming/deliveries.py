@@ -16,7 +16,7 @@ from caretally.models.encounters import VISIT_COLUMNS, lacks_key
 from caretally.plans.encounter_store import stored_cleaner
 from caretally.quality.monitoring import NULL_THRESHOLD
 from caretally.quality.reconciliation import unidentified_encounters
-from caretally.sources.merging import append_new
+from caretally.sources.merging import append_new, refresh_summary
 from caretally.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 30
@@ -72,9 +72,7 @@ class LoadQuality(StreamJob):
         # Repeated rows count here, so only the batch number can tell a replay from a new delivery.
         if self.ledger.notes().get("batch_id") != batch_id:
             self.ledger.add(_inspect(loads), batch_id=batch_id)
-        nights = self.ledger.partitions_of(loads.select(_load_date()))
-        other_nights = self.quality.read().where(~self.ledger.in_partitions(nights))
-        self.quality.replace(other_nights.unionByName(_nightly_quality(self.ledger.read(nights))))
+        refresh_summary(self.quality, self.ledger, "load_date", _nightly_quality)
 
     def result(self) -> DataFrame:
         return self.quality.read()

@@ -12,13 +12,8 @@ from caretally.models.volume import monthly_counts
 from caretally.operators.frames import union_all
 from caretally.operators.joins import Lookup
 from caretally.plans.employee_store import EmployeeStore
-from caretally.plans.encounter_store import (
-    EncounterStore,
-    latest_load_first,
-    recount_months,
-    visit_table,
-)
-from caretally.sources.merging import upsert
+from caretally.plans.encounter_store import EncounterStore, latest_load_first, visit_table
+from caretally.sources.merging import refresh_summary, upsert
 from caretally.sources.schemas import LOAD_STAMP
 from caretally.streaming.job import StreamJob
 
@@ -51,8 +46,8 @@ class MonthlyVolume(StreamJob):
         self.volume = self.area.table("volume").create(monthly_counts(no_visits).schema)
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
-        months = upsert(self.visits, self._visits(loads), VISIT_KEY, latest_load_first())
-        self.volume.replace(recount_months(self.volume.read(), self.visits, months))
+        upsert(self.visits, self._visits(loads), VISIT_KEY, latest_load_first())
+        refresh_summary(self.volume, self.visits, "encounter_month", monthly_counts)
 
     def result(self) -> DataFrame:
         return self.volume.read()
@@ -82,25 +77,26 @@ class CostPerWrvu(StreamJob):
             self._publish(provider_output(self.store.table.read()))
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
-        months = self.store.merge(loads)
+        self.store.merge(loads)
         ids = Lookup(loads.select("encounter_id").distinct(), ["encounter_id"])
         # Finding the visits of too many ids to broadcast would shuffle more than recounting does.
         if ids.is_small:
-            self._publish(self._adjusted_totals(ids, months))
+            self._publish(self._adjusted_totals(ids))
         else:
             self._publish(provider_output(self.store.table.read()))
 
     def result(self) -> DataFrame:
         return self.costs.read()
 
-    def _adjusted_totals(self, ids: Lookup, months: list[str]) -> DataFrame:
+    def _adjusted_totals(self, ids: Lookup) -> DataFrame:
         """Swap what the visits under some encounter ids used to contribute for what they do now.
 
         An id counts once per NPI even if it recurs in other months, so all its visits take part.
         """
-        visits = self.store.table
+        visits, counted_version = self.store.table, self.totals.notes()["visits_version"]
+        months = visits.changed_since(counted_version)
         now = checkpoint(ids.join(visits.read(), "left_semi"))
-        replaced = ids.join(visits.read(months, self.totals.notes()["visits_version"]), "left_semi")
+        replaced = ids.join(visits.read(months, counted_version), "left_semi")
         before = now.where(~visits.in_partitions(months)).unionByName(replaced)
         measures = ["completed_encounters", "total_wrvu"]
         withdrawn = provider_output(before).withColumns({m: -F.col(m) for m in measures})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.sources.folders import Folder
 from caretally.sources.landing import SourceSchemaError, Sources
-from caretally.sources.merging import append_new, upsert
+from caretally.sources.merging import append_new, refresh_summary, upsert
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of, stop_before_commit
@@ -85,7 +85,8 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
 def test_upsert_rewrites_only_partitions_in_which_a_row_is_beaten(table, rows, either_size):
     untouched_files = set(table.read(["1"]).inputFiles())
     arrivals = rows((1, 6), (1, 7), (1, 7), (11, 4), (12, 1))
-    assert upsert(table, arrivals, ["key"], [F.desc("revision")]) == ["0", "1"]
+    upsert(table, arrivals, ["key"], [F.desc("revision")])
+    assert table.changed_since(1) == ["0", "1"]
     assert_same_rows(rows_of(table.read()), [(1, 7), (2, 5), (11, 5), (12, 1)])
     assert untouched_files < set(table.read().inputFiles())
 
@@ -97,3 +98,26 @@ def test_append_new_skips_known_keys(table, rows):
     for _ in range(2):
         append_new(table, rows((2, 9), (3, 9), (31, 9)), "key")
     assert_same_rows(rows_of(table.read()), [(1, 5), (2, 5), (3, 9), (11, 5), (31, 9)])
+
+
+def test_many_additions_to_a_partition_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr("caretally.sources.warehouse.MOST_FOLDERS", 3)
+    for key in range(12, 17):
+        table.add(rows((key, 5)))
+        assert len(table.read(["1"]).inputFiles()) <= 3
+    assert_same_rows(rows_of(table.read()), [(key, 5) for key in (1, 2, *range(11, 17))])
+
+
+def test_a_summary_catches_up_on_all_writes_that_it_missed(spark, tmp_path, table, rows):
+    summary = Warehouse(spark, tmp_path).table("summary")
+
+    def refresh():
+        tens = F.floor(F.col("key") / 10).alias("tens")
+        refresh_summary(summary, table, "tens", lambda detail: detail.groupBy(tens).count())
+        return dict(rows_of(summary.read()))
+
+    assert refresh() == {0: 2, 1: 1}
+    table.add(rows((21, 5)))
+    table.replace_partitions(rows(), emptied=["1"])
+    assert refresh() == refresh() == {0: 2, 2: 1}
+    assert summary.version() == 2
