@@ -7,10 +7,9 @@ from caretally.cluster import checkpoint
 from caretally.functions.npi import is_well_formed_npi, normalize_npi
 from caretally.functions.text import change_case, standardize_text
 from caretally.operators.components import connected_components
-from caretally.operators.dedup import keep_first
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup
-from caretally.operators.similarity import edit_distance_join
+from caretally.operators.similarity import nearest_texts
 
 
 def suggest_npis(encounters: DataFrame, known_npis: DataFrame, max_distance: int) -> DataFrame:
@@ -32,13 +31,8 @@ def suggest_npis(encounters: DataFrame, known_npis: DataFrame, max_distance: int
         F.col("known_npi").alias("suggested_npi"),
         "npi_frequency",
     )
-    candidates = Lookup(keep_first(names, ["candidate"], best_attested), ["candidate"])
-    pairs = edit_distance_join(
-        orphans.select("probe"), candidates.table.select("candidate"), max_distance
-    )
-    nearest = keep_first(
-        candidates.join(checkpoint(pairs), "inner"), ["probe"], [F.asc("distance"), *best_attested]
-    )
+    probes = orphans.select("probe").distinct()
+    nearest = nearest_texts(probes, checkpoint(names), max_distance, best_attested)
     return orphans.join(nearest, "probe", "left").select(
         "provider_name",
         "null_npi_count",

@@ -85,7 +85,7 @@ def null_npi_top_providers(
 def provider_name_matches(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, max_distance: int = 2
 ) -> DataFrame:
-    """Suggest NPIs for the names left without one, from names that are a few edits away."""
+    """Suggest NPIs for the names left without one, from names that are up to two edits away."""
     layers = Layers(spark, source_dir, warehouse_dir)
     known = known_npis(layers["raw_encounters"])
     return provider_identity.suggest_npis(layers["stg_encounters"], known, max_distance)

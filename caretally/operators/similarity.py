@@ -1,118 +1,118 @@
-"""An exact join on edit distance that compares only texts which agree almost everywhere.
+"""Finding each text's nearest neighbour within two edits, exactly and without forming pairs.
 
-Cut a text into segments: k edits damage at most k of them. So if two texts are within k edits,
-there is a choice of k segments which, left out of both, leaves them equal. Each such choice puts a
-text into a block, and only texts that share a block are compared. A text has the same number of
-blocks whatever its length.
+A pattern is a text with up to two gaps, each standing for one character or none. Two texts are
+within k edits exactly if they share a pattern with k gaps. So all candidates with one pattern serve
+a probe equally well, and only the preferred one needs to be kept, however many there are.
 
-Texts that are alike for the most part, such as names before a standard note, crowd into one block.
-They can differ only in what the block left out, so the same step is applied to that remainder
-until the blocks are small. No pair is lost on the way.
+Gaps are not needed everywhere. The first can be put where two texts first differ and the second
+where they last differ, and such a place is a fork: where texts that began alike, or end alike, part
+ways. A text has few forks whatever its length, and none within a passage that many texts share.
 """
 
-from itertools import combinations, product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.cluster import scratch_table, shuffle_partitions
-from caretally.functions import present
-from caretally.operators.frames import union_all
-from caretally.operators.joins import Lookup, salted_join
+from caretally.operators.dedup import keep_first
+from caretally.operators.frames import ascending
+from caretally.operators.joins import salted_join
+from caretally.operators.ranking import ranked
+
+# Each kind of pattern: its number of gaps, and how many characters the first and second one hide.
+_SHAPES = [(0, 0, 0), (1, 0, 0), (1, 1, 0), (2, 0, 0), (2, 0, 1), (2, 1, 0), (2, 1, 1)]
 
-_SEGMENTS_PER_EDIT = 4
+_PATTERN = ["distance", "outside", "between"]
 
 
-def edit_distance_join(
-    probes: DataFrame, candidates: DataFrame, max_distance: int, block_size: int = 256
+def nearest_texts(
+    probes: DataFrame, candidates: DataFrame, max_distance: int, preference: list[Column]
 ) -> DataFrame:
-    """Return every ``probe`` and ``candidate`` within ``max_distance`` edits, with ``distance``.
+    """Return each ``probe`` with the row of its nearest ``candidate``, and their ``distance``.
 
-    Both inputs have a single text column. An edit inserts, deletes or replaces one code point.
-    Blocks of more than ``block_size`` candidates are split; the result does not depend on it.
-    """
-    probes, candidates = _whole_texts(probes), _whole_texts(candidates)
-    pairs = []
-    while True:
-        probes = _split_blocks(probes, max_distance, max_growth=max_distance)
-        candidates = _split_blocks(candidates, max_distance, max_growth=0)
-        crowded = Lookup(_crowded_blocks(candidates, max_distance, block_size), ["block"])
-        if crowded.table.isEmpty():
-            pairs.append(_close_pairs(probes, candidates, max_distance))
-            return union_all(pairs).distinct()
-        pairs.append(_close_pairs(probes, crowded.join(candidates, "left_anti"), max_distance))
-        probes, candidates = (crowded.join(side, "left_semi") for side in (probes, candidates))
-
-
-def _whole_texts(texts: DataFrame) -> DataFrame:
-    """Start all texts in one block, with all of each text still to be compared."""
-    texts = texts.toDF("text").where(present("text"))
-    return texts.select("text", F.lit(0).alias("block"), F.col("text").alias("rest"))
-
-
-def _split_blocks(texts: DataFrame, edits: int, max_growth: int) -> DataFrame:
-    """Give each text a block for every way to leave ``edits`` segments out of its ``rest``.
-
-    Segments are laid out on the candidate. In a probe, those left out may have grown or shrunk,
-    by ``max_growth`` code points in all, and every such layout is tried.
+    Those two are the text columns of the inputs; probes must be distinct. An edit inserts, deletes
+    or replaces one code point. Among equally near candidates the first in ``preference`` wins, and
+    a probe without any within ``max_distance`` has no row.
     """
-    segments = max(edits, 1) * _SEGMENTS_PER_EDIT
-    choices = [list(choice) for choice in combinations(range(segments), edits)]
-    growths = [
-        list(growth)
-        for growth in product(range(-max_growth, max_growth + 1), repeat=edits)
-        if sum(map(abs, growth)) <= max_growth
-    ]
-
-    def growth_before(gap: int) -> Column:
-        return sum((F.col("growth")[earlier] for earlier in range(gap)), F.lit(0))
-
-    candidate_length = F.col("length") - growth_before(edits)
-
-    def bound(segment: Column) -> Column:
-        return F.floor(segment * candidate_length / segments)
-
-    cuts = [F.lit(0)]
-    for gap in range(edits):
-        segment = F.col("choice")[gap]
-        cuts += [bound(segment) + growth_before(gap), bound(segment + 1) + growth_before(gap + 1)]
-    cuts.append(F.col("length"))
-
-    spans = [(F.col(f"cut_{i}"), F.col(f"cut_{i + 1}")) for i in range(len(cuts) - 1)]
-    pieces = [F.substr("rest", start + 1, end - start) for start, end in spans]
-    kept, left_out = pieces[::2], pieces[1::2]
-    return (
-        scratch_table(texts.distinct())
-        .repartition(shuffle_partitions(texts.sparkSession), "text")
-        .withColumn("length", F.length("rest"))
-        .withColumn("choice", F.explode(F.lit(choices)))
-        .withColumn("growth", F.explode(F.lit(growths)))
-        .withColumns({f"cut_{i}": cut for i, cut in enumerate(cuts)})
-        .where(F.least(candidate_length, *[end - start for start, end in spans]) >= 0)
-        .select(
-            "text",
-            F.xxhash64("block", candidate_length, "choice", *kept).alias("block"),
-            F.concat_ws("", *left_out).alias("rest"),
-        )
+    if max_distance not in (0, 1, 2):
+        raise ValueError("max_distance must be 0, 1 or 2")
+    # Candidates are numbered from 1 by preference, and probes get ids of zero and below.
+    candidates = scratch_table(ranked(candidates, [], preference, "id"))
+    probes = scratch_table(probes.select("probe", (-F.monotonically_increasing_id()).alias("id")))
+    texts = (
+        probes.select("id", F.col("probe").alias("text"))
+        .union(candidates.select("id", "candidate"))
+        .where(F.isnotnull("text"))
+        .repartition(shuffle_partitions(probes.sparkSession), "id")
     )
+    patterns = _patterns(texts.join(scratch_table(_forks(texts)), "id", "left"), max_distance)
 
+    preferred = patterns.where(_is_candidate()).groupBy(*_PATTERN).agg(F.min("id").alias("match"))
+    # Spark sizes both sides by their texts, not by their many patterns, and would broadcast one.
+    offers = patterns.where(~_is_candidate()).join(preferred.hint("merge"), _PATTERN)
+    nearest = keep_first(offers, ["id"], ascending("distance", "match")).join(probes, "id")
+    matches = scratch_table(nearest.select("probe", "distance", F.col("match").alias("id")))
+    return salted_join(matches, candidates, ["id"], "inner").drop("id")
 
-def _crowded_blocks(candidates: DataFrame, edits: int, block_size: int) -> DataFrame:
-    """Find the large blocks that splitting can still shrink.
 
-    Once no more than ``edits`` code points are left, the alphabet bounds the size of a block.
-    """
-    splittable = candidates.where(F.length("rest") > edits)
-    return splittable.groupBy("block").count().where(F.col("count") > block_size).select("block")
+def _is_candidate() -> Column:
+    return F.col("id") > 0
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """List for each text how far ``from_start`` and ``from_end`` its forks lie."""
+    letters = F.split("text", "")
+    reading = F.array_append(F.when(F.col("backwards"), F.reverse(letters)).otherwise(letters), "")
+    # A node stands for all that was read before a letter. The empty letter marks the text's end.
+    read_before = (
+        Window.partitionBy("id", "backwards")
+        .orderBy("depth")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    steps = scratch_table(
+        texts.withColumn("backwards", F.explode(F.lit([False, True])))
+        .select("id", "backwards", F.posexplode(reading).alias("depth", "next"))
+        .withColumn("step", F.xxhash64("backwards", "depth", "next"))
+        .withColumn("node", F.zeroifnull(F.bit_xor("step").over(read_before)))
+    )
+    on_both_sides = F.bool_or(_is_candidate()) & F.bool_or(~_is_candidate())
+    forks = (
+        steps.groupBy("node")
+        .agg((on_both_sides & (F.min("step") != F.max("step"))).alias("is_fork"))
+        .where("is_fork")
+    )
+    return (
+        salted_join(steps.drop("next", "step"), forks, ["node"], "left_semi")
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(~F.col("backwards"), F.col("depth"))).alias("from_start"),
+            F.collect_list(F.when(F.col("backwards"), F.col("depth"))).alias("from_end"),
+        )
+    )
 
 
-def _close_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
-    # Spark sizes both sides by their texts, not by their many blocks, and would broadcast one.
-    pairs = salted_join(
-        probes.select("block", F.col("text").alias("probe")),
-        candidates.select("block", F.col("text").alias("candidate")).hint("merge"),
-        ["block"],
-        "inner",
+def _patterns(texts: DataFrame, max_distance: int) -> DataFrame:
+    """Return each text's patterns, as hashes of what lies ``outside`` and ``between`` the gaps."""
+    shapes = [list(shape) for shape in _SHAPES if shape[0] <= max_distance]
+    gaps, first_width, second_width = (F.col("shape")[place] for place in range(3))
+    head, tail = F.col("head"), F.col("tail")
+    after_gaps = F.col("length") - head - first_width - second_width
+
+    heads = F.when(gaps == 0, F.lit([0])).otherwise(F.col("from_start"))
+    # Gaps side by side need no second fork, and may have none if one text simply lacks them.
+    tails = F.coalesce(
+        F.when(gaps == 2, F.array_union("from_end", F.array(after_gaps))), F.array(after_gaps)
+    )
+    middle = F.substr("text", head + first_width + 1, after_gaps - tail)
+    return (
+        texts.withColumn("length", F.length("text"))
+        .withColumn("shape", F.explode(F.lit(shapes)))
+        .withColumn("head", F.explode(heads))
+        .withColumn("tail", F.explode(tails))
+        .where(tail.between(0, after_gaps))
+        .select(
+            "id",
+            gaps.cast("long").alias("distance"),
+            F.xxhash64(F.left("text", head), F.right("text", tail)).alias("outside"),
+            F.xxhash64(head, tail, middle).alias("between"),
+        )
     )
-    distance = F.levenshtein("probe", "candidate", max_distance).cast("long")
-    return pairs.select("probe", "candidate", distance.alias("distance")).where("distance >= 0")

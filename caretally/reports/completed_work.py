@@ -25,12 +25,15 @@ def drilldown(employees: DataFrame, encounters: DataFrame) -> DataFrame:
     lines = holders.select(
         F.col("npi").alias("provider_npi"), F.col("department").alias("service_line")
     )
-    visits = encounters.where(is_completed()).select(
-        "department", "provider_npi", "patient_id", "wrvu", "charge_amount"
+    # Patients mostly return to the same provider, so this shrinks what the rollup has to copy.
+    visits = (
+        encounters.where(is_completed())
+        .groupBy("department", "provider_npi", "patient_id")
+        .agg(F.count("*").alias("visits"), *[F.sum(c).alias(c) for c in ("wrvu", "charge_amount")])
     )
     placed = Lookup(lines, ["provider_npi"]).join(visits)
     figures = {
-        "completed_visits": F.count("*"),
+        "completed_visits": F.sum("visits"),
         "distinct_patients": F.count_distinct("patient_id"),
         "total_wrvu": F.sum("wrvu").cast("double"),
         "total_charges": F.sum("charge_amount").cast("double"),

@@ -18,20 +18,21 @@ def upsert(table: Table, arrivals: DataFrame, keys: list[str], order: list[Colum
     which a stored row is beaten are rewritten.
     """
     arrivals = checkpoint(keep_first(arrivals, keys, order))
-    is_small = fits_broadcast(arrivals.select(*keys))
-
-    def keys_of(some_arrivals: DataFrame) -> DataFrame:
-        return F.broadcast(some_arrivals.select(*keys)) if is_small else some_arrivals.select(*keys)
-
     stored = table.read(table.partitions_of(arrivals))
-    challenged = stored.join(keys_of(arrivals), keys, "left_semi")
+    wanted = arrivals.select(*keys)
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    challenged = stored.join(wanted, keys, "left_semi")
     winners = checkpoint(_winning_arrivals(challenged, arrivals, keys, order))
-    if not winners.isEmpty():
-        replacements = winners.where("_replaces")
-        rewritten = table.partitions_of(replacements)
-        survivors = table.read(rewritten).join(keys_of(replacements), keys, "left_anti")
-        merged = survivors.unionByName(winners.drop("_replaces"))
-        table.add(merged.select(*stored.columns), replacing=rewritten)
+    if winners.isEmpty():
+        return
+
+    beaten, added = winners.where("_replaces").select(*keys), winners.select(*stored.columns)
+    rewritten = table.partitions_of(beaten)
+    affected = table.read(rewritten)
+    if fits_broadcast(beaten):
+        table.add(added, rewritten, retained=affected.join(F.broadcast(beaten), keys, "left_anti"))
+    else:
+        table.add(added.unionByName(affected.join(beaten, keys, "left_anti")), rewritten)
 
 
 def append_new(table: Table, arrivals: DataFrame, key: str) -> None:

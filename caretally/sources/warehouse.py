@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.cluster import scratch_dir
-from caretally.operators.frames import empty_frame
+from caretally.operators.frames import empty_frame, union_all
 from caretally.sources.folders import Folder
 
 MOST_FOLDERS = 32
@@ -113,15 +113,23 @@ class Table:
         written = self._write(rows)
         self._extend(rows.schema, written, {*written, *emptied}, {})
 
-    def add(self, rows: DataFrame, replacing: Collection[str] = (), **notes: object) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        retained: DataFrame | None = None,
+        **notes: object,
+    ) -> None:
         """Add ``rows``, and in the same step drop what the partitions ``replacing`` held.
 
-        A partition that many additions have scattered over small folders is rewritten as one.
+        ``retained`` are rows of those partitions that stay. They come straight from their files,
+        already grouped, and are copied without a shuffle. A partition that many additions have
+        scattered over small folders is rewritten as one.
         """
         earlier = self._load().folders
         scattered = {part for part in earlier if len(earlier[part]) >= MOST_FOLDERS} - {*replacing}
-        written = self._write(rows.unionByName(self.read(scattered)) if scattered else rows)
-        self._extend(rows.schema, written, {*replacing, *scattered}, notes)
+        added = rows.unionByName(self.read(scattered)) if scattered else rows
+        self._extend(rows.schema, self._write(added, retained), {*replacing, *scattered}, notes)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """List the data folders that the newest versions do not need, for a retention job.
@@ -141,15 +149,17 @@ class Table:
             unused += [write_id] if needed.isdisjoint(folders) else sorted(set(folders) - needed)
         return [f"{self.location}/data/{folder}" for folder in unused]
 
-    def _write(self, rows: DataFrame) -> _Folders:
+    def _write(self, rows: DataFrame, grouped: DataFrame | None = None) -> _Folders:
         write_id = uuid.uuid4().hex
         path = f"{self.location}/data/{write_id}"
+        pieces = [rows] if grouped is None else [rows, grouped]
         if self._partition is None:
-            rows.write.parquet(path)
+            union_all(pieces).write.parquet(path)
             return {_ONLY_PARTITION: [write_id]}
+        pieces = [piece.select("*", self._partition) for piece in pieces]
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.select("*", self._partition).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(path)
+        pieces[0] = pieces[0].hint("rebalance", _PART)
+        union_all(pieces).write.partitionBy(_PART).parquet(path)
         return {part: [folder] for part, folder in self._partition_folders(write_id).items()}
 
     def _partition_folders(self, write_id: str) -> dict[str, str]:

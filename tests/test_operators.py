@@ -14,7 +14,7 @@ from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup, join_groups, salted_join
 from caretally.operators.quantiles import quantiles
 from caretally.operators.ranking import ranked, running_total, tile
-from caretally.operators.similarity import edit_distance_join
+from caretally.operators.similarity import nearest_texts
 from tests.support import assert_same_rows, by_key, edit_distance, frame, rows_of
 
 
@@ -116,9 +116,11 @@ def test_connected_components_of_a_long_chain_a_hub_and_noise(spark, either_size
     assert by_key(connected_components(graph, "a", "b"), "node", "root") == expected
 
 
-@pytest.mark.parametrize(("max_distance", "block_size"), [(0, 256), (1, 4), (2, 256), (2, 12)])
-def test_edit_distance_join_finds_every_close_pair(spark, max_distance, block_size):
-    rng, letters = random.Random(3), "abÁÉ😀 "
+@pytest.mark.parametrize(
+    ("max_distance", "letters"), [(0, "ab"), (1, "abÁÉ😀 "), (2, "abÁÉ😀 "), (2, "a\0")]
+)
+def test_nearest_texts_equal_comparing_all_pairs(spark, max_distance, letters, either_size):
+    rng = random.Random(3)
 
     def mutated(text):
         for _ in range(rng.randrange(4)):
@@ -128,14 +130,31 @@ def test_edit_distance_join_finds_every_close_pair(spark, max_distance, block_si
 
     seeds = ["".join(rng.choices(letters, k=size)) for size in [*range(14), 21, 33, 90]]
     seeds += ["".join(rng.choices(letters, k=3)) + " (see the standard note)" for _ in range(20)]
-    probes, candidates = ({mutated(seed) for seed in seeds * 3} for _ in range(2))
-    expected = [
-        (probe, candidate, distance)
-        for probe in probes
-        for candidate in candidates
-        if abs(len(probe) - len(candidate)) <= max_distance
-        and (distance := edit_distance(probe, candidate)) <= max_distance
-    ]
-    sides = [frame(spark, "t string", zip([*texts, None])) for texts in (probes, candidates)]
-    assert expected
-    assert_same_rows(rows_of(edit_distance_join(*sides, max_distance, block_size)), expected)
+    probes = {mutated(seed) for seed in seeds * 6}
+    candidates = [mutated(seed) for seed in seeds * 2]
+
+    def nearest(probe):
+        return min(
+            (edit_distance(probe, candidate), place)
+            for place, candidate in enumerate(candidates)
+            if place == 0 or abs(len(probe) - len(candidate)) <= max_distance
+        )
+
+    expected = {probe: best for probe in probes if (best := nearest(probe))[0] <= max_distance}
+    found = nearest_texts(
+        frame(spark, "probe string", zip([*probes, None])),
+        frame(spark, "place int, candidate string", enumerate([*candidates, None])),
+        max_distance,
+        ascending("place"),
+    )
+    assert {distance for distance, _ in expected.values()} == set(range(max_distance + 1))
+    assert by_key(found, "probe", "distance", "place") == expected
+
+
+@pytest.mark.parametrize(
+    ("probe", "candidate"), [("abab", "ababab"), ("", "xy"), ("xabc", "abcx"), ("aaa", "aa")]
+)
+def test_a_lone_pair_is_found_from_its_own_forks(spark, probe, candidate):
+    pair = frame(spark, "probe string, candidate string", [(probe, candidate)])
+    found = nearest_texts(pair.select("probe"), pair.select("candidate"), 2, ascending("candidate"))
+    assert rows_of(found) == [(probe, edit_distance(probe, candidate), candidate)]
