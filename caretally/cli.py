@@ -7,9 +7,11 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretally.catalog import Query, queries
+from caretally.cluster import scratch_table
 from caretally.domain import AS_OF
 from caretally.models.layers import MODELS, Layers, publish_view
 from caretally.quality.suites import audit_all
@@ -17,6 +19,8 @@ from caretally.session import create_session
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
 
+FORMATS = ("parquet", "orc", "csv", "json")
+
 
 def sql(
     spark: SparkSession,
@@ -76,9 +80,12 @@ def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
     for parameter in parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-    command.add_argument("--output", metavar="DIR", help="new folder to write the result to")
-    command.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
-    command.add_argument("--show", type=int, default=100, metavar="N", help="rows to print instead")
+    result = command.add_argument_group("result")
+    result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]")
+    result.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
+    result.add_argument("--output", metavar="DIR", help="new folder to write all rows to instead")
+    result.add_argument("--format", dest="file_format", choices=FORMATS, default=FORMATS[0])
+    result.add_argument("--fail-if", metavar="SQL", help="exit with 1 if any row meets this")
     command.set_defaults(handler=_run_query, query=query)
 
 
@@ -104,14 +111,32 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _sort_key(text: str) -> Column:
+    """Read ``column`` or ``column:desc``. As in the models, null is the greatest value."""
+    column = text.removesuffix(":desc")
+    return F.asc_nulls_last(column) if column == text else F.desc_nulls_first(column)
+
+
 def _run_query(
-    spark: SparkSession, query: Query, output: str | None, format: str, show: int, **parameters
+    spark: SparkSession,
+    query: Query,
+    sort: list[str],
+    show: int,
+    output: str | None,
+    file_format: str,
+    fail_if: str | None,
+    **parameters: object,
 ) -> None:
     result = query(spark, **parameters)
+    if fail_if:
+        result = scratch_table(result)
+    shown = result.orderBy(*map(_sort_key, sort)) if sort else result
     if output:
-        result.write.save(output, format, header=True)
+        shown.write.save(output, file_format, header=True)
     else:
-        result.show(show, truncate=False)
+        shown.show(show, truncate=False)
+    if fail_if and (offending := result.where(fail_if).count()):
+        raise SystemExit(f"Rows for which {fail_if}: {offending}")
 
 
 def _list_unused_folders(spark: SparkSession, warehouse: str, keep_versions: int) -> None:

@@ -7,7 +7,7 @@
     raw_employees  -> stg_employees  -----^
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -86,11 +86,15 @@ class Layers:
         """Let ``rows`` stand for a relation in whatever is computed from now on."""
         self._frames[name] = rows
 
+    def several(self, names: Iterable[str]) -> list[DataFrame]:
+        """Return the relations of those names."""
+        return [self[name] for name in names]
+
     def compute(self, name: str) -> DataFrame:
         """Apply a model's transformation to its inputs."""
         model = MODELS[name]
         run_time = [self._loaded_at] if model.layer == STAGING else []
-        return model.transform(*[self[upstream] for upstream in model.inputs], *run_time)
+        return model.transform(*self.several(model.inputs), *run_time)
 
     def keep(self, *names: str) -> "Layers":
         """Set these models aside when first computed, for a job that reads them several times."""
@@ -141,8 +145,7 @@ class Build:
 
     def publish_all(self, clustered: bool = False) -> Layers:
         """Publish all six models in order, or none if a source is missing or lacks a column."""
-        for name in RAW_TABLES:
-            publish_view(name, self.layers[name])
+        self.layers.several(RAW_TABLES)
         for name in MODELS:
             self.publish(name, clustered)
         return self.layers

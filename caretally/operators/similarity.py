@@ -21,7 +21,7 @@ from caretally.operators.ranking import ranked
 # Each kind of pattern: its number of gaps, and how many characters the first and second one hide.
 _SHAPES = [(0, 0, 0), (1, 0, 0), (1, 1, 0), (2, 0, 0), (2, 0, 1), (2, 1, 0), (2, 1, 1)]
 
-_PATTERN = ["distance", "outside", "between"]
+_PATTERN = ["distance", "digest", "reverse_digest"]
 
 
 def nearest_texts(
@@ -91,7 +91,7 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _patterns(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Return each text's patterns, as hashes of what lies ``outside`` and ``between`` the gaps."""
+    """Return each text's patterns, each as its number of gaps and 128 bits of hash."""
     shapes = [list(shape) for shape in _SHAPES if shape[0] <= max_distance]
     gaps, first_width, second_width = (F.col("shape")[place] for place in range(3))
     head, tail = F.col("head"), F.col("tail")
@@ -103,6 +103,7 @@ def _patterns(texts: DataFrame, max_distance: int) -> DataFrame:
         F.when(gaps == 2, F.array_union("from_end", F.array(after_gaps))), F.array(after_gaps)
     )
     middle = F.substr("text", head + first_width + 1, after_gaps - tail)
+    pieces = [F.left("text", head), middle, F.right("text", tail)]
     return (
         texts.withColumn("length", F.length("text"))
         .withColumn("shape", F.explode(F.lit(shapes)))
@@ -112,7 +113,7 @@ def _patterns(texts: DataFrame, max_distance: int) -> DataFrame:
         .select(
             "id",
             gaps.cast("long").alias("distance"),
-            F.xxhash64(F.left("text", head), F.right("text", tail)).alias("outside"),
-            F.xxhash64(head, tail, middle).alias("between"),
+            F.xxhash64(*pieces).alias("digest"),
+            F.xxhash64(*reversed(pieces)).alias("reverse_digest"),
         )
     )

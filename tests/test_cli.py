@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,12 @@ def test_every_query_is_a_command():
         assert parser.parse_args([name, "--source", "anywhere"]).query is query
 
 
+def test_the_documentation_lists_every_query_with_its_purpose():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in documentation
+
+
 def test_options_reach_the_query_and_the_result_is_written(source, tmp_path):
     output = tmp_path / "report"
     command = ["volume_since", "--source", source, "--first-month", "2024-12-01"]
@@ -36,6 +43,15 @@ def test_a_run_time_without_a_zone_is_in_utc(source, capsys):
     assert "2025-06-01 03:00:00" in capsys.readouterr().out
 
 
+def test_rows_can_be_sorted_and_can_fail_the_run(source, capsys):
+    command = ["stg_encounters", "--source", source, "--sort", "wrvu:desc", "encounter_id"]
+    cli.main([*command, "--fail-if", "wrvu > 100"])
+    printed = capsys.readouterr().out
+    assert printed.index("X2") < printed.index("X1")
+    with pytest.raises(SystemExit, match="wrvu > 2: 1"):
+        cli.main([*command, "--fail-if", "wrvu > 2"])
+
+
 def test_sql_sees_models_and_suites(source, capsys):
     statement = """
         SELECT concat('visits=', sum(completed_visits)) FROM MART_ENCOUNTER_VOLUME_TREND
