@@ -4,8 +4,9 @@ repaired AS (
     SELECT
         encounter_id, patient_mrn, encounter_date, digits,
         trim(provider_name, ' ') AS name,
-        if(regexp_full_match(digits, '[+-]?0*[0-9]{1,38}'), TRY_CAST(digits AS HUGEINT), NULL)::VARCHAR
-            AS own_npi,
+        CASE WHEN regexp_full_match(digits, '[+-]?0*[0-9]{1,38}')
+            THEN CAST(TRY_CAST(digits AS HUGEINT) AS VARCHAR)
+        END AS own_npi,
         trim(department, ' ') AS place,
         upper(trim(visit_type, ' ')) AS kind,
         upper(trim(encounter_status, ' ')) AS status,

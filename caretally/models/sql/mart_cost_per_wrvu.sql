@@ -6,7 +6,8 @@ SELECT
     row_number() OVER by_cost AS cost_efficiency_rank,
     row_number() OVER by_output AS productivity_rank,
     round(
-        (100 * cost_per_wrvu / nullif(service_line_median_cost_per_wrvu, 0) - 100)::DECIMAL(38, 8), 2
+        (100 * cost_per_wrvu / nullif(service_line_median_cost_per_wrvu, 0) - 100)::DECIMAL(38, 8),
+        2
     )::DOUBLE AS pct_variance_from_median
 FROM int_cost_per_wrvu
 WINDOW

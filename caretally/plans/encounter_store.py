@@ -1,16 +1,12 @@
 """The staged encounters as a table that takes nightly loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import month_of
-from caretally.models.encounters import (
-    VISIT_COLUMNS,
-    VISIT_KEY,
-    VISIT_VALUES,
-    EncounterCleaner,
-    known_npis,
-)
+from caretally.models.encounters import VISIT_COLUMNS, VISIT_KEY, EncounterCleaner, known_npis
 from caretally.sources.landing import Sources
 from caretally.sources.merging import upsert
 from caretally.sources.schemas import LOAD_STAMP
@@ -39,20 +35,24 @@ class EncounterStore:
     """Each visit's latest row. The first use stages the extract; after that only loads are read.
 
     A row keeps the stamp of the load that brought it, so an older load that is applied late or
-    again cannot undo a correction.
+    again cannot undo a correction. A job that needs only some ``columns`` can store just those.
     """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources):
+    def __init__(
+        self, warehouse: Warehouse, sources: Sources, columns: Sequence[str] = VISIT_COLUMNS
+    ):
+        self._columns = columns
         self._cleaner = stored_cleaner(warehouse, sources)
         self.table = visit_table(warehouse)
         if not self.table.exists():
             staged = self._cleaner.visits(sources.read("raw_encounters"))
             no_stamp = {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
-            self.table.replace(staged.withColumns(no_stamp))
+            self.table.replace(staged.select(*columns).withColumns(no_stamp))
 
     def merge(self, loads: DataFrame) -> None:
         """Clean ``loads`` and let the latest row of each visit replace the stored one."""
-        upsert(self.table, self._cleaner.clean(loads), VISIT_KEY, latest_load_first())
+        arrivals = self._cleaner.clean(loads).select(*self._columns, *LOAD_STAMP.names)
+        upsert(self.table, arrivals, VISIT_KEY, latest_load_first())
 
     def compared_with(self, version: int) -> DataFrame:
         """Return all visits, each with what the merges since ``version`` did to it.
@@ -60,7 +60,7 @@ class EncounterStore:
         Only rows that came from a load, in months that changed, are looked up in that version.
         """
         months = self.table.changed_since(version)
-        now, values = self.table.read(), F.struct(*VISIT_VALUES)
+        now, values = self.table.read(), F.struct(*self._columns)
         from_load = F.isnotnull("load_row_id") & self.table.in_partitions(months)
         before = self.table.read(months, version).select(*VISIT_KEY, values.alias("before"))
         action = (
@@ -69,5 +69,5 @@ class EncounterStore:
             .otherwise("unchanged")
         )
         loaded = now.where(from_load).join(before, VISIT_KEY, "left")
-        others = now.where(~from_load).select(*VISIT_COLUMNS, F.lit("unchanged"))
-        return loaded.select(*VISIT_COLUMNS, action.alias("merge_action")).union(others)
+        others = now.where(~from_load).select(*self._columns, F.lit("unchanged"))
+        return loaded.select(*self._columns, action.alias("merge_action")).union(others)

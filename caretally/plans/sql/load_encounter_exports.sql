@@ -16,11 +16,11 @@ fields AS (
 typed AS (
     SELECT
         *,
-        CASE WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d-[A-Za-z]{3}-\d{4}')
+        CASE WHEN day_text SIMILAR TO '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d-[A-Za-z]{3}-\d{4}'
             THEN try_strptime(day_text, ['%Y-%m-%d', '%m/%d/%Y', '%d-%b-%Y'])::DATE
         END AS day,
         [
-            if(regexp_full_match(a, '[+-]?(\d+[.]?\d*|[.]\d+)'), TRY_CAST(a AS DECIMAL(12, 2)), NULL)
+            if(a SIMILAR TO '[+-]?(\d+[.]?\d*|[.]\d+)', TRY_CAST(a AS DECIMAL(12, 2)), NULL)
             FOR a IN amount_texts
         ] AS amounts,
         CASE

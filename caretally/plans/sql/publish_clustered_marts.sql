@@ -1,5 +1,6 @@
 -- uses: mart_encounter_volume_trend, mart_cost_per_wrvu
-SELECT relation, cluster_value, count(*) AS row_count, sum(work::DECIMAL(30, 2))::DOUBLE AS total_wrvu
+SELECT relation, cluster_value, count(*) AS row_count,
+    sum(work::DECIMAL(30, 2))::DOUBLE AS total_wrvu
 FROM (
     SELECT
         'mart_encounter_volume_trend' AS relation,

@@ -1,5 +1,6 @@
 -- uses: relation_sizes
-SELECT relation, if(relation SIMILAR TO '(int|mart)_.*', 'table', 'view') AS materialization, row_count
+SELECT relation, if(relation SIMILAR TO '(int|mart)_.*', 'table', 'view') AS materialization,
+    row_count
 FROM (
     FROM relation_sizes WHERE NOT starts_with(relation, 'raw_')
     UNION ALL

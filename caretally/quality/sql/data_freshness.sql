@@ -4,7 +4,8 @@ SELECT
     row_count,
     last_loaded_at,
     max(received_at) AS last_received_at,
-    count(DISTINCT load_row_id) FILTER (coalesce(received_at > last_loaded_at, true)) AS waiting_rows,
+    count(DISTINCT load_row_id) FILTER (coalesce(received_at > last_loaded_at, true))
+        AS waiting_rows,
     waiting_rows > 0 AS stale
 FROM (
     SELECT 'stg_employees' AS relation, count(*) AS row_count, max(loaded_at) AS last_loaded_at

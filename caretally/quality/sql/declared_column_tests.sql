@@ -20,7 +20,8 @@ FROM lists, LATERAL (
     VALUES
         ('raw_employees', 'not_null', ['employee_id'], NULL),
         ('raw_encounters', 'not_null', ['encounter_id', 'patient_mrn', 'encounter_date'], NULL),
-        ('stg_employees', 'not_null', ['employee_key', 'employee_id', 'full_name', 'hire_date'], NULL),
+        ('stg_employees', 'not_null', ['employee_key', 'employee_id', 'full_name', 'hire_date'],
+            NULL),
         ('stg_employees', 'unique', ['employee_key'], NULL),
         (
             'stg_encounters', 'not_null',
@@ -40,7 +41,8 @@ FROM lists, LATERAL (
         (
             'mart_encounter_volume_trend', 'not_null',
             volume_columns || [
-                'completed_visits', 'pct_of_month_visits', 'cumulative_visits_by_type', 'rank_in_month'
+                'completed_visits', 'pct_of_month_visits', 'cumulative_visits_by_type',
+                'rank_in_month'
             ],
             NULL
         ),

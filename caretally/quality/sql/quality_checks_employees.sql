@@ -11,8 +11,10 @@ SELECT
             min(annual_salary)::BIGINT, max(annual_salary)::BIGINT, median(annual_salary::DOUBLE)
         ),
         format(
-            'min={:.2f} max={:.2f} avg={:.2f}', min(fte), max(fte), round(avg(fte)::DECIMAL(38, 8), 2)
+            'min={:.2f} max={:.2f} avg={:.2f}', min(fte), max(fte),
+            round(avg(fte)::DECIMAL(38, 8), 2)
         ),
-        format('Active={} Terminated={}', count(*) - count(termination_date), count(termination_date))
+        format('Active={} Terminated={}', count(*) - count(termination_date),
+            count(termination_date))
     ])
 FROM stg_employees

@@ -1,5 +1,6 @@
 -- uses: encounter_issue_counts
-SELECT check_name, issue_count, NULL AS statistics FROM encounter_issue_counts WHERE stage = 'staged'
+SELECT check_name, issue_count, NULL AS statistics
+FROM encounter_issue_counts WHERE stage = 'staged'
 UNION ALL
 SELECT
     unnest(['wrvu_statistics', 'charge_amount_statistics']),

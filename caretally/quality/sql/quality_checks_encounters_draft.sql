@@ -8,7 +8,8 @@ SELECT
     ]),
     unnest([
         count(*) FILTER (encounter_status NOT IN ('COMPLETED', 'CANCELLED', 'NO-SHOW', 'PENDING')),
-        count(*) FILTER (visit_type NOT IN ('OFFICE', 'TELEHEALTH', 'ED', 'INPATIENT', 'PROCEDURE')),
+        count(*)
+            FILTER (visit_type NOT IN ('OFFICE', 'TELEHEALTH', 'ED', 'INPATIENT', 'PROCEDURE')),
         0, 0
     ]),
     NULL

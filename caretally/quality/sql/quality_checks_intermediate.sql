@@ -24,7 +24,8 @@ counts AS (
         cost_per_wrvu_calculation_consistency
     FROM volume_counts POSITIONAL JOIN cost_issue_counts
 )
-SELECT *, NULL AS statistics FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE issue_count)
+SELECT *, NULL AS statistics
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE issue_count)
 UNION ALL
 SELECT
     unnest(['total_encounter_count_by_status', 'total_encounter_count_by_visit_type']),
@@ -38,7 +39,8 @@ SELECT
         ),
         format(
             'FOLLOW-UP={} NEW PATIENT={} PROCEDURE={} TELEHEALTH={}',
-            count(*) FILTER (visit_type = 'FOLLOW-UP'), count(*) FILTER (visit_type = 'NEW PATIENT'),
+            count(*) FILTER (visit_type = 'FOLLOW-UP'),
+            count(*) FILTER (visit_type = 'NEW PATIENT'),
             count(*) FILTER (visit_type = 'PROCEDURE'), count(*) FILTER (visit_type = 'TELEHEALTH')
         )
     ])

@@ -13,7 +13,8 @@ WITH trend_counts AS (
         count(DISTINCT encounter_month) FILTER (shares < 99.95 OR shares >= 100.05)
             AS percentages_dont_sum_to_100
     FROM (
-        SELECT *, sum(pct_of_month_visits::DECIMAL(9, 2)) OVER (PARTITION BY encounter_month) AS shares
+        SELECT *,
+            sum(pct_of_month_visits::DECIMAL(9, 2)) OVER (PARTITION BY encounter_month) AS shares
         FROM mart_encounter_volume_trend
     )
 ),
@@ -23,10 +24,12 @@ counts AS (
         clinicians AS mart_cost_per_wrvu_total_records,
         low_ratios AS efficiency_ratio_non_positive,
         cost_per_wrvu_employee_key_null, cost_per_wrvu_null, cost_per_wrvu_negative,
-        unexpected_efficiency_category, cost_per_wrvu_quartile_invalid, wrvu_per_fte_quartile_invalid
+        unexpected_efficiency_category, cost_per_wrvu_quartile_invalid,
+        wrvu_per_fte_quartile_invalid
     FROM trend_counts POSITIONAL JOIN cost_issue_counts
 )
-SELECT *, NULL AS statistics FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE issue_count)
+SELECT *, NULL AS statistics
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE issue_count)
 UNION ALL
 SELECT
     'total_completed_visits_by_type', 0,

@@ -26,6 +26,8 @@ FROM (
                     FILTER (whole_key IS NOT NULL),
                 0
             ]
-        FROM (SELECT *, encounter_id || patient_mrn || encounter_date AS whole_key FROM raw_encounters)
+        FROM (
+            SELECT *, encounter_id || patient_mrn || encounter_date AS whole_key FROM raw_encounters
+        )
     )
 )

@@ -10,7 +10,8 @@ SELECT
     sum(charge_amount)::DOUBLE AS total_charges
 FROM completed_encounters
 LEFT JOIN (
-    SELECT DISTINCT ON (npi) npi, department AS service_line FROM stg_employees ORDER BY employee_key
+    SELECT DISTINCT ON (npi) npi, department AS service_line
+    FROM stg_employees ORDER BY employee_key
 ) ON npi = provider_npi
 GROUP BY ROLLUP (department, service_line, provider_npi)
 HAVING count(*) > 0

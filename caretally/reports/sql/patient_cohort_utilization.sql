@@ -15,7 +15,8 @@ SELECT
         AS returned_patients
 FROM (
     SELECT
-        *, (strftime(first_day, '%Y%m%d')::INT - strftime(birth_date, '%Y%m%d')::INT) // 10000 AS years
+        *,
+        (strftime(first_day, '%Y%m%d')::INT - strftime(birth_date, '%Y%m%d')::INT) // 10000 AS years
     FROM (
         SELECT *, min(encounter_date) OVER (PARTITION BY patient_id) AS first_day
         FROM completed_encounters

@@ -1,7 +1,8 @@
 -- uses: mart_encounter_volume_trend
 WITH
 calendar AS (
-    SELECT visit_type, unnest(generate_series(first, last, INTERVAL 1 MONTH))::DATE AS encounter_month
+    SELECT visit_type,
+        unnest(generate_series(first, last, INTERVAL 1 MONTH))::DATE AS encounter_month
     FROM (
         SELECT DISTINCT
             visit_type, min(encounter_month) OVER () AS first, max(encounter_month) OVER () AS last
@@ -14,7 +15,8 @@ series AS (
         visit_type,
         coalesce(completed_visits, 0) AS visits,
         sum(completed_visits) OVER (
-            PARTITION BY visit_type ORDER BY encounter_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
+            PARTITION BY visit_type ORDER BY encounter_month
+            ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
         ) AS recent
     FROM calendar
     LEFT JOIN mart_encounter_volume_trend USING (visit_type, encounter_month)

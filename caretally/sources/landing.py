@@ -55,6 +55,8 @@ class Sources:
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     schema = SCHEMAS[name]
+    if rows.schema == schema:
+        return rows
     present = {column.lower() for column in rows.columns}
     if missing := [column for column in schema.names if column not in present]:
         raise SourceSchemaError(f"{name} lacks the declared columns: {', '.join(missing)}")

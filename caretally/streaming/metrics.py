@@ -70,7 +70,8 @@ class CostPerWrvu(StreamJob):
 
     def prepare(self, no_loads: DataFrame) -> None:
         self._employees = checkpoint(stage_employees(self.sources.read("raw_employees"), LOADED_AT))
-        self.store = EncounterStore(self.area, self.sources)
+        credited = [*VISIT_KEY, "provider_npi", "encounter_status", "wrvu"]
+        self.store = EncounterStore(self.area, self.sources, credited)
         self.totals = self.area.table("provider_output")
         self.costs = self.area.table("costs")
         if not self.costs.exists():

@@ -1,6 +1,7 @@
 """Every query that has a plain SQL statement must return exactly its rows."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import (
     assert_close_rows,
     assert_matches_sql,
     assert_same_rows,
+    plan_of,
     settings,
 )
 
@@ -37,6 +39,7 @@ def compare_with_sql(spark, name, source_dir, warehouse_dir):
         result = query(spark, source_dir, warehouse_dir)
     else:
         result = query(spark, source_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     compare = assert_close_rows if name in UNROUNDED else assert_same_rows
     assert_matches_sql(result, name, source_dir, compare)
 
