@@ -59,8 +59,8 @@ class EncounterStore:
 
         Only rows that came from a load, in months that changed, are looked up in that version.
         """
-        months = self.table.changed_since(version)
-        now, values = self.table.read(), F.struct(*self._columns)
+        now, months = self.table.read(), self.table.changed_since(version)
+        values = F.struct(*[column for column in self._columns if column not in VISIT_KEY])
         from_load = F.isnotnull("load_row_id") & self.table.in_partitions(months)
         before = self.table.read(months, version).select(*VISIT_KEY, values.alias("before"))
         action = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, spread
+from caretally.cluster import scratch_table, spread
 from caretally.functions.dates import parse_date
 from caretally.functions.numbers import parse_decimal
 from caretally.functions.text import split_fields, unquote_field
@@ -54,7 +54,9 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Both keep the ``line_id``, by which a line that is loaded again is recognized. Returns every
     line loaded so far, with its values or the reason for its rejection.
     """
-    parsed, is_good = checkpoint(parse_lines(spread(lines, "line_id"))), F.isnull("reject_reason")
+    is_good = F.isnull("reject_reason")
+    bad_text = F.when(~is_good, F.col("line_text"))
+    parsed = scratch_table(parse_lines(spread(lines, "line_id")).withColumn("line_text", bad_text))
     accepted = warehouse.table("exported_encounters")
     quarantine = warehouse.table("quarantine_encounter_exports")
     append_new(accepted, parsed.where(is_good).select("line_id", *_COLUMNS), "line_id")
