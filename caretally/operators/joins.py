@@ -58,16 +58,19 @@ class Lookup:
     Unless everything that it is made from is small, it is computed once and measured. Within the
     session's broadcast limit it is broadcast and the larger table does not move. Beyond the limit
     the join is a :func:`salted_join`. If a column of the lookup says how many rows each key has in
-    the larger table, naming it as ``row_count`` saves that join the search for hot keys.
+    the larger table, naming it as ``row_count`` saves that join the search for hot keys. A table
+    that is ``stored`` already is measured where it lies.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str], row_count: str | None = None):
+    def __init__(
+        self, table: DataFrame, keys: list[str], row_count: str | None = None, stored: bool = False
+    ):
         self.keys = keys
         self._row_count = row_count
         if reads_little(table):
             self.table, self.is_small = table, True
         else:
-            self.table = checkpoint(table)
+            self.table = table if stored else checkpoint(table)
             self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files on any file system that Spark can reach."""
+"""Listing folders and keeping small files on any file system that Spark can reach."""
 
 import uuid
 
@@ -36,13 +36,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._path(self._root, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Like :meth:`create_text`, for any bytes."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(self._root, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        source, target = self._path(self._root, draft), self._path(self._root, name)
+        if self.has(name) or not self._files.rename(source, target):
             raise FileExistsError(f"{self.location}/{name}")
 
     def _entries(self) -> list:
