@@ -14,6 +14,10 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Return the location with its file system spelled out, for readers other than Spark."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """List the files and folders directly inside, in order."""
         return sorted(entry.getPath().getName() for entry in self._entries())
