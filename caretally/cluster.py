@@ -4,9 +4,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 ROWS_PER_TASK_SETTING = "spark.caretally.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -78,13 +78,12 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat ``rows`` and tell whether they are within the session's broadcast limit."""
+    """Measure ``rows`` and tell whether they are within the session's broadcast limit."""
     limit = _broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    count, *text_bytes = rows.agg(F.count("*"), *[F.sum(F.octet_length(c)) for c in texts]).first()
-    return count * len(rows.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= limit
+    row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -98,6 +97,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(cores, _MOST_TASKS_FOR_SMALL_INPUT), *keys)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """Return a generous size in memory of a value of any type but a map."""
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    return fixed
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
