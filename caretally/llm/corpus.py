@@ -34,3 +34,8 @@ def boxed(documents: DataFrame) -> DataFrame:
 def fold(folds: int) -> Column:
     """Deal documents into folds by their id, the same way in every run. A null id gets null."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def text_digest(text: str) -> Column:
+    """Identify a text by 128 bits, with null as empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(F.col(text), F.lit("")), 256), 1, 32))

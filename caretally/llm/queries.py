@@ -7,13 +7,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.cluster import scratch_dir
-from caretally.llm.corpus import read_table
+from caretally.llm.corpus import fold, read_table
+from caretally.llm.decontamination import find_contamination
 from caretally.llm.exact_duplicates import find_exact_duplicates
+from caretally.llm.language_id import identify_languages, train_language_model
+from caretally.llm.main_text import extract_main_text
+from caretally.llm.near_duplicates import find_near_duplicates
 from caretally.llm.packing import pack_documents
+from caretally.llm.quality import score_quality, train_quality_model
 from caretally.llm.token_counts import count_tokens
+from caretally.llm.toxicity import score_toxicity, train_seeded_chain
 from caretally.llm.warc import read_archive, write_archive
 
 
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the ``held_out`` third."""
+    documents = read_table(spark, source, "documents")
+    held_out = fold(3).eqNullSafe(1)
+    model = train_language_model(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous"
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document is toxic, and how likely it is to insult, degrade or threaten."""
+    documents = read_table(spark, source, "documents")
+    chain = train_seeded_chain(documents, read_table(spark, source, "labels"))
+    return score_toxicity(documents, chain)
+
+
+def quality_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
+    """The quality of each document, by a model that has not seen the ``held_out`` fifth."""
+    documents = read_table(spark, source, "documents")
+    held_out = fold(5).eqNullSafe(0)
+    trusted = read_table(spark, source, "labels").where(~held_out & (F.col("quality") == 1))
+    model = train_quality_model(documents.where(~held_out), trusted)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, its class of near copies and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, source, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, whether it copies a test item, and the item that it copies best."""
+    documents = read_table(spark, source, "documents")
+    return find_contamination(documents, read_table(spark, source, "benchmark"))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and the like."""
+    texts = extract_main_text(read_table(spark, source, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_counts(spark: SparkSession, source: str, limit: int = 512) -> DataFrame:
     """Bytes and tokens of each document, and whether it has more tokens than ``limit``."""
     counts = count_tokens(read_table(spark, source, "documents"))
