@@ -125,6 +125,8 @@ class Page:
             elif tag and tag not in _FRAME:
                 self._start(tag, attributes)
         self._text(source[position:])
+        while len(self._open) > 1:
+            self._close()
         self._end_block()
 
     def _start(self, tag: str, attributes: str) -> None:
