@@ -188,7 +188,7 @@ class Page:
                 self._linked_chars += len(text.strip())
 
     def _end_block(self) -> None:
-        if not self._runs:
+        if not self._runs or not self._open[-1][1]:
             return
         if text := " ".join("".join(self._runs).split()):
             linked = min(self._linked_chars, len(text))

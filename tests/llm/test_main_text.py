@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretally.llm.dom import Page
@@ -8,7 +8,11 @@ from caretally.llm.style_tree import site_style_trees
 from tests.llm.support import LONG_TEXT, pages, prose
 from tests.support import assert_same_rows, by_key, rows_of
 
-TAG_SOUP = "< > </ <p> </p> <div> </div> <li> <td> <a href=x> <!-- --> <script> <svg> \" = &# x".split()
+TAG_SOUP = [
+    *"< > </ <p> </p> <div> </div> <li> <td> <hr> <h1> <article> <main> <nav> </nav> </a>".split(),
+    *"<!-- --> <script> <svg> </svg> ' = &# x".split(),
+    *["<a href=x>", "<div hidden>", " "],
+]
 
 
 def by_markup(source):
@@ -52,6 +56,7 @@ def test_markup_alone(source, blocks):
     assert by_markup(source) == blocks
 
 
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(TAG_SOUP)).map("".join))
 def test_any_tag_soup_gives_trimmed_blocks(source):
     assert all(text and text == " ".join(text.split()) for text in by_markup(source))
