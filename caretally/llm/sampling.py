@@ -1,10 +1,12 @@
 """Bounded training samples that do not depend on the order or partitioning of the rows."""
 
 import math
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.cluster import scratch_table
 from caretally.llm.corpus import id_and_text
 from caretally.operators.dedup import keep_first
 
@@ -12,7 +14,7 @@ MAX_CLASSES = 1000
 
 _LOTS = 1 << 40
 # Thinning aims above the wanted size, since chance and repeated keys take some rows away.
-_SURPLUS = 1.5
+_SURPLUS = 2
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
@@ -28,15 +30,19 @@ def sample_per_class(rows: DataFrame, label: str, key: str, max_rows: int) -> Da
     if not sizes:
         return rows.limit(0)
     share = max_rows // len(sizes)
-    winning_lots = F.map_from_arrays(
-        F.array(*[F.lit(value) for value, _ in sizes]),
-        F.array(*[F.lit(math.ceil(_LOTS * min(1, _SURPLUS * share / size))) for _, size in sizes]),
-    )
-    lot = F.pmod(F.xxhash64(key), F.lit(_LOTS))
-    thinned = rows.withColumn("lot", lot).where(F.col("lot") < winning_lots[F.col(label)])
-    distinct = keep_first(thinned, [label, "lot"], [F.col(key)])
-    place = F.row_number().over(Window.partitionBy(label).orderBy("lot"))
-    return distinct.withColumn("place", place).where(F.col("place") <= share).select(*rows.columns)
+
+    def up_to(highest: dict) -> Column:
+        by_label = F.create_map(*[F.lit(part) for pair in highest.items() for part in pair])
+        return F.col("lot") <= by_label[F.col(label)]
+
+    lots = rows.withColumn("lot", F.pmod(F.xxhash64(key), F.lit(_LOTS)))
+    likely = {value: math.ceil(_LOTS * min(1, _SURPLUS * share / size)) for value, size in sizes}
+    thinned = scratch_table(keep_first(lots.where(up_to(likely)), [label, "lot"], [F.col(key)]))
+    drawn = defaultdict(list)
+    for value, lot in thinned.select(label, "lot").collect():
+        drawn[value].append(lot)
+    last = {value: max(sorted(drawn[value])[:share], default=0) for value in likely}
+    return thinned.where(up_to(last)).drop("lot")
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
