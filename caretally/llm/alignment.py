@@ -13,7 +13,7 @@ _MOST_CELLS_AT_ONCE = 1 << 18
 
 
 class LocalAlignment(NamedTuple):
-    """The best local alignment's score, and the part ``start:end`` of the passage that it covers."""
+    """A local alignment's score, and the part ``start:end`` of the passage that it covers."""
 
     score: int
     start: int
@@ -50,7 +50,7 @@ def banded_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int |
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray, least: int = 1) -> LocalAlignment | None:
-    """Return the best local alignment, the earliest among equals, if it scores ``least`` or more."""
+    """Return the best local alignment, the earliest among equals, if it reaches ``least``."""
     score, item_end, end = _best_cell(item, passage)
     if score < max(least, 1):
         return None
@@ -62,12 +62,14 @@ def _follow_matches(
     first: np.ndarray, second: np.ndarray, reach: np.ndarray, shifts: np.ndarray, ends: np.ndarray
 ) -> None:
     """Move each diagonal's ``reach`` past the equal values that lie ahead of it."""
-    moving = (first.take(reach, mode="clip") == second.take(reach + shifts, mode="clip")).nonzero()[0]
+    next_equal = first.take(reach, mode="clip") == second.take(reach + shifts, mode="clip")
+    (moving,) = next_equal.nonzero()
     stride = _FIRST_STRIDE
     while len(moving):
         stride = max(min(stride, _MOST_CELLS_AT_ONCE // len(moving)), 1)
         ahead = reach[moving, None] + np.arange(stride + 1)
-        same = first.take(ahead, mode="clip") == second.take(ahead + shifts[moving, None], mode="clip")
+        opposite = ahead + shifts[moving, None]
+        same = first.take(ahead, mode="clip") == second.take(opposite, mode="clip")
         same[:, -1] = False
         steps = np.minimum(same.argmin(axis=1), ends[moving] - reach[moving])
         reach[moving] += steps
@@ -76,7 +78,7 @@ def _follow_matches(
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Fill the score matrix row by row; return the best score and where it ends in each sequence."""
+    """Fill the score matrix row by row; return the best score and its end in each sequence."""
     gaps = GAP * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
     best = (0, 0, 0)

@@ -119,7 +119,8 @@ def _search(
     # Both sides of these joins are stored tables, so adaptive execution can split a much copied
     # seed or item over many tasks.
     hits = scanned.select("row", F.inline("hits")).join(seeds, "gram")
-    words = F.substring("words", F.col("start") * _WORD.itemsize + 1, F.col("span") * _WORD.itemsize)
+    width = _WORD.itemsize
+    words = F.substring("words", F.col("start") * width + 1, F.col("span") * width)
     passages = (
         _passages(hits)
         .join(scanned.where(F.isnotnull("words")), "row")
@@ -151,7 +152,7 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Return ``gram, item, place, item_words`` for the items' n-grams that are rare in the corpus."""
+    """Return ``gram, item, place, item_words`` for those n-grams that are rare in the corpus."""
     item_words = (F.size("grams") + rules.seed_words - 1).alias("item_words")
     grams = items.select("item", item_words, F.posexplode("grams").alias("place", "gram"))
     wanted = BloomFilter(grams.select("gram"), _KEYS_PER_CELL)

@@ -43,13 +43,15 @@ _ENDED_BY = {
 # Tags, ARIA roles and words in class names by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer"
-    " footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " related replies reply share sharing sidebar signup social subscribe toolbar widget".split()
+    " footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup related replies reply share sharing sidebar signup social subscribe toolbar"
+    " widget".split()
 )
 # A class name that starts with one of these says something about an element, not what it is.
 _MODIFIERS = frozenset("category has is no show tag with without".split())

@@ -22,7 +22,8 @@ class SparseRows(NamedTuple):
     def count(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> "SparseRows":
         """Count how often each pair of a row and a column occurs."""
         kind = np.uint32 if height * width < 1 << 32 else np.int64
-        cells, counts = np.unique(rows.astype(kind) * width + columns.astype(kind), return_counts=True)
+        cells = rows.astype(kind) * width + columns.astype(kind)
+        cells, counts = np.unique(cells, return_counts=True)
         offsets = np.searchsorted(cells, np.arange(height + 1, dtype=kind) * width)
         return cls((cells % width).astype(np.int32), counts.astype(np.float32), offsets)
 
@@ -70,7 +71,7 @@ def minimize(
     rate: float,
     lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Follow ``gradient(weights, step)`` downhill with Adam, keeping weights at ``lowest`` or above.
+    """Follow ``gradient(weights, step)`` downhill with Adam, never going below ``lowest``.
 
     The step size falls from ``rate`` to zero. Nothing is random, so a fit can be repeated exactly.
     """

@@ -40,7 +40,8 @@ def extract_main_text(
 
     def extract(batch: pa.RecordBatch) -> Columns:
         known, texts = {None: {}}, []
-        for row, (site, source) in enumerate(zip(batch["site"].to_pylist(), strings(batch["html"]))):
+        sites = batch["site"].to_pylist()
+        for row, (site, source) in enumerate(zip(sites, strings(batch["html"]))):
             if site not in known:
                 paths = np.array(batch["paths"][row].as_py() or [], np.int64).view(np.uint64)
                 known[site] = dict(zip(paths.tolist(), batch["importances"][row].as_py() or []))
@@ -145,7 +146,7 @@ def _declared_article(page: Page, blocks: list[Block], site: dict[int, float]) -
     declared = [
         node
         for node in page.nodes
-        if node.markup.declares_content and weight[node] and (node in titled or weight[node] >= least)
+        if node.markup.declares_content and (node in titled or weight[node] >= least > 0)
     ]
     inside = {node for node in declared if node.tag == "article"} or set(declared)
     for node in page.nodes:

@@ -58,8 +58,9 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
     contested = scratch_table(classes.join(rows, "left_semi").select("doc_id"))
     suspects, unique = split_by_id(documents, contested)
     classed = classes.join(boxed(suspects).withColumn("digest", text_digest("document.text")))
-    wins = (F.col("digest") == F.col("winner.digest")) & F.equal_null("document.doc_id", "winner.doc_id")
-    winners = keep_first(classed.where(F.isnull("winner") | wins), ["digest"], [F.col("document.text")])
+    same_id = F.equal_null("document.doc_id", "winner.doc_id")
+    stays = F.isnull("winner") | (same_id & (F.col("digest") == F.col("winner.digest")))
+    winners = keep_first(classed.where(stays), ["digest"], [F.col("document.text")])
     return unique.union(winners.select("document.*"))
 
 
@@ -144,7 +145,8 @@ def _verified(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> Data
 
     pairs = spread(scratch_table(pairs.select("left", "right").distinct()), "left")
     half = salted_join(pairs, bodies.toDF("left", "left_text"), ["left"], "inner")
-    return map_slices(half.join(bodies.toDF("right", "text"), "right"), verify, "left long, right long")
+    both = half.join(bodies.toDF("right", "text"), "right")
+    return map_slices(both, verify, "left long, right long")
 
 
 def _remaining_pairs(
@@ -182,7 +184,8 @@ def _profile(batch: pa.RecordBatch, method: OrderMinHash) -> Columns:
     Each shingle flips one bit of the bitmap. Two bitmaps thus differ in no more bits than there
     are shingles that only one of the texts has.
     """
-    labelled = [label_occurrences(s).view(np.int64) for s in method.shingles(strings(batch["text"]))]
+    sequences = method.shingles(strings(batch["text"]))
+    labelled = [label_occurrences(shingles).view(np.int64) for shingles in sequences]
     bits = 64 * _PARITY_LONGS
     odd = [np.bincount(shingles % bits, minlength=bits) & 1 for shingles in labelled]
     parity = np.packbits(np.hstack(odd)).view(np.int64)
@@ -209,7 +212,9 @@ def _by_rare_shingles(profiles: DataFrame, method: OrderMinHash) -> DataFrame:
     return rare.select("node", "class", "group", "reach")
 
 
-def _pairs_across_classes(groups: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+def _pairs_across_classes(
+    groups: DataFrame, profiles: DataFrame, method: OrderMinHash
+) -> DataFrame:
     """Pair the nodes outside each group's largest class with those whose overlap could suffice."""
     sizes = groups.groupBy("group", "class").count()
     largest = sizes.groupBy("group").agg(

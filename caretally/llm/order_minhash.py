@@ -52,7 +52,7 @@ class OrderMinHash:
         return sequences
 
     def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """Return a hash per sketch: of the least labelled shingles under a permutation, in text order."""
+        """For each permutation, hash the labelled shingles that it puts first, in text order."""
         permutations, mixers = _odd_constants(self.sketches, self.sampled)
         if len(shingles) <= self.sampled:
             picked = np.tile(shingles, (self.sketches, 1))
@@ -62,7 +62,8 @@ class OrderMinHash:
             places = np.empty((self.sketches, self.sampled), np.int64)
             for start in range(0, self.sketches, at_once):
                 ranks = permutations[start : start + at_once, None] * labelled
-                places[start : start + at_once] = ranks.argpartition(self.sampled)[:, : self.sampled]
+                least = ranks.argpartition(self.sampled)[:, : self.sampled]
+                places[start : start + at_once] = least
             places.sort()
             picked = shingles[places]
         return scramble(picked @ mixers[: picked.shape[1]] + permutations)
@@ -86,7 +87,8 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     if (ordered[1:] != ordered[:-1]).all():
         return shingles
     before = np.empty(len(shingles), np.uint64)
-    before[shingles.argsort(kind="stable")] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    order = shingles.argsort(kind="stable")
+    before[order] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
     return np.where(before > 0, scramble(shingles + before), shingles)
 
 

@@ -192,10 +192,12 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray, _: int) -> np.ndarray:
-        slopes = _slope(positive, positive @ weights, 1) + _slope(unlabelled, unlabelled @ weights, 0)
+        slopes = _slope(positive, positive @ weights, 1)
+        slopes += _slope(unlabelled, unlabelled @ weights, 0)
         return slopes + _SHRINKAGE * weights / len(unlabelled)
 
-    return minimize(gradient, np.zeros(positive.shape[1]), _STEPS, _LEARNING_RATE, _lowest(positive))
+    start = np.zeros(positive.shape[1])
+    return minimize(gradient, start, _STEPS, _LEARNING_RATE, _lowest(positive))
 
 
 def _slope(rows: np.ndarray, margins: np.ndarray, label: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from caretally.cluster import scratch_dir
 from caretally.sources.folders import Folder
 
-# Work on a slice needs some tens of bytes per character, which at this size stay in the CPU's cache.
+# Work on a slice needs some tens of bytes per character, which at this size fit the CPU's cache.
 SLICE_BYTES = 128 * 1024
 
 _BYTES_PER_ROW = 64

@@ -105,7 +105,8 @@ class ByteLevelBpe:
         return [ids[start:end] for start, end in pairwise(offsets.to_pylist())]
 
     def _merge_by_list(self, pre_tokens: pa.Array) -> pa.ListArray:
-        ids = [self._library.encode(text, add_special_tokens=False).ids for text in strings(pre_tokens)]
+        texts = strings(pre_tokens)
+        ids = [self._library.encode(text, add_special_tokens=False).ids for text in texts]
         return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def _merge_by_rank(self, pre_tokens: pa.Array) -> pa.ListArray:

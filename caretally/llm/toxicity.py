@@ -227,7 +227,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_terms(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pick the terms that are clearly more common in toxic texts, without each fold and with all."""
+    """Pick the terms that are far more common in toxic texts, without each fold and with all."""
 
     def distinct_terms(batch: pa.RecordBatch) -> Columns:
         owners, hashes = _terms(Words(strings(batch["text"])))
@@ -258,7 +258,7 @@ def _telling_terms(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
-    """Return the likelihood ratio statistic for a term's counts, or 0 unless it leans far to toxic."""
+    """Return the likelihood ratio statistic of a term's counts, or 0 unless it leans to toxic."""
     rate = (toxic + clean) / (toxic_texts + clean_texts)
     parts = [
         F.when(seen > 0, seen * F.log(seen / (rate * texts))).otherwise(0)

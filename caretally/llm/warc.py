@@ -72,7 +72,7 @@ def write_archive(
     ``about:blank``, and characters that a URI may not hold are percent-encoded.
 
     A range has about ``range_bytes`` before compression; a small archive gets smaller ones, to keep
-    several tasks busy. Only a single record can take a file past ``max_file_bytes``. Names and bytes
+    several tasks busy. Only a lone record can take a file past ``max_file_bytes``. Names and bytes
     of the files depend on the rows and these arguments alone. A folder that holds an archive
     already raises ``FileExistsError``; after a failed run, just write again.
     """
@@ -191,7 +191,8 @@ def _gzip_members(rows: Iterator[tuple], date: str, level: int) -> Iterator[tupl
                 original = Capture(note["to_url"], note["to_id"], key[2])
                 continue
             capture = Capture(*key, copy)
-            record = format_record(capture, payload, date, original if original != capture else None)
+            revisited = None if capture == original else original
+            record = format_record(capture, payload, date, revisited)
             yield capture, zlib.compress(record, level, _GZIP_FORMAT)
             copy += 1
 
@@ -227,7 +228,8 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Colu
     for name, promised_records, promised_bytes in _python_rows(batches):
         path, rows, held, count = f"{root}/{name}", [], 0, 0
         with files.open_input_stream(path, compression=None, buffer_size=_MEGABYTE) as stream:
-            for record in parse_records(io.BufferedReader(pa.CompressedInputStream(stream, "gzip"))):
+            unpacked = io.BufferedReader(pa.CompressedInputStream(stream, "gzip"))
+            for record in parse_records(unpacked):
                 rows.append((*record, name))
                 count, held = count + 1, held + len(record.payload or b"") + _HEADER_BYTES
                 if held >= _MEGABYTE:

@@ -36,7 +36,7 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read back. A revisit has no payload, but the size and digest of its original's."""
+    """A record as read back. A revisit has only the size and digest of its payload."""
 
     page_id: int | None
     url: str
@@ -77,7 +77,7 @@ def format_record(capture: Capture, payload: bytes, date: str, original: Capture
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    lines = "\r\n".join([f"{name}: {value}" for name, value in headers.items() if value is not None])
+    lines = "\r\n".join(f"{name}: {value}" for name, value in headers.items() if value is not None)
     return b"".join([_VERSION, lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 

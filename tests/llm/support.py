@@ -68,7 +68,8 @@ def with_clashing_columns(rows):
 
 def documents(spark, rows, partitions=2):
     """Build documents from pairs of an id and a text."""
-    return with_clashing_columns(frame(spark, "doc_id long, text string", rows).coalesce(partitions))
+    built = frame(spark, "doc_id long, text string", rows)
+    return with_clashing_columns(built.coalesce(partitions))
 
 
 def pages(spark, rows, partitions=2):

@@ -53,7 +53,7 @@ def test_the_whole_text_counts_and_an_even_mixture_is_ambiguous(spark, language_
     identified = identify_languages(documents(spark, mixtures), language_model)
     answers = by_key(identified, "doc_id", "lang_pred", "runner_up", "ambiguous")
     assert answers[10][::2] == ("bb", False) and answers[190][::2] == ("ee", False)
-    assert {frozenset(answer[:2]) for answer in answers.values() if answer[2]} == {frozenset(["bb", "ee"])}
+    assert {tuple(sorted(pair)) for *pair, unsure in answers.values() if unsure} == {("bb", "ee")}
 
 
 def test_languages_of_odd_rows(spark, language_model):
@@ -107,7 +107,8 @@ def test_later_links_learn_from_out_of_fold_probabilities():
     features = SparseRows(np.arange(count), np.full(count, 50.0), np.arange(count + 1))
     noise, folds = np.random.default_rng(0).random(count) < 0.5, np.arange(count) % 3
     with mock.patch.object(toxicity, "_fit_link", wraps=toxicity._fit_link) as fit:
-        first, _ = toxicity.fit_links(features, np.c_[noise, noise], folds, np.ones((count, 4), bool))
+        every_term = np.ones((count, 4), bool)
+        first, _ = toxicity.fit_links(features, np.c_[noise, noise], folds, every_term)
     by_heart, passed_on = first.probabilities(features, np.zeros((count, 0))), fit.call_args.args[1]
     assert ((by_heart > 0.5) == noise).all() and (passed_on < 0.5).all()
 
@@ -147,7 +148,8 @@ def quality_model(spark):
 
 def test_junk_is_recognized_without_one_negative_label(spark, quality_model):
     assert quality_model.prior == pytest.approx(0.7, abs=0.05)
-    scored = rows_of(score_quality(documents(spark, quality_rows(range(1000, 1300))), quality_model))
+    unseen = documents(spark, quality_rows(range(1000, 1300)))
+    scored = rows_of(score_quality(unseen, quality_model))
     assert np.mean([(score >= 0.3) == (n % 10 >= 3) for n, score in scored]) >= 0.98
 
 

@@ -54,7 +54,7 @@ def test_the_summary_keeps_its_error_bound(batches):
 
 
 def test_heavy_hitters_are_exactly_the_digests_above_their_share(spark):
-    digest = "CAST(CASE WHEN id % 3 = 0 THEN 'a' WHEN id < 200 THEN 'b' ELSE string(id % 50) END AS binary)"
+    digest = "binary(CASE WHEN id % 3 = 0 THEN 'a' WHEN id < 200 THEN 'b' ELSE string(id % 50) END)"
     rows = spark.range(900, numPartitions=6)
     digests = rows.selectExpr("id AS row", "id AS doc_id", "1 AS length", f"{digest} AS digest")
     found = rows_of(heavy_hitters(digests, 8), "digest", "group_size", "winner.doc_id")
@@ -72,7 +72,8 @@ def test_exact_duplicates_equal_grouping_by_hand(spark, counters):
     assert_same_rows(rows_of(find_exact_duplicates(corpus, counters)), expected)
     kept = drop_exact_duplicates(corpus, counters)
     assert kept.columns == corpus.columns
-    assert_same_rows(rows_of(kept), rows_of(documents(spark, [rows[0] for rows in groups.values()])))
+    staying = [rows[0] for rows in groups.values()]
+    assert_same_rows(rows_of(kept), rows_of(documents(spark, staying)))
 
 
 @pytest.mark.parametrize(

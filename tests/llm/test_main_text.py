@@ -39,13 +39,13 @@ def unmarked_page(n):
     [
         ("<p>a &amp; b&#33; &eacute;&nbsp;\n <i>x</i>y<br>z<p>1 < 2", ["a & b! é xy z", "1 < 2"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c -->text", ["text"]),
-        ("<div title='a>b'>before<p>inside</div>after<hr>rule", ["before", "inside", "after", "rule"]),
+        ("<div title='a>b'>before<p>in</div>after<hr>rule", ["before", "in", "after", "rule"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", [*"abcdef"]),
         ("<p>a<span hidden>x</span><button>x</button></p><div style='display: none'><p>x", ["a"]),
         ("<header><h1>Site</h1></header><nav>n</nav><div class=ad>a</div><footer>f</footer>", []),
         ("<p>story<div class='cookie-notice'>c</div><form>f</form><aside>s</aside>", ["story"]),
         ("<p>story<ul><li><a href=1>one</a><li><a href=2>two</a></ul>", ["story"]),
-        ("<p>See <a href=1>this long link</a> and <a href=2>that</a>.", ["See this long link and that."]),
+        ("<p>See <a href=1>a long link</a> and <a href=2>this</a>.", ["See a long link and this."]),
         (f"<article><p>ok</article><div id=comments><article>{prose(1)}</article></div>", ["ok"]),
         ("<div>intro</div><article><header><h1>T</h1></header><p>x<footer>f</footer>", ["T", "x"]),
         ("<form><div class='page-sidebar'><main>story</main><nav>n</nav></div></form>", ["story"]),
@@ -93,7 +93,8 @@ def test_only_what_every_article_repeats_is_removed_from_within_it(spark):
         return f"<article><h1>Daily {n % 3}</h1><p>{prose(n)}<div>Pass this on!</div></article>"
 
     texts = extract_main_text(pages(spark, [(n, "//example.org", page(n)) for n in range(24)]))
-    assert by_key(texts, "page_id", "text") == {n: f"Daily {n % 3}\n\n{prose(n)}" for n in range(24)}
+    expected = {n: f"Daily {n % 3}\n\n{prose(n)}" for n in range(24)}
+    assert by_key(texts, "page_id", "text") == expected
 
 
 def test_odd_pages(spark):

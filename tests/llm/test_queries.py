@@ -46,7 +46,8 @@ def test_exact_duplicates_match_their_sql(spark, sample_dir):
 
 def test_archived_pages_have_the_digests_of_their_html(spark, sample_dir, column):
     payloads = {page_id: source.encode() for page_id, source in column("pages", "html").items()}
-    records = by_key(queries.archived_pages(spark, sample_dir), "page_id", "payload_bytes", "payload_digest")
+    archived = queries.archived_pages(spark, sample_dir)
+    records = by_key(archived, "page_id", "payload_bytes", "payload_digest")
     assert records == {
         page_id: (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         for page_id, payload in payloads.items()
@@ -62,7 +63,8 @@ def test_languages_of_the_held_out_documents(spark, sample_dir, column):
 
 def test_quality_of_the_held_out_documents(spark, sample_dir, column):
     truth, rows = column("labels", "quality"), rows_of(queries.quality_scores(spark, sample_dir))
-    assert all((held, good) == (remainder(n, 5) == 0, score >= 0.3) for n, held, score, good in rows)
+    for n, held, score, good in rows:
+        assert (held, good) == (remainder(n, 5) == 0, score >= 0.3)
     for label in (0, 1):
         verdicts = [good for n, held, _, good in rows if held and truth.get(n) == label]
         assert np.mean(np.equal(verdicts, label)) >= 0.9

@@ -87,7 +87,8 @@ def test_a_bloom_filter_misses_no_member_even_when_it_is_too_small(spark, monkey
 def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
     def drawn(partitions):
         rows = spark.range(3000, numPartitions=partitions).selectExpr(
-            "if(id < 1000, 0, id) AS key", "CASE WHEN id > 2990 THEN 'few' WHEN id > 5 THEN 'many' END AS label"
+            "if(id < 1000, 0, id) AS key",
+            "CASE WHEN id > 2990 THEN 'few' WHEN id > 5 THEN 'many' END AS label",
         )
         return sorted(rows_of(sample_per_class(rows, "label", "key", 200)))
 

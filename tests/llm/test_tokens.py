@@ -43,7 +43,7 @@ def ids_of(text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
 def test_encoding_by_pre_tokens_equals_the_library(texts):
     encoded = load_tokenizer(definition()).encode(pa.array(texts))
     assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
@@ -127,7 +127,8 @@ def test_packing_ignores_row_order_and_spreads_a_repeated_row(spark):
 
     distinct = ROWS[len(ODD_ROWS) :]
     assert_same_rows(rows_of(packed(distinct, 1)), rows_of(packed(distinct[::-1], 3)))
-    pools = Counter(n >> 32 for (n,) in rows_of(packed([(1, prose(1, 20))] * 600, 2), "sequence_id"))
+    repeats = packed([(1, prose(1, 20))] * 600, 2)
+    pools = Counter(n >> 32 for (n,) in rows_of(repeats, "sequence_id"))
     assert max(pools.values()) < 0.2 * pools.total()
 
 
