@@ -21,7 +21,7 @@ from caretally.llm.toxicity import drop_toxic, train_seeded_chain
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on the folder's labelled documents rejects; without labels, nothing."""
+    """Drop what a chain trained on the folder's labels rejects; without labels, nothing."""
     labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return drop_toxic(docs, train_seeded_chain(*labelled))
 
