@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, scratch_table
+from caretally.cluster import checkpoint, reads_little, scratch_table
 from caretally.domain import COMPLETED, NO_SHOW, PAYER_CLASSES, VISIT_TYPES
 from caretally.functions import present
 from caretally.models.encounters import VISIT_KEY
@@ -73,6 +73,8 @@ def _describe(encounters: DataFrame, patients: DataFrame) -> DataFrame:
         "payer_class": code_or_unknown("payer_class"),
     }
     listed = [F.when(raw.isin(*TRAITS[name]), raw).alias(name) for name, raw in traits.items()]
+    # The search for hot patients would otherwise stage the visits a second time.
+    booked = booked if reads_little(booked) else scratch_table(booked)
     described = salted_join(booked, people, ["patient_id"], "left")
     return described.select(*VISIT_KEY, "provider_npi", "no_show", *listed)
 

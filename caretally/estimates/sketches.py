@@ -1,13 +1,14 @@
-"""Percentiles and distinct counts from mergeable sketches, in one pass and bounded memory."""
+"""Percentiles and distinct counts from mergeable summaries, in one pass and bounded memory."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import month_of
 from caretally.models.encounters import is_completed
+from caretally.operators.quantiles import order_statistics
 
 # A percentile's rank is off by at most the reciprocal of this, as a share of all values.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 400
 
 # 2^14 registers give a standard error of 0.8%, so a count is off by 5% about once in a billion.
 HLL_PRECISION = 14
@@ -27,25 +28,19 @@ def salary_median(employees: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(encounters: DataFrame) -> DataFrame:
-    """Give range and estimated percentiles of completed visits' work and charges, by type."""
+    """Give range and percentiles of completed visits' work and charges, by type.
 
-    def profile(measure: str) -> Column:
-        amount = F.col(measure).cast("double")
-        estimates = F.percentile_approx(amount, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-        return F.struct(
-            F.lit(measure).alias("measure_name"),
-            F.count("*").alias("value_count"),
-            F.min(amount).alias("min_value"),
-            F.max(amount).alias("max_value"),
-            *[estimates[place].alias(name) for place, name in enumerate(PERCENTILES)],
-        )
-
-    return (
-        encounters.where(is_completed())
-        .groupBy("visit_type")
-        .agg(F.array(profile("wrvu"), profile("charge_amount")).alias("profiles"))
-        .select("visit_type", F.inline("profiles"))
-    )
+    One type has most of the visits, and a single task would have to merge all its sketches. Amounts
+    repeat so often that their counts are a small summary too, and one that any number of tasks can
+    merge.
+    """
+    measures = ["wrvu", "charge_amount"]
+    completed = encounters.where(is_completed())
+    amounts = completed.unpivot("visit_type", measures, "measure_name", "amount")
+    fractions = {"min_value": 0, "max_value": 1, **PERCENTILES}
+    group = ["visit_type", "measure_name"]
+    profiles = order_statistics(amounts, group, "amount", fractions, "value_count")
+    return profiles.withColumns({name: F.col(name).cast("double") for name in fractions})
 
 
 def distinct_patients(encounters: DataFrame) -> DataFrame:

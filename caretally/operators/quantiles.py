@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.cluster import reads_little, scratch_table
 from caretally.functions.numbers import exact
 from caretally.operators.ranking import running_total
 
@@ -20,15 +21,35 @@ def quantiles(
     values has no row. Spark's own ``percentile`` gathers each group in one task and answers in
     floating point; this counts equal values first and then walks the counts in order.
     """
-    histogram = (
-        rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    )
-    placed = running_total(histogram, group, [F.asc(value)], F.col("_rows"), "_through", "_size")
-    return placed.groupBy(*group).agg(
+    return _walked_counts(rows, group, value).groupBy(*group).agg(
         *[_interpolate(value, fraction).alias(name) for name, fraction in fractions.items()]
     )
 
 
+def order_statistics(
+    rows: DataFrame, group: list[str], value: str, fractions: Mapping[str, float], count: str
+) -> DataFrame:
+    """Like :func:`quantiles`, but pick the least value that has a share ``p`` at or below it.
+
+    The column ``count`` gives each group's number of values.
+    """
+
+    def reaching(fraction: float) -> Column:
+        enough = F.col("_through") >= F.col("_size") * Decimal(str(fraction))
+        return F.min(F.when(enough, F.col(value)))
+
+    picked = [reaching(fraction).alias(name) for name, fraction in fractions.items()]
+    walked = _walked_counts(rows, group, value)
+    return walked.groupBy(*group).agg(F.max("_size").alias(count), *picked)
+
+
+def _walked_counts(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Give each distinct value the rows ``_through`` it, and its group's ``_size``."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    counts = counts if reads_little(counts) else scratch_table(counts)
+    return running_total(counts, group, [F.asc(value)], F.col("_rows"), "_through", "_size")
+
+
 def _interpolate(value: str, fraction: float) -> Column:
     position = (F.col("_size") - 1) * Decimal(str(fraction))
 

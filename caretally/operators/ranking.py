@@ -1,5 +1,7 @@
 """Exact ranks and running totals within groups that may be too large for one task."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,30 @@ def ranked(
     return running_total(rows, group, order, F.lit(1), name, size)
 
 
+def ranked_by_each(
+    rows: DataFrame,
+    key: str,
+    group: list[str],
+    orders: Mapping[str, list[Column]],
+    values: list[str],
+    size: str,
+) -> DataFrame:
+    """Add a rank per named order, and the group's row count as ``size``.
+
+    The orders use the columns ``values`` and the unique, non-null ``key``. The rows are counted
+    once. If they are many, only those columns are sorted, and the ranks are joined back.
+    """
+    is_small, narrow = fits_one_task(rows), rows.select(key, *group, *values)
+    for name, order in orders.items():
+        added = [F.col("_so_far").alias(name), F.col("_total").alias(size)]
+        rows = rows.drop(size)
+        if is_small:
+            rows = _sum_whole(rows, group, order, F.lit(1)).select(*rows.columns, *added)
+        else:
+            rows = rows.join(_sum_sliced(narrow, group, order, F.lit(1)).select(key, *added), key)
+    return rows
+
+
 def tile(rank: str, size: str, tiles: int) -> Column:
     """Return what ``ntile(tiles)`` would, from a row's number and the size of its group.
 
