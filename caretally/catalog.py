@@ -6,7 +6,7 @@ location of the sources, and returns a DataFrame.
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 from importlib import import_module
 from pathlib import Path
@@ -35,11 +35,11 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def sql_statement(name: str) -> str:
+def sql_statement(name: str, given: Collection[str] = ()) -> str:
     """Return one DuckDB statement over the source tables that gives the rows of a query.
 
     A file names the others that it builds on in a line ``-- uses: a, b``. They become common table
-    expressions, in the order given.
+    expressions, in that order, except those that are ``given`` as tables.
     """
     parts: dict[str, str] = {}
 
@@ -47,7 +47,8 @@ def sql_statement(name: str) -> str:
         text = sql_files()[part].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used)
+                if used not in given:
+                    include(used)
         parts.setdefault(part, f"{part} AS (\n{text})")
 
     include(name)

@@ -7,14 +7,14 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from caretally.catalog import Query, queries
-from caretally.cluster import scratch_table
+from caretally.cluster import scratch_scope, scratch_table
 from caretally.domain import AS_OF
 from caretally.models.layers import MODELS, Layers, publish_view
 from caretally.quality.suites import audit_all
+from caretally.reports.ordering import order_of, sort_key
 from caretally.session import create_session
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
@@ -55,13 +55,20 @@ def build_parser() -> argparse.ArgumentParser:
     unused.add_argument("--warehouse", required=True, metavar="DIR")
     unused.add_argument("--keep-versions", type=int, default=2, metavar="N")
     unused.set_defaults(handler=_list_unused_folders)
+
+    purpose = "List the Parquet folders that hold each table now, for readers other than Spark."
+    current = commands.add_parser("current_folders", help=purpose, description=purpose)
+    current.add_argument("--warehouse", required=True, metavar="DIR")
+    current.set_defaults(handler=_list_current_folders)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
+    """Carry out one command, and remove the scratch tables that it wrote."""
     options = vars(build_parser().parse_args(arguments))
-    options.pop("handler")(create_session(), **options)
+    spark = create_session()
+    with scratch_scope(spark):
+        options.pop("handler")(spark, **options)
 
 
 def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
@@ -81,7 +88,8 @@ def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
         if parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     result = command.add_argument_group("result")
-    result.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]")
+    order = {"default": order_of(query.__name__), "help": "default: %(default)s"}
+    result.add_argument("--sort", nargs="*", metavar="COLUMN[:desc]", **order)
     result.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
     result.add_argument("--output", metavar="DIR", help="new folder to write all rows to instead")
     result.add_argument("--format", dest="file_format", choices=FORMATS, default=FORMATS[0])
@@ -111,12 +119,6 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _sort_key(text: str) -> Column:
-    """Read ``column`` or ``column:desc``. As in the models, null is the greatest value."""
-    column = text.removesuffix(":desc")
-    return F.asc_nulls_last(column) if column == text else F.desc_nulls_first(column)
-
-
 def _run_query(
     spark: SparkSession,
     query: Query,
@@ -130,7 +132,7 @@ def _run_query(
     result = query(spark, **parameters)
     if fail_if:
         result = scratch_table(result)
-    shown = result.orderBy(*map(_sort_key, sort)) if sort else result
+    shown = result.orderBy(*map(sort_key, sort)) if sort else result
     if output:
         shown.write.save(output, file_format, header=True)
     else:
@@ -143,3 +145,9 @@ def _list_unused_folders(spark: SparkSession, warehouse: str, keep_versions: int
     for table in Warehouse(spark, warehouse).tables():
         for folder in table.unused_folders(keep_versions):
             print(folder)
+
+
+def _list_current_folders(spark: SparkSession, warehouse: str) -> None:
+    for table in Warehouse(spark, warehouse).tables():
+        for folder in table.paths():
+            print(folder)

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ _BYTES_PER_FIELD = 24
 _SMALL_INPUT_BYTES = 16 * 1024**2
 _MOST_TASKS_FOR_SMALL_INPUT = 16
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -47,10 +52,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide rows whose readers need few columns."""
     path = scratch_dir(rows.sparkSession)
+    _scratch_tables.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that were written in it, and nothing else.
+
+    Frames made in the block may depend on those tables, so store or collect results inside it.
+    """
+    written: list[str] = []
+    outer = _scratch_tables.set(written)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -105,7 +127,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, fixed, lambda size, item: size + _bytes_of(item, kind.elementType))
+        items = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        total = F.aggregate(items, fixed, lambda size, item: size + item)
         return F.coalesce(total, fixed)
     return fixed
 

@@ -23,3 +23,6 @@ QUARTILES = (1, 2, 3, 4)
 # The default reporting day and run time. No job reads the clock, so every run can be repeated.
 AS_OF = date(2024, 12, 31)
 LOADED_AT = datetime(2025, 1, 1, 2, tzinfo=timezone.utc)
+
+# The default reporting day once the nightly loads are in.
+LOADS_AS_OF = date(2025, 3, 1)

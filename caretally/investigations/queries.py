@@ -14,6 +14,7 @@ from caretally.investigations import (
 )
 from caretally.models.encounters import known_npis
 from caretally.models.layers import Layers
+from caretally.models.staging import stored_npis
 from caretally.sources.landing import Sources
 
 
@@ -87,7 +88,10 @@ def provider_name_matches(
 ) -> DataFrame:
     """Suggest NPIs for the names left without one, from names that are up to two edits away."""
     layers = Layers(spark, source_dir, warehouse_dir)
-    known = known_npis(layers["raw_encounters"])
+    if layers.is_stored("stg_encounters"):
+        known = stored_npis(layers.warehouse)
+    else:
+        known = known_npis(layers["raw_encounters"], layers.recipe("stg_encounters").repair_npis)
     return provider_identity.suggest_npis(layers["stg_encounters"], known, max_distance)
 
 

@@ -14,6 +14,9 @@ from caretally.operators.joins import salted_join
 
 NEW_HIRE_MONTHS = 3
 
+TERMINATED = "TERMINATED"
+NEW_HIRE = f"NEW HIRE (<{NEW_HIRE_MONTHS} months)"
+
 # Words to look for in a job title, and the reason that each gives. The first one found wins.
 TITLE_REASONS = {
     "ADMIN": "ADMINISTRATIVE",
@@ -37,8 +40,7 @@ def unmatched(employees: DataFrame, encounters: DataFrame) -> DataFrame:
 def likely_reason(as_of: date) -> Column:
     """Guess why an employee has no completed visits: they left, are new, or have another role."""
     is_new = F.col("hire_date") > F.add_months(F.lit(as_of), -NEW_HIRE_MONTHS)
-    reason = F.when(F.isnotnull("termination_date"), "TERMINATED")
-    reason = reason.when(is_new, f"NEW HIRE (<{NEW_HIRE_MONTHS} months)")
+    reason = F.when(F.isnotnull("termination_date"), TERMINATED).when(is_new, NEW_HIRE)
     for word, label in TITLE_REASONS.items():
         reason = reason.when(_title_has(word), label)
     return reason.otherwise("OTHER")

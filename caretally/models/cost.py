@@ -19,7 +19,7 @@ from caretally.models.encounters import is_completed
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup, salted_join
 from caretally.operators.quantiles import quantiles
-from caretally.operators.ranking import ranked, tile
+from caretally.operators.ranking import ranked_by_each, tile
 
 
 def provider_output(encounters: DataFrame, period: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +88,13 @@ def cost_per_wrvu(
     employees: DataFrame, encounters: DataFrame, period: Sequence[str] = ()
 ) -> DataFrame:
     """Return each employee with completed visits: output, cost and their peers' benchmarks."""
-    output = provider_output(encounters, period)
+    return benchmarked_costs(employees, provider_output(encounters, period), period)
+
+
+def benchmarked_costs(
+    employees: DataFrame, output: DataFrame, period: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`cost_per_wrvu`, from the visits' :func:`provider_output`."""
     clinicians = scratch_table(clinician_costs(employees, output, period))
     benchmarks = Lookup(service_line_benchmarks(clinicians, period), [*period, "service_line"])
     cost, median = F.col("cost_per_wrvu"), F.col("service_line_median_cost_per_wrvu")
@@ -111,10 +117,12 @@ def cost_rankings(costs: DataFrame) -> DataFrame:
     Rank and quartile 1 are the cheapest and the most productive. Null sorts as the greatest value
     in both orders.
     """
-    line = ["service_line"]
-    most_productive_first = [F.desc_nulls_first("wrvu_per_fte"), *ascending("employee_key")]
-    placed = ranked(costs, line, cheapest_first(), "cost_efficiency_rank", size="line_size")
-    placed = ranked(placed, line, most_productive_first, "productivity_rank")
+    orders = {
+        "cost_efficiency_rank": cheapest_first(),
+        "productivity_rank": [F.desc_nulls_first("wrvu_per_fte"), *ascending("employee_key")],
+    }
+    measures = ["cost_per_wrvu", "wrvu_per_fte"]
+    placed = ranked_by_each(costs, "employee_key", ["service_line"], orders, measures, "line_size")
     variance = percent_change("cost_per_wrvu", "service_line_median_cost_per_wrvu")
     return placed.select(
         *costs.columns,

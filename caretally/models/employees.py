@@ -18,16 +18,19 @@ EMPLOYEE_COLUMNS = RAW_EMPLOYEES.fieldNames()
 TRACKED_COLUMNS = ["job_title", "department", "fte", "annual_salary"]
 
 
-def clean_employees(raw: DataFrame) -> DataFrame:
-    """Trim the texts and parse the salary of every row. Ids, NPIs and other columns stay."""
+def cleaned_employee_values() -> dict[str, Column]:
+    """Return the cleaned form of each column that needs cleaning. Ids and NPIs do not."""
     texts = ["full_name", "job_title", "department", "cost_center", "location"]
-    return raw.withColumns(
-        {
-            **{column: standardize_text(column) for column in texts},
-            "worker_type": standardize_text("worker_type", "upper"),
-            "annual_salary": parse_currency("annual_salary"),
-        }
-    )
+    return {
+        **{column: standardize_text(column) for column in texts},
+        "worker_type": standardize_text("worker_type", "upper"),
+        "annual_salary": parse_currency("annual_salary"),
+    }
+
+
+def clean_employees(raw: DataFrame) -> DataFrame:
+    """Trim the texts and parse the salary of every row. Other columns stay."""
+    return raw.withColumns(cleaned_employee_values())
 
 
 def identified_versions(raw: DataFrame) -> DataFrame:
@@ -50,19 +53,18 @@ def newest_versions(raw: DataFrame) -> DataFrame:
 
 
 def stage_employees(raw: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Return one cleaned, current row per employee.
+    """Return one cleaned, current row per employee."""
+    return as_staged_employees(newest_versions(raw).withColumn("loaded_at", F.lit(loaded_at)))
+
+
+def as_staged_employees(winners: DataFrame) -> DataFrame:
+    """Turn winning versions that have a ``loaded_at`` into the staging model.
 
     Output cannot be scaled to full time without an FTE, so an employee whose newest version has
     none is left out. An older version never stands in.
     """
-    return (
-        newest_versions(raw)
-        .where(present("fte"))
-        .select(
-            F.col("employee_id").alias("employee_key"),
-            *EMPLOYEE_COLUMNS,
-            F.lit(loaded_at).alias("loaded_at"),
-        )
+    return winners.where(present("fte")).select(
+        F.col("employee_id").alias("employee_key"), *EMPLOYEE_COLUMNS, "loaded_at"
     )
 
 

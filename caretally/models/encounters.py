@@ -9,7 +9,7 @@ from caretally.cluster import spread
 from caretally.domain import COMPLETED
 from caretally.functions import present
 from caretally.functions.npi import normalize_npi
-from caretally.functions.numbers import clamp_non_negative
+from caretally.functions.numbers import clamp_non_negative, sum_if
 from caretally.functions.text import standardize_text
 from caretally.operators.dedup import keep_first, most_frequent
 from caretally.operators.frames import ascending
@@ -31,6 +31,15 @@ VISIT_COLUMNS = [
     "wrvu",
     "charge_amount",
 ]
+# The columns that the volume and cost models read.
+COUNTED_COLUMNS = [
+    "encounter_id",
+    "provider_npi",
+    "encounter_date",
+    "visit_type",
+    "encounter_status",
+    "wrvu",
+]
 VISIT_VALUES = [column for column in VISIT_COLUMNS if column not in VISIT_KEY]
 
 
@@ -62,22 +71,43 @@ def known_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
     return most_frequent(votes, "provider_name", "known_npi", "npi_frequency")
 
 
+def needed_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+    """Like :func:`known_npis`, for just the names that the same scan finds ``rows_to_fill`` for."""
+    tallies = (
+        raw.where(present("provider_name"))
+        .groupBy(
+            standardize_text("provider_name").alias("provider_name"),
+            normalize_npi("provider_npi", strip_float_suffix).alias("npi"),
+        )
+        .agg(F.count("provider_npi").alias("votes"), F.count("*").alias("rows"))
+    )
+    standing = F.struct(-F.col("votes"), F.isnull("npi"), "npi")
+    names = tallies.groupBy("provider_name").agg(
+        F.min(standing)["npi"].alias("known_npi"),
+        sum_if(F.isnull("npi"), "rows").alias("rows_to_fill"),
+    )
+    return names.where(F.col("rows_to_fill") > 0)
+
+
+def cleaned_values(strip_float_suffix: bool = False) -> dict[str, Column]:
+    """Return the cleaned form of each column of a raw row that is not part of the visit's key."""
+    return {
+        "provider_name": standardize_text("provider_name"),
+        "provider_npi": normalize_npi("provider_npi", strip_float_suffix),
+        "department": standardize_text("department"),
+        "visit_type": standardize_text("visit_type", "upper"),
+        "encounter_status": standardize_text("encounter_status", "upper"),
+        "wrvu": clamp_non_negative("wrvu"),
+        "charge_amount": clamp_non_negative("charge_amount"),
+    }
+
+
 def clean_encounters(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
     """Drop the rows that identify no visit and clean the rest. Further columns pass through."""
     return (
         raw.where(present(*RAW_VISIT_KEY))
         .withColumnRenamed("patient_mrn", "patient_id")
-        .withColumns(
-            {
-                "provider_name": standardize_text("provider_name"),
-                "provider_npi": normalize_npi("provider_npi", strip_float_suffix),
-                "department": standardize_text("department"),
-                "visit_type": standardize_text("visit_type", "upper"),
-                "encounter_status": standardize_text("encounter_status", "upper"),
-                "wrvu": clamp_non_negative("wrvu"),
-                "charge_amount": clamp_non_negative("charge_amount"),
-            }
-        )
+        .withColumns(cleaned_values(strip_float_suffix))
     )
 
 
@@ -87,15 +117,17 @@ class EncounterCleaner:
     The table is measured once, so the same cleaner can serve any number of loads.
     """
 
-    def __init__(self, known: DataFrame, strip_float_suffix: bool = False):
+    def __init__(
+        self, known: DataFrame, strip_float_suffix: bool = False, rows_to_fill: str | None = None
+    ):
         self._strip_float_suffix = strip_float_suffix
-        usable = known.where(present("known_npi")).select("provider_name", "known_npi")
-        self._known = Lookup(usable, ["provider_name"])
+        usable = known.where(present("known_npi")).drop("npi_frequency")
+        self._known = Lookup(usable, ["provider_name"], rows_to_fill)
 
     @classmethod
     def for_extract(cls, raw: DataFrame, strip_float_suffix: bool = False) -> "EncounterCleaner":
-        """Return a cleaner that fills in the NPIs that the rows of ``raw`` vote for."""
-        return cls(known_npis(raw, strip_float_suffix), strip_float_suffix)
+        """Return a cleaner for rows of ``raw``, which fills in the NPIs that they vote for."""
+        return cls(needed_npis(raw, strip_float_suffix), strip_float_suffix, "rows_to_fill")
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Apply :func:`clean_encounters` and fill the NPIs that are null or junk."""
@@ -112,12 +144,10 @@ def stage_encounters(
     raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False
 ) -> DataFrame:
     """Return one cleaned row per visit, with missing NPIs filled from the provider's name."""
-    return (
-        EncounterCleaner.for_extract(raw, strip_float_suffix)
-        .visits(raw)
-        .select(
-            F.col("encounter_id").alias("encounter_key"),
-            *VISIT_COLUMNS,
-            F.lit(loaded_at).alias("loaded_at"),
-        )
-    )
+    visits = EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
+    return as_staged_encounters(visits.withColumn("loaded_at", F.lit(loaded_at)))
+
+
+def as_staged_encounters(visits: DataFrame) -> DataFrame:
+    """Give visits that have a ``loaded_at`` the columns of the staging model."""
+    return visits.select(F.col("encounter_id").alias("encounter_key"), *VISIT_COLUMNS, "loaded_at")

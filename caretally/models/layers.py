@@ -7,7 +7,7 @@
     raw_employees  -> stg_employees  -----^
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.cluster import scratch_table
 from caretally.domain import LOADED_AT
+from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
 from caretally.models.encounters import stage_encounters
+from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
+from caretally.sources.exports import load_lines
 from caretally.sources.landing import Sources
 from caretally.sources.warehouse import Warehouse
 
@@ -35,7 +38,7 @@ class Model:
     clustering: tuple[str, ...] = ()
 
 
-RAW_TABLES = ("raw_employees", "raw_encounters")
+RAW_TABLES = tuple(staging.STAGED_AS)
 
 # Every model comes after its inputs.
 MODELS = {
@@ -60,8 +63,9 @@ def layer_of(relation: str) -> str:
 class Layers:
     """Gives any model or source table by name, as in ``layers["mart_cost_per_wrvu"]``.
 
-    A model that a build has stored in ``warehouse_dir`` is read from there. Any other is computed
-    from its inputs, once per instance.
+    Builds, merges and reports all resolve a name here. A model that is stored in ``warehouse_dir``
+    is read from there. Any other is computed from its inputs, once per instance. The raw tables are
+    those that the warehouse was built from, with the loads and exports that it has taken in.
     """
 
     def __init__(
@@ -72,9 +76,10 @@ class Layers:
         loaded_at: datetime = LOADED_AT,
     ):
         self.sources = Sources(spark, source_dir)
-        self._built = Warehouse(spark, warehouse_dir) if warehouse_dir else None
-        self._loaded_at = loaded_at
-        self._kept: set[str] = set()
+        self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        self._plain_recipe = Recipe(self.sources.location, loaded_at)
+        self._recipes: dict[str, Recipe] = {}
+        self._kept: dict[str, Sequence[str]] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -90,28 +95,79 @@ class Layers:
         """Return the relations of those names."""
         return [self[name] for name in names]
 
+    def follow(self, recipe: Recipe) -> "Layers":
+        """Read and stage the sources by ``recipe``, whatever the warehouse was built from."""
+        self._recipes = dict.fromkeys(staging.STAGED_AS.values(), recipe)
+        return self
+
+    def recipe(self, model: str) -> Recipe:
+        """Return what a staging model is made from."""
+        if model not in self._recipes:
+            noted = self.warehouse and staging.noted_recipe(self.warehouse, model)
+            self._recipes[model] = noted or self._plain_recipe
+        return self._recipes[model]
+
+    def is_stored(self, name: str) -> bool:
+        """Tell whether the warehouse holds the rows of a model."""
+        if self.warehouse is None:
+            return False
+        if layer_of(name) == STAGING:
+            return staging.is_stored(self.warehouse, name)
+        return self.warehouse.table(name).exists()
+
     def compute(self, name: str) -> DataFrame:
         """Apply a model's transformation to its inputs."""
         model = MODELS[name]
-        run_time = [self._loaded_at] if model.layer == STAGING else []
-        return model.transform(*self.several(model.inputs), *run_time)
+        settings = self.recipe(name).arguments(name) if model.layer == STAGING else ()
+        return model.transform(*self.several(model.inputs), *settings)
 
-    def keep(self, *names: str) -> "Layers":
-        """Set these models aside when first computed, for a job that reads them several times."""
-        self._kept.update(names)
+    def keep(self, *names: str, columns: Sequence[str] = ("*",)) -> "Layers":
+        """Set models aside when first computed, for a job that reads ``columns`` several times."""
+        self._kept |= dict.fromkeys(names, columns)
         return self
 
+    def store(self, name: str, rows: DataFrame | None = None, clustered: bool = False) -> DataFrame:
+        """Replace an intermediate table or mart by ``rows``, or by what its inputs now give.
+
+        Later models read the stored rows, as does the view of its name. ``clustered`` sorts a mart
+        into files whose ranges do not overlap, which lets readers skip files. A mart that has once
+        been clustered stays so.
+        """
+        table, columns, notes = self.warehouse.table(name), MODELS[name].clustering, {}
+        rows = self.compute(name) if rows is None else rows
+        if columns and (clustered or table.notes().get("clustered")):
+            rows = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+            notes["clustered"] = True
+        if name == "int_encounter_volume":
+            # A later refresh recounts the months that have changed since this version.
+            visits = staging.visit_table(self.warehouse)
+            notes["detail_version"] = visits.version() if self.is_stored("stg_encounters") else 0
+        table.replace(rows, **notes)
+        self[name] = publish_view(name, table.read())
+        return self[name]
+
     def _obtain(self, name: str) -> DataFrame:
+        if name in RAW_TABLES:
+            recipe = self.recipe(staging.STAGED_AS[name])
+            return recipe.raw_rows(self.sources.spark, name, self.warehouse)
         if name not in MODELS:
             return self.sources.read(name)
-        if self._built and (table := self._built.table(name)).exists():
-            return table.read()
-        rows = self.compute(name)
-        return scratch_table(rows) if name in self._kept else rows
+        if not self.is_stored(name):
+            rows = self.compute(name)
+            return scratch_table(rows.select(*self._kept[name])) if name in self._kept else rows
+        if layer_of(name) == STAGING:
+            return staging.read(self.warehouse, name)
+        return self.warehouse.table(name).read()
 
 
 class Build:
-    """One run that computes models afresh from the sources and publishes them."""
+    """One run that computes models afresh from the sources and publishes them.
+
+    ``with_loads`` and ``with_exports`` count every nightly load row and every readable export line
+    as a further raw row. ``repair_npis`` drops a final ".0" from visits' NPIs. The staging models
+    become views, which the run computes once in its scratch space, unless ``store_staging`` asks
+    for tables that merges can go on from.
+    """
 
     def __init__(
         self,
@@ -119,32 +175,37 @@ class Build:
         source_dir: str,
         warehouse_dir: str | None = None,
         loaded_at: datetime = LOADED_AT,
+        *,
+        with_loads: bool = False,
+        with_exports: bool = False,
+        repair_npis: bool = False,
+        store_staging: bool = False,
     ):
-        self.layers = Layers(spark, source_dir, loaded_at=loaded_at)
+        source = Sources(spark, source_dir).qualified()
+        load_sources = (source,) if with_loads else ()
+        self.recipe = Recipe(source, loaded_at, load_sources, with_exports, repair_npis)
         self.warehouse = Warehouse(spark, warehouse_dir)
-
-    def include_loads(self) -> "Build":
-        """Count every row of the nightly loads as a further row of its source."""
-        for name in RAW_TABLES:
-            self.layers[name] = self.layers.sources.read_with_loads(name)
-        return self
+        self.layers = Layers(spark, source, self.warehouse.location).follow(self.recipe)
+        self._store_staging = store_staging
 
     def publish(self, name: str, clustered: bool = False) -> DataFrame:
-        """Replace a model's stored rows and point the view of its name at them.
-
-        Later models of this build read the stored rows. ``clustered`` sorts them by the model's
-        clustering columns into files whose ranges do not overlap, which lets readers skip files.
-        """
-        rows, columns = self.layers.compute(name), MODELS[name].clustering
-        if clustered and columns:
-            rows = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-        table = self.warehouse.table(name)
-        table.replace(rows)
-        self.layers[name] = publish_view(name, table.read())
-        return self.layers[name]
+        """Replace a model and point the session's view of its name at it."""
+        if layer_of(name) != STAGING:
+            return self.layers.store(name, clustered=clustered)
+        if self._store_staging:
+            staging.store(self.warehouse, name, self.recipe)
+            rows = staging.read(self.warehouse, name)
+        else:
+            rows = scratch_table(self.layers.compute(name))
+            staging.define_view(self.warehouse, name, self.recipe, rows.schema)
+        self.layers[name] = publish_view(name, rows)
+        return rows
 
     def publish_all(self, clustered: bool = False) -> Layers:
         """Publish all six models in order, or none if a source is missing or lacks a column."""
+        if self.recipe.with_exports:
+            *_, lines = map(self.layers.sources.read, [*RAW_TABLES, "encounter_exports"])
+            load_lines(self.warehouse, lines)
         self.layers.several(RAW_TABLES)
         for name in MODELS:
             self.publish(name, clustered)

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.domain import LOADED_AT
 from caretally.models.employees import employment_periods
 from caretally.models.encounters import known_npis
-from caretally.models.layers import Build, Layers, publish_view
+from caretally.models.layers import Layers, publish_view
+from caretally.models.providers import providers, with_provider_key
+from caretally.plans.publishing import refresh_catalog
 from caretally.sources.landing import Sources
+from caretally.sources.warehouse import Warehouse
 
 
 def stg_employees(
@@ -41,29 +44,49 @@ def int_encounter_volume(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the table of visits and work per month, visit type and status."""
-    return Build(spark, source_dir, warehouse_dir).publish("int_encounter_volume")
+    return _rebuild(spark, source_dir, warehouse_dir, ["int_encounter_volume"])
 
 
 def int_cost_per_wrvu(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the table of each clinician's output and cost beside service line benchmarks."""
-    return Build(spark, source_dir, warehouse_dir).publish("int_cost_per_wrvu")
+    return _rebuild(spark, source_dir, warehouse_dir, ["int_cost_per_wrvu"])
 
 
 def mart_encounter_volume_trend(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the volume mart: completed visits per month and type, with share and rank."""
-    build = Build(spark, source_dir, warehouse_dir)
-    build.publish("int_encounter_volume")
-    return build.publish("mart_encounter_volume_trend")
+    models = ["int_encounter_volume", "mart_encounter_volume_trend"]
+    return _rebuild(spark, source_dir, warehouse_dir, models)
 
 
 def mart_cost_per_wrvu(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the cost mart: what a unit of each clinician's work costs, ranked among peers."""
-    build = Build(spark, source_dir, warehouse_dir)
-    build.publish("int_cost_per_wrvu")
-    return build.publish("mart_cost_per_wrvu")
+    return _rebuild(spark, source_dir, warehouse_dir, ["int_cost_per_wrvu", "mart_cost_per_wrvu"])
+
+
+def provider_dimension(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the table of providers, with an unknown one, and the visits keyed to it."""
+    layers, warehouse = Layers(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    visits, dimension = warehouse.table("provider_visits"), warehouse.table("provider_dimension")
+    visits.replace(with_provider_key(layers["stg_encounters"]))
+    dimension.replace(providers(visits.read(), layers["stg_employees"]))
+    publish_view("provider_visits", visits.read())
+    return publish_view("provider_dimension", dimension.read())
+
+
+def _rebuild(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, models: list[str]
+) -> DataFrame:
+    """Rebuild some models from the warehouse's staging, if it has any, and return the last."""
+    layers = Layers(spark, source_dir, Warehouse(spark, warehouse_dir).location)
+    for name in models:
+        layers.store(name)
+    refresh_catalog(layers.warehouse)
+    return layers[models[-1]]

@@ -1,6 +1,9 @@
 """Yearly snapshots of the cost mart, in which a year's salary meets that year's work alone."""
 
 from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +37,9 @@ def archive_years(
     """Replace the snapshots of ``years``, or of all years with work, and return the archive."""
     archive = warehouse.table("cost_snapshots", F.col(_YEAR))
     if years:
-        encounters = encounters.where(F.year("encounter_date").isin(*years))
+        # Unlike a condition on the year, ranges of dates reach the scan.
+        spans = [F.col("encounter_date").between(date(y, 1, 1), date(y, 12, 31)) for y in years]
+        encounters = encounters.where(reduce(or_, spans))
     archive.replace_partitions(yearly_costs(employees, encounters), emptied=[*map(str, years)])
     return archive.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.functions.numbers import total
-from caretally.models.layers import MODELS, RAW_TABLES, STAGING, Build, Layers, publish_view
+from caretally.models.layers import MODELS, RAW_TABLES, Build, Layers, publish_view
 from caretally.operators.frames import labelled, literal_rows, union_all
 from caretally.quality.column_tests import DECLARED_TESTS, run_tests
 from caretally.quality.suites import audit_all
@@ -27,15 +27,10 @@ class GateResult(NamedTuple):
 
 
 def build_and_audit(build: Build, as_of: date) -> DataFrame:
-    """Publish all models and the four check suites, and count the rows that each now gives.
-
-    The staging views read a snapshot taken by this build, so the raw tables are staged only once
-    and the views stay in step with the marts.
-    """
+    """Publish all models and the four check suites, and count the rows that each now gives."""
     layers = build.publish_all()
     published = [
-        (name, "view" if model.layer == STAGING else "table", layers[name])
-        for name, model in MODELS.items()
+        (name, "table" if layers.is_stored(name) else "view", layers[name]) for name in MODELS
     ]
     for name, audit in audit_all(layers, as_of).items():
         published.append((name, "view", publish_view(name, audit)))
@@ -49,6 +44,7 @@ def gated_build(build: Build, mode: str) -> DataFrame:
     """Test the sources, then publish and test each model unless something upstream is in error.
 
     A skipped model keeps its earlier version; one that fails its own tests stays published.
+    The build should store its staging models, since a view would show the faulty source anyway.
     """
     if mode not in BUILD_MODES:
         raise ValueError(f"Unknown build mode: {mode}")
@@ -75,3 +71,17 @@ def cluster_contents(layers: Layers) -> DataFrame:
         return labelled(layers[name].groupBy(leading).agg(*totals), relation=name)
 
     return union_all(contents(name) for name, model in MODELS.items() if model.clustering)
+
+
+def mart_figures(layers: Layers) -> DataFrame:
+    """Stack the main figures of both marts. Columns that a mart lacks are null."""
+    trend, rankings = "mart_encounter_volume_trend", "mart_cost_per_wrvu"
+    volume = labelled(layers[trend], relation=trend).withColumnsRenamed(
+        {"completed_visits": "completed_count", "rank_in_month": "mart_rank"}
+    )
+    costs = labelled(layers[rankings], relation=rankings).withColumnsRenamed(
+        {"completed_encounters": "completed_count", "cost_efficiency_rank": "mart_rank"}
+    )
+    keys = ["relation", "encounter_month", "visit_type", "employee_key"]
+    figures = ["completed_count", "total_wrvu", "cost_per_wrvu", "mart_rank"]
+    return volume.unionByName(costs, allowMissingColumns=True).select(*keys, *figures)

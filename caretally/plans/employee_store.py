@@ -1,62 +1,49 @@
-"""The employee dimension as a table that takes nightly loads."""
+"""The staged employees as a table that takes nightly loads."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import rows_per_task
+from caretally.domain import LOADED_AT
 from caretally.functions import present
-from caretally.models.employees import (
-    EMPLOYEE_COLUMNS,
-    identified_versions,
-    newest_versions,
-    version_order,
-)
+from caretally.models import staging
+from caretally.models.employees import EMPLOYEE_COLUMNS, identified_versions, version_order
 from caretally.sources.landing import Sources
-from caretally.sources.merging import upsert
-from caretally.sources.warehouse import Table, Warehouse
-
-_TABLE = "current_employees"
+from caretally.sources.warehouse import Warehouse
 
 
 class EmployeeStore:
-    """Each employee's winning version. The first use stages the extract; later only loads are read.
-
-    A winner without an FTE removes the employee from the dimension but stays in the table, so that
-    a stale version arriving later cannot bring them back. The table is split into buckets by id,
-    as many as the extract's size calls for, and a load rewrites only those that it changes.
-    """
-
-    def __init__(self, warehouse: Warehouse, sources: Sources):
-        def table(buckets: int) -> Table:
-            return warehouse.table(_TABLE, F.pmod(F.xxhash64("employee_id"), F.lit(buckets)))
+    """The warehouse's ``stg_employees``. If it is a view or missing, the first use stores it."""
 
-        if not warehouse.table(_TABLE).exists():
-            extract = sources.read("raw_employees")
-            buckets = extract.count() // rows_per_task(warehouse.spark) + 1
-            table(buckets).replace(newest_versions(extract), buckets=buckets)
-        self.table = table(warehouse.table(_TABLE).notes()["buckets"])
+    def __init__(self, warehouse: Warehouse, sources: Sources, loaded_at: datetime = LOADED_AT):
+        self._loaded_at = loaded_at
+        recipe = staging.ensure_stored(warehouse, staging.EMPLOYEES, sources, loaded_at)
+        self._recipe = recipe.plus_loads(sources)
+        self.table = staging.employee_table(warehouse)
 
     def merge(self, loads: DataFrame) -> None:
         """Clean ``loads`` and keep those versions that beat the stored ones."""
-        upsert(self.table, identified_versions(loads), ["employee_id"], version_order())
+        arrivals = identified_versions(loads).withColumn("loaded_at", F.lit(self._loaded_at))
+        self.table.upsert(arrivals, version_order(), recipe=self._recipe.to_note())
 
-    def dimension(self, buckets: list[str] | None = None, version: int | None = None) -> DataFrame:
-        """Return the current employees, or those of some buckets or of an earlier version."""
-        return self.table.read(buckets, version).where(present("fte"))
+    def dimension(self) -> DataFrame:
+        """Return the current employees."""
+        return self.table.read().where(present("fte")).select(*EMPLOYEE_COLUMNS)
 
     def changes_since(self, version: int) -> DataFrame:
         """Return who was inserted, updated or removed; the removed with their last values."""
-        buckets = self.table.changed_since(version)
 
-        def states(name: str, at: int | None) -> DataFrame:
+        def states(name: str, versions: DataFrame) -> DataFrame:
             state = F.struct(*EMPLOYEE_COLUMNS).alias(name)
-            return self.dimension(buckets, at).select("employee_id", state)
+            return versions.where(present("fte")).select("employee_id", state)
 
+        written = self.table.written_between(version)
         before, after = F.col("before"), F.col("after")
         change = F.when(before.isNull(), "inserted").when(after.isNull(), "removed")
         return (
-            states("before", version)
-            .join(states("after", None), "employee_id", "full")
+            states("before", self.table.matching(written, version))
+            .join(states("after", written), "employee_id", "full")
             .where(~before.eqNullSafe(after))
             .withColumn("shown", F.coalesce(after, before))
             .select("shown.*", change.otherwise("updated").alias("change_type"))

@@ -1,16 +1,16 @@
 """The staged encounters as a table that takes nightly loads."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.dates import month_of
-from caretally.models.encounters import VISIT_COLUMNS, VISIT_KEY, EncounterCleaner, known_npis
+from caretally.domain import LOADED_AT
+from caretally.models import staging
+from caretally.models.encounters import VISIT_COLUMNS, VISIT_KEY, EncounterCleaner
 from caretally.sources.landing import Sources
-from caretally.sources.merging import upsert
 from caretally.sources.schemas import LOAD_STAMP
-from caretally.sources.warehouse import Table, Warehouse
+from caretally.sources.warehouse import Warehouse
 
 
 def latest_load_first() -> list[Column]:
@@ -18,56 +18,45 @@ def latest_load_first() -> list[Column]:
     return [F.desc_nulls_last("received_at"), F.desc_nulls_last("load_row_id")]
 
 
-def visit_table(warehouse: Warehouse) -> Table:
-    """Return the table of each visit's latest row, partitioned by the month of the visit."""
-    return warehouse.table("current_encounters", month_of("encounter_date"))
-
-
-def stored_cleaner(warehouse: Warehouse, sources: Sources) -> EncounterCleaner:
-    """Return a cleaner for loads. The extract's NPI per provider is worked out once and stored."""
-    known = warehouse.table("provider_npis")
-    if not known.exists():
-        known.replace(known_npis(sources.read("raw_encounters")))
-    return EncounterCleaner(known.read())
-
-
 class EncounterStore:
-    """Each visit's latest row. The first use stages the extract; after that only loads are read.
+    """The warehouse's ``stg_encounters``. If it is a view or missing, the first use stores it.
 
-    A row keeps the stamp of the load that brought it, so an older load that is applied late or
-    again cannot undo a correction. A job that needs only some ``columns`` can store just those.
+    After that only loads are read. A job with an area of its own can store just some ``columns``.
     """
 
     def __init__(
-        self, warehouse: Warehouse, sources: Sources, columns: Sequence[str] = VISIT_COLUMNS
+        self,
+        warehouse: Warehouse,
+        sources: Sources,
+        loaded_at: datetime = LOADED_AT,
+        columns: list[str] = VISIT_COLUMNS,
     ):
-        self._columns = columns
-        self._cleaner = stored_cleaner(warehouse, sources)
-        self.table = visit_table(warehouse)
-        if not self.table.exists():
-            staged = self._cleaner.visits(sources.read("raw_encounters"))
-            no_stamp = {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
-            self.table.replace(staged.select(*columns).withColumns(no_stamp))
+        self._loaded_at, self._columns = loaded_at, columns
+        recipe = staging.ensure_stored(warehouse, staging.ENCOUNTERS, sources, loaded_at, columns)
+        self._recipe = recipe.plus_loads(sources)
+        self._cleaner = EncounterCleaner(staging.stored_npis(warehouse), recipe.repair_npis)
+        self.table = staging.visit_table(warehouse)
 
     def merge(self, loads: DataFrame) -> None:
         """Clean ``loads`` and let the latest row of each visit replace the stored one."""
-        arrivals = self._cleaner.clean(loads).select(*self._columns, *LOAD_STAMP.names)
-        upsert(self.table, arrivals, VISIT_KEY, latest_load_first())
+        arrivals = self._cleaner.clean(loads).select(
+            *self._columns, F.lit(self._loaded_at).alias("loaded_at"), *LOAD_STAMP.names
+        )
+        self.table.upsert(arrivals, latest_load_first(), recipe=self._recipe.to_note())
 
     def compared_with(self, version: int) -> DataFrame:
         """Return all visits, each with what the merges since ``version`` did to it.
 
-        Only rows that came from a load, in months that changed, are looked up in that version.
+        Only the rows that those merges wrote are looked up in that version.
         """
-        now, months = self.table.read(), self.table.changed_since(version)
+        written = self.table.written_between(version)
         values = F.struct(*[column for column in self._columns if column not in VISIT_KEY])
-        from_load = F.isnotnull("load_row_id") & self.table.in_partitions(months)
-        before = self.table.read(months, version).select(*VISIT_KEY, values.alias("before"))
+        before = self.table.matching(written, version).select(*VISIT_KEY, values.alias("before"))
         action = (
             F.when(F.isnull("before"), "inserted")
             .when(F.col("before") != values, "updated")
             .otherwise("unchanged")
         )
-        loaded = now.where(from_load).join(before, VISIT_KEY, "left")
-        others = now.where(~from_load).select(*self._columns, F.lit("unchanged"))
+        loaded = written.join(before, VISIT_KEY, "left")
+        others = self.table.unchanged_since(version).select(*self._columns, F.lit("unchanged"))
         return loaded.select(*self._columns, action.alias("merge_action")).union(others)

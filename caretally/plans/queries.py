@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.domain import AS_OF, LOADED_AT
 from caretally.models.layers import MODELS, Build, Layers
-from caretally.models.volume import monthly_counts, with_cumulative_count
 from caretally.operators.frames import labelled, union_all
-from caretally.plans import archive, builds
+from caretally.plans import archive, builds, publishing, refreshes
 from caretally.plans.employee_store import EmployeeStore
 from caretally.plans.encounter_store import EncounterStore
 from caretally.sources import exports
 from caretally.sources.landing import Sources
-from caretally.sources.merging import refresh_summary
 from caretally.sources.warehouse import Warehouse
 
 
@@ -24,9 +22,41 @@ def run_all_models(
     *,
     loaded_at: datetime = LOADED_AT,
     as_of: date = AS_OF,
+    with_exports: bool = False,
+    repair_npis: bool = False,
+    store_staging: bool = False,
 ) -> DataFrame:
-    """Build every model and check suite from the sources, and list what was published."""
-    return builds.build_and_audit(Build(spark, source_dir, warehouse_dir, loaded_at), as_of)
+    """Build every model and check suite from the sources, and list what was published.
+
+    The build can take in the visit exports, drop ".0" from visits' NPIs, and store the staging
+    models as tables instead of defining views.
+    """
+    build = Build(
+        spark,
+        source_dir,
+        warehouse_dir,
+        loaded_at,
+        with_exports=with_exports,
+        repair_npis=repair_npis,
+        store_staging=store_staging,
+    )
+    published = builds.build_and_audit(build, as_of)
+    publishing.refresh_catalog(build.warehouse)
+    return published
+
+
+def backfill_and_repair_build(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    loaded_at: datetime = LOADED_AT,
+) -> DataFrame:
+    """Build with the visit exports and with ".0" dropped from NPIs, and list the marts' figures."""
+    build = Build(spark, source_dir, warehouse_dir, loaded_at, with_exports=True, repair_npis=True)
+    layers = build.publish_all()
+    publishing.refresh_catalog(build.warehouse)
+    return builds.mart_figures(layers)
 
 
 def build_with_test_gates(
@@ -34,18 +64,22 @@ def build_with_test_gates(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    modes: tuple[str, ...] = tuple(builds.BUILD_MODES),
+    mode: str = "",
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Build and test model by model, skipping whatever depends on a failed test.
 
-    Each mode is a build of its own: ``strict``, or ``warn_sources`` to go on past faulty sources.
+    The mode is ``strict``, the default, or ``warn_sources`` to go on past faulty sources. With
+    neither a warehouse nor a mode, both are tried, each in a scratch warehouse of its own.
     """
 
     def report(mode: str) -> DataFrame:
-        build = Build(spark, source_dir, warehouse_dir, loaded_at)
-        return labelled(builds.gated_build(build, mode), build_mode=mode)
+        build = Build(spark, source_dir, warehouse_dir, loaded_at, store_staging=True)
+        results = builds.gated_build(build, mode)
+        publishing.refresh_catalog(build.warehouse)
+        return labelled(results, build_mode=mode)
 
+    modes = [mode or "strict"] if mode or warehouse_dir else builds.BUILD_MODES
     return union_all(map(report, modes))
 
 
@@ -58,13 +92,24 @@ def daily_full_refresh(
 ) -> DataFrame:
     """Rebuild all models in place from the extracts and all loads, and return the cost mart.
 
-    A new warehouse is first built from the extracts alone, as the state before any load.
+    The options of the last build carry over. A new warehouse is first built from the extracts
+    alone, as the state before any load.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not all(warehouse.table(name).exists() for name in MODELS):
-        Build(spark, source_dir, warehouse.location, loaded_at).publish_all()
-    refresh = Build(spark, source_dir, warehouse.location, loaded_at).include_loads()
-    return refresh.publish_all()["mart_cost_per_wrvu"]
+    layers = _built(spark, source_dir, warehouse_dir, loaded_at)
+    last = layers.recipe("stg_encounters")
+    refresh = Build(
+        spark,
+        source_dir,
+        layers.warehouse.location,
+        loaded_at,
+        with_loads=True,
+        with_exports=last.with_exports,
+        repair_npis=last.repair_npis,
+        store_staging=layers.is_stored("stg_encounters"),
+    )
+    mart = refresh.publish_all()["mart_cost_per_wrvu"]
+    publishing.refresh_catalog(refresh.warehouse)
+    return mart
 
 
 def publish_clustered_marts(
@@ -75,50 +120,99 @@ def publish_clustered_marts(
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Build all models with both marts sorted for file skipping, and total what they hold."""
-    build = Build(spark, source_dir, warehouse_dir, loaded_at)
-    return builds.cluster_contents(build.publish_all(clustered=True))
+    layers = Build(spark, source_dir, warehouse_dir, loaded_at).publish_all(clustered=True)
+    publishing.refresh_catalog(layers.warehouse)
+    return builds.cluster_contents(layers)
+
+
+def publish_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    schema: str = "caretally",
+    loaded_at: datetime = LOADED_AT,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Build, publish all models and check suites in a catalog schema, and list their columns."""
+    warehouse = Build(spark, source_dir, warehouse_dir, loaded_at).publish_all().warehouse
+    publishing.refresh_catalog(warehouse, {schema: as_of})
+    return publishing.describe_published(spark, schema)
 
 
 def merge_encounter_loads(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Upsert the billing loads into the stored visits, and return these with what changed."""
-    sources = Sources(spark, source_dir)
-    store = EncounterStore(Warehouse(spark, warehouse_dir), sources)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    loads = sources.read_feed("encounter_loads")
+    store = EncounterStore(warehouse, sources, loaded_at)
     start = store.table.version()
-    store.merge(sources.read("encounter_loads"))
+    store.merge(loads)
+    publishing.refresh_catalog(warehouse)
     return store.compared_with(start)
 
 
 def merge_employee_loads(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Upsert the HR loads into the stored employees, and list who came, changed or went."""
-    sources = Sources(spark, source_dir)
-    store = EmployeeStore(Warehouse(spark, warehouse_dir), sources)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    loads = sources.read_feed("employee_loads")
+    store = EmployeeStore(warehouse, sources, loaded_at)
     start = store.table.version()
-    store.merge(sources.read("employee_loads"))
+    store.merge(loads)
+    publishing.refresh_catalog(warehouse)
     return store.changes_since(start)
 
 
 def incremental_volume_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Merge the billing loads and update the stored volume by recounting only their months."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    store = EncounterStore(warehouse, sources)
-    volume = warehouse.table("current_encounter_volume")
-
-    def refresh() -> None:
-        refresh_summary(
-            volume, store.table, "encounter_month", monthly_counts, finish=with_cumulative_count
-        )
+    layers = Layers(spark, source_dir, Warehouse(spark, warehouse_dir).location)
+    loads = layers.sources.read_feed("encounter_loads")
+    store = EncounterStore(layers.warehouse, layers.sources, loaded_at)
+    if not layers.is_stored("int_encounter_volume"):
+        layers.store("int_encounter_volume")
+    store.merge(loads)
+    volume = refreshes.refresh_volume(layers)
+    publishing.refresh_catalog(layers.warehouse)
+    return volume
+
+
+def incremental_marts_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    loaded_at: datetime = LOADED_AT,
+) -> DataFrame:
+    """Carry both feeds' loads through every layer without a rebuild, and return the cost mart.
 
-    if not volume.exists():
-        refresh()
-    store.merge(sources.read("encounter_loads"))
-    refresh()
-    return volume.read()
+    A new warehouse is first built from the extracts. A missing feed or column changes nothing.
+    """
+    sources = Sources(spark, source_dir)
+    hires, visits = sources.read_feed("employee_loads"), sources.read_feed("encounter_loads")
+    layers = _built(spark, source_dir, warehouse_dir, loaded_at, store_staging=True)
+    EmployeeStore(layers.warehouse, sources, loaded_at).merge(hires)
+    EncounterStore(layers.warehouse, sources, loaded_at).merge(visits)
+    refreshes.refresh_volume(layers)
+    mart = refreshes.refresh_costs(layers)
+    publishing.refresh_catalog(layers.warehouse)
+    return mart
 
 
 def annual_cost_snapshots(
@@ -142,3 +236,19 @@ def load_encounter_exports(
     """Load comma-separated visit exports, quarantining the lines that cannot be read."""
     lines = Sources(spark, source_dir).read("encounter_exports")
     return exports.load_lines(Warehouse(spark, warehouse_dir), lines)
+
+
+def _built(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    loaded_at: datetime,
+    store_staging: bool = False,
+) -> Layers:
+    """Open a warehouse, after building from the extracts whichever models it lacks."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if missing := [name for name in MODELS if not warehouse.table(name).exists()]:
+        build = Build(spark, source_dir, warehouse.location, loaded_at, store_staging=store_staging)
+        for name in missing:
+            build.publish(name)
+    return Layers(spark, source_dir, warehouse.location)

@@ -26,18 +26,30 @@ class Check:
     statistics: Column | None = None
     needs_shuffle: bool = False
 
+    @property
+    def informs(self) -> bool:
+        """Whether the check describes the rows instead of looking for faults."""
+        return self.statistics is not None or self.name.endswith(ROW_TOTAL)
+
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Return ``check_name``, ``issue_count``, ``expected`` and ``statistics`` for each check.
+    """Return ``check_name``, ``issue_count``, ``expected`` and ``statistics`` for each check."""
+    results = [map(result_columns, group) for group in passes(checks)]
+    return union_all(aggregate_to_rows(rows, group) for group in results)
+
+
+def passes(checks: Sequence[Check]) -> list[list[Check]]:
+    """Group checks by the scan that they share.
 
-    All checks share one scan that shuffles nothing but their counters. Those that count distinct
-    values share a second one, which keeps the other counters out of its shuffle.
+    Most share one that shuffles nothing but their counters. Those that count distinct values share
+    a second one, which keeps the other counters out of its shuffle.
     """
-    passes = [[c for c in checks if c.needs_shuffle == shuffles] for shuffles in (False, True)]
-    return union_all(aggregate_to_rows(rows, map(_result, group)) for group in passes if group)
+    groups = [[c for c in checks if c.needs_shuffle == shuffles] for shuffles in (False, True)]
+    return [group for group in groups if group]
 
 
-def _result(check: Check) -> dict[str, Column]:
+def result_columns(check: Check) -> dict[str, Column]:
+    """Return the aggregates that make up a check's row."""
     return {
         "check_name": F.lit(check.name),
         "issue_count": check.issue_count.cast("long"),

@@ -3,19 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretally.domain import AS_OF
-from caretally.models.layers import MODELS, RAW_TABLES, Layers, layer_of, publish_view
+from caretally.domain import AS_OF, LOADS_AS_OF
+from caretally.models.encounters import COUNTED_COLUMNS, VISIT_COLUMNS
+from caretally.models.layers import MODELS, RAW_TABLES, Build, Layers, layer_of, publish_view
 from caretally.operators.frames import labelled, union_all
-from caretally.quality import column_tests, monitoring, reconciliation, suites
+from caretally.plans.publishing import refresh_catalog
+from caretally.quality import column_tests, history, monitoring, reconciliation, suites
 from caretally.quality.column_tests import ADVISORY_TESTS, DECLARED_TESTS
 from caretally.sources.landing import Sources
 from caretally.sources.schemas import FEEDS, SCHEMAS
 from caretally.sources.warehouse import Warehouse
 
-# The costly models that an audit of several layers reads more than once.
-_SHARED = ("stg_encounters", "int_encounter_volume", "int_cost_per_wrvu")
-
 
 def quality_checks_employees(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
@@ -37,7 +37,7 @@ def quality_checks_intermediate(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the view of 21 checks on the intermediate tables and their arithmetic."""
-    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
+    layers = _shared_layers(spark, source_dir, warehouse_dir, COUNTED_COLUMNS)
     audit = suites.audit_intermediate(layers["int_encounter_volume"], layers["int_cost_per_wrvu"])
     return publish_view("quality_checks_intermediate", audit)
 
@@ -46,7 +46,7 @@ def quality_checks_mart(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the view of 20 checks on the marts."""
-    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
+    layers = _shared_layers(spark, source_dir, warehouse_dir, COUNTED_COLUMNS)
     audit = suites.audit_marts(layers["mart_encounter_volume_trend"], layers["mart_cost_per_wrvu"])
     return publish_view("quality_checks_mart", audit)
 
@@ -76,10 +76,37 @@ def failing_checks(
     include_totals: bool = True,
 ) -> DataFrame:
     """List what the four check suites found, for triage after a build."""
-    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
+    layers = _shared_layers(spark, source_dir, warehouse_dir, VISIT_COLUMNS)
     return suites.findings(suites.audit_all(layers, as_of), include_totals)
 
 
+def record_quality_checks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Audit the warehouse as it stands, add the run to its history, and show what got worse."""
+    location = Warehouse(spark, warehouse_dir).location
+    layers = _shared_layers(spark, source_dir, location, VISIT_COLUMNS)
+    history.record_run(layers, as_of)
+    return history.with_regressions(layers.warehouse).where(F.col("run_date") == as_of)
+
+
+def quality_check_history(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    extract_date: date = AS_OF,
+    refresh_date: date = LOADS_AS_OF,
+) -> DataFrame:
+    """Build and audit without the nightly loads, then with them, and return the check history."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for run_date, with_loads in ((extract_date, False), (refresh_date, True)):
+        build = Build(spark, source_dir, warehouse.location, with_loads=with_loads)
+        history.record_run(build.publish_all(), run_date)
+    refresh_catalog(warehouse)
+    return history.with_regressions(warehouse)
+
+
 def checks_before_and_after_staging(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
@@ -97,7 +124,8 @@ def schema_test_report(
     relations = [name for name in DECLARED_TESTS if layer in ("all", layer_of(name))]
     if not relations:
         raise ValueError(f"Unknown layer: {layer}")
-    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
+    tested = sorted({*COUNTED_COLUMNS, *DECLARED_TESTS["stg_encounters"].not_null})
+    layers = _shared_layers(spark, source_dir, warehouse_dir, tested)
     return union_all(
         labelled(column_tests.run_tests(layers[name], DECLARED_TESTS[name]), relation=name)
         for name in relations
@@ -116,7 +144,7 @@ def column_test_failing_values(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Return the values in any model that should be unique or on a list but are not."""
-    layers = Layers(spark, source_dir, warehouse_dir).keep(*_SHARED)
+    layers = _shared_layers(spark, source_dir, warehouse_dir, [*COUNTED_COLUMNS, "encounter_key"])
     return union_all(
         labelled(column_tests.failing_values(layers[name], tests), relation=name)
         for name, tests in [*DECLARED_TESTS.items(), *ADVISORY_TESTS.items()]
@@ -169,3 +197,11 @@ def wrvu_attribution_gaps(
     """Show per month how much completed work the cost mart credits once, repeatedly or never."""
     layers = Layers(spark, source_dir, warehouse_dir)
     return reconciliation.work_attribution(layers["stg_employees"], layers["stg_encounters"])
+
+
+def _shared_layers(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, visit_columns: list[str]
+) -> Layers:
+    """Set aside the costly models that an audit of several layers reads more than once."""
+    layers = Layers(spark, source_dir, warehouse_dir).keep("stg_encounters", columns=visit_columns)
+    return layers.keep("int_encounter_volume", "int_cost_per_wrvu")

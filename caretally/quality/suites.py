@@ -1,10 +1,12 @@
 """The check suites, one for each staged table and one for each later layer."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.domain import EFFICIENCY_CATEGORIES, QUARTILES, STATUSES, VISIT_TYPES, WORKER_TYPES
 from caretally.functions.npi import NPI_PATTERN
@@ -22,6 +24,42 @@ DRAFT_VISIT_TYPES = ("OFFICE", "TELEHEALTH", "ED", "INPATIENT", "PROCEDURE")
 
 VISIT_LOOK_BACK_YEARS = 3
 
+SUITE_NAMES = (
+    "quality_checks_employees",
+    "quality_checks_encounters",
+    "quality_checks_intermediate",
+    "quality_checks_mart",
+)
+
+_RANGE_AND_MEDIAN = {"lowest": 0, "highest": 1, "median": 0.5}
+
+
+@dataclass(frozen=True)
+class Section:
+    """Checks on a model's rows, on a column's range and median, or on a column's monthly totals."""
+
+    relation: str
+    checks: Sequence[Check]
+    median_of: str | None = None
+    monthly_sum_of: str | None = None
+
+    def audited(self, rows: DataFrame) -> DataFrame:
+        """Turn the model's rows into those that the checks look at."""
+        if self.median_of:
+            return quantiles(rows, [], self.median_of, _RANGE_AND_MEDIAN)
+        if self.monthly_sum_of:
+            total = F.sum(exact(self.monthly_sum_of)).alias("total")
+            return rows.groupBy("encounter_month").agg(total)
+        return rows
+
+
+def run_suite(sections: Sequence[Section], models: Layers | Mapping[str, DataFrame]) -> DataFrame:
+    """Return the results of all checks of a suite."""
+    return union_all(
+        run_checks(section.audited(models[section.relation]), section.checks)
+        for section in sections
+    )
+
 
 def employee_rules(as_of: date, worker_types: Sequence[str] = WORKER_TYPES) -> list[Check]:
     """Return the counting checks on employees."""
@@ -59,12 +97,12 @@ def encounter_rules(
     ]
 
 
-def audit_employees(employees: DataFrame, as_of: date, draft: bool = False) -> DataFrame:
-    """Audit the staged employees. The ``draft`` variant also checks column types."""
+def employee_suite(as_of: date, draft: StructType | None = None) -> list[Section]:
+    """Return the suite for the staged employees, or its ``draft``, which checks that schema too."""
     rules = employee_rules(as_of, DRAFT_WORKER_TYPES if draft else WORKER_TYPES)
     if draft:
         rules.append(checks.not_null("fte", "fte_null_values"))
-        rules += [checks.numeric_type(c, employees.schema) for c in ("annual_salary", "fte")]
+        rules += [checks.numeric_type(c, draft) for c in ("annual_salary", "fte")]
     head_counts = {
         "Active": F.count_if(F.isnull("termination_date")),
         "Terminated": F.count("termination_date"),
@@ -73,23 +111,23 @@ def audit_employees(employees: DataFrame, as_of: date, draft: bool = False) -> D
         checks.range_and_mean("fte"),
         checks.statistics("active_vs_terminated_count", "who stays and who left", head_counts),
     ]
-    salaries = _range_and_median(employees, "annual_salary", "annual_salary_statistics")
-    return run_checks(employees, rules).unionByName(salaries)
+    salaries = _range_and_median("stg_employees", "annual_salary", "annual_salary_statistics")
+    return [Section("stg_employees", rules), salaries]
 
 
-def audit_encounters(encounters: DataFrame, as_of: date, draft: bool = False) -> DataFrame:
-    """Audit the staged encounters. The ``draft`` variant also checks column types."""
+def encounter_suite(as_of: date, draft: StructType | None = None) -> list[Section]:
+    """Return the suite for the staged visits, or its ``draft``, which checks that schema too."""
     amounts = ["wrvu", "charge_amount"]
     if draft:
         rules = encounter_rules(as_of, DRAFT_STATUSES, DRAFT_VISIT_TYPES)
-        rules += [checks.numeric_type(c, encounters.schema, fixed_point=True) for c in amounts]
+        rules += [checks.numeric_type(c, draft, fixed_point=True) for c in amounts]
     else:
         rules = encounter_rules(as_of)
-    return run_checks(encounters, [*rules, *map(checks.range_and_mean, amounts)])
+    return [Section("stg_encounters", [*rules, *map(checks.range_and_mean, amounts)])]
 
 
-def audit_intermediate(volume: DataFrame, costs: DataFrame) -> DataFrame:
-    """Audit both intermediate tables, recomputing their quotients."""
+def intermediate_suite() -> list[Section]:
+    """Return the suite for both intermediate tables, which recomputes their quotients."""
     volume_rules = [
         *_monthly_rules("encounter_count", "Earliest month", "Latest month"),
         checks.one_of("encounter_status", STATUSES),
@@ -110,12 +148,16 @@ def audit_intermediate(volume: DataFrame, costs: DataFrame) -> DataFrame:
         ),
         checks.row_total("int_cost_per_wrvu_"),
     ]
-    spread = _range_and_median(costs, "cost_per_wrvu", "cost_per_wrvu_statistics")
-    return union_all([run_checks(volume, volume_rules), run_checks(costs, cost_rules), spread])
+    return [
+        Section("int_encounter_volume", volume_rules),
+        Section("int_cost_per_wrvu", cost_rules),
+        _range_and_median("int_cost_per_wrvu", "cost_per_wrvu", "cost_per_wrvu_statistics"),
+    ]
 
 
-def audit_marts(trend: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Audit both marts, including that the shares of each month add up."""
+def mart_suite() -> list[Section]:
+    """Return the suite for both marts, which also checks that each month's shares add up."""
+    trend, rankings = "mart_encounter_volume_trend", "mart_cost_per_wrvu"
     trend_rules = [
         *_monthly_rules("completed_visits", "Earliest", "Latest"),
         checks.between("pct_of_month_visits", 0, 100),
@@ -123,11 +165,10 @@ def audit_marts(trend: DataFrame, rankings: DataFrame) -> DataFrame:
         _sums("total_completed_visits_by_type", "completed_visits", "visit_type", VISIT_TYPES),
         checks.row_total(),
     ]
-    months = trend.groupBy("encounter_month").agg(F.sum(exact("pct_of_month_visits")).alias("pct"))
     whole_months = checks.never(
         "percentages_dont_sum_to_100",
         "The shares of every month add up to 100.0",
-        F.round("pct", 1) != 100,
+        F.round("total", 1) != 100,
     )
     quartiles = ["cost_per_wrvu_quartile", "wrvu_per_fte_quartile"]
     ranking_rules = [
@@ -139,25 +180,47 @@ def audit_marts(trend: DataFrame, rankings: DataFrame) -> DataFrame:
     spread = _range_and_median(
         rankings, "cost_per_wrvu", "cost_per_wrvu_service_line_stats", ("Min", "Max", "Median")
     )
-    return union_all(
-        [
-            run_checks(trend, trend_rules),
-            run_checks(months, [whole_months]),
-            run_checks(rankings, ranking_rules),
-            spread,
-        ]
-    )
+    return [
+        Section(trend, trend_rules),
+        Section(trend, [whole_months], monthly_sum_of="pct_of_month_visits"),
+        Section(rankings, ranking_rules),
+        spread,
+    ]
 
 
-def audit_all(layers: Layers, as_of: date) -> dict[str, DataFrame]:
+def all_suites(as_of: date) -> dict[str, list[Section]]:
     """Return the four suites by the names of their views."""
-    volume, trend = layers["int_encounter_volume"], layers["mart_encounter_volume_trend"]
-    return {
-        "quality_checks_employees": audit_employees(layers["stg_employees"], as_of),
-        "quality_checks_encounters": audit_encounters(layers["stg_encounters"], as_of),
-        "quality_checks_intermediate": audit_intermediate(volume, layers["int_cost_per_wrvu"]),
-        "quality_checks_mart": audit_marts(trend, layers["mart_cost_per_wrvu"]),
-    }
+    suites = [employee_suite(as_of), encounter_suite(as_of), intermediate_suite(), mart_suite()]
+    return dict(zip(SUITE_NAMES, suites))
+
+
+def audit_employees(employees: DataFrame, as_of: date, draft: bool = False) -> DataFrame:
+    """Audit the staged employees. The ``draft`` variant also checks column types."""
+    suite = employee_suite(as_of, employees.schema if draft else None)
+    return run_suite(suite, {"stg_employees": employees})
+
+
+def audit_encounters(encounters: DataFrame, as_of: date, draft: bool = False) -> DataFrame:
+    """Audit the staged encounters. The ``draft`` variant also checks column types."""
+    suite = encounter_suite(as_of, encounters.schema if draft else None)
+    return run_suite(suite, {"stg_encounters": encounters})
+
+
+def audit_intermediate(volume: DataFrame, costs: DataFrame) -> DataFrame:
+    """Audit both intermediate tables."""
+    models = {"int_encounter_volume": volume, "int_cost_per_wrvu": costs}
+    return run_suite(intermediate_suite(), models)
+
+
+def audit_marts(trend: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Audit both marts."""
+    models = {"mart_encounter_volume_trend": trend, "mart_cost_per_wrvu": rankings}
+    return run_suite(mart_suite(), models)
+
+
+def audit_all(layers: Layers, as_of: date) -> dict[str, DataFrame]:
+    """Return the results of the four suites by the names of their views."""
+    return {name: run_suite(sections, layers) for name, sections in all_suites(as_of).items()}
 
 
 def findings(results: Mapping[str, DataFrame], include_totals: bool = True) -> DataFrame:
@@ -223,9 +286,8 @@ def _sums(name: str, measure: str, column: str, values: Sequence[str]) -> Check:
 
 
 def _range_and_median(
-    rows: DataFrame, column: str, name: str, labels: Sequence[str] = ("min", "max", "median")
-) -> DataFrame:
-    summary = quantiles(rows, [], column, dict(zip(labels, (0, 1, 0.5))))
-    figures = {label: F.max(label) for label in labels}
+    relation: str, column: str, name: str, labels: Sequence[str] = ("min", "max", "median")
+) -> Section:
+    figures = dict(zip(labels, map(F.max, _RANGE_AND_MEDIAN)))
     check = checks.amount_statistics(name, f"range and median of {column}", figures)
-    return run_checks(summary, [check])
+    return Section(relation, [check], median_of=column)

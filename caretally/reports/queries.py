@@ -3,10 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretally.cluster import scratch_table
+from caretally.domain import AS_OF
+from caretally.investigations import missing_npi, workforce
+from caretally.models.cost import clinician_costs, provider_output
 from caretally.models.employees import employment_periods
+from caretally.models.encounters import COUNTED_COLUMNS
 from caretally.models.layers import Layers
-from caretally.reports import clinicians, completed_work, service_lines, volume
+from caretally.operators.frames import union_all
+from caretally.reports import clinicians, completed_work, ordering, service_lines, volume
+from caretally.sources.warehouse import Warehouse
+
+# How many of the cheapest clinicians a line lists, and the ranks that count as far down or high up.
+TOP_SIZE, COSTLY_RANK, PRODUCTIVE_RANK = 10, 30, 5
 
 _VOLUME = "int_encounter_volume"
 _TREND = "mart_encounter_volume_trend"
@@ -36,7 +47,12 @@ def volume_since(
     first_month: date = date(2024, 6, 1),
 ) -> DataFrame:
     """List monthly visits and work from a given month on."""
-    return volume.since(Layers(spark, source_dir, warehouse_dir)[_VOLUME], first_month)
+    layers = Layers(spark, source_dir, warehouse_dir)
+    if not layers.is_stored(_VOLUME):
+        # The date is part of a visit's key, so this filter gets past deduplication to the scan.
+        recent = F.col("encounter_date") >= first_month
+        layers["stg_encounters"] = layers["stg_encounters"].where(recent)
+    return volume.since(layers[_VOLUME], first_month)
 
 
 def cancellation_rates(
@@ -87,7 +103,7 @@ def volume_trend_alerts(
 
 
 def most_cost_efficient(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, size: int = 10
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, size: int = TOP_SIZE
 ) -> DataFrame:
     """List the clinicians whose work costs least in each service line."""
     return clinicians.cheapest_per_line(Layers(spark, source_dir, warehouse_dir)[_RANKINGS], size)
@@ -108,7 +124,11 @@ def above_average_employees(
 
 
 def over_compensated(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, rank_limit: int = 30
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    rank_limit: int = COSTLY_RANK,
 ) -> DataFrame:
     """List the clinicians who are paid much for their output."""
     rankings = Layers(spark, source_dir, warehouse_dir)[_RANKINGS]
@@ -116,7 +136,11 @@ def over_compensated(
 
 
 def under_compensated(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, rank_limit: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    rank_limit: int = PRODUCTIVE_RANK,
 ) -> DataFrame:
     """List each line's top producers who are paid little for their output."""
     rankings = Layers(spark, source_dir, warehouse_dir)[_RANKINGS]
@@ -176,8 +200,58 @@ def executive_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give the headline figures on visits, work, staff and cost in one row."""
-    layers = Layers(spark, source_dir, warehouse_dir).keep("stg_encounters")
-    return service_lines.headline_figures(layers[_TREND], layers[_COSTS])
+    layers = Layers(spark, source_dir, warehouse_dir)
+    layers.keep("stg_encounters", columns=COUNTED_COLUMNS)
+    if layers.is_stored(_COSTS):
+        costs = layers[_COSTS]
+    else:
+        costs = clinician_costs(layers["stg_employees"], provider_output(layers["stg_encounters"]))
+    return service_lines.headline_figures(layers[_TREND], costs)
+
+
+def service_line_overhead(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Give each service line's salary cost per wRVU, without and with its non-clinical staff."""
+    layers = Layers(spark, source_dir, warehouse_dir)
+    return service_lines.overhead(layers["stg_employees"], layers["stg_encounters"], as_of)
+
+
+def export_ordered_reports(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Write the ten reports of a compensation review, each in its order, and list their rows.
+
+    They replace the tables under ``reports`` in the warehouse. All are made from one reading of the
+    staging models, so they agree with each other even if the stored marts are behind.
+    """
+    layers = Layers(spark, source_dir, warehouse_dir).keep("stg_employees")
+    layers.keep("stg_encounters", columns=[*COUNTED_COLUMNS, "provider_name"])
+    employees, encounters = layers["stg_employees"], layers["stg_encounters"]
+    layers[_COSTS] = scratch_table(layers.compute(_COSTS))
+    rankings = scratch_table(layers.compute(_RANKINGS))
+    unmatched = scratch_table(workforce.unmatched(employees, encounters))
+    reports = {
+        _RANKINGS: rankings,
+        "under_compensated": clinicians.cheap_for_output(rankings, PRODUCTIVE_RANK),
+        "over_compensated": clinicians.costly_for_output(rankings, COSTLY_RANK),
+        "most_cost_efficient": clinicians.cheapest_per_line(rankings, TOP_SIZE),
+        "service_line_efficiency": service_lines.efficiency(rankings),
+        "service_line_productivity": service_lines.productivity(rankings),
+        "unmatched_employees": workforce.with_reasons(unmatched, as_of),
+        "unmatched_by_category": workforce.by_reason(unmatched, as_of),
+        "unmatched_with_encounters": workforce.never_completed(employees, encounters),
+        "null_npi_pareto": missing_npi.pareto(encounters),
+    }
+    area = Warehouse(spark, warehouse_dir).area("reports")
+    return union_all(
+        ordering.store_in_order(area, name, rows).select(
+            F.lit(name).alias("report"),
+            ordering.POSITION,
+            F.col(ordering.order_of(name)[-1]).alias("row_key"),
+        )
+        for name, rows in reports.items()
+    )
 
 
 def drilldown_rollup(

@@ -4,12 +4,16 @@
 without a department are reported as a line of their own.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.domain import ABOVE_AVERAGE, BELOW_AVERAGE, QUARTILES
-from caretally.functions.numbers import exact, mean, ratio, rounded
-from caretally.operators.joins import join_groups
+from caretally.functions.numbers import exact, mean, percent, ratio, rounded, sum_if
+from caretally.investigations.workforce import NEW_HIRE, TERMINATED, likely_reason
+from caretally.models.encounters import is_completed
+from caretally.operators.joins import join_groups, salted_join
 from caretally.operators.quantiles import quantiles
 
 _LINE = ["service_line"]
@@ -78,6 +82,34 @@ def quartile_counts(rankings: DataFrame) -> DataFrame:
     )
 
 
+def overhead(employees: DataFrame, encounters: DataFrame, as_of: date) -> DataFrame:
+    """Pool each line's salaries per wRVU: its clinicians' alone, and with its other staff's.
+
+    Those without a completed visit are overhead, unless they have left or have only just joined.
+    """
+    work = encounters.where(is_completed()).groupBy(F.col("provider_npi").alias("npi"))
+    staff = employees.select(
+        "npi",
+        "annual_salary",
+        F.col("department").alias("service_line"),
+        (~likely_reason(as_of).isin(TERMINATED, NEW_HIRE)).alias("established"),
+    )
+    credited = salted_join(staff, work.agg(F.sum("wrvu").alias("work")), ["npi"], "left")
+    clinical, supporting = F.isnotnull("work"), F.isnull("work") & F.col("established")
+    direct, indirect = sum_if(clinical, "annual_salary"), sum_if(supporting, "annual_salary")
+    return credited.groupBy(*_LINE).agg(
+        F.count("*").alias("employee_count"),
+        F.count_if(clinical).alias("clinician_count"),
+        F.count_if(supporting).alias("overhead_count"),
+        percent(F.count_if(clinical), F.count("*"), 1).alias("pct_analyzed"),
+        direct.cast("long").alias("clinician_salary"),
+        indirect.cast("long").alias("overhead_salary"),
+        sum_if(clinical, "work").cast("double").alias("total_wrvu"),
+        ratio(direct, F.sum("work")).alias("direct_cost_per_wrvu"),
+        ratio(direct + indirect, F.sum("work")).alias("loaded_cost_per_wrvu"),
+    )
+
+
 def headline_figures(trend: DataFrame, costs: DataFrame) -> DataFrame:
     """Sum up both marts in one row. ``total_encounters`` counts the rows of the volume mart.
 

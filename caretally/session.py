@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build generates more classes than the default of 100, and would keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A table has a folder per month and write. Listing so few is quicker than a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

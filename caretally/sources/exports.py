@@ -7,9 +7,9 @@ from caretally.cluster import scratch_table, spread
 from caretally.functions.dates import parse_date
 from caretally.functions.numbers import parse_decimal
 from caretally.functions.text import split_fields, unquote_field
-from caretally.sources.merging import append_new
+from caretally.sources.merging import near_keys
 from caretally.sources.schemas import AMOUNT, RAW_ENCOUNTERS
-from caretally.sources.warehouse import Warehouse
+from caretally.sources.warehouse import Table, Warehouse
 
 _COLUMNS = RAW_ENCOUNTERS.fieldNames()
 _HEADER_LINE = 1
@@ -48,18 +48,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_table(warehouse: Warehouse) -> Table:
+    """Return the table of the good lines loaded so far, which has the raw encounter schema."""
+    return warehouse.table("exported_encounters", sorted_by=["_line_id"])
+
+
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append new good lines to ``exported_encounters`` and new bad ones to a quarantine table.
 
-    Both keep the ``line_id``, by which a line that is loaded again is recognized. Returns every
-    line loaded so far, with its values or the reason for its rejection.
+    Both remember the ``line_id``, so a line that is loaded again is not even parsed, and a load
+    with nothing new writes nothing. Returns every line loaded so far, with its values or the reason
+    for its rejection.
     """
+    accepted = accepted_table(warehouse)
+    quarantine = warehouse.table("quarantine_encounter_exports", sorted_by=["line_id"])
     is_good = F.isnull("reject_reason")
-    bad_text = F.when(~is_good, F.col("line_text"))
-    parsed = scratch_table(parse_lines(spread(lines, "line_id")).withColumn("line_text", bad_text))
-    accepted = warehouse.table("exported_encounters")
-    quarantine = warehouse.table("quarantine_encounter_exports")
-    append_new(accepted, parsed.where(is_good).select("line_id", *_COLUMNS), "line_id")
-    append_new(quarantine, parsed.where(~is_good).drop(*_COLUMNS), "line_id")
-    rejections = quarantine.read().select("line_id", "reject_reason")
-    return accepted.read().unionByName(rejections, allowMissingColumns=True)
+
+    def by_table(parsed: DataFrame) -> dict[Table, DataFrame]:
+        return {
+            accepted: parsed.where(is_good).select(F.col("line_id").alias("_line_id"), *_COLUMNS),
+            quarantine: parsed.where(~is_good).drop(*_COLUMNS),
+        }
+
+    def loaded() -> DataFrame:
+        good = accepted.read_stored().withColumnRenamed("_line_id", "line_id")
+        bad = quarantine.read().select("line_id", "reject_reason")
+        return good.unionByName(bad, allowMissingColumns=True)
+
+    for table, rows in by_table(parse_lines(lines)).items():
+        table.create(rows.schema)
+    known = near_keys(loaded().select("line_id"), lines, "line_id")
+    parsed = parse_lines(spread(lines, "line_id").join(known, "line_id", "left_anti"))
+    parsed = scratch_table(parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))))
+    for table, rows in by_table(parsed).items():
+        if not rows.isEmpty():
+            table.add(rows)
+    return loaded()

@@ -14,10 +14,22 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """Return the location in a form that does not depend on the working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def uri(self) -> str:
-        """Return the location with its file system spelled out, for readers other than Spark."""
+        """Return the qualified location as an encoded URI, for readers other than Spark."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Tell whether there is anything at the location."""
+        return self._files.exists(self._root)
+
+    def size(self) -> int:
+        """Return the bytes of all files within."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """List the files and folders directly inside, in order."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -59,4 +71,4 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name}")
 
     def _entries(self) -> list:
-        return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []
+        return list(self._files.listStatus(self._root)) if self.exists() else []

@@ -1,12 +1,18 @@
 """The place where HR and billing data land."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.operators.frames import empty_frame
+from caretally.sources.folders import Folder
 from caretally.sources.schemas import FEEDS, SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
+_FILE = "_file"
+
 
 class SourceSchemaError(ValueError):
     """An input table lacks a declared column."""
@@ -23,34 +29,66 @@ class Sources:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
+    def qualified(self) -> str:
+        """Return the location in a form that another job can use, wherever it is started."""
+        if self.location.startswith(CATALOG_PREFIX):
+            return self.location
+        return Folder(self.spark, self.location).qualified()
+
+    def catalog_name(self, name: str) -> str | None:
+        """Return a table's name in the catalog, or None if the tables lie in a folder."""
+        if self.location.startswith(CATALOG_PREFIX):
+            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
+        return None
+
+    def path(self, name: str) -> str:
+        """Return the file or folder of a table that is not in the catalog."""
+        return f"{self.location}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        """Read a table. A missing column is an error, where Spark would fill it with nulls."""
-        if table := self._catalog_name(name):
+        """Read a table. A missing table or column is an error; a feed's folder may be empty."""
+        if table := self.catalog_name(name):
             return _conform(self.spark.table(table), name)
-        return _conform(self.spark.read.parquet(f"{self.location}/{name}.parquet"), name)
+        if name in FEEDS.values() and (folder := Folder(self.spark, self.path(name))).exists():
+            if not folder.size():
+                return empty_frame(self.spark, SCHEMAS[name])
+        return _conform(self.spark.read.parquet(self.path(name)), name)
+
+    def read_feed(self, name: str) -> DataFrame:
+        """Read nightly loads. Their files come from many runs, so each one is checked."""
+        loads = self.read(name)
+        if len(loads.inputFiles()) > 1:
+            self.checked(name, loads.select("*", F.input_file_name().alias(_FILE)))
+        return loads
 
     def read_with_loads(self, name: str) -> DataFrame:
         """Read an extract with every row of its nightly loads as a further row."""
         extract = self.read(name)
-        return extract.unionByName(self.read(FEEDS[name]).select(*extract.columns))
+        return extract.unionByName(self.read_feed(FEEDS[name]).select(*extract.columns))
 
     def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
-        """Read a feed as a stream whose batches take about ``max_batch_bytes`` of files each."""
+        """Read a feed in batches of about ``max_batch_bytes``, to be passed to :meth:`checked`."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-        if table := self._catalog_name(name):
-            return _conform(reader.table(table), name)
-        # The file source takes a plain path for a folder; a pattern also matches a single file.
-        # By default it would skip a file that is a week older than the newest one it has seen.
-        return (
-            reader.schema(SCHEMAS[name])
-            .option("maxFileAge", "36500d")
-            .parquet(f"{self.location}/{{{name}.parquet}}")
-        )
-
-    def _catalog_name(self, name: str) -> str | None:
-        if self.location.startswith(CATALOG_PREFIX):
-            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
-        return None
+        if table := self.catalog_name(name):
+            loads = _conform(reader.table(table), name)
+        else:
+            # The file source takes a plain path for a folder; a pattern also matches a single file.
+            # By default it would skip a file that is a week older than the newest one it has seen.
+            reader = reader.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+            loads = reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        return loads.select("*", F.input_file_name().alias(_FILE))
+
+    def checked(self, name: str, batch: DataFrame) -> DataFrame:
+        """Return a batch of a feed, unless one of its Parquet files lacks a declared column.
+
+        Spark reads an absent column as nulls, so only files with an all-null column are opened.
+        """
+        fewest_values = F.least(*map(F.count, SCHEMAS[name].names)).alias("values")
+        doubtful = batch.groupBy(_FILE).agg(fewest_values).where(F.col("values") == 0)
+        for file, _ in doubtful.collect():
+            if file.endswith(".parquet") or not self.catalog_name(name):
+                _conform(self.spark.read.parquet(unquote(file)), name)
+        return batch.drop(_FILE)
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:

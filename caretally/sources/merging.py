@@ -1,50 +1,178 @@
-"""Incremental changes to stored tables. Making one a second time changes nothing."""
+"""Incremental changes to stored tables, at a cost that follows the size of the change.
 
-from collections.abc import Callable
+Making a change a second time changes nothing.
+"""
+
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from caretally.cluster import checkpoint, fits_broadcast
+from caretally.cluster import checkpoint, fits_broadcast, reads_little
 from caretally.operators.dedup import keep_first
-from caretally.sources.warehouse import Table
+from caretally.sources.folders import Folder
+from caretally.sources.warehouse import Table, Warehouse, without_bookkeeping
+
+# A partition is rewritten once its corrections are this share of it, and worth a job of their own.
+CORRECTED_SHARE = 0.25
+LEAST_CORRECTED_BYTES = 1024**2
+
+MOST_KEY_RANGES = 64
 
+_CORRECTIONS = ".corrections"
+_LONGEST_PREFIX = 24
 
-def upsert(table: Table, arrivals: DataFrame, keys: list[str], order: list[Column]) -> None:
-    """Keep, for each non-null key, whichever stored or arriving row comes first in ``order``.
 
-    The outcome is the same however the arrivals are batched, ordered or repeated. The table's
-    partition must follow from the key. Only partitions with arrivals are read, and only those in
-    which a stored row is beaten are rewritten.
+class KeyedTable(Table):
+    """A table with one current row per non-null key, whose partition follows from the key.
+
+    Replacing a row rewrites nothing. The new row goes to its partition's corrections, which
+    readers lay over the partition, until they are a sizeable share of it.
     """
-    arrivals = checkpoint(keep_first(arrivals, keys, order))
-    stored = table.read(table.partitions_of(arrivals))
-    wanted = arrivals.select(*keys)
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    challenged = stored.join(wanted, keys, "left_semi")
-    winners = checkpoint(_winning_arrivals(challenged, arrivals, keys, order))
-    if winners.isEmpty():
-        return
-
-    beaten, added = winners.where("_replaces").select(*keys), winners.select(*stored.columns)
-    rewritten = table.partitions_of(beaten)
-    affected = table.read(rewritten)
-    if fits_broadcast(beaten):
-        table.add(added, rewritten, retained=affected.join(F.broadcast(beaten), keys, "left_anti"))
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: list[str], partition: Column | None = None
+    ):
+        self.keys = keys
+        self._home = F.lit("all") if partition is None else partition.cast("string")
+        place = F.concat(self._home, F.when(F.col("_corrects"), _CORRECTIONS).otherwise(""))
+        super().__init__(warehouse.spark, f"{warehouse.location}/{name}", place, keys[:1])
+
+    def create(self, schema: StructType) -> "KeyedTable":
+        bookkeeping = StructType.fromDDL("_corrects boolean, _since int")
+        return super().create(StructType([*schema, *bookkeeping]))
+
+    def replace(self, rows: DataFrame, **notes: object) -> None:
+        stamped = rows.withColumns({"_corrects": F.lit(False), "_since": F.lit(self.version() + 1)})
+        super().replace(stamped, **notes, replaced_in=self.version() + 1)
+
+    def changed_since(self, version: int) -> list[str]:
+        return sorted({part.removesuffix(_CORRECTIONS) for part in super().changed_since(version)})
+
+    def read(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        return without_bookkeeping(self._current(partitions, version))
+
+    def settled_and_corrections(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> tuple[list[str], list[str]]:
+        """Name the stored partitions that make up the given ones, or the whole table."""
+        wanted = [
+            part
+            for part in self.partitions(version)
+            if partitions is None or part.removesuffix(_CORRECTIONS) in partitions
+        ]
+        corrections = [part for part in wanted if part.endswith(_CORRECTIONS)]
+        return sorted({*wanted} - {*corrections}), corrections
+
+    def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Return the rows with the keys of ``wanted``, which is read several times.
+
+        Only their partitions are opened, and of those only the stretches around the keys.
+        """
+        wanted, stored = wanted.select(*self.keys), self.read_stored([], version)
+        if self.partitions(version):
+            homes = [home for (home,) in wanted.select(self._home).distinct().collect()]
+            settled, corrections = self.settled_and_corrections(homes, version)
+            stored = self.read_stored(settled + corrections, version)
+        if not reads_little(stored):
+            stored = near_keys(stored, wanted, self.keys[0])
+            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        return without_bookkeeping(self._newest(stored.join(wanted, self.keys, "left_semi")))
+
+    def written_between(self, start: int, end: int | None = None) -> DataFrame:
+        """Return the rows of version ``end`` that were put there after version ``start``."""
+        parts = super().changed_since(start) if end in (None, self.version()) else None
+        newer = self.read_stored(parts, end).where(F.col("_since") > start)
+        return without_bookkeeping(self._newest(newer))
+
+    def unchanged_since(self, version: int) -> DataFrame:
+        """Return the rows that were there in ``version`` already."""
+        return without_bookkeeping(self._current(None, None).where(F.col("_since") <= version))
+
+    def upsert(self, arrivals: DataFrame, order: list[Column], **notes: object) -> None:
+        """Keep, for each key, whichever stored or arriving row comes first in ``order``.
+
+        The outcome is the same however the arrivals are batched, ordered or repeated.
+        """
+        arrivals = checkpoint(keep_first(arrivals, self.keys, order))
+        winners = _winning_arrivals(self.matching(arrivals), arrivals, self.keys, order)
+        self.put(checkpoint(winners), **notes)
+
+    def put(self, rows: DataFrame, **notes: object) -> None:
+        """Store rows of distinct keys. Their column ``_corrects`` marks the keys stored already."""
+        if rows.isEmpty():
+            self.annotate(**notes)
+            return
+        before, columns = self.version(), self.read_stored([]).columns
+        self.add(rows.withColumn("_since", F.lit(before + 1)).select(*columns), **notes)
+        corrected = [part for part in super().changed_since(before) if part.endswith(_CORRECTIONS)]
+        if worn := [part for part in corrected if self._is_due(part)]:
+            current = self._current([part.removesuffix(_CORRECTIONS) for part in worn], None)
+            self.replace_partitions(current.withColumn("_corrects", F.lit(False)), emptied=worn)
+
+    def _is_due(self, corrections: str) -> bool:
+        def size(part: str) -> int:
+            return sum(Folder(self.spark, path).size() for path in self.paths([part]))
+
+        corrected = size(corrections)
+        return corrected >= LEAST_CORRECTED_BYTES and corrected >= CORRECTED_SHARE * size(
+            corrections.removesuffix(_CORRECTIONS)
+        )
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.keys, [F.desc("_since")])
+
+    def _current(self, partitions: Collection[str] | None, version: int | None) -> DataFrame:
+        settled, corrections = self.settled_and_corrections(partitions, version)
+        corrected = {part.removesuffix(_CORRECTIONS) for part in corrections}
+        rows = self.read_stored({*settled} - corrected, version)
+        if not corrections:
+            return rows
+        newer = self.read_stored(corrections, version)
+        older = self.read_stored(corrected, version)
+        standing = older.join(newer.select(*self.keys), self.keys, "left_anti")
+        return rows.unionByName(standing).unionByName(self._newest(newer))
+
+
+def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Filter ``stored`` to a few ranges of a text or integer ``key`` that hold all wanted keys.
+
+    The filter reaches the scan, which skips whatever lies between the ranges in sorted files.
+    """
+    if reads_little(stored):
+        return stored
+    if isinstance(wanted.schema[key].dataType, StringType):
+        cells = [F.left(key, F.lit(length)) for length in range(_LONGEST_PREFIX + 1)]
     else:
-        table.add(added.unionByName(affected.join(beaten, keys, "left_anti")), rewritten)
+        cells = [F.shiftright(F.col(key).cast("long"), bits) for bits in range(63, -1, -3)]
+    counts = wanted.agg(*map(F.approx_count_distinct, cells)).first()
+    finest = [cell for cell, count in zip(cells, counts) if count <= MOST_KEY_RANGES][-1]
+    ranges = wanted.groupBy(finest).agg(F.min(key), F.max(key)).collect()
+
+    def within(ranges: list[tuple]) -> Column:
+        """Nest the ranges, so that a row is compared with few of them."""
+        span, middle = F.col(key).between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+        return span & (within(ranges[:middle]) | within(ranges[middle:])) if middle else span
+
+    return stored.where(within(sorted(row[1:] for row in ranges))) if ranges else stored.limit(0)
 
 
 def append_new(table: Table, arrivals: DataFrame, key: str) -> None:
-    """Append the arrivals whose key the table does not hold yet.
+    """Append the arrivals whose key the table does not hold yet. If there are none, write nothing.
 
     ``arrivals`` has one row per key and is read twice. A key must always fall into the same
     partition, because only the partitions with arrivals are searched.
     """
     touched = table.create(arrivals.schema).partitions_of(arrivals)
-    if touched:
+    if set(touched) & set(table.partitions()):
         unseen = arrivals.join(table.read(touched).select(key), key, "left_anti")
-        table.add(unseen.select(*arrivals.columns))
+        arrivals = checkpoint(unseen.select(*arrivals.columns))
+        touched = table.partitions_of(arrivals)
+    if touched:
+        table.add(arrivals)
 
 
 def refresh_summary(
@@ -59,9 +187,10 @@ def refresh_summary(
     The summary's column ``by`` holds the partition that a row stems from. ``finish`` sees the whole
     summary, to add columns such as running totals that reach across partitions.
     """
-    stale = detail.changed_since(summary.notes().get("detail_version", 0))
+    summarized = summary.notes().get("detail_version", 0)
+    stale = detail.changed_since(summarized)
     rows = summarize(detail.read(stale))
-    if summary.exists():
+    if summarized:
         if not stale:
             return
         unaffected = summary.read().where(~F.col(by).cast("string").isin(stale))
@@ -72,7 +201,7 @@ def refresh_summary(
 def _winning_arrivals(
     stored: DataFrame, arrivals: DataFrame, keys: list[str], order: list[Column]
 ) -> DataFrame:
-    """Return the arrivals that are new or beat the stored row; ``_replaces`` tells which.
+    """Return the arrivals that are new or beat the stored row; ``_corrects`` tells which.
 
     Each side has one row per key, so a key has at most two rivals. Only their keys and the columns
     in ``order`` take part, which keeps the rest of the stored table from being read.
@@ -84,6 +213,6 @@ def _winning_arrivals(
     verdicts = rivals.select(
         *keys,
         ((F.row_number().over(contest) == 1) & ~F.col("_stored")).alias("_wins"),
-        F.lead("_stored", default=False).over(contest).alias("_replaces"),
+        F.lead("_stored", default=False).over(contest).alias("_corrects"),
     )
     return arrivals.join(verdicts.where("_wins").drop("_wins"), keys)

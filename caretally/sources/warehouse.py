@@ -12,14 +12,14 @@ A table has one writer at a time, and any number of readers.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.cluster import scratch_dir
-from caretally.operators.frames import empty_frame, union_all
+from caretally.operators.frames import empty_frame
 from caretally.sources.folders import Folder
 
 MOST_FOLDERS = 32
@@ -43,12 +43,22 @@ class Table:
 
     Every write can attach ``notes``, which become visible in the same step as its rows and stay
     until a later write changes them. Streams use them to remember how far a table has got.
+
+    Columns whose names begin with an underscore are bookkeeping, which readers do not see. Files
+    are sorted by ``sorted_by``, so that a filter on those columns skips most of each file.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition: Column | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self._partition = None if partition is None else partition.cast("string").alias(_PART)
+        self._sorted_by = sorted_by
         self._versions = Folder(spark, f"{location}/versions")
         numbers = [name.removesuffix(".json") for name in self._versions.names()]
         self._last_seen = max((int(number) for number in numbers if number.isdigit()), default=0)
@@ -67,6 +77,10 @@ class Table:
         """Return the notes that writes have attached."""
         return self._load().notes if self.exists() else {}
 
+    def partitions(self, version: int | None = None) -> list[str]:
+        """Name the partitions that hold rows."""
+        return sorted(self._load(version).folders)
+
     def changed_since(self, version: int) -> list[str]:
         """Name the partitions that later writes added, changed or dropped. Version 0 is empty."""
         then, now = self._load(version).folders if version else {}, self._load().folders
@@ -78,58 +92,64 @@ class Table:
             return [] if rows.isEmpty() else [_ONLY_PARTITION]
         return sorted(row[_PART] for row in rows.select(self._partition).distinct().collect())
 
-    def in_partitions(self, partitions: Collection[str]) -> Column:
-        """Tell whether a row of a partitioned table belongs in one of ``partitions``."""
-        return self._partition.isin(list(partitions))
+    def paths(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> list[str]:
+        """Return the Parquet folders that hold the table or some partitions of it."""
+        return [
+            self._path(folder)
+            for partition, folders in self._load(version).folders.items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """Read the table or some partitions of it. Later writes do not change the result."""
-        state = self._load(version)
-        schema = StructType.fromJson(state.schema)
-        paths = [
-            f"{self.location}/data/{folder}"
-            for partition, folders in state.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return without_bookkeeping(self.read_stored(partitions, version))
+
+    def read_stored(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Read the rows as they were written, bookkeeping included."""
+        return self._scan(self.paths(partitions, version), version)
 
     def create(self, schema: StructType) -> "Table":
         """Start the table without rows, unless it exists already."""
         if not self.exists():
-            self._commit(schema, {}, {})
+            self.clear(schema)
         return self
 
+    def clear(self, schema: StructType, **notes: object) -> None:
+        """Leave the table without rows."""
+        self._commit(schema, {}, notes)
+
+    def annotate(self, **notes: object) -> None:
+        """Attach notes without touching a row, unless the table has them already."""
+        if self.notes() | notes != self.notes():
+            self._extend(StructType.fromJson(self._load().schema), {}, (), notes)
+
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole content of the table."""
         self._commit(rows.schema, self._write(rows), notes)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and ``emptied`` even if none does."""
-        written = self._write(rows)
-        self._extend(rows.schema, written, {*written, *emptied}, {})
+        written, earlier = self._write(rows), self._load().folders if self.exists() else {}
+        replaced = {folder for part in {*written, *emptied} for folder in earlier.get(part, [])}
+        self._extend(rows.schema, written, replaced, {})
 
-    def add(
-        self,
-        rows: DataFrame,
-        replacing: Collection[str] = (),
-        retained: DataFrame | None = None,
-        **notes: object,
-    ) -> None:
-        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held.
-
-        ``retained`` are rows of those partitions that stay. They come straight from their files,
-        already grouped, and are copied without a shuffle. A partition that many additions have
-        scattered over small folders is rewritten as one.
-        """
-        earlier = self._load().folders
-        scattered = {part for part in earlier if len(earlier[part]) >= MOST_FOLDERS} - {*replacing}
-        added = rows.unionByName(self.read(scattered)) if scattered else rows
-        self._extend(rows.schema, self._write(added, retained), {*replacing, *scattered}, notes)
+    def add(self, rows: DataFrame, **notes: object) -> None:
+        """Add ``rows``. Where many additions have piled up, the smaller ones are merged too."""
+        small = [
+            folder
+            for folders in self._load().folders.values()
+            if len(folders) >= MOST_FOLDERS
+            for folder in sorted(folders, key=self._size)[: len(folders) * 3 // 4]
+        ]
+        added = rows.unionByName(self._scan([*map(self._path, small)])) if small else rows
+        self._extend(rows.schema, self._write(added), set(small), notes)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """List the data folders that the newest versions do not need, for a retention job.
@@ -147,24 +167,35 @@ class Table:
         for write_id in Folder(self.spark, f"{self.location}/data").names():
             folders = list(self._partition_folders(write_id).values()) or [write_id]
             unused += [write_id] if needed.isdisjoint(folders) else sorted(set(folders) - needed)
-        return [f"{self.location}/data/{folder}" for folder in unused]
+        return [*map(self._path, unused)]
 
-    def _write(self, rows: DataFrame, grouped: DataFrame | None = None) -> _Folders:
-        write_id = uuid.uuid4().hex
-        path = f"{self.location}/data/{write_id}"
-        pieces = [rows] if grouped is None else [rows, grouped]
-        if self._partition is None:
-            union_all(pieces).write.parquet(path)
+    def _path(self, folder: str) -> str:
+        return f"{self.location}/data/{folder}"
+
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, self._path(folder)).size()
+
+    def _scan(self, paths: list[str], version: int | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._load(version).schema)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> _Folders:
+        write_id, split_by = uuid.uuid4().hex, [] if self._partition is None else [_PART]
+        if split_by:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.select("*", self._partition).hint("rebalance", _PART)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*split_by, *self._sorted_by)
+        rows.write.parquet(self._path(write_id), partitionBy=split_by or None)
+        if not split_by:
             return {_ONLY_PARTITION: [write_id]}
-        pieces = [piece.select("*", self._partition) for piece in pieces]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        pieces[0] = pieces[0].hint("rebalance", _PART)
-        union_all(pieces).write.partitionBy(_PART).parquet(path)
         return {part: [folder] for part, folder in self._partition_folders(write_id).items()}
 
     def _partition_folders(self, write_id: str) -> dict[str, str]:
         prefix = f"{_PART}="
-        names = Folder(self.spark, f"{self.location}/data/{write_id}").names()
+        names = Folder(self.spark, self._path(write_id)).names()
         return {n.removeprefix(prefix): f"{write_id}/{n}" for n in names if n.startswith(prefix)}
 
     def _load(self, version: int | None = None) -> _Version:
@@ -176,10 +207,12 @@ class Table:
         self, schema: StructType, written: _Folders, dropped: Collection[str], notes: dict
     ) -> None:
         earlier = self._load().folders if self.exists() else {}
-        folders = {part: kept for part, kept in earlier.items() if part not in dropped}
-        for part, added in written.items():
-            folders[part] = folders.get(part, []) + added
-        self._commit(schema, folders, notes)
+        folders = {
+            part: [kept for kept in earlier.get(part, []) if kept not in dropped]
+            + written.get(part, [])
+            for part in earlier | written
+        }
+        self._commit(schema, {part: held for part, held in folders.items() if held}, notes)
 
     def _commit(self, schema: StructType, folders: _Folders, notes: dict) -> None:
         state = _Version(schema.jsonValue(), folders, self.notes() | notes)
@@ -193,9 +226,11 @@ class Warehouse:
         self.spark = spark
         self.location = str(location or scratch_dir(spark)).rstrip("/")
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
+    def table(
+        self, name: str, partition: Column | None = None, sorted_by: Sequence[str] = ()
+    ) -> Table:
         """Return the table of that name, whether or not it has been written."""
-        return Table(self.spark, f"{self.location}/{name}", partition)
+        return Table(self.spark, f"{self.location}/{name}", partition, sorted_by)
 
     def tables(self) -> Iterator[Table]:
         """Find every table that has been written here or in an area within."""
@@ -208,3 +243,9 @@ class Warehouse:
     def area(self, name: str) -> "Warehouse":
         """Return a subfolder, for a job that keeps tables of its own."""
         return Warehouse(self.spark, f"{self.location}/{name}")
+
+
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Drop the columns whose names begin with an underscore."""
+    hidden = [column for column in rows.columns if column.startswith("_")]
+    return rows.drop(*hidden) if hidden else rows

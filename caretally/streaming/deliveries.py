@@ -12,8 +12,7 @@ from caretally.domain import STATUSES
 from caretally.functions.dates import days_between
 from caretally.functions.numbers import exceeds_share
 from caretally.functions.text import standardize_text
-from caretally.models.encounters import VISIT_COLUMNS, lacks_key
-from caretally.plans.encounter_store import stored_cleaner
+from caretally.models.encounters import VISIT_COLUMNS, EncounterCleaner, known_npis, lacks_key
 from caretally.quality.monitoring import NULL_THRESHOLD
 from caretally.quality.reconciliation import unidentified_encounters
 from caretally.sources.merging import append_new, refresh_summary
@@ -37,7 +36,10 @@ class CleanEncounters(StreamJob):
     feed = "encounter_loads"
 
     def prepare(self, no_loads: DataFrame) -> None:
-        self._cleaner = stored_cleaner(self.area, self.sources)
+        npis = self.area.table("provider_npis")
+        if not npis.exists():
+            npis.replace(known_npis(self.sources.read("raw_encounters")))
+        self._cleaner = EncounterCleaner(npis.read())
         self.cleaned = self.area.table("cleaned", F.col("load_date"))
         self.quarantine = self.area.table("quarantine", _load_date())
         self.cleaned.create(self._clean(no_loads).schema)

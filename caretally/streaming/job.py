@@ -2,7 +2,7 @@
 
 A correction or a second delivery can come any time later, so no watermark could safely close
 state. The jobs therefore keep theirs in partitioned tables, not in executor memory, and a batch
-reads only the partitions that it touches.
+reads only around the rows that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caretally.cluster import scratch_scope
 from caretally.operators.frames import empty_frame
 from caretally.sources.landing import Sources
 from caretally.sources.schemas import SCHEMAS
@@ -22,6 +23,7 @@ class StreamJob(ABC):
     """Follows the loads of ``feed``. Its tables and progress lie under ``name`` in the warehouse.
 
     A job made with the same ``warehouse_dir`` as an earlier one carries on where that stopped.
+    A feed that is missing, or a file that lacks a column, stops it before anything is committed.
     """
 
     name: str
@@ -29,6 +31,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.sources = Sources(spark, source_dir)
+        self.sources.read(self.feed)
         self.area = Warehouse(spark, warehouse_dir).area(self.name)
         self.prepare(empty_frame(spark, SCHEMAS[self.feed]))
 
@@ -55,7 +58,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.sources.stream(self.feed, max_batch_bytes)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._check_and_apply)
             .option("checkpointLocation", f"{self.area.location}/progress")
             .trigger(**trigger)
             .start()
@@ -65,3 +68,7 @@ class StreamJob(ABC):
         """Start the job, wait until it ends, and return its output."""
         self.start(interval).awaitTermination()
         return self.result()
+
+    def _check_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.sources.spark):
+            self.apply(self.sources.checked(self.feed, batch), batch_id)

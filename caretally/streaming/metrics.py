@@ -1,19 +1,18 @@
 """Streams that keep models current, in which a later row replaces what was known before."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint
 from caretally.domain import LOADED_AT
-from caretally.models.cost import clinician_costs, provider_output
+from caretally.models.cost import clinician_costs
 from caretally.models.employees import stage_employees
 from caretally.models.encounters import VISIT_KEY, clean_encounters
+from caretally.models.staging import visit_table
 from caretally.models.volume import monthly_counts
-from caretally.operators.frames import union_all
-from caretally.operators.joins import Lookup
 from caretally.plans.employee_store import EmployeeStore
-from caretally.plans.encounter_store import EncounterStore, latest_load_first, visit_table
-from caretally.sources.merging import refresh_summary, upsert
+from caretally.plans.encounter_store import EncounterStore, latest_load_first
+from caretally.plans.provider_totals import ProviderTotals
+from caretally.sources.merging import refresh_summary
 from caretally.sources.schemas import LOAD_STAMP
 from caretally.streaming.job import StreamJob
 
@@ -46,7 +45,7 @@ class MonthlyVolume(StreamJob):
         self.volume = self.area.table("volume").create(monthly_counts(no_visits).schema)
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
-        upsert(self.visits, self._visits(loads), VISIT_KEY, latest_load_first())
+        self.visits.upsert(self._visits(loads), latest_load_first())
         refresh_summary(self.volume, self.visits, "encounter_month", monthly_counts)
 
     def result(self) -> DataFrame:
@@ -61,8 +60,7 @@ class MonthlyVolume(StreamJob):
 class CostPerWrvu(StreamJob):
     """Keeps each clinician's output and cost current, starting from the staged extracts.
 
-    The totals per NPI note which version of the visits they reflect. A batch moves them from that
-    version to the newest, which makes a replayed batch a change of nothing.
+    A batch moves the totals per NPI by the visits that it adds and replaces, whatever its size.
     """
 
     name = "stream_cost_per_wrvu"
@@ -71,45 +69,19 @@ class CostPerWrvu(StreamJob):
     def prepare(self, no_loads: DataFrame) -> None:
         self._employees = checkpoint(stage_employees(self.sources.read("raw_employees"), LOADED_AT))
         credited = [*VISIT_KEY, "provider_npi", "encounter_status", "wrvu"]
-        self.store = EncounterStore(self.area, self.sources, credited)
-        self.totals = self.area.table("provider_output")
+        self.store = EncounterStore(self.area, self.sources, columns=credited)
+        self._totals = ProviderTotals(self.area, self.store.table)
         self.costs = self.area.table("costs")
         if not self.costs.exists():
-            self._publish(provider_output(self.store.table.read()))
+            self._publish()
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
         self.store.merge(loads)
-        ids = Lookup(loads.select("encounter_id").distinct(), ["encounter_id"])
-        # Finding the visits of too many ids to broadcast would shuffle more than recounting does.
-        if ids.is_small:
-            self._publish(self._adjusted_totals(ids))
-        else:
-            self._publish(provider_output(self.store.table.read()))
+        self._publish()
 
     def result(self) -> DataFrame:
         return self.costs.read()
 
-    def _adjusted_totals(self, ids: Lookup) -> DataFrame:
-        """Swap what the visits under some encounter ids used to contribute for what they do now.
-
-        An id counts once per NPI even if it recurs in other months, so all its visits take part.
-        """
-        visits, counted_version = self.store.table, self.totals.notes()["visits_version"]
-        months = visits.changed_since(counted_version)
-        now = checkpoint(ids.join(visits.read(), "left_semi"))
-        replaced = ids.join(visits.read(months, counted_version), "left_semi")
-        before = now.where(~visits.in_partitions(months)).unionByName(replaced)
-        measures = ["completed_encounters", "total_wrvu"]
-        withdrawn = provider_output(before).withColumns({m: -F.col(m) for m in measures})
-        totals = self.totals.read()
-        return (
-            union_all([totals, withdrawn, provider_output(now)])
-            .groupBy("npi")
-            .agg(*[F.sum(m).cast(totals.schema[m].dataType).alias(m) for m in measures])
-            .where(F.col("completed_encounters") > 0)
-        )
-
-    def _publish(self, totals: DataFrame) -> None:
-        self.totals.replace(totals, visits_version=self.store.table.version())
-        costs = clinician_costs(self._employees, self.totals.read())
+    def _publish(self) -> None:
+        costs = clinician_costs(self._employees, self._totals.current())
         self.costs.replace(costs.drop("full_name", "annual_salary", "fte"))

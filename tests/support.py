@@ -148,13 +148,15 @@ def assert_close_rows(actual, expected):
 
 
 def assert_matches_sql(result, name, source_dir, compare=assert_same_rows):
-    """Compare a result with the SQL statement of that name, which leaves out free text."""
+    """Compare a result with the SQL of that name, which leaves out free text; return its rows."""
     cursor = database(source_dir).execute(sql_statement(name))
     result = result.drop("expected")
     assert result.columns == [column[0] for column in cursor.description]
     types = [str(column[1]).lower().replace("varchar", "string") for column in cursor.description]
     assert [data_type for _, data_type in result.dtypes] == types
-    compare(rows_of(result), cursor.fetchall())
+    rows = rows_of(result)
+    compare(rows, cursor.fetchall())
+    return rows
 
 
 class Interrupted(Exception):
@@ -177,6 +179,29 @@ def stop_before_commit(table_name):
     assert stop.type is Interrupted or "Interrupted" in str(stop.value)
 
 
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that the block's tasks read from files and write to them."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    spark.range(1).collect()
+    last_before, moved = stages().next().stageId(), Counter()
+    yield moved
+    newest_first = stages()
+    while (stage := newest_first.next()).stageId() > last_before:
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+def files_in(folder):
+    """List the files below a folder."""
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())
+
+
 def edit_distance(a, b):
     """The textbook dynamic program, over code points."""
     row = list(range(len(b) + 1))

@@ -1,24 +1,26 @@
 """What the batch jobs leave in the warehouse, also when they are stopped or run again."""
 
-from datetime import datetime, timezone
-from itertools import pairwise
+from datetime import date, datetime, timezone
+from itertools import pairwise, product
 from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from caretally.models.layers import MODELS
+from caretally.models.layers import MODELS, Layers
 from caretally.plans import queries as jobs
 from caretally.sources.landing import SourceSchemaError
+from caretally.sources.merging import KeyedTable
 from caretally.sources.schemas import FEEDS, RAW_ENCOUNTERS
-from caretally.sources.warehouse import Table, Warehouse
+from caretally.sources.warehouse import Warehouse
 from tests.awkward_sources import awkward_tables
 from tests.support import (
     assert_matches_sql,
     by_key,
     employee,
     encounter,
+    files_in,
     frame,
     land,
     loaded,
@@ -68,7 +70,7 @@ def test_a_build_publishes_nothing_if_a_source_lacks_a_column(spark, tmp_path, w
 
 def test_a_failed_test_skips_only_what_depends_on_it(spark, source, warehouse):
     def build(mode):
-        report = jobs.build_with_test_gates(spark, source, warehouse.location, modes=(mode,))
+        report = jobs.build_with_test_gates(spark, source, warehouse.location, mode=mode)
         statuses = by_key(report, "relation", "status")
         return {relation: status for relation, status in statuses.items() if status != "pass"}
 
@@ -86,6 +88,52 @@ def test_a_failed_test_skips_only_what_depends_on_it(spark, source, warehouse):
         build("lenient")
 
 
+def test_a_gated_build_into_a_warehouse_is_strict_by_default(spark, source, warehouse):
+    jobs.build_with_test_gates(spark, source, warehouse.location)
+    land(source, "raw_encounters", [encounter(None), encounter("X4")])
+    report = jobs.build_with_test_gates(spark, source, warehouse.location)
+    assert set(rows_of(report, "build_mode")) == {("strict",)}
+    assert Layers(spark, source, warehouse.location)["stg_encounters"].count() == 3
+    assert warehouse.table("int_encounter_volume").version() == 1
+
+
+def test_staging_is_stored_only_on_request_and_reported_as_what_it_is(spark, source, warehouse):
+    def build_and_grow(new_id, **options):
+        report = jobs.run_all_models(spark, source, warehouse.location, **options)
+        land(source, "raw_encounters", [encounter(new_id)])
+        staged = Layers(spark, source, warehouse.location)["stg_encounters"]
+        return by_key(report, "relation", "materialization")["stg_encounters"], staged.count()
+
+    assert build_and_grow("X4") == ("view", 4)
+    assert not files_in(f"{warehouse.location}/stg_encounters/data")
+    assert build_and_grow("X5", store_staging=True) == ("table", 4)
+
+
+def test_a_backfill_counts_exported_and_repaired_visits_everywhere(spark, source, warehouse):
+    line = "{},P-{},B,1000000001.0,12/05/2024,Clinic,Follow-up,Completed,{},100"
+    texts = [line.format("X2", "X2", 1), line.format("X7", "X7", 4), "cut,off"]
+    land(source, "encounter_exports", [(n, "a.csv", n, text) for n, text in enumerate(texts, 2)])
+    unread = [
+        encounter("X8", provider_npi="1000000001.0", wrvu="8"),
+        encounter("X9", provider_name="B", provider_npi=None, wrvu="10"),
+    ]
+    land(source, "raw_encounters", unread)
+    for _ in range(2):
+        figures = jobs.backfill_and_repair_build(spark, source, warehouse.location)
+    assert sorted(rows_of(figures), key=str) == [
+        ("mart_cost_per_wrvu", None, None, "E1", 6, 25.0, 4000.0, 1),
+        ("mart_encounter_volume_trend", date(2023, 5, 1), "FOLLOW-UP", None, 1, 1.0, None, 1),
+        ("mart_encounter_volume_trend", date(2024, 12, 1), "FOLLOW-UP", None, 5, 24.0, None, 1),
+    ]
+    staged = Layers(spark, source, warehouse.location)["stg_encounters"]
+    assert rows_of(staged.groupBy("provider_npi").count()) == [("1000000001", 6)]
+    assert warehouse.table("quarantine_encounter_exports").read().count() == 1
+
+    jobs.run_all_models(spark, source, warehouse.location)
+    for name in ("stg_encounters", "mart_cost_per_wrvu"):
+        assert_matches_sql(Layers(spark, source, warehouse.location)[name], name, source)
+
+
 def test_a_full_refresh_equals_a_first_build_on_the_grown_sources(spark, tmp_path, warehouse):
     tables = awkward_tables(seed=11)
     source = write_sources(tmp_path / "source", **tables)
@@ -102,19 +150,20 @@ def test_a_full_refresh_equals_a_first_build_on_the_grown_sources(spark, tmp_pat
     result = jobs.daily_full_refresh(spark, source, warehouse.location)
     assert_matches_sql(result, "mart_cost_per_wrvu", grown_source)
     for name in MODELS:
-        assert_matches_sql(warehouse.table(name).read(), name, grown_source)
+        assert_matches_sql(Layers(spark, source, warehouse.location)[name], name, grown_source)
 
 
-def test_clustered_marts_have_sorted_files_that_do_not_overlap(spark, awkward_dir, warehouse):
+def test_clustered_marts_keep_sorted_files_that_do_not_overlap(spark, awkward_dir, warehouse):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         jobs.publish_clustered_marts(spark, awkward_dir, warehouse.location)
+        jobs.daily_full_refresh(spark, awkward_dir, warehouse.location)
 
     def keys_in(path, columns):
         rows = pq.read_table(urlparse(path).path).to_pylist()
         return [[(row[c] is not None, row[c]) for c in columns] for row in rows]
 
-    for name in ("mart_encounter_volume_trend", "mart_cost_per_wrvu"):
-        paths = warehouse.table(name).read().inputFiles()
+    for name, version in product(["mart_encounter_volume_trend", "mart_cost_per_wrvu"], [1, 2]):
+        paths = warehouse.table(name).read(version=version).inputFiles()
         files = sorted(keys_in(path, MODELS[name].clustering) for path in paths)
         assert len(files) > 1
         assert all(a < b for a, b in pairwise(key for keys in files for key in keys))
@@ -130,7 +179,7 @@ def test_an_older_load_that_lands_later_does_not_undo_a_correction(spark, source
 
     jobs.merge_encounter_loads(spark, source, warehouse.location)
     second_night = [loaded(1, NIGHT_2, encounter(name, wrvu="9")) for name in ("X2", "X4")]
-    with stop_before_commit("current_encounters"):
+    with stop_before_commit("stg_encounters"):
         merge(*second_night)
     untouched = {"X1": (1, "unchanged"), "X3": (1, "unchanged")}
     assert merge(*second_night) == untouched | {"X2": (9, "updated"), "X4": (9, "inserted")}
@@ -157,10 +206,10 @@ def test_the_volume_refresh_reads_only_touched_months(spark, source, warehouse):
     jobs.incremental_volume_refresh(spark, source, warehouse.location)
     cancelled = encounter("X1", encounter_date="2023-05-05", encounter_status="Cancelled")
     land(source, "encounter_loads", [loaded(1, NIGHT_1, cancelled)])
-    with stop_before_commit("current_encounter_volume"):
+    with stop_before_commit("int_encounter_volume"):
         jobs.incremental_volume_refresh(spark, source, warehouse.location)
 
-    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+    with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
         result = jobs.incremental_volume_refresh(spark, source, warehouse.location)
     visit_reads = [c.args for c in read.mock_calls if c.args[0].location.endswith("_encounters")]
     assert visit_reads and all(arguments[1:] == (["2023-05-01"],) for arguments in visit_reads)
@@ -183,11 +232,13 @@ def test_loading_exports_again_adds_no_rows(spark, source, warehouse):
     with stop_before_commit("quarantine_encounter_exports"):
         jobs.load_encounter_exports(spark, source, warehouse.location)
     land(source, "encounter_exports", [(4, "b.csv", 2, good)])
-    for _ in range(2):
-        jobs.load_encounter_exports(spark, source, warehouse.location)
+    jobs.load_encounter_exports(spark, source, warehouse.location)
+    files = files_in(warehouse.location)
+    result = jobs.load_encounter_exports(spark, source, warehouse.location)
+    assert files_in(warehouse.location) == files
 
     accepted = warehouse.table("exported_encounters").read()
-    assert accepted.drop("line_id").schema == RAW_ENCOUNTERS
-    assert by_key(accepted, "line_id", "provider_name") == {2: "DOE, JO", 4: "DOE, JO"}
+    assert accepted.schema == RAW_ENCOUNTERS and accepted.count() == 2
+    assert by_key(result, "line_id", "provider_name") == {2: "DOE, JO", 3: None, 4: "DOE, JO"}
     quarantine = warehouse.table("quarantine_encounter_exports").read()
     assert rows_of(quarantine) == [(3, "a.csv", 3, "cut,off", "bad_layout")]

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from caretally.sources.folders import Folder
 from caretally.sources.landing import SourceSchemaError, Sources
-from caretally.sources.merging import append_new, refresh_summary, upsert
+from caretally.sources.merging import KeyedTable, append_new, near_keys, refresh_summary
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_of, stop_before_commit
+from tests.support import assert_same_rows, files_in, frame, rows_of, stop_before_commit
 
 
 @pytest.fixture
@@ -82,21 +82,59 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "é"
 
 
-def test_upsert_rewrites_only_partitions_in_which_a_row_is_beaten(table, rows, either_size):
-    untouched_files = set(table.read(["1"]).inputFiles())
-    arrivals = rows((1, 6), (1, 7), (1, 7), (11, 4), (12, 1))
-    upsert(table, arrivals, ["key"], [F.desc("revision")])
-    assert table.changed_since(1) == ["0", "1"]
-    assert_same_rows(rows_of(table.read()), [(1, 7), (2, 5), (11, 5), (12, 1)])
-    assert untouched_files < set(table.read().inputFiles())
-
-    upsert(table, arrivals, ["key"], [F.desc("revision")])
-    assert table.version() == 2
+@pytest.fixture
+def keyed(spark, tmp_path, rows):
+    """A keyed table with the keys 1, 2 and 11, partitioned by their tens."""
+    table = KeyedTable(Warehouse(spark, tmp_path), "numbers", ["key"], F.floor(F.col("key") / 10))
+    table.replace(rows((1, 5), (2, 5), (11, 5)))
+    return table
 
 
-def test_append_new_skips_known_keys(table, rows):
-    for _ in range(2):
-        append_new(table, rows((2, 9), (3, 9), (31, 9)), "key")
+def test_upsert_keeps_the_best_row_and_rewrites_no_file(keyed, rows, either_size):
+    earlier_files = set(keyed.read().inputFiles())
+    arrivals = rows((1, 6), (1, 7), (1, 7), (11, 4), (12, 1))
+    keyed.upsert(arrivals, [F.desc("revision")])
+    assert keyed.changed_since(1) == ["0", "1"]
+    assert_same_rows(rows_of(keyed.read()), [(1, 7), (2, 5), (11, 5), (12, 1)])
+    assert earlier_files < set(keyed.read().inputFiles())
+
+    keyed.upsert(arrivals, [F.desc("revision")])
+    assert keyed.version() == 2
+
+
+def test_a_row_corrected_twice_can_be_traced_between_any_versions(keyed, rows):
+    for revision in (6, 7):
+        keyed.upsert(rows((1, revision), (revision, 0)), [F.desc("revision")])
+    for version, revision in enumerate((5, 6, 7), 1):
+        assert rows_of(keyed.matching(rows((1, 0)), version)) == [(1, revision)]
+    assert_same_rows(rows_of(keyed.written_between(1)), [(1, 7), (6, 0), (7, 0)])
+    assert_same_rows(rows_of(keyed.written_between(1, 2)), [(1, 6), (6, 0)])
+    assert_same_rows(rows_of(keyed.unchanged_since(2)), [(2, 5), (6, 0), (11, 5)])
+
+
+def test_a_partition_with_many_corrections_is_rewritten(keyed, rows, monkeypatch):
+    monkeypatch.setattr("caretally.sources.merging.LEAST_CORRECTED_BYTES", 0)
+    other_files = keyed.read(["1"]).inputFiles()
+    keyed.upsert(rows((1, 6)), [F.desc("revision")])
+    assert keyed.partitions() == ["0", "1"] and keyed.read(["1"]).inputFiles() == other_files
+    assert_same_rows(rows_of(keyed.read()), [(1, 6), (2, 5), (11, 5)])
+    assert rows_of(keyed.written_between(1)) == [(1, 6)]
+
+
+@pytest.mark.parametrize("key", ["id * id * (1 - id % 2 * 2)", "concat(id % 7, 'é😀', id)"])
+@pytest.mark.parametrize("step", [3, 500, 5000])
+def test_key_ranges_hold_every_wanted_key(spark, as_if_large, key, step):
+    stored = spark.range(1, 2000).selectExpr("id", f"{key} AS key")
+    near = {row[0] for row in rows_of(near_keys(stored, stored.where(f"id % {step} = 0"), "key"))}
+    wanted = set(range(step, 2000, step))
+    assert near >= wanted if step == 3 else near == wanted
+
+
+def test_append_new_skips_known_keys_and_writes_nothing_without_new_ones(table, rows):
+    append_new(table, rows((2, 9), (3, 9), (31, 9)), "key")
+    files = files_in(table.location)
+    append_new(table, rows((2, 9), (3, 9), (31, 9)), "key")
+    assert files_in(table.location) == files
     assert_same_rows(rows_of(table.read()), [(1, 5), (2, 5), (3, 9), (11, 5), (31, 9)])
 
 

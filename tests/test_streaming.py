@@ -1,7 +1,10 @@
 """Streams must end in the same state however their loads are batched, and wherever they stop."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 
+from caretally.sources.landing import SourceSchemaError
 from caretally.streaming.deliveries import CleanEncounters, LoadQuality
 from caretally.streaming.metrics import CostPerWrvu, CurrentEmployees, MonthlyVolume
 from tests.awkward_sources import awkward_tables
@@ -10,6 +13,7 @@ from tests.support import (
     by_key,
     employee,
     encounter,
+    files_in,
     land,
     loaded,
     stop_before_commit,
@@ -21,8 +25,8 @@ STOPS = {
     CleanEncounters: ["quarantine"],
     LoadQuality: ["ledger", "quality"],
     MonthlyVolume: ["volume"],
-    CurrentEmployees: ["current_employees"],
-    CostPerWrvu: ["provider_output", "costs"],
+    CurrentEmployees: ["stg_employees"],
+    CostPerWrvu: ["provider_output", "provider_encounter_ids", "costs"],
 }
 
 
@@ -44,6 +48,33 @@ def test_shuffled_batches_with_stops_halfway(spark, tmp_path, job):
     assert_matches_sql(job(spark, source, warehouse).run(), job.name, source)
 
 
+@pytest.mark.parametrize("job", STOPS, ids=lambda job: job.name)
+def test_a_broken_feed_is_refused_and_an_empty_one_is_not(spark, tmp_path, job):
+    source, warehouse = tmp_path / "source with spaces", tmp_path / "warehouse"
+    land(source, "raw_employees", [employee("E1")])
+    land(source, "raw_encounters", [encounter("X1")])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, source, warehouse)
+    assert not warehouse.exists()
+
+    (source / f"{job.feed}.parquet").mkdir()
+    started = job(spark, source, warehouse)
+    started.run()
+
+    def tables():
+        return [path for path in files_in(warehouse) if "progress" not in path.parts]
+
+    committed = tables()
+    row = employee("E2") if job.feed == "employee_loads" else encounter("X2")
+    path = land(source, job.feed, [loaded(1, "2025-01-02", row)])
+    pq.write_table(pq.read_table(path).drop_columns("department"), path)
+    with pytest.raises(StreamingQueryException, match="lacks the declared columns: department"):
+        started.run()
+    with pytest.raises(SourceSchemaError, match="department"):
+        job(spark, source, warehouse)
+    assert tables() == committed
+
+
 def test_an_invalid_row_is_quarantined_once_across_batches(spark, tmp_path):
     source = write_sources(tmp_path)
     rows = [loaded(1, "2025-01-02", encounter(None)), loaded(2, "2025-01-02", encounter("X"))]
