@@ -52,6 +52,25 @@ def test_rows_can_be_sorted_and_can_fail_the_run(source, capsys):
         cli.main([*command, "--fail-if", "wrvu > 2"])
 
 
+def test_a_report_is_printed_in_its_own_order(spark, tmp_path, capsys):
+    names = ["RARE", *["USUAL"] * 3, *["MIDDLING"] * 2]
+    visits = [encounter(f"X{n}", provider_name=x, provider_npi=None) for n, x in enumerate(names)]
+    cli.main(["null_npi_pareto", "--source", write_sources(tmp_path, raw_encounters=visits)])
+    printed = capsys.readouterr().out
+    assert printed.index("USUAL") < printed.index("MIDDLING") < printed.index("RARE")
+
+
+def test_a_build_leaves_no_scratch_tables_and_names_its_folders(spark, source, tmp_path, capsys):
+    shared, warehouse = Path(spark.conf.get("spark.checkpoint.dir")), str(tmp_path / "warehouse")
+    before = set(shared.glob("caretally-*"))
+    cli.main(["run_all_models", "--source", source, "--warehouse", warehouse])
+    assert set(shared.glob("caretally-*")) == before
+    capsys.readouterr()
+    cli.main(["current_folders", "--warehouse", warehouse])
+    folders = capsys.readouterr().out.splitlines()
+    assert [spark.read.parquet(folder).count() for folder in folders] == [0, 2, 0, 2]
+
+
 def test_sql_sees_models_and_suites(source, capsys):
     statement = """
         SELECT concat('visits=', sum(completed_visits)) FROM MART_ENCOUNTER_VOLUME_TREND

@@ -1,18 +1,25 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from caretally import cluster
 from caretally.domain import AS_OF
+from caretally.estimates.sketches import amount_percentiles
 from caretally.models.layers import Layers
 from caretally.operators.joins import Lookup, salted_join
 from caretally.operators.ranking import ranked
+from caretally.plans import archive
+from caretally.plans.queries import annual_cost_snapshots
 from caretally.quality.suites import audit_encounters
-from tests.support import plan_of, settings
+from caretally.reports.queries import volume_since
+from tests.support import plan_of, rows_moved, rows_of, settings
 
 ROWS = 60_000
 
@@ -68,6 +75,49 @@ def test_staging_pushes_filters_down_and_drops_copies_before_the_shuffle(
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_staging_scans_a_large_source_three_times(spark, sample_dir, as_if_large):
+    layers = Layers(spark, sample_dir)
+    with rows_moved(spark) as moved:
+        layers["stg_encounters"].write.format("noop").mode("append").save()
+    assert 3 <= moved["read"] / layers["raw_encounters"].count() < 3.1
+
+
+def test_date_bounds_reach_the_scan(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        recent = plan_of(volume_since(spark, awkward_dir))
+        with mock.patch.object(archive, "yearly_costs", wraps=archive.yearly_costs) as costs:
+            annual_cost_snapshots(spark, awkward_dir, years=(2023,))
+        one_year = plan_of(costs.call_args.args[1])
+    assert "GreaterThanOrEqual(encounter_date,2024-06-01)" in recent
+    assert "LessThanOrEqual(encounter_date,2023-12-31)" in one_year
+
+
+def test_percentiles_of_a_hot_visit_type_need_no_merge_of_sketches(spark, hot_rows):
+    visits = hot_rows.selectExpr(
+        "'FOLLOW-UP' AS visit_type",
+        "'COMPLETED' AS encounter_status",
+        "CAST(key AS decimal(12,2)) AS wrvu",
+        "CAST(7 AS decimal(12,2)) AS charge_amount",
+    )
+    profiles = amount_percentiles(visits)
+    assert "percentile" not in plan_of(profiles)
+    assert sorted(rows_of(profiles)) == [
+        ("FOLLOW-UP", "charge_amount", ROWS, 7, 7, 7, 7, 7),
+        ("FOLLOW-UP", "wrvu", ROWS, 0, 59_999, 0, 47_999, 58_799),
+    ]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def written():
+        (file,) = cluster.scratch_table(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = written()
+    with cluster.scratch_scope(spark):
+        inside = written()
+    assert outside.exists() and not inside.parent.exists()
+
+
 def test_a_suite_scans_its_table_twice_however_many_checks_it_has(spark, awkward_dir):
     encounters = Layers(spark, awkward_dir).keep("stg_encounters")["stg_encounters"]
     plan = plan_of(audit_encounters(encounters, AS_OF))

@@ -8,6 +8,7 @@ import pytest
 
 from caretally.catalog import queries, sql_files
 from caretally.models.layers import Build
+from caretally.reports.ordering import order_of
 from tests.support import (
     AS_IF_LARGE,
     assert_close_rows,
@@ -33,7 +34,7 @@ SCENARIOS = {
 }
 
 
-def compare_with_sql(spark, name, source_dir, warehouse_dir):
+def compare_with_sql(spark, name, source_dir, warehouse_dir, needs_rows):
     query = STATED[name]
     if name in READERS and "warehouse_dir" in inspect.signature(query).parameters:
         result = query(spark, source_dir, warehouse_dir)
@@ -41,21 +42,27 @@ def compare_with_sql(spark, name, source_dir, warehouse_dir):
         result = query(spark, source_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     compare = assert_close_rows if name in UNROUNDED else assert_same_rows
-    assert_matches_sql(result, name, source_dir, compare)
+    assert {key.removesuffix(":desc") for key in order_of(name)} <= set(result.columns)
+    assert assert_matches_sql(result, name, source_dir, compare) or not needs_rows
 
 
 @pytest.fixture(scope="module", params=SCENARIOS)
 def comparisons(request, spark):
-    """Run the selected comparisons side by side. Queries that only read models share one build."""
+    """Run the selected comparisons side by side.
+
+    On the sample every query starts from the sources, and must find rows. Elsewhere those that only
+    read models share one build.
+    """
     fixture, session_settings = SCENARIOS[request.param]
     source_dir = request.getfixturevalue(fixture)
     tests = [test for test in request.session.items if test.module is request.module]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
-        build = Build(spark, source_dir)
-        build.publish_all()
+    is_sample, built = request.param == "sample", None
+    with settings(spark, session_settings), ThreadPoolExecutor(6) as pool:
+        if not is_sample:
+            built = Build(spark, source_dir, store_staging=True).publish_all().warehouse.location
         return {
-            name: pool.submit(compare_with_sql, spark, name, source_dir, build.warehouse.location)
+            name: pool.submit(compare_with_sql, spark, name, source_dir, built, is_sample)
             for name in selected
         }
 
