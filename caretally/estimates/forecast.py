@@ -24,7 +24,7 @@ SERIES = ["department", "visit_type"]
 BASELINE_MONTHS = 3
 
 # In a series' share, a visit of this age weighs half as much as one on the last training day.
-HALF_LIFE_DAYS = 365
+HALF_LIFE_DAYS = 180
 
 # Growth and seasons are drawn towards "none" as if this many further visits had shown none.
 PRIOR_VISITS = 20

@@ -31,7 +31,7 @@ TRAITS = {
 }
 
 # Whose records adjust the odds, and at how many expected no-shows a record gets half the say.
-RECORDS = {"provider_npi": 20, "patient_id": 1.5}
+RECORDS = {"provider_npi": 320, "patient_id": 1.5}
 
 RIDGE_PENALTY = 0.001
 LEAST_PROBABILITY = 1e-6
