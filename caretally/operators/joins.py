@@ -1,6 +1,6 @@
 """Joins for keys of which one may be on a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import checkpoint, fits_broadcast, reads_little, shuffle_partitions
@@ -18,7 +18,8 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
     """
     if reads_little(skewed):
         return skewed.join(other, keys, how)
-    return _join_with_salts(skewed, other, keys, how, _hot_keys(skewed, keys, F.lit(1)))
+    sizes = skewed.groupBy(F.xxhash64(*keys).alias("_digest")).count()
+    return _join_with_salts(skewed, other, keys, how, _hot_keys(sizes))
 
 
 def _join_with_salts(
@@ -39,14 +40,13 @@ def _join_with_salts(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+def _hot_keys(sizes: DataFrame) -> DataFrame:
     """Find the keys that have more rows than one salt should take, and their number of salts.
 
     Only so many keys can exceed a fixed share of all rows. The result thus has a few rows of two
     numbers per shuffle partition at most, whatever the size of the data, and can be broadcast.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_digest")).agg(F.sum(weight).alias("count"))
-    shares = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     rows_per_salt = sizes.agg(F.ceil(F.sum("count") / shares)).scalar()
     salts = F.ceil(F.col("count") / rows_per_salt)
     return sizes.select("_digest", salts.alias("_salts")).where(F.col("_salts") > 1)
@@ -79,8 +79,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if self._row_count is None:
             return salted_join(rows, self.table, self.keys, how)
-        hot_keys = _hot_keys(self.table, self.keys, F.col(self._row_count))
-        return _join_with_salts(rows, self.table, self.keys, how, hot_keys)
+        sizes = self.table.select(F.xxhash64(*self.keys), self._row_count).toDF("_digest", "count")
+        return _join_with_salts(rows, self.table, self.keys, how, _hot_keys(sizes))
 
     def fill(self, rows: DataFrame, column: str, source: str) -> DataFrame:
         """Replace the nulls of ``column`` by the lookup's column ``source``."""
