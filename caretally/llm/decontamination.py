@@ -36,6 +36,7 @@ class LeakRules:
     A seed is a run of ``seed_words`` words that the corpus has between at most ``rare_contexts``
     different pairs of neighbours; the rarer half of an item's runs always qualifies. Contexts are
     counted rather than documents so that a passage stays rare however often it has been copied.
+    Runs that more items than that share, such as a prompt, serve only items with nothing rarer.
 
     An alignment gains two points for an equal word and loses one for any other. It is a copy if it
     scores as much as ``share`` of the item would verbatim. That demand is kept between
@@ -155,6 +156,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFra
     """Return ``gram, item, place, item_words`` for those n-grams that are rare in the corpus."""
     item_words = (F.size("grams") + rules.seed_words - 1).alias("item_words")
     grams = items.select("item", item_words, F.posexplode("grams").alias("place", "gram"))
+    grams = _without_shared_wording(grams, rules.rare_contexts)
     wanted = BloomFilter(grams.select("gram"), _KEYS_PER_CELL)
 
     def find_contexts(batch: pa.RecordBatch) -> Columns:
@@ -172,6 +174,15 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFra
     return scratch_table(rare.select(*grams.columns))
 
 
+def _without_shared_wording(grams: DataFrame, most_items: int) -> DataFrame:
+    """Drop the n-grams that many items have, or one hit on a prompt would align with them all."""
+    shared = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    counted = grams.join(scratch_table(shared.where(F.col("items") > most_items)), "gram", "left")
+    spread = F.zeroifnull("items")
+    marked = counted.withColumn("own", spread == F.min(spread).over(Window.partitionBy("item")))
+    return scratch_table(marked.where("own").select(*grams.columns))
+
+
 def _find_hits(batch: pa.RecordBatch, seeds: BloomFilter, width: int) -> Columns:
     """List where each text may have a seed, and keep the words of the texts that have any."""
     words = Words(strings(batch["text"])).hashes()

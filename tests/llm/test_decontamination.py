@@ -40,6 +40,14 @@ def test_seeds_find_what_aligning_every_item_with_every_document_finds(spark, ei
     assert_same_rows(rows_of(find_leaks(documents(spark, rows), benchmark(spark, ITEMS))), expected)
 
 
+def test_a_prompt_that_all_items_share_is_no_leak_of_them_all(spark):
+    prompt = prose("prompt", 40, "bb")
+    items = [(n, f"{prompt} {prose(f'question {n}', 10, 'dd')}") for n in range(100)]
+    corpus = documents(spark, [(1, within(1, prompt)), (2, within(2, items[7][1]))])
+    leaks = rows_of(find_leaks(corpus, benchmark(spark, items)), "doc_id", "item_id", "score")
+    assert (2, 7, 1) in leaks and {row[0] for row in leaks} == {2} and len(leaks) < 10
+
+
 def test_odd_documents_against_odd_items(spark):
     unnamed = prose("unnamed item", 20, "dd")
     leaks = [
