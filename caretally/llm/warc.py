@@ -10,6 +10,7 @@ import hashlib
 import io
 import json
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -241,5 +242,6 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Colu
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    files, root = fs.FileSystem.from_uri(folder)
+    # What Hadoop calls s3a, pyarrow calls s3.
+    files, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
     return files, root.rstrip("/")
