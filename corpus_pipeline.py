@@ -11,7 +11,7 @@ columns through unchanged, whatever their names, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.cluster import scratch_table
+from caretally.cluster import scratch_dir, scratch_scope
 from caretally.llm.corpus import read_table
 from caretally.llm.decontamination import drop_contaminated
 from caretally.llm.exact_duplicates import drop_exact_duplicates
@@ -56,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_dir(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
