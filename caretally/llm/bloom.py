@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.tasks import ship_package
+from caretally.llm.tasks import prepare_executors
 
 MAX_FILTER_BYTES = 32 * 1024**2
 
@@ -36,7 +36,7 @@ class BloomFilter:
             .toArrow()
         )
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        ship_package(hashes.sparkSession)
+        prepare_executors(hashes.sparkSession)
         self._cells = hashes.sparkSession.sparkContext.broadcast(cells)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:

@@ -22,6 +22,8 @@ from caretally.sources.folders import Folder
 # Work on a slice needs some tens of bytes per character, which at this size fit the CPU's cache.
 SLICE_BYTES = 128 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024**2
 _BYTES_PER_ROW = 64
 _RESULT_BYTES = 2 * 1024**2
 _PACKAGE = Path(__file__).parent.parent
@@ -30,8 +32,14 @@ _supplied = weakref.WeakSet()
 Columns = Iterable[pa.Array | np.ndarray | list]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it came to them as an archive."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Bound Arrow batches, unless the session does, and make the library importable in tasks.
+
+    Both the JVM and Python hold several copies of a batch outside the heap. A library that was
+    itself loaded from an archive is on the executors already.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -49,7 +57,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of batches, given column by column."""
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +95,7 @@ def text_function(
     spark: SparkSession, function: Callable[[list[str]], Columns], schema: str
 ) -> Callable[[Column | str], Column]:
     """Make a function of a list of texts into a column function that returns a struct."""
-    ship_package(spark)
+    prepare_executors(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(texts: pa.Array) -> pa.Array:
