@@ -83,10 +83,13 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> tuple[DataFrame, Da
     bodies = _bodies(digested, texts.join(members.select("node").distinct(), "node"))
     classes = connected_components(_verified(_stars(members), bodies, method), "left", "right")
     further = _verified(_remaining_pairs(members, classes, bodies, method), bodies, method)
-    classes = connected_components(further.union(classes), "left", "right")
+    mergers = connected_components(further, "left_class", "right_class").toDF("class", "merged")
 
-    classed = texts.join(classes, "node", "left").select(
-        "digest", "copies", "first", F.coalesce("root", "node").alias("class")
+    classed = texts.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    classed = (
+        Lookup(mergers, ["class"], stored=True)
+        .join(classed.select("digest", "copies", "first", "class"))
+        .select("digest", "copies", "first", F.coalesce("merged", "class").alias("class"))
     )
     winners = classed.groupBy("class").agg(
         F.min("first").alias("winner"),
@@ -129,11 +132,12 @@ def _stars(members: DataFrame) -> DataFrame:
     )
     others = members.select("bucket", F.col("node").alias("right"))
     pairs = _lookup(centres, "bucket", "size").join(others, "inner")
-    return pairs.where(F.col("left") != F.col("right"))
+    return pairs.select("left", "right").where(F.col("left") != F.col("right"))
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     """Keep the pairs whose texts align well enough. A node may be on the ``left`` of very many."""
+    columns = pairs.columns
 
     def verify(batch: pa.RecordBatch) -> Columns:
         lefts = batch["left_text"].dictionary_encode()
@@ -141,12 +145,12 @@ def _verified(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> Data
         seconds = method.shingles(strings(batch["text"]))
         firsts = [method.shingles([text])[0] for text in firsts]
         similar = [method.similar(firsts[place], second) for place, second in zip(places, seconds)]
-        return batch.select(["left", "right"]).filter(similar).columns
+        return batch.select(columns).filter(similar).columns
 
-    pairs = spread(scratch_table(pairs.select("left", "right").distinct()), "left")
+    pairs = spread(scratch_table(pairs.distinct()), "left")
     half = salted_join(pairs, bodies.toDF("left", "left_text"), ["left"], "inner")
     both = half.join(bodies.toDF("right", "text"), "right")
-    return map_slices(both, verify, "left long, right long")
+    return map_slices(both, verify, pairs.schema.toDDL())
 
 
 def _remaining_pairs(
@@ -240,7 +244,8 @@ def _pairs_across_classes(
         & (sum(map(differing, range(_PARITY_LONGS))) <= spare)
     )
     pairs = salted_join(everyone, strays, ["group"], "inner").where(possible)
-    return pairs.select(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
+    ends = pairs.select("a.node", "b.node", "a.class", "b.class")
+    return ends.toDF("left", "right", "left_class", "right_class")
 
 
 def _lookup(table: DataFrame, key: str, row_count: str) -> Lookup:
