@@ -4,9 +4,13 @@ The unlabelled texts are a mixture of good and bad. Once the share of good ones
 et al., 2021), the loss on the bad ones is the loss on the mixture less the good ones' part of it.
 That difference is kept from going below zero, where a model would only be fitting noise (Kiryo et
 al., 2017).
+
+The model is linear in two kinds of feature: how far a text's layout and repetition lie from what is
+usual, and its vocabulary.
 """
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,12 +41,18 @@ _KINDS = _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _BREAK, _BLANK = range
 _PROSE_PUNCTUATION = ".,;:?'\"()-–—‘’“”«»¿、。，"
 _SHORT_WORD = 3
 _PHRASE_WORDS = 3
-# Trusted texts between these quantiles of a trait define what is usual for it.
-_USUAL = (0.05, 0.95)
+_WORD_BUCKETS = 256
+# A trait is usual between these quantiles of the trusted texts, or these of all texts.
+_USUAL_IF_TRUSTED = (0.05, 0.95)
+_USUAL_OVERALL = (0.25, 0.75)
+_WIDTH = _WORD_BUCKETS + len(TRAITS)
 _LEAST_SPREAD = 0.02
 _STEPS = 400
 _LEARNING_RATE = 0.2
-_SHRINKAGE = 0.1
+# Differing from the trusted texts is a fault with little proof. Other weights, which may have
+# either sign, need much more.
+_FAULT_SHRINKAGE = 0.1
+_OTHER_SHRINKAGE = 5.0
 _CONFIDENCE = 0.9
 
 
@@ -62,16 +72,15 @@ _kinds = CharacterTable(_kind, np.int8)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model of how far a text's traits lie outside the range ``low`` to ``high``."""
+    """The two ``usual`` ranges of each trait, the weights, and the estimated share of good texts."""
 
-    low: np.ndarray
-    high: np.ndarray
+    usual: np.ndarray
     weights: np.ndarray
     prior: float
 
     def scores(self, traits: np.ndarray) -> np.ndarray:
         """Return the probability that each row is good."""
-        return sigmoid(_deviations(traits, self.low, self.high) @ self.weights)
+        return sigmoid(_features(traits, self.usual) @ self.weights)
 
 
 def train_quality_model(
@@ -91,13 +100,13 @@ def train_quality_model(
 
     def describe(batch: pa.RecordBatch) -> Columns:
         traits = text_traits(strings(batch["text"]))
-        offsets = np.arange(len(batch) + 1) * len(TRAITS)
+        offsets = np.arange(len(batch) + 1) * _WIDTH
         return batch["doc_id"], batch["trusted"], list_array(traits.ravel(), offsets)
 
-    schema = "doc_id long, trusted boolean, traits array<double>"
+    schema = "doc_id long, trusted boolean, traits array<float>"
     described = map_slices(trusted.unionByName(unlabelled), describe, schema)
     table = described.where(F.element_at("traits", -1) > 0).toArrow().sort_by("doc_id")
-    traits = table["traits"].combine_chunks().values.to_numpy().reshape(-1, len(TRAITS))
+    traits = table["traits"].combine_chunks().values.to_numpy().reshape(-1, _WIDTH)
     is_trusted = table["trusted"].to_numpy()
     return fit_positive_unlabelled(traits[is_trusted], traits[~is_trusted])
 
@@ -116,7 +125,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def text_traits(texts: list[str]) -> np.ndarray:
-    """Measure the ``TRAITS`` of each whole text. None of them is tied to a language."""
+    """Give each whole text the square roots of its hashed words' shares, then its ``TRAITS``."""
     letters = characters(texts)
     cells = letters.owners() * len(_KINDS) + _kinds(letters.values)
     kinds = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(-1, len(_KINDS))
@@ -133,8 +142,11 @@ def text_traits(texts: list[str]) -> np.ndarray:
     for of_one_text in phrases.each():
         of_one_text.sort()
     repeated = np.bincount(phrases.owners(), _same_as_previous(phrases), len(texts))
+    buckets = owners * _WORD_BUCKETS + (hashes.values % _WORD_BUCKETS).view(np.int64)
+    vocabulary = np.bincount(buckets, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), -1)
     return np.column_stack(
         [
+            np.sqrt(vocabulary / np.maximum(counts, 1)[:, None]),
             shares[:, [_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _BREAK]],
             per_word(lengths),
             per_word(lengths <= _SHORT_WORD),
@@ -142,29 +154,28 @@ def text_traits(texts: list[str]) -> np.ndarray:
             repeated / np.maximum(counts, 1),
             np.log1p(counts),
         ]
-    )
+    ).astype(np.float32)
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Estimate the share of good rows among the unlabelled, then minimize the non-negative risk."""
-    width = positive.shape[1]
     if min(len(positive), len(unlabelled)) < 2:
-        return QualityModel(np.zeros(width), np.zeros(width), np.zeros(2 * width + 1), 0.5)
-    low, high = np.quantile(positive, _USUAL, axis=0)
-    positive, unlabelled = _deviations(positive, low, high), _deviations(unlabelled, low, high)
+        usual = np.zeros((2, 2, len(TRAITS)))
+        return QualityModel(usual, np.zeros(_features(positive, usual).shape[1]), 0.5)
+    ranges = (positive, _USUAL_IF_TRUSTED), (unlabelled, _USUAL_OVERALL)
+    usual = np.array([np.quantile(rows[:, _WORD_BUCKETS:], ends, axis=0) for rows, ends in ranges])
+    positive, unlabelled = _features(positive, usual), _features(unlabelled, usual)
     prior = estimate_prior(positive, unlabelled)
 
-    def gradient(weights: np.ndarray, _: int) -> np.ndarray:
+    def gradient(weights: np.ndarray) -> np.ndarray:
         on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
         bad_risk = logistic_loss(-on_unlabelled).mean() - prior * logistic_loss(-on_positive).mean()
         bad_slope = _slope(unlabelled, on_unlabelled, 0) - prior * _slope(positive, on_positive, 0)
         if bad_risk < 0:
             return -bad_slope
-        good_slope = prior * _slope(positive, on_positive, 1)
-        return good_slope + bad_slope + _SHRINKAGE * weights / len(unlabelled)
+        return prior * _slope(positive, on_positive, 1) + bad_slope
 
-    weights = minimize(gradient, np.zeros(2 * width + 1), _STEPS, _LEARNING_RATE, _lowest(positive))
-    return QualityModel(low, high, weights, prior)
+    return QualityModel(usual, _descend(gradient, *unlabelled.shape).astype(float), prior)
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -191,13 +202,24 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray, _: int) -> np.ndarray:
-        slopes = _slope(positive, positive @ weights, 1)
-        slopes += _slope(unlabelled, unlabelled @ weights, 0)
-        return slopes + _SHRINKAGE * weights / len(unlabelled)
-
-    start = np.zeros(positive.shape[1])
-    return minimize(gradient, start, _STEPS, _LEARNING_RATE, _lowest(positive))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return _slope(positive, positive @ weights, 1) + _slope(unlabelled, unlabelled @ weights, 0)
+
+    return _descend(gradient, *unlabelled.shape)
+
+
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], rows: int, width: int) -> np.ndarray:
+    """Minimize a mean loss over the features, with their shrinkage. No fault can be a merit."""
+    is_fault = np.arange(width) < 2 * len(TRAITS)
+    shrinkage = np.where(is_fault, _FAULT_SHRINKAGE, _OTHER_SHRINKAGE) / rows
+    shrinkage[-1] = 0
+    return minimize(
+        lambda weights, _: gradient(weights) + shrinkage * weights,
+        np.zeros(width, np.float32),
+        _STEPS,
+        _LEARNING_RATE,
+        np.where(is_fault, 0, -np.inf),
+    )
 
 
 def _slope(rows: np.ndarray, margins: np.ndarray, label: int) -> np.ndarray:
@@ -205,16 +227,16 @@ def _slope(rows: np.ndarray, margins: np.ndarray, label: int) -> np.ndarray:
     return (sigmoid(margins) - label) @ rows / len(rows)
 
 
-def _lowest(rows: np.ndarray) -> np.ndarray:
-    """Keep every weight but the bias from going negative: being unusual is never a merit."""
-    return np.append(np.zeros(rows.shape[1] - 1), -np.inf)
-
-
-def _deviations(traits: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Return how far each trait is below and above the usual, damped and negated, and then a 1."""
-    spread = np.maximum(high - low, _LEAST_SPREAD)
-    beyond = np.hstack([(low - traits) / spread, (traits - high) / spread]).clip(min=0)
-    return np.column_stack([-np.log1p(beyond), np.ones(len(traits))])
+def _features(traits: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Return how far traits are outside each usual range, damped and negated; the words; and a 1."""
+    vocabulary, measured = np.hsplit(traits, [_WORD_BUCKETS])
+    beyond = [
+        np.maximum(distance, 0) / np.maximum(high - low, _LEAST_SPREAD)
+        for low, high in usual
+        for distance in (low - measured, measured - high)
+    ]
+    columns = [-np.log1p(np.hstack(beyond)), vocabulary, np.ones(len(traits))]
+    return np.column_stack(columns).astype(np.float32)
 
 
 def _same_as_previous(sequences: Ragged) -> np.ndarray:

@@ -153,6 +153,17 @@ def test_junk_is_recognized_without_one_negative_label(spark, quality_model):
     assert np.mean([(score >= 0.3) == (n % 10 >= 3) for n, score in scored]) >= 0.98
 
 
+def test_the_trusted_texts_define_what_is_good_also_by_their_words(spark):
+    def texts(ids):
+        drawn = [random.Random(n).choices(words(n % 2, 40), k=60) for n in ids]
+        return documents(spark, list(zip(ids, map(" ".join, drawn))))
+
+    trusted = frame(spark, "doc_id long", [(n,) for n in range(1, 200, 2)])
+    model = train_quality_model(texts(range(500)), trusted)
+    scored = score_quality(texts(range(1000, 1100)), model)
+    assert all((score >= 0.5) == n % 2 for n, score in rows_of(scored))
+
+
 def test_quality_of_odd_rows(spark, quality_model):
     scored = score_quality(documents(spark, ODD_ROWS), quality_model)
     assert_same_rows(rows_of(scored.where("score BETWEEN 0 AND 1"), "doc_id"), ODD_IDS)
