@@ -72,15 +72,14 @@ def known_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
 
 
 def needed_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
-    """Like :func:`known_npis`, for just the names that the same scan finds ``rows_to_fill`` for."""
-    tallies = (
-        raw.where(present("provider_name"))
-        .groupBy(
-            standardize_text("provider_name").alias("provider_name"),
-            normalize_npi("provider_npi", strip_float_suffix).alias("npi"),
-        )
-        .agg(F.count("provider_npi").alias("votes"), F.count("*").alias("rows"))
-    )
+    """Like :func:`known_npis`, for just the names that the same scan finds ``rows_to_fill`` for.
+
+    Names that nothing can fill, null among them, are listed too: they can be hot keys all the same.
+    """
+    tallies = raw.groupBy(
+        standardize_text("provider_name").alias("provider_name"),
+        normalize_npi("provider_npi", strip_float_suffix).alias("npi"),
+    ).agg(F.count("provider_npi").alias("votes"), F.count("*").alias("rows"))
     standing = F.struct(-F.col("votes"), F.isnull("npi"), "npi")
     names = tallies.groupBy("provider_name").agg(
         F.min(standing)["npi"].alias("known_npi"),
@@ -121,7 +120,7 @@ class EncounterCleaner:
         self, known: DataFrame, strip_float_suffix: bool = False, rows_to_fill: str | None = None
     ):
         self._strip_float_suffix = strip_float_suffix
-        usable = known.where(present("known_npi")).drop("npi_frequency")
+        usable = known if rows_to_fill else known.where(present("known_npi")).drop("npi_frequency")
         self._known = Lookup(usable, ["provider_name"], rows_to_fill)
 
     @classmethod
