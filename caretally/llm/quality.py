@@ -72,7 +72,7 @@ _kinds = CharacterTable(_kind, np.int8)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two ``usual`` ranges of each trait, the weights, and the estimated share of good texts."""
+    """Two ``usual`` ranges per trait, the weights, and the estimated share of good texts."""
 
     usual: np.ndarray
     weights: np.ndarray
@@ -181,10 +181,11 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray) -> Qua
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Estimate the share of positives among the unlabelled rows, by the best bin.
 
-    A classifier learns to tell the two sets apart on one half and scores the other. Among the
+    A classifier learns to tell the two sets apart on a random half and scores the other. Among the
     highest scores nearly all rows are positive, so there the unlabelled set is thinner than the
     positive one by just that share. The cut is put where the estimate's upper bound is least.
     """
+    positive, unlabelled = map(np.random.default_rng(0).permutation, (positive, unlabelled))
     on_positive, on_unlabelled = np.zeros(len(positive)), np.zeros(len(unlabelled))
     for half in (0, 1):
         weights = _separate(positive[1 - half :: 2], unlabelled[1 - half :: 2])
@@ -228,7 +229,7 @@ def _slope(rows: np.ndarray, margins: np.ndarray, label: int) -> np.ndarray:
 
 
 def _features(traits: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    """Return how far traits are outside each usual range, damped and negated; the words; and a 1."""
+    """Return how far traits are outside each usual range, damped and negated; the words; a 1."""
     vocabulary, measured = np.hsplit(traits, [_WORD_BUCKETS])
     beyond = [
         np.maximum(distance, 0) / np.maximum(high - low, _LEAST_SPREAD)
