@@ -70,6 +70,9 @@ def map_partitions(
                 waiting, size = [], 0
         if waiting:
             yield pa.concat_batches(waiting)
+        # The worker lives on, and its allocators would keep the most memory that any task needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
