@@ -101,11 +101,13 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are within the session's broadcast limit."""
-    limit = _broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
+    return _broadcast_limit(rows.sparkSession) >= 0 and rows.agg(broadcastable(rows)).first()[0]
+
+
+def broadcastable(rows: DataFrame) -> Column:
+    """Aggregate: :func:`fits_broadcast`, for a job that measures other things as well."""
     row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.zeroifnull(F.sum(row_bytes)) <= _broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Joins for keys of which one may be on a large share of all rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, fits_broadcast, reads_little, shuffle_partitions
+from caretally.cluster import broadcastable, checkpoint, reads_little, shuffle_partitions
 
 # A salt gets a quarter of a partition's fair share, because several may hash to the same one.
 _SALTS_PER_PARTITION = 4
@@ -19,7 +21,8 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: list[str], how: str)
     if reads_little(skewed):
         return skewed.join(other, keys, how)
     sizes = skewed.groupBy(F.xxhash64(*keys).alias("_digest")).count()
-    return _join_with_salts(skewed, other, keys, how, _hot_keys(sizes))
+    rows_per_salt = sizes.agg(F.ceil(F.sum("count") / _salts_in_all(sizes))).scalar()
+    return _join_with_salts(skewed, other, keys, how, _hot_keys(sizes, rows_per_salt))
 
 
 def _join_with_salts(
@@ -40,14 +43,16 @@ def _join_with_salts(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sizes: DataFrame) -> DataFrame:
+def _salts_in_all(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _hot_keys(sizes: DataFrame, rows_per_salt: Column | int) -> DataFrame:
     """Find the keys that have more rows than one salt should take, and their number of salts.
 
     Only so many keys can exceed a fixed share of all rows. The result thus has a few rows of two
     numbers per shuffle partition at most, whatever the size of the data, and can be broadcast.
     """
-    shares = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    rows_per_salt = sizes.agg(F.ceil(F.sum("count") / shares)).scalar()
     salts = F.ceil(F.col("count") / rows_per_salt)
     return sizes.select("_digest", salts.alias("_salts")).where(F.col("_salts") > 1)
 
@@ -67,11 +72,12 @@ class Lookup:
     ):
         self.keys = keys
         self._row_count = row_count
-        if reads_little(table):
-            self.table, self.is_small = table, True
-        else:
+        self.table, self.is_small = table, reads_little(table)
+        if not self.is_small:
             self.table = table if stored else checkpoint(table)
-            self.is_small = fits_broadcast(self.table)
+            rows = F.col(row_count) if row_count else F.lit(0)
+            figures = broadcastable(self.table), *map(F.zeroifnull, [F.sum(rows), F.max(rows)])
+            self.is_small, self._all_rows, self._most_rows = self.table.agg(*figures).first()
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the lookup onto ``rows``, which are the left side. A null key matches nothing."""
@@ -79,8 +85,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if self._row_count is None:
             return salted_join(rows, self.table, self.keys, how)
+        rows_per_salt = math.ceil(self._all_rows / _salts_in_all(rows))
+        if self._most_rows <= rows_per_salt:
+            return rows.join(self.table, self.keys, how)
         sizes = self.table.select(F.xxhash64(*self.keys), self._row_count).toDF("_digest", "count")
-        return _join_with_salts(rows, self.table, self.keys, how, _hot_keys(sizes))
+        return _join_with_salts(rows, self.table, self.keys, how, _hot_keys(sizes, rows_per_salt))
 
     def fill(self, rows: DataFrame, column: str, source: str) -> DataFrame:
         """Replace the nulls of ``column`` by the lookup's column ``source``."""
