@@ -4,27 +4,40 @@ The visits are reduced on the map side to one row per month, type and status. Ev
 runs over those rows, whose number does not grow with the number of visits.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import present
 from caretally.functions.dates import month_of
-from caretally.functions.numbers import percent, ratio
+from caretally.functions.numbers import exact, percent, ratio
 from caretally.models.encounters import is_completed
 
+_GRAIN = ["encounter_month", "visit_type", "encounter_status"]
+
 
 def monthly_counts(encounters: DataFrame) -> DataFrame:
     """Count the visits that have a type, and their work, by month, type and status."""
-    return (
-        encounters.where(present("visit_type"))
-        .groupBy(
-            month_of("encounter_date").alias("encounter_month"), "visit_type", "encounter_status"
-        )
-        .agg(
-            F.count("*").alias("encounter_count"),
-            F.sum("wrvu").cast("double").alias("total_wrvu"),
-            ratio(F.sum("wrvu"), F.count("*")).alias("avg_wrvu_per_encounter"),
-        )
+    return _added_up(_contributions(encounters, F.lit(1)))
+
+
+def adjusted_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Move :func:`monthly_counts` by visits that came or went, as their ``sign`` says."""
+    before = counts.select(*_GRAIN, "encounter_count", exact("total_wrvu"))
+    moved = _added_up(_contributions(changes, F.col("sign")).union(before))
+    return moved.where(F.col("encounter_count") > 0)
+
+
+def _contributions(encounters: DataFrame, sign: Column) -> DataFrame:
+    dated = encounters.withColumn("encounter_month", month_of("encounter_date"))
+    figures = sign.alias("visits"), (sign * F.col("wrvu")).alias("work")
+    return dated.where(present("visit_type")).select(*_GRAIN, *figures)
+
+
+def _added_up(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy(*_GRAIN).agg(
+        F.sum("visits").alias("encounter_count"),
+        F.sum("work").cast("double").alias("total_wrvu"),
+        ratio(F.sum("work"), F.sum("visits")).alias("avg_wrvu_per_encounter"),
     )
 
 

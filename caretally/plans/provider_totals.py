@@ -44,9 +44,7 @@ class ProviderTotals:
         self._ids.replace(counts.select(*_ID_AND_NPI, "visits"), visits_version=version)
 
     def _advance(self, start: int, end: int) -> None:
-        added = checkpoint(self._visits.written_between(start, end))
-        withdrawn = self._visits.matching(added, start).withColumn("sign", F.lit(-1))
-        changes = _per_id(withdrawn.unionByName(added.withColumn("sign", F.lit(1))))
+        changes = _per_id(self._visits.changes(start, end))
         changes = checkpoint(changes.withColumnRenamed("visits", "change"))
 
         # A correction of the amount alone moves no count, and needs no lookup.

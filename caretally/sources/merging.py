@@ -88,6 +88,12 @@ class KeyedTable(Table):
         newer = self.read_stored(parts, end).where(F.col("_since") > start)
         return without_bookkeeping(self._newest(newer))
 
+    def changes(self, start: int, end: int | None = None) -> DataFrame:
+        """Return the rows added between two versions with ``sign`` 1, the replaced with -1."""
+        added = checkpoint(self.written_between(start, end))
+        replaced = self.matching(added, start).withColumn("sign", F.lit(-1))
+        return added.withColumn("sign", F.lit(1)).unionByName(replaced)
+
     def unchanged_since(self, version: int) -> DataFrame:
         """Return the rows that were there in ``version`` already."""
         return without_bookkeeping(self._current(None, None).where(F.col("_since") <= version))

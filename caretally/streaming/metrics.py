@@ -8,11 +8,10 @@ from caretally.models.cost import clinician_costs
 from caretally.models.employees import stage_employees
 from caretally.models.encounters import VISIT_KEY, clean_encounters
 from caretally.models.staging import visit_table
-from caretally.models.volume import monthly_counts
+from caretally.models.volume import adjusted_counts, monthly_counts
 from caretally.plans.employee_store import EmployeeStore
 from caretally.plans.encounter_store import EncounterStore, latest_load_first
 from caretally.plans.provider_totals import ProviderTotals
-from caretally.sources.merging import refresh_summary
 from caretally.sources.schemas import LOAD_STAMP
 from caretally.streaming.job import StreamJob
 
@@ -34,7 +33,7 @@ class CurrentEmployees(StreamJob):
 
 
 class MonthlyVolume(StreamJob):
-    """Keeps the monthly volume of the loaded visits current, recounting only touched months."""
+    """Keeps the monthly volume of the loaded visits current, by the visits that change."""
 
     name = "stream_monthly_volume"
     feed = "encounter_loads"
@@ -46,7 +45,12 @@ class MonthlyVolume(StreamJob):
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
         self.visits.upsert(self._visits(loads), latest_load_first())
-        refresh_summary(self.volume, self.visits, "encounter_month", monthly_counts)
+        counted = self.volume.notes().get("visits_version")
+        if counted is None:
+            counts = monthly_counts(self.visits.read())
+        else:
+            counts = adjusted_counts(self.volume.read(), self.visits.changes(counted))
+        self.volume.replace(counts, visits_version=self.visits.version())
 
     def result(self) -> DataFrame:
         return self.volume.read()

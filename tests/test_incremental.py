@@ -11,7 +11,7 @@ from caretally.quality.queries import checks_before_and_after_staging
 from caretally.reports.queries import cancellation_rates
 from caretally.sources.landing import SourceSchemaError
 from caretally.sources.schemas import FEEDS
-from caretally.streaming.metrics import CostPerWrvu, CurrentEmployees
+from caretally.streaming.metrics import CostPerWrvu, CurrentEmployees, MonthlyVolume
 from tests.awkward_sources import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -152,3 +152,17 @@ def test_a_small_load_moves_few_rows_of_a_large_store(spark, tmp_path, limit):
     totals = rows_of(costs.result(), "completed_encounters", "total_wrvu")
     assert totals == [(STORED_ROWS, STORED_ROWS + 2)]
     assert people.result().count() == STORED_ROWS - 1
+
+
+def test_a_correction_does_not_recount_its_large_month(spark, tmp_path, as_if_large):
+    source = write_sources(tmp_path)
+    multiplied(spark, source, "encounter_loads", loaded(1, NIGHT, encounter("X")), "encounter_id")
+    job = MonthlyVolume(spark, source)
+    job.run()
+    cancelled = encounter("X", encounter_status="Cancelled") | {"encounter_id": "N0000007"}
+    land(source, "encounter_loads", [loaded(2, NIGHT, cancelled)])
+    with rows_moved(spark) as moved:
+        volume = job.run()
+    assert moved["written"] == 3 and moved["read"] < 41_000
+    counts = by_key(volume, "encounter_status", "encounter_count")
+    assert counts == {"COMPLETED": STORED_ROWS - 1, "CANCELLED": 1}
