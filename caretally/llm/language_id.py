@@ -8,6 +8,7 @@ differ in many bits, so a few wrong classifiers do not change the answer.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
 _HASH_BITS = 15
+_CHARACTERS_AT_ONCE = 1 << 18
 _MOST_LANGUAGES_FOR_ALL_SPLITS = 5
 _RANDOM_CODES_TRIED = 50
 _ROWS_PER_STEP = 32
@@ -97,21 +99,12 @@ def identify_languages(
 def ngram_features(texts: list[str]) -> SparseRows:
     """Describe each text by the square roots of the shares of its hashed letter n-grams.
 
-    Case is ignored, and any run of other characters counts as one space.
+    Case is ignored, and any run of other characters counts as one space. A very long text is
+    counted part by part.
     """
-    codes, offsets = characters([f" {text} " for text in texts])
-    letters = _letters(codes).view(np.uint32)
-    telling = (letters != 0) | np.roll(letters != 0, 1)
-    telling[offsets[:-1]] = True
-    letters, owners = letters[telling], Ragged(codes, offsets).owners().astype(np.uint32)[telling]
-
-    rows, columns, hashes = [], [], np.zeros(len(letters) + 1, np.uint32)
-    for shift in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + letters[shift:] + np.uint32(1)) * np.uint32(0x9E3779B1)
-        valid = owners[: len(hashes)] == owners[shift:] if shift else letters != 0
-        rows.append(owners[shift:][valid])
-        columns.append(hashes[valid] >> np.uint32(32 - _HASH_BITS))
-    counts = SparseRows.count(np.hstack(rows), np.hstack(columns), len(texts), 1 << _HASH_BITS)
+    starts = range(0, max(map(len, texts)) or 1, _CHARACTERS_AT_ONCE)
+    parts = ([text[start : start + _CHARACTERS_AT_ONCE] for text in texts] for start in starts)
+    counts = reduce(SparseRows.plus, map(_count_ngrams, parts))
     totals = np.repeat(counts.row_sums(counts.values), np.diff(counts.offsets))
     return counts._replace(values=np.sqrt(counts.values / totals))
 
@@ -132,6 +125,22 @@ def design_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T - 2 * bits * np.eye(languages)).max())
 
 
+def _count_ngrams(texts: list[str]) -> SparseRows:
+    codes, offsets = characters([f" {text} " for text in texts])
+    letters = _letters(codes).view(np.uint32)
+    telling = (letters != 0) | np.roll(letters != 0, 1)
+    telling[offsets[:-1]] = True
+    letters, owners = letters[telling], Ragged(codes, offsets).owners().astype(np.uint32)[telling]
+
+    rows, columns, hashes = [], [], np.zeros(len(letters) + 1, np.uint32)
+    for shift in range(_LONGEST_NGRAM):
+        hashes = (hashes[:-1] + letters[shift:] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        valid = owners[: len(hashes)] == owners[shift:] if shift else letters != 0
+        rows.append(owners[shift:][valid])
+        columns.append(hashes[valid] >> np.uint32(32 - _HASH_BITS))
+    return SparseRows.count(np.hstack(rows), np.hstack(columns), len(texts), 1 << _HASH_BITS)
+
+
 def _fit(
     features: SparseRows, classes: np.ndarray, order: np.ndarray, languages: list[str]
 ) -> LanguageModel:

@@ -49,6 +49,14 @@ class SparseRows(NamedTuple):
         sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
         return sums
 
+    def plus(self, other: "SparseRows") -> "SparseRows":
+        """Add rows of the same shape."""
+        both = np.hstack([part.rows() << 32 | part.columns for part in (self, other)])
+        cells, places = np.unique(both, return_inverse=True)
+        values = np.bincount(places, np.hstack([self.values, other.values])).astype(np.float32)
+        offsets = np.searchsorted(cells, np.arange(len(self.offsets)) << 32)
+        return SparseRows(cells.astype(np.int32), values, offsets)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Multiply by a vector or a matrix that has a row per column."""
         return self.row_sums((weights.take(self.columns, axis=0).T * self.values).T)

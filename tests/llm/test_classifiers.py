@@ -50,8 +50,10 @@ def test_decoding_corrects_wrong_bits(language_model):
 
 def test_the_whole_text_counts_and_an_even_mixture_is_ambiguous(spark, language_model):
     mixtures = [(n, f"{prose(1, 200 - n, 'bb')} {prose(1, n, 'ee')}") for n in range(10, 200, 5)]
+    mixtures.append((0, f"{prose(1, 50_000, 'cc')} {LONG_TEXT}"))
     identified = identify_languages(documents(spark, mixtures), language_model)
     answers = by_key(identified, "doc_id", "lang_pred", "runner_up", "ambiguous")
+    assert answers.pop(0)[:2] == ("aa", "cc")
     assert answers[10][::2] == ("bb", False) and answers[190][::2] == ("ee", False)
     assert {tuple(sorted(pair)) for *pair, unsure in answers.values() if unsure} == {("bb", "ee")}
 
