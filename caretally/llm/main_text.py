@@ -5,6 +5,7 @@ says, since entropy cannot see everything: a host may have a single page, and re
 as much as articles do.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -25,6 +26,11 @@ _ARTICLE_WEIGHT = 3.0
 # A place with this share of the best place's important text is main text too.
 _MAIN_SHARE = 0.25
 _PROSE_CHARS = 80
+# Headings that open a box of something other than the article.
+_BOX_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(
@@ -100,7 +106,7 @@ def _markup_weights(page: Page) -> dict[Node, float]:
     prose = _with_ancestors(block.node for block in page.blocks if _is_prose(block))
     titled = _with_ancestors(node for node in page.nodes if node.tag == "h1")
     around_main = _with_ancestors(node for node in page.nodes if node.tag == "main")
-    root = page.nodes[0]
+    boxes, root = _headed_boxes(page) - titled, page.nodes[0]
 
     weights, in_article = {}, set()
     for node in page.nodes:
@@ -113,7 +119,7 @@ def _markup_weights(page: Page) -> dict[Node, float]:
             and 2 * (chars[node] - linked[node]) > chars[root] - linked[root]
         )
         heads_article = node.tag in ("header", "div") and node in in_article and node in titled
-        if node.markup.furniture and not (wraps_page or heads_article):
+        if (node.markup.furniture or node in boxes) and not (wraps_page or heads_article):
             weights[node] = _FURNITURE_WEIGHT
         elif links[node] > 1 and node not in prose:
             weights[node] = 1 - linked[node] / chars[node]
@@ -122,6 +128,19 @@ def _markup_weights(page: Page) -> dict[Node, float]:
     return weights
 
 
+def _headed_boxes(page: Page) -> set[Node]:
+    """Return the elements whose first text is a heading such as "12 comments"."""
+    first = {block.node.parent: block for block in reversed(page.blocks)}
+    return {
+        box
+        for box, block in first.items()
+        if block.node.tag in ("h2", "h3", "h4")
+        and box.parent
+        and box.child_labels[0] == block.node.markup.label
+        and _BOX_HEADING.fullmatch(block.text)
+    }
+
+
 def _is_prose(block: Block) -> bool:
     unlinked = len(block.text) - block.linked_chars
     if block.node.tag == "p":

@@ -47,6 +47,8 @@ def unmarked_page(n):
         ("<p>story<ul><li><a href=1>one</a><li><a href=2>two</a></ul>", ["story"]),
         ("<p>See <a href=1>a long link</a> and <a href=2>this</a>.", ["See a long link and this."]),
         (f"<article><p>ok</article><div id=comments><article>{prose(1)}</article></div>", ["ok"]),
+        ("<p>story<div><h3>2 Comments</h3><div><p>mine</div></div>", ["story"]),
+        ("<div><p>On code<h2>Comments</h2><p>help</div>", ["On code", "Comments", "help"]),
         ("<div>intro</div><article><header><h1>T</h1></header><p>x<footer>f</footer>", ["T", "x"]),
         ("<form><div class='page-sidebar'><main>story</main><nav>n</nav></div></form>", ["story"]),
         (f"<div>{prose(1)}</div><article>teaser</article>", [prose(1), "teaser"]),
