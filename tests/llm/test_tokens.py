@@ -42,7 +42,7 @@ def ids_of(text):
     return library().encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
 def test_encoding_by_pre_tokens_equals_the_library(texts):
     encoded = load_tokenizer(definition()).encode(pa.array(texts))
