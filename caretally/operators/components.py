@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         # A checkpoint would keep Spark's size estimate, which every join of every pass squares.
         edges = scratch_table(edges.where(F.col("high") != F.col("low")).distinct())
-        neighbourhoods = Lookup(_neighbourhoods(edges), ["node"], row_count="degree")
+        neighbourhoods = _stored(_neighbourhoods(edges), "node")
         # Every component is a star once no node has a smaller neighbour beside another one.
         unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
         if neighbourhoods.table.where(unsettled).isEmpty():
@@ -28,6 +28,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         edges = _small_star(_large_star(edges, neighbourhoods))
 
 
+def _stored(nodes: DataFrame, key: str) -> Lookup:
+    """Keep a lookup as Parquet, which unlike a checkpoint is read by as few tasks as it needs."""
+    return Lookup(scratch_table(nodes), [key], row_count="degree", stored=True)
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Give each node its number of neighbours and the least of them and itself."""
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
@@ -43,6 +48,6 @@ def _large_star(edges: DataFrame, neighbourhoods: Lookup) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of those neighbours."""
     smaller = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
-    least = Lookup(smaller, ["high"], row_count="degree")
+    least = _stored(smaller, "high")
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return least.join(edges, "inner").select(follower.alias("high"), F.col("least").alias("low"))
