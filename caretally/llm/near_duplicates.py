@@ -5,7 +5,8 @@ however large the bucket is, yet its pairs are never listed:
 
 1. Equal texts are merged into one node.
 2. Each node is aligned with the most central node of each of its buckets. That joins nearly all of
-   a large family of copies, with work in proportion to its size.
+   a large family of copies, with work in proportion to its size. A star of such links is a class
+   as it stands; connected components are sought only among the centres of stars that touch.
 3. Only buckets that still hold several classes are looked at again, and only across classes. A
    crowded one is first regrouped by its texts' rarest shingles, of which similar texts must share
    one (Xiao et al., 2008). Texts that have just a common passage in common drop out there.
@@ -31,6 +32,8 @@ from caretally.operators.joins import Lookup, salted_join
 # Buckets above this size are regrouped by rare shingles. It changes the work, but loses no link.
 _CROWDED = 16
 _PARITY_LONGS = 16
+# Bitmaps within a group are compared in tiles with about this many nodes on a side.
+_TILE_NODES = 4096
 
 
 def find_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -71,25 +74,16 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> tuple[DataFrame, Da
     sketched = map_slices(digested, partial(_sketch, method=method), schema)
     rows = scratch_table(sketched.withColumn("row", F.monotonically_increasing_id()))
 
-    standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row")
-    texts = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"),
-        F.min(standing).alias("first"),
-        F.any_value("buckets").alias("buckets"),
-    )
-    texts = scratch_table(texts.withColumn("node", F.col("first.row")))
+    nodes = _nodes(rows)
+    bodies = _bodies(digested, nodes.where(F.isnotnull("buckets")))
+    stars = _stars(nodes.select("node", "centrality", F.inline("buckets")))
+    nodes = _classes_of_stars(nodes, _verified(stars, bodies, method))
 
-    members = _shared_buckets(texts)
-    bodies = _bodies(digested, texts.join(members.select("node").distinct(), "node"))
-    classes = connected_components(_verified(_stars(members), bodies, method), "left", "right")
-    further = _verified(_remaining_pairs(members, classes, bodies, method), bodies, method)
-    mergers = connected_components(further, "left_class", "right_class").toDF("class", "merged")
-
-    classed = texts.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node"))
-    classed = (
-        Lookup(mergers, ["class"], stored=True)
-        .join(classed.select("digest", "copies", "first", "class"))
-        .select("digest", "copies", "first", F.coalesce("merged", "class").alias("class"))
+    members = nodes.select("node", "class", F.inline("buckets"))
+    further = _verified(_remaining_pairs(members, bodies, method), bodies, method)
+    classed = _merged(
+        nodes.select("digest", "copies", "first", "class"),
+        further.select("left_class", "right_class"),
     )
     winners = classed.groupBy("class").agg(
         F.min("first").alias("winner"),
@@ -107,19 +101,35 @@ def _sketch(batch: pa.RecordBatch, method: OrderMinHash) -> Columns:
     return batch["doc_id"], batch["digest"], list_array(np.hstack(sketches).view(np.int64), offsets)
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Return ``bucket, node, size, centrality`` for the buckets with more than one node."""
+def _nodes(rows: DataFrame) -> DataFrame:
+    """Return ``node, digest, copies, first, buckets, centrality`` for texts that may have a copy.
+
+    ``buckets`` are those shared with another text, each with its size, or null if there are none.
+    A text with neither such a bucket nor a second row takes no further part.
+    """
+    standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row")
+    texts = rows.groupBy("digest").agg(
+        F.count("*").alias("copies"),
+        F.min(standing).alias("first"),
+        F.any_value("buckets").alias("buckets"),
+    )
+    texts = scratch_table(texts.withColumn("node", F.col("first.row")))
+
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = _lookup(sizes, "bucket", "size").join(members, "inner")
+    members = _lookup(sizes, "bucket", "size").join(members, "inner")
     # The text that others were copied from agrees with the most sketches.
-    centrality = F.sum("size").over(Window.partitionBy("node"))
-    return scratch_table(shared.withColumn("centrality", centrality))
+    shared = members.groupBy("node").agg(
+        F.collect_list(F.struct("bucket", "size")).alias("buckets"),
+        F.sum("size").alias("centrality"),
+    )
+    nodes = texts.drop("buckets").join(shared, "node", "left")
+    return scratch_table(nodes.where(F.isnotnull("buckets") | (F.col("copies") > 1)))
 
 
-def _bodies(digested: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch ``node, text`` for the wanted nodes. The rest of the corpus is not shuffled."""
-    wanted = scratch_table(wanted.select("node", "digest", "first.doc_id"))
+def _bodies(digested: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Fetch ``node, text`` for some stored nodes. The rest of the corpus is not shuffled."""
+    wanted = nodes.select("node", "digest", "first.doc_id")
     suspects, _ = split_by_id(digested, wanted)
     distinct = suspects.select("digest", "text").dropDuplicates(["digest"])
     return scratch_table(distinct.join(wanted, "digest").select("node", "text"))
@@ -128,11 +138,33 @@ def _bodies(digested: DataFrame, wanted: DataFrame) -> DataFrame:
 def _stars(members: DataFrame) -> DataFrame:
     """Pair the most central node of each bucket, on the ``left``, with each of the others."""
     centres = members.groupBy("bucket").agg(
-        F.max_by("node", F.struct("centrality", "node")).alias("left"), F.count("*").alias("size")
+        F.max_by("node", F.struct("centrality", "node")).alias("left"),
+        F.max("centrality").alias("centrality"),
+        F.count("*").alias("size"),
     )
     others = members.select("bucket", F.col("node").alias("right"))
     pairs = _lookup(centres, "bucket", "size").join(others, "inner")
-    return pairs.select("left", "right").where(F.col("left") != F.col("right"))
+    return pairs.select("left", "right", "centrality").where(F.col("left") != F.col("right"))
+
+
+def _classes_of_stars(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``class`` that links to centres put each node in. A node has a centre per sketch."""
+    ends = links.select(F.explode(F.array("left", "right")).alias("node"), "left", "centrality")
+    stars = ends.groupBy("node").agg(
+        F.max_by("left", F.struct("centrality", "left")).alias("class"),
+        F.collect_set("left").alias("centres"),
+    )
+    nodes = nodes.join(stars, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    nodes = scratch_table(nodes.drop("centrality"))
+    touching = nodes.select("class", F.explode("centres").alias("centre"))
+    return _merged(nodes.drop("centres"), touching)
+
+
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Make one ``class`` of all those that a chain of ``links``, pairs of classes, connects."""
+    roots = connected_components(links, *links.columns).toDF("class", "root")
+    rooted = Lookup(roots, ["class"], stored=True).join(nodes)
+    return scratch_table(rooted.withColumn("class", F.coalesce("root", "class")).drop("root"))
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -153,12 +185,9 @@ def _verified(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> Data
     return map_slices(both, verify, pairs.schema.toDDL())
 
 
-def _remaining_pairs(
-    members: DataFrame, classes: DataFrame, bodies: DataFrame, method: OrderMinHash
-) -> DataFrame:
+def _remaining_pairs(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     """Return pairs among which is every similar one that shares a bucket but not yet a class."""
-    classed = members.where(F.col("size") > 2).join(classes, "node", "left")
-    classed = classed.select("bucket", "node", F.coalesce("root", "node").alias("class"))
+    classed = members.where(F.col("size") > 2).drop("size")
     buckets = classed.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("class") < F.max("class")).alias("mixed")
     )
@@ -219,19 +248,26 @@ def _by_rare_shingles(profiles: DataFrame, method: OrderMinHash) -> DataFrame:
 def _pairs_across_classes(
     groups: DataFrame, profiles: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """Pair the nodes outside each group's largest class with those whose overlap could suffice."""
+    """Pair the nodes outside each group's largest class with those whose overlap could suffice.
+
+    Both sides of a large group are cut into blocks, so no task has to take either of them whole.
+    """
     sizes = groups.groupBy("group", "class").count()
     largest = sizes.groupBy("group").agg(
         F.max_by("class", F.struct("count", "class")).alias("largest"),
         F.sum("count").alias("size"),
-        (F.count("*") > 1).alias("mixed"),
+        (F.sum("count") - F.max("count")).alias("strays"),
     )
-    mixed = _lookup(largest.where("mixed"), "group", "size").join(groups, "inner")
+    mixed = _lookup(largest.where(F.col("strays") > 0), "group", "size").join(groups, "inner")
+    entries = scratch_table(mixed.join(profiles, "node"))
+
     entry = F.struct("node", "class", "length", "reach", "parity")
-    stray = F.col("class") != F.col("largest")
-    entries = scratch_table(mixed).join(profiles, "node")
-    strays = entries.where(stray).select("group", entry.alias("a"))
-    everyone = entries.select("group", entry.alias("b"), stray.alias("stray"))
+    stray, tile = F.col("class") != F.col("largest"), ["group", "down", "across"]
+    strays = entries.where(stray).withColumn("down", _own_block("strays"))
+    strays = strays.withColumn("across", _every_block("size")).select(*tile, entry.alias("a"))
+    everyone = entries.withColumn("across", _own_block("size"))
+    everyone = everyone.withColumn("down", _every_block("strays"))
+    everyone = everyone.select(*tile, entry.alias("b"), stray.alias("stray"))
 
     def differing(place: int) -> Column:
         return F.bit_count(F.col("a.parity")[place].bitwiseXOR(F.col("b.parity")[place]))
@@ -243,10 +279,18 @@ def _pairs_across_classes(
         & (F.least("a.reach", "b.reach") >= needed)
         & (sum(map(differing, range(_PARITY_LONGS))) <= spare)
     )
-    pairs = salted_join(everyone, strays, ["group"], "inner").where(possible)
+    pairs = everyone.join(strays, tile).where(possible)
     ends = pairs.select("a.node", "b.node", "a.class", "b.class")
     return ends.toDF("left", "right", "left_class", "right_class")
 
 
+def _own_block(nodes: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(nodes) / _TILE_NODES))
+
+
+def _every_block(nodes: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(nodes) / _TILE_NODES) - 1))
+
+
 def _lookup(table: DataFrame, key: str, row_count: str) -> Lookup:
     return Lookup(scratch_table(table), [key], row_count, stored=True)

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from caretally.llm.exact_duplicates import (
 from caretally.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from caretally.llm.order_minhash import OrderMinHash
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, edited, prose
-from tests.support import assert_same_rows, edit_distance, rows_of
+from tests.support import assert_same_rows, edit_distance, frame, rows_of
 
 COPIES = ODD_ROWS + [
     *[(n, "a hot text" + " " * (n % 7)) for n in range(100, 160)],
@@ -118,11 +119,25 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, families, first_link
         request.getfixturevalue("as_if_large")
         stars, patch = near_duplicates._stars, request.getfixturevalue("monkeypatch")
         patch.setattr(near_duplicates, "_stars", lambda rows: stars(rows.where("size = 2")))
+        patch.setattr(near_duplicates, "_TILE_NODES", 7)
     found = find_near_duplicates(documents(spark, list(enumerate(texts))))
     expected = [(n, least, classes.count(least), n == least) for n, least in enumerate(classes)]
     assert_same_rows(rows_of(found), expected)
 
 
+def test_only_the_centres_of_touching_stars_need_a_search_for_components(spark, monkeypatch):
+    # Stars 10 and 20 share a leaf, 30 is itself a leaf of 20, star 0 stands alone, 40 has no link.
+    leaves = {0: range(1, 10), 10: range(11, 20), 20: [19, *range(21, 31)], 30: range(31, 40)}
+    links = [(centre, leaf, 100 - centre) for centre in leaves for leaf in leaves[centre]]
+    search = mock.Mock(wraps=near_duplicates.connected_components)
+    monkeypatch.setattr(near_duplicates, "connected_components", search)
+    classed = near_duplicates._classes_of_stars(
+        spark.range(41).toDF("node"), frame(spark, "left long, right long, centrality long", links)
+    )
+    assert sorted(rows_of(classed, "node", "class")) == [*enumerate([0] * 10 + [10] * 30 + [40])]
+    assert {(a, b) for a, b in rows_of(search.call_args.args[0]) if a != b} == {(10, 20), (20, 30)}
+
+
 def test_sketches_and_similarity_are_sensitive_to_order():
     method, parts = OrderMinHash(), [prose(n, 200) for n in range(6)]
     texts = [" ".join(parts), edited(" ".join(parts), 0, 5), " ".join(reversed(parts))]
