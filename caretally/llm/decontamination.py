@@ -36,7 +36,8 @@ class LeakRules:
     A seed is a run of ``seed_words`` words that the corpus has between at most ``rare_contexts``
     different pairs of neighbours; the rarer half of an item's runs always qualifies. Contexts are
     counted rather than documents so that a passage stays rare however often it has been copied.
-    Runs that more items than that share, such as a prompt, serve only items with nothing rarer.
+    It does not matter how many items share a run. ``prompts`` lists wording that gives no item
+    away, such as instructions: where an item has one in full, the runs within it are no seeds.
 
     An alignment gains two points for an equal word and loses one for any other. It is a copy if it
     scores as much as ``share`` of the item would verbatim. That demand is kept between
@@ -48,6 +49,7 @@ class LeakRules:
     share: float = 0.5
     fewest_words: int = 9
     enough_words: int = 13
+    prompts: tuple[str, ...] = ()
 
     def least_score(self, item_words: int) -> int:
         """Return the score that makes an alignment a copy of an item of this length."""
@@ -109,7 +111,7 @@ def _search(
     """Return every document's ``row`` number, and the best alignment per row and item."""
     texts = documents.select(*id_and_text())
     items = _items(benchmark, rules)
-    seeds = _rare_seeds(items, texts, rules)
+    seeds, members = _stretches(_rare_seeds(items, texts, rules))
     find_hits = partial(
         _find_hits, seeds=BloomFilter(seeds.select("gram"), _KEYS_PER_CELL), width=rules.seed_words
     )
@@ -117,13 +119,14 @@ def _search(
     scanned = map_slices(texts.withColumn("digest", text_digest("text")), find_hits, schema)
     scanned = scratch_table(scanned.withColumn("row", F.monotonically_increasing_id()))
 
-    # Both sides of these joins are stored tables, so adaptive execution can split a much copied
-    # seed or item over many tasks.
+    # Both sides of these joins are stored or shuffled anew, so adaptive execution can split a much
+    # copied seed, stretch or item over many tasks.
     hits = scanned.select("row", F.inline("hits")).join(seeds, "gram")
+    stretches = hits.select("row", "stretch", (F.col("at") - F.col("offset")).alias("at"))
     width = _WORD.itemsize
     words = F.substring("words", F.col("start") * width + 1, F.col("span") * width)
     passages = (
-        _passages(hits)
+        _passages(stretches.distinct().join(members, "stretch"))
         .join(scanned.where(F.isnotnull("words")), "row")
         .select("row", "doc_id", "digest", "item", "start", words.alias("passage"))
         .join(items.select("item", "item_id", "words"), "item")
@@ -138,13 +141,14 @@ def _search(
 
 
 def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Return ``item, item_id, words, grams`` for each distinct item."""
+    """Return ``item, item_id, words, grams`` for each distinct item. A prompt's grams are null."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         words = Words(strings(batch["text"])).hashes()
         grams = ngrams(words, rules.seed_words)
         packed = [of_item.astype(_WORD).tobytes() for of_item in words.each()]
-        return batch["item_id"], packed, list_array(grams.values.view(np.int64), grams.offsets)
+        telling = pa.array(grams.values.view(np.int64), mask=_in_prompts(grams, rules))
+        return batch["item_id"], packed, list_array(telling, grams.offsets)
 
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     described = map_slices(texts, describe, "item_id long, words binary, grams array<long>")
@@ -152,11 +156,24 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return scratch_table(distinct.withColumn("item", F.monotonically_increasing_id()))
 
 
+def _in_prompts(grams: Ragged, rules: LeakRules) -> np.ndarray:
+    """Tell for each n-gram of some items whether it lies within one of the listed prompts."""
+    inside = np.zeros(len(grams.values), bool)
+    for text in rules.prompts:
+        prompt = ngrams(Words([text]).hashes(), rules.seed_words)
+        if length := len(prompt.values):
+            runs = ngrams(grams, length)
+            found = np.flatnonzero(runs.values == ngrams(prompt, length).values[0])
+            for start in found + (grams.offsets - runs.offsets)[runs.owners()[found]]:
+                inside[start : start + length] = True
+    return inside
+
+
 def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
     """Return ``gram, item, place, item_words`` for those n-grams that are rare in the corpus."""
     item_words = (F.size("grams") + rules.seed_words - 1).alias("item_words")
     grams = items.select("item", item_words, F.posexplode("grams").alias("place", "gram"))
-    grams = _without_shared_wording(grams, rules.rare_contexts)
+    grams = grams.where(F.isnotnull("gram"))
     wanted = BloomFilter(grams.select("gram"), _KEYS_PER_CELL)
 
     def find_contexts(batch: pa.RecordBatch) -> Columns:
@@ -174,13 +191,28 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFra
     return scratch_table(rare.select(*grams.columns))
 
 
-def _without_shared_wording(grams: DataFrame, most_items: int) -> DataFrame:
-    """Drop the n-grams that many items have, or one hit on a prompt would align with them all."""
-    shared = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    counted = grams.join(scratch_table(shared.where(F.col("items") > most_items)), "gram", "left")
-    spread = F.zeroifnull("items")
-    marked = counted.withColumn("own", spread == F.min(spread).over(Window.partitionBy("item")))
-    return scratch_table(marked.where("own").select(*grams.columns))
+def _stretches(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split seeds without loss into ``stretch, gram, offset`` and the places of each stretch.
+
+    A stretch is those seeds of an item that the same items have. A passage that many items share
+    is thus listed once, and a copy of it meets each of them once rather than once for every word.
+    """
+    owners = seeds.groupBy("gram").agg(F.bit_xor(F.xxhash64("item")).alias("owners"))
+    grouped = (
+        seeds.join(scratch_table(owners), "gram")
+        .groupBy("item", "item_words", "owners")
+        .agg(F.min("place").alias("place"), F.collect_list(F.struct("place", "gram")).alias("own"))
+    )
+    grams = F.transform(
+        F.sort_array("own"),
+        lambda seed: F.struct(
+            seed["gram"].alias("gram"), (seed["place"] - F.col("place")).alias("offset")
+        ),
+    )
+    members = grouped.select("item", "item_words", "place", grams.alias("grams"))
+    members = scratch_table(members.withColumn("stretch", F.xxhash64("grams")))
+    distinct = scratch_table(members.select("stretch", F.inline("grams")).distinct())
+    return distinct, members.drop("grams")
 
 
 def _find_hits(batch: pa.RecordBatch, seeds: BloomFilter, width: int) -> Columns:

@@ -40,11 +40,30 @@ def test_seeds_find_what_aligning_every_item_with_every_document_finds(spark, ei
     assert_same_rows(rows_of(find_leaks(documents(spark, rows), benchmark(spark, ITEMS))), expected)
 
 
+def test_wording_that_many_items_share_is_a_leak_of_each(spark):
+    passage, head, tail = prose("passage", 40, "bb"), prose("head", 25), prose("tail", 24)
+    items = [(n, f"{prose(n, n % 7, 'cc')} {passage} {prose(n, 10, 'dd')}") for n in range(40)]
+    items += [(n, f"{head} variant{n} {tail}") for n in range(100, 133)]
+    copies = [passage, edited(passage, 1, 4), items[7][1], f"{head} other {tail}", "nothing"]
+    rows = [(n, within(n, copy)) for n, copy in enumerate(copies)]
+
+    expected = []
+    for (doc_id, _), text in zip(rows, Words([text for _, text in rows]).hashes().each()):
+        for (item_id, _), item in zip(items, Words([text for _, text in items]).hashes().each()):
+            if best := smith_waterman(item, text, LeakRules().least_score(len(item))):
+                expected.append((doc_id, item_id, best.score / (MATCH * len(item)), *best[1:]))
+    assert len(expected) == 3 * 40 + 33
+    corpus, tests = documents(spark, rows), benchmark(spark, items)
+    assert_same_rows(rows_of(find_leaks(corpus, tests)), expected)
+    assert rows_of(drop_contaminated(corpus, tests), "doc_id") == [(4,)]
+
+
 def test_a_prompt_that_all_items_share_is_no_leak_of_them_all(spark):
     prompt = prose("prompt", 40, "bb")
     items = [(n, f"{prompt} {prose(f'question {n}', 10, 'dd')}") for n in range(100)]
     corpus = documents(spark, [(1, within(1, prompt)), (2, within(2, items[7][1]))])
-    leaks = rows_of(find_leaks(corpus, benchmark(spark, items)), "doc_id", "item_id", "score")
+    found = find_leaks(corpus, benchmark(spark, items), LeakRules(prompts=(prompt,)))
+    leaks = rows_of(found, "doc_id", "item_id", "score")
     assert (2, 7, 1) in leaks and {row[0] for row in leaks} == {2} and len(leaks) < 10
 
 
