@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from caretally.cluster import scratch_table
 from caretally.llm.corpus import page_columns
 from caretally.llm.dom import Block, Node, Page
-from caretally.llm.style_tree import site_of, site_style_trees
+from caretally.llm.style_tree import site_of, site_style_trees, with_importances
 from caretally.llm.tasks import Columns, map_slices, strings
-from caretally.operators.joins import Lookup
 
 _FURNITURE_WEIGHT = 0.1
 _ARTICLE_WEIGHT = 3.0
@@ -46,12 +45,13 @@ def extract_main_text(
 
     def extract(batch: pa.RecordBatch) -> Columns:
         known, texts = {None: {}}, []
-        sites = batch["site"].to_pylist()
+        sites, rare = batch["site"].to_pylist(), batch["rare"].to_pylist()
         for row, (site, source) in enumerate(zip(sites, strings(batch["html"]))):
             if site not in known:
                 paths = np.array(batch["paths"][row].as_py() or [], np.int64).view(np.uint64)
                 known[site] = dict(zip(paths.tolist(), batch["importances"][row].as_py() or []))
-            blocks = main_blocks(Page(source), known[site], threshold)
+            own = {node["path"] % 2**64: node["importance"] for node in rare[row] or []}
+            blocks = main_blocks(Page(source), known[site] | own if own else known[site], threshold)
             texts.append("\n\n".join([block.text for block in blocks]))
         return batch["page_id"], batch["url"], texts
 
@@ -59,7 +59,7 @@ def extract_main_text(
     sources = pages.select(*page_columns()).withColumn("site", site_of("url"))
     # Pages without a host get keys of their own, or a shuffle would send them all to one task.
     sources = sources.withColumn("site", F.coalesce("site", F.xxhash64("page_id", "url", "html")))
-    joined = Lookup(trees, ["site"], row_count="pages", stored=True).join(sources)
+    joined = with_importances(sources, trees)
     return map_slices(joined, extract, "page_id long, url string, text string", sized_by="html")
 
 

@@ -6,8 +6,6 @@ site's template. Its presentation importance is the entropy of the ways its chil
 Both are sums that Spark aggregates before the shuffle, so a large host is no burden on one task.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.cluster import scratch_table
-from caretally.llm.corpus import page_columns
+from caretally.llm.corpus import page_columns, text_digest
 from caretally.llm.dom import Page
 from caretally.llm.tasks import Columns, map_slices, strings
 from caretally.operators.joins import Lookup
 
-# A node on fewer of a host's pages is no part of its template. This bounds a host's tree at fifty
-# times the nodes of its average page, however many pages it has.
-TEMPLATE_SHARE = 0.02
+# The nodes on this share of a host's pages travel with all its pages, in one row of at most fifty
+# times the nodes of its average page. Rarer ones are looked up by the pages that have them.
+_COMMON_SHARE = 0.02
 
 _ROOT = 0
+_NODES = "array<struct<path: long, importance: double>>"
 # Entropy is measured as if the host had this many more pages, so that two that happen to agree
 # prove little. Text on _SURE_PAGES pages is template, however many others there are.
 _UNSEEN_PAGES = 3
@@ -44,7 +43,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     """Return ``site, pages, paths, importances`` for each host with more than one page.
 
     The arrays give each template node's importance from 0 to 1, where 1 is that of the node with
-    the most text of its own. Pages without a host are left out, and null HTML is empty.
+    the most text of its own. A host's common nodes share the row that has its root. Every other
+    repeated node has a row to itself, unless its importance is 1, as is that of any unlisted node.
+    ``pages`` counts the pages that a row serves. Pages without a host are left out, and null HTML
+    is empty.
     """
     sources = pages.select(*page_columns()).select(site_of("url").alias("site"), "html")
     schema = "site long, path long, parent long, feature long, chars long"
@@ -60,24 +62,71 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         F.sum(seen * F.col("chars") * F.log(F.least(seen, F.lit(_SURE_PAGES)))).alias("text_mass"),
     )
     count = F.col("node_pages")
-    nodes = scratch_table(nodes.where(count > 1))
-    sites = nodes.where(F.col("path") == _ROOT).select("site", count.alias("pages"))
-    template = Lookup(sites, ["site"], row_count="pages", stored=True).join(nodes, "inner")
-
     most_entropy = F.log(F.least(count + _UNSEEN_PAGES, F.lit(_SURE_PAGES)))
     text_entropy = F.coalesce(F.try_divide("text_mass", "chars"), F.lit(0)) / most_entropy
     layout_entropy = 1 - F.col("layout_mass") / (count * F.log(count))
-    judged = template.where(count >= TEMPLATE_SHARE * F.col("pages")).select(
+    judged = nodes.where(count > 1).select(
         "site",
-        "pages",
         "path",
         "parent",
+        "node_pages",
         "chars",
         (1 - text_entropy).alias("content"),
         (layout_entropy * (1 - F.pow(_ATTENUATION, F.col("layouts") - 1))).alias("presentation"),
     )
-    schema = "site long, pages long, paths array<long>, importances array<double>"
-    return judged.groupBy("site").applyInArrow(_composite_importances, schema)
+    rated = _composite_importances(scratch_table(judged))
+
+    is_common = count >= _COMMON_SHARE * F.col("pages")
+    rows = (
+        rated.where(is_common | (F.col("importance") != 1))
+        .groupBy("site", F.when(~is_common, F.col("path")))
+        .agg(
+            F.max(count).alias("pages"),
+            F.sort_array(F.collect_list(F.struct("path", "importance"))).alias("nodes"),
+        )
+    )
+    listed = rows.select("site", "pages", "nodes.path", "nodes.importance")
+    return listed.toDF("site", "pages", "paths", "importances")
+
+
+def with_importances(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add to pages with a ``site`` all that :func:`site_style_trees` says about their nodes.
+
+    ``paths`` and ``importances`` are the host's common nodes, and ``rare`` has the ``path`` and
+    ``importance`` of the page's other ones. Only pages of hosts with rare nodes are parsed for it.
+    """
+    is_common = F.array_contains("paths", _ROOT)
+    common = trees.where(is_common)
+    joined = Lookup(common, ["site"], row_count="pages", stored=True).join(pages)
+    node = F.struct(F.col("paths")[0].alias("path"), F.col("importances")[0].alias("importance"))
+    rare = trees.where(~is_common).select("site", "pages", F.inline(F.array(node)))
+    if rare.isEmpty():
+        return joined.withColumn("rare", F.lit(None).cast(_NODES))
+
+    digest = text_digest("html").alias("digest")
+    hosts = Lookup(common.join(rare.select("site").distinct(), "site"), ["site"], row_count="pages")
+    sources = hosts.join(pages, "inner").select("site", digest, "html", "paths")
+    places = map_slices(sources, _other_paths, "site long, digest binary, path long", "html")
+    found = Lookup(rare, ["site", "path"], row_count="pages", stored=True).join(places, "inner")
+    nodes = F.collect_set(F.struct("path", "importance"))
+    of_pages = found.groupBy("site", "digest").agg(
+        nodes.alias("rare"), (F.count("*") / F.size(nodes)).cast("long").alias("copies")
+    )
+    own = Lookup(scratch_table(of_pages), ["site", "digest"], row_count="copies", stored=True)
+    return own.join(joined.select("*", digest)).drop("digest", "copies")
+
+
+def _other_paths(batch: pa.RecordBatch) -> Columns:
+    """List once per page the paths that are not among its host's common ones."""
+    common, rows, paths = {}, [], []
+    for row, (site, source) in enumerate(zip(batch["site"].to_pylist(), strings(batch["html"]))):
+        if site not in common:
+            common[site] = set(batch["paths"][row].values.to_numpy().view(np.uint64).tolist())
+        others = {node.path for node in Page(source).nodes} - common[site]
+        rows.extend([row] * len(others))
+        paths.extend(others)
+    keys = batch.select(["site", "digest"]).take(pa.array(rows, pa.int64()))
+    return *keys.columns, np.array(paths, np.uint64).view(np.int64)
 
 
 def _sightings(batch: pa.RecordBatch) -> Columns:
@@ -96,28 +145,56 @@ def _sightings(batch: pa.RecordBatch) -> Columns:
     return np.repeat(batch["site"].to_numpy(), counts), *np.array(rows, np.uint64).view(np.int64).T
 
 
-def _composite_importances(nodes: pa.Table) -> pa.Table:
+def _composite_importances(nodes: DataFrame) -> DataFrame:
     """Average importance up the tree by amount of text, and raise it where the layout varies."""
-    children = defaultdict(list)
-    for node in sorted(nodes.to_pylist(), key=lambda node: node["path"]):
-        children[None if node["path"] == _ROOT else node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down.extend(children[node["path"]])
-
-    main = max(top_down, key=lambda node: (node["chars"] * node["content"], node["chars"]))
-    for node in reversed(top_down):
-        own = min(node["content"] / main["content"], 1) if main["content"] > 1e-9 else 1
-        below = children[node["path"]]
-        node["text"] = node["chars"] + sum(child["text"] for child in below)
-        weight = own * node["chars"] + sum(child["importance"] * child["text"] for child in below)
-        content = weight / node["text"] if node["text"] else 1
-        node["importance"] = content + (1 - content) * node["presentation"]
-    return pa.table(
-        {
-            "site": nodes["site"][:1],
-            "pages": nodes["pages"][:1],
-            "paths": [[node["path"] for node in top_down]],
-            "importances": [[round(float(node["importance"]), 6) for node in top_down]],
-        }
+    chars, content = F.col("chars"), F.col("content")
+    sites = nodes.groupBy("site").agg(
+        F.max("node_pages").alias("pages"),
+        F.count("*").alias("nodes"),
+        F.max(F.struct(chars * content, chars, content))["content"].alias("main"),
+    )
+    own = F.when(F.col("main") > 1e-9, F.least(content / F.col("main"), F.lit(1))).otherwise(1)
+    # Noise is the amount of unimportant text. A node whose layout varies keeps only a share of it.
+    kept = 1 - F.col("presentation")
+    measured = Lookup(sites, ["site"], row_count="nodes").join(nodes, "inner")
+    sums = measured.select(
+        "site",
+        "path",
+        "pages",
+        "node_pages",
+        kept.alias("kept"),
+        F.when(F.col("path") != _ROOT, F.col("parent")).alias("above"),
+        kept.alias("passed"),
+        chars.alias("text"),
+        ((1 - own) * chars).alias("noise"),
+    )
+    sums = scratch_table(sums)
+    while not sums.where(F.isnotnull("above")).isEmpty():
+        sums = scratch_table(_twice_as_deep(sums))
+    importance = 1 - F.col("kept") * F.zeroifnull(F.try_divide("noise", "text"))
+    return sums.withColumn("importance", F.round(importance, 6))
+
+
+def _twice_as_deep(sums: DataFrame) -> DataFrame:
+    """Double the levels that ``text`` and ``noise`` cover, so that a deep tree takes few passes.
+
+    ``above`` is the nearest ancestor whose sums lack a node's, and ``passed`` is the share of the
+    node's noise that gets there.
+    """
+    rising = sums.where(F.isnotnull("above"))
+    onward = rising.select("site", "path", "above", "passed").toDF("site", "above", "next", "share")
+    links = rising.join(onward, ["site", "above"]).select(
+        "site",
+        "path",
+        F.col("next").alias("above"),
+        (F.col("passed") * F.col("share")).alias("passed"),
+    )
+    noise = (F.col("noise") * F.col("passed")).alias("noise")
+    risen = rising.select("site", F.col("above").alias("path"), "text", noise)
+    parts = sums.drop("above", "passed")
+    for part in (links, risen):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    return parts.groupBy("site", "path").agg(
+        *[F.max(name).alias(name) for name in ("pages", "node_pages", "kept", "above", "passed")],
+        *[F.sum(name).alias(name) for name in ("text", "noise")],
     )

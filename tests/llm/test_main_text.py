@@ -78,6 +78,28 @@ def test_the_style_tree_removes_a_template_that_the_markup_does_not_show(spark,
     assert texts == {n: "\n\n".join(article(n)) for n in range(1, 31)}
 
 
+def test_a_template_is_removed_however_small_its_share_of_the_host(spark, either_size):
+    def page(n, wrapper):
+        return n, "//example.org", f"<div class={wrapper}>{unmarked_page(n)}</div>"
+
+    crawl = pages(spark, [page(n, "sport" if n <= 30 else "news") for n in range(1, 1601)])
+    trees = site_style_trees(crawl).localCheckpoint()
+    texts = by_key(extract_main_text(crawl, trees), "page_id", "text")
+    assert [n for n in range(1, 1601) if texts[n] != "\n\n".join(article(n))] == []
+    later = pages(spark, [page(7777, "sport")] * 2)
+    assert rows_of(extract_main_text(later, trees), "text") == [("\n\n".join(article(7777)),)] * 2
+
+
+def test_a_host_with_many_equally_common_layouts_loses_the_template_of_each(spark):
+    def page(n):
+        return f"<div class={'x' * (n % 60 + 1)}>{unmarked_page(n // 60 + 100 * (n % 60))}</div>"
+
+    crawl = pages(spark, [(n, "//example.org", page(n)) for n in range(60, 1860)])
+    texts = by_key(extract_main_text(crawl), "page_id", "text")
+    wanted = {n: "\n\n".join(article(n // 60 + 100 * (n % 60))) for n in range(60, 1860)}
+    assert [n for n in wanted if texts[n] != wanted[n]] == []
+
+
 def test_a_tree_is_bounded_and_serves_later_pages(spark):
     def with_own_class(n):
         return f"{unmarked_page(n)}<div class={'x' * n}></div>" * 2
