@@ -12,17 +12,21 @@ usual, and its vocabulary.
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.cluster import scratch_table
 from caretally.llm.corpus import id_and_text
 from caretally.llm.linear import logistic_loss, minimize, sigmoid
 from caretally.llm.sampling import sample_per_class, with_texts
 from caretally.llm.tasks import Columns, list_array, map_slices, strings
 from caretally.llm.text import CharacterTable, Ragged, Words, characters, ngrams
+from caretally.llm.unlabelled import Risk, Unlabelled, margins
+from caretally.operators.quantiles import order_statistics
 
 TRAITS = (
     "capitals",
@@ -49,6 +53,8 @@ _WIDTH = _WORD_BUCKETS + len(TRAITS)
 _LEAST_SPREAD = 0.02
 _STEPS = 400
 _LEARNING_RATE = 0.2
+# A fit has settled once a pass over the corpus changes its loss by about this much or less.
+_SETTLED = 1e-5
 # Differing from the trusted texts is a fault with little proof. Other weights, which may have
 # either sign, need much more.
 _FAULT_SHRINKAGE = 0.1
@@ -88,27 +94,28 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is trusted, against all documents as unlabelled.
 
-    At most ``max_rows`` whole texts of either kind are used; those without a word are left out.
+    ``max_rows`` bounds only the trusted texts. Texts are used whole, or not at all if wordless.
     With fewer than two of either kind, nothing is learned and every text with a word scores 0.5.
     """
     ids = trusted_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted"))
-    every_id = documents.select(F.col("doc_id").cast("long"), F.lit(False).alias("trusted"))
-    trusted, unlabelled = [
-        with_texts(sample_per_class(rows, "trusted", "doc_id", max_rows), documents)
-        for rows in (ids, every_id)
-    ]
-
-    def describe(batch: pa.RecordBatch) -> Columns:
-        traits = text_traits(strings(batch["text"]))
-        offsets = np.arange(len(batch) + 1) * _WIDTH
-        return batch["doc_id"], batch["trusted"], list_array(traits.ravel(), offsets)
+    trusted = with_texts(sample_per_class(ids, "trusted", "doc_id", max_rows), documents)
+    positive = _unpacked(_described(trusted).toArrow().sort_by("doc_id")["traits"])
+    corpus = scratch_table(_described(documents))
+    size = corpus.count()
+    if min(len(positive), size) < 2:
+        usual = np.zeros((2, 2, len(TRAITS)))
+        return QualityModel(usual, np.zeros(_features(positive, usual).shape[1]), 0.5)
 
-    schema = "doc_id long, trusted boolean, traits array<float>"
-    described = map_slices(trusted.unionByName(unlabelled), describe, schema)
-    table = described.where(F.element_at("traits", -1) > 0).toArrow().sort_by("doc_id")
-    traits = table["traits"].combine_chunks().values.to_numpy().reshape(-1, _WIDTH)
-    is_trusted = table["trusted"].to_numpy()
-    return fit_positive_unlabelled(traits[is_trusted], traits[~is_trusted])
+    values = corpus.select(F.posexplode("measured").alias("trait", "value"))
+    ends = dict(zip(("low", "high"), _USUAL_OVERALL))
+    overall = order_statistics(values, ["trait"], "value", ends, "texts").toArrow().sort_by("trait")
+    if_trusted = np.quantile(positive[:, _WORD_BUCKETS:], _USUAL_IF_TRUSTED, axis=0)
+    usual = np.array([if_trusted, [overall[end].to_numpy() for end in ends]])
+    rows = corpus.select("traits", F.xxhash64("doc_id", "traits").alias("lot"))
+    unlabelled = Unlabelled(rows, size, lambda traits: _features(_unpacked(traits), usual))
+    # More unlabelled texts make the trusted sample no surer, so they do not lessen the shrinkage.
+    fitted = fit_positive_unlabelled(_features(positive, usual), unlabelled, min(size, max_rows))
+    return QualityModel(usual, *fitted)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -157,66 +164,107 @@ def text_traits(texts: list[str]) -> np.ndarray:
     ).astype(np.float32)
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Estimate the share of good rows among the unlabelled, then minimize the non-negative risk."""
-    if min(len(positive), len(unlabelled)) < 2:
-        usual = np.zeros((2, 2, len(TRAITS)))
-        return QualityModel(usual, np.zeros(_features(positive, usual).shape[1]), 0.5)
-    ranges = (positive, _USUAL_IF_TRUSTED), (unlabelled, _USUAL_OVERALL)
-    usual = np.array([np.quantile(rows[:, _WORD_BUCKETS:], ends, axis=0) for rows, ends in ranges])
-    positive, unlabelled = _features(positive, usual), _features(unlabelled, usual)
-    prior = estimate_prior(positive, unlabelled)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        bad_risk = logistic_loss(-on_unlabelled).mean() - prior * logistic_loss(-on_positive).mean()
-        bad_slope = _slope(unlabelled, on_unlabelled, 0) - prior * _slope(positive, on_positive, 0)
+def fit_positive_unlabelled(
+    positive: np.ndarray, unlabelled: Unlabelled, rows: int
+) -> tuple[np.ndarray, float]:
+    """Estimate the share of good rows among the unlabelled, then minimize the non-negative risk.
+
+    Return the weights, shrunk as for a sample of so many ``rows``, and that share.
+    """
+    prior = estimate_prior(positive, unlabelled, rows)
+
+    def gradient(risk: Risk, weights: np.ndarray) -> np.ndarray:
+        on_positive, (loss, slope) = positive @ weights, risk.at(weights)
+        bad_risk = loss - prior * logistic_loss(-on_positive).mean()
+        bad_slope = slope - prior * _slope(positive, on_positive, 0)
         if bad_risk < 0:
             return -bad_slope
         return prior * _slope(positive, on_positive, 1) + bad_slope
 
-    return QualityModel(usual, _descend(gradient, *unlabelled.shape).astype(float), prior)
+    return _fit([gradient], unlabelled, rows, positive.shape[1])[0], prior
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled, rows: int) -> float:
     """Estimate the share of positives among the unlabelled rows, by the best bin.
 
     A classifier learns to tell the two sets apart on a random half and scores the other. Among the
     highest scores nearly all rows are positive, so there the unlabelled set is thinner than the
     positive one by just that share. The cut is put where the estimate's upper bound is least.
     """
-    positive, unlabelled = map(np.random.default_rng(0).permutation, (positive, unlabelled))
-    on_positive, on_unlabelled = np.zeros(len(positive)), np.zeros(len(unlabelled))
-    for half in (0, 1):
-        weights = _separate(positive[1 - half :: 2], unlabelled[1 - half :: 2])
-        on_positive[half::2] = positive[half::2, :-1] @ weights[:-1]
-        on_unlabelled[half::2] = unlabelled[half::2, :-1] @ weights[:-1]
+
+    def gradient(half: np.ndarray, risk: Risk, weights: np.ndarray) -> np.ndarray:
+        return _slope(half, half @ weights, 1) + risk.at(weights)[1]
+
+    positive = np.random.default_rng(0).permutation(positive)
+    halves = positive[::2], positive[1::2]
+    gradients = [partial(gradient, half) for half in halves]
+    crossed = _fit(gradients, unlabelled, rows // 2, positive.shape[1])[::-1].copy()
+    crossed[:, -1] = 0
+    on_positive = np.sort(np.hstack([*map(margins, halves, crossed)]))
     cuts = np.unique(on_positive)
-    positive_above, unlabelled_above = [
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-        for scores in (on_positive, on_unlabelled)
-    ]
-    sizes = np.array([len(positive), len(unlabelled)])
+    positive_above = 1 - np.searchsorted(on_positive, cuts) / len(positive)
+    unlabelled_above = unlabelled.shares_reaching(crossed, cuts)
+    sizes = np.array([len(positive), unlabelled.size])
     doubt = np.sqrt(np.log(4 / (1 - _CONFIDENCE)) / (2 * sizes)).sum()
     best = np.argmin((unlabelled_above + doubt) / positive_above)
     return float(min(unlabelled_above[best] / positive_above[best], 1))
 
 
-def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _slope(positive, positive @ weights, 1) + _slope(unlabelled, unlabelled @ weights, 0)
+def _described(documents: DataFrame) -> DataFrame:
+    """Return ``doc_id``, all ``traits`` packed and the ``measured`` ones, for texts with a word."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        traits = text_traits(strings(batch["text"]))
+        offsets = np.arange(len(batch) + 1) * len(TRAITS)
+        measured = list_array(traits[:, _WORD_BUCKETS:].ravel(), offsets)
+        return batch["doc_id"], [row.tobytes() for row in traits], measured
+
+    schema = "doc_id long, traits binary, measured array<float>"
+    described = map_slices(documents.select(*id_and_text()), describe, schema)
+    return described.where(F.element_at("measured", -1) > 0)
+
+
+def _unpacked(traits: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(traits.to_pylist()), np.float32).reshape(-1, _WIDTH)
+
 
-    return _descend(gradient, *unlabelled.shape)
+def _fit(
+    gradients: list[Callable[[Risk, np.ndarray], np.ndarray]],
+    unlabelled: Unlabelled,
+    rows: int,
+    width: int,
+) -> np.ndarray:
+    """Fit one model per gradient, each on its part of the unlabelled rows, by Newton's method.
+
+    A pass sums up the risk around the current weights, and the descent then needs only those sums.
+    Steps are halved whenever they turn back.
+    """
+    weights, last = np.zeros((2, len(gradients), width))
+    pace = np.ones((len(gradients), 1))
+    while True:
+        risks = unlabelled.risks(weights)
+        goals = [
+            _descend(partial(gradient, risk), rows, risk.weights)
+            for gradient, risk in zip(gradients, risks)
+        ]
+        steps = np.array(goals) - weights
+        bends = np.array([risk.curvature @ step for risk, step in zip(risks, steps)])
+        pace[(bends * last).sum(axis=1) < 0] /= 2
+        weights, last = weights + pace * steps, steps
+        if not (pace**2 * bends * steps).sum(axis=1).max() / 2 > _SETTLED:
+            return weights
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], rows: int, width: int) -> np.ndarray:
+def _descend(
+    gradient: Callable[[np.ndarray], np.ndarray], rows: int, start: np.ndarray
+) -> np.ndarray:
     """Minimize a mean loss over the features, with their shrinkage. No fault can be a merit."""
-    is_fault = np.arange(width) < 2 * len(TRAITS)
+    is_fault = np.arange(len(start)) < 2 * len(TRAITS)
     shrinkage = np.where(is_fault, _FAULT_SHRINKAGE, _OTHER_SHRINKAGE) / rows
     shrinkage[-1] = 0
     return minimize(
         lambda weights, _: gradient(weights) + shrinkage * weights,
-        np.zeros(width, np.float32),
+        start.astype(np.float32),
         _STEPS,
         _LEARNING_RATE,
         np.where(is_fault, 0, -np.inf),

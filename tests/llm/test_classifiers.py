@@ -9,7 +9,8 @@ import pytest
 from caretally.llm import toxicity
 from caretally.llm.language_id import design_codewords, identify_languages, train_language_model
 from caretally.llm.linear import SparseRows
-from caretally.llm.quality import score_quality, train_quality_model
+from caretally.llm.quality import TRAITS, score_quality, text_traits, train_quality_model
+from caretally.llm.sampling import sample_per_class
 from caretally.llm.toxicity import drop_toxic, score_toxicity, train_seeded_chain
 from tests.llm.support import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, prose, words
 from tests.support import assert_same_rows, by_key, frame, plan_of, rows_of
@@ -155,6 +156,22 @@ def test_junk_is_recognized_without_one_negative_label(spark, quality_model):
     assert np.mean([(score >= 0.3) == (n % 10 >= 3) for n, score in scored]) >= 0.98
 
 
+def test_junk_that_a_sample_would_miss_enters_the_fit(spark):
+    ids = frame(spark, "doc_id long, kind int", [(n, 0) for n in range(1000)])
+    drawn = rows_of(sample_per_class(ids, "kind", "doc_id", 200), "doc_id")
+    rows = dict(quality_rows(range(1000))) | {n: prose(n, 40 + n % 97) for (n,) in drawn}
+    good = {n for n in rows if n % 10 >= 3 or (n,) in drawn}
+    corpus = documents(spark, list(rows.items()))
+    model = train_quality_model(corpus, frame(spark, "doc_id long", drawn), max_rows=200)
+
+    measured = text_traits(list(rows.values()))[:, -len(TRAITS) :]
+    quartiles = np.quantile(measured, (0.25, 0.75), axis=0, method="inverted_cdf")
+    assert model.prior == pytest.approx(len(good) / len(rows), abs=0.05)
+    assert model.usual[1] == pytest.approx(quartiles)
+    scored = rows_of(score_quality(corpus, model))
+    assert np.mean([(score >= 0.3) == (n in good) for n, score in scored]) >= 0.98
+
+
 def test_the_trusted_texts_define_what_is_good_also_by_their_words(spark):
     def texts(ids):
         drawn = [random.Random(n).choices(words(n % 2, 40), k=60) for n in ids]
