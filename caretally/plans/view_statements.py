@@ -25,6 +25,8 @@ from caretally.sources.warehouse import Table, Warehouse
 
 # A view cannot look for hot provider names first, so it spreads every name over this many tasks.
 _SALTS = 32
+# Nor can it measure a column, so it counts amounts in bands that span this share of their size.
+_BAND_WIDTH = 0.001
 
 
 def staging_statement(warehouse: Warehouse, model: str) -> str:
@@ -67,18 +69,39 @@ def quoted(name: str) -> str:
 
 def _audited(section: Section, relation: str) -> str:
     if section.median_of:
-        # In whole cents, the middle between two values is exact even as a double.
-        cents = f"CAST({section.median_of} AS decimal(26,2)) * 100"
-        return f"""(
-            SELECT min(cents) / 100 AS lowest, max(cents) / 100 AS highest,
-                CAST(percentile(cents, 0.5, n) AS decimal(28,1)) / 100 AS median
-            FROM (SELECT {cents} AS cents, count(*) AS n FROM {relation} GROUP BY 1))"""
+        return _range_and_median(section.median_of, relation)
     if section.monthly_sum_of:
         total = f"sum(CAST({section.monthly_sum_of} AS decimal(26,2)))"
         return f"(SELECT {total} AS total FROM {relation} GROUP BY encounter_month)"
     return relation
 
 
+def _range_and_median(column: str, relation: str) -> str:
+    """Count the values of each band, and rank only those in the one or two bands at the middle."""
+    cents = f"CAST({column} AS decimal(26,2)) * 100"
+    return f"""(
+        WITH banded AS (
+            SELECT cents, floor(signum(cents) * log1p(abs(cents)) / {_BAND_WIDTH}) AS band
+            FROM (SELECT {cents} AS cents FROM {relation}) WHERE cents IS NOT NULL),
+        bands AS (
+            SELECT band, n, sum(n) OVER (ORDER BY band) - n AS earlier, sum(n) OVER () AS total,
+                min(low) OVER () AS low, max(high) OVER () AS high
+            FROM (
+                SELECT band, count(*) AS n, min(cents) AS low, max(cents) AS high
+                FROM banded GROUP BY band)),
+        middle AS (SELECT * FROM bands WHERE total BETWEEN 2 * earlier AND 2 * (earlier + n)),
+        ranked AS (
+            SELECT *, earlier + sum(n) OVER (PARTITION BY band ORDER BY cents) AS through
+            FROM (
+                SELECT /*+ BROADCAST(middle) */ band, cents, earlier, total, low, high, count(*) n
+                FROM banded JOIN middle USING (band) GROUP BY ALL))
+        SELECT min(low) / 100 AS lowest, max(high) / 100 AS highest,
+            CAST((min(cents) FILTER (WHERE 2 * through >= total)
+                + min(cents) FILTER (WHERE 2 * through > total)) / 2 AS decimal(28,1)
+            ) / 100 AS median
+        FROM ranked)"""
+
+
 def _newest_versions(warehouse: Warehouse, recipe: staging.Recipe) -> str:
     example = empty_frame(warehouse.spark, RAW_EMPLOYEES)
     values = {name: F.col(name) for name in EMPLOYEE_COLUMNS} | cleaned_employee_values()

@@ -1,6 +1,8 @@
 """What readers outside the job get: catalog names, ordered report files and the check history."""
 
+import statistics
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +13,9 @@ from caretally.models.layers import Layers
 from caretally.models.queries import provider_dimension
 from caretally.plans import queries as jobs
 from caretally.plans.publishing import RELATIONS
+from caretally.plans.view_statements import _audited
 from caretally.quality.queries import quality_check_history, record_quality_checks
-from caretally.quality.suites import SUITE_NAMES
+from caretally.quality.suites import SUITE_NAMES, Section
 from caretally.reports.ordering import ORDERS
 from caretally.reports.queries import export_ordered_reports
 from caretally.sources.warehouse import Warehouse
@@ -23,8 +26,10 @@ from tests.support import (
     by_key,
     employee,
     encounter,
+    frame,
     land,
     loaded,
+    plan_of,
     rows_of,
     settings,
     write_sources,
@@ -61,6 +66,19 @@ def test_a_new_session_reads_every_relation_by_name(spark, request, tables):
     assert_same_rows(described, expected)
 
 
+@pytest.mark.parametrize(
+    "cents",
+    [[7], [1, 2], [-500, 10**15], [-3, -3, 0, 0, 0, 9], [*range(10**7, 10**7 + 50_000, 97), -1]],
+)
+def test_a_view_finds_the_exact_median_without_gathering_all_values(spark, cents):
+    amounts = [Decimal(value) / 100 for value in cents]
+    rows = frame(spark, "amount decimal(20,2)", [(amount,) for amount in [*amounts, None]])
+    statement = _audited(Section("amounts", [], median_of="amount"), "{rows}")
+    found = spark.sql(f"SELECT * FROM {statement}", rows=rows)
+    assert rows_of(found) == [(min(amounts), max(amounts), statistics.median(amounts))]
+    assert "percentile" not in plan_of(found)
+
+
 def test_published_names_follow_merges_and_rebuilds(spark, source, tmp_path):
     place = spark, source, str(tmp_path / "a warehouse")
 
