@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import spread
+from caretally.cluster import checkpoint, reads_little, spread
 from caretally.domain import COMPLETED
 from caretally.functions import present
 from caretally.functions.npi import normalize_npi
@@ -14,6 +14,7 @@ from caretally.functions.text import standardize_text
 from caretally.operators.dedup import keep_first, most_frequent
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup
+from caretally.operators.key_filter import KeyFilter, key_digest
 
 # Encounter ids are reused, so it takes the patient and the date as well to identify a visit.
 VISIT_KEY = ["encounter_id", "patient_id", "encounter_date"]
@@ -76,10 +77,20 @@ def needed_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
 
     Names that nothing can fill, null among them, are listed too: they can be hot keys all the same.
     """
-    tallies = raw.groupBy(
-        standardize_text("provider_name").alias("provider_name"),
-        normalize_npi("provider_npi", strip_float_suffix).alias("npi"),
-    ).agg(F.count("provider_npi").alias("votes"), F.count("*").alias("rows"))
+    ballots = _ballots(raw, strip_float_suffix)
+    return _names_to_fill(ballots.groupBy("provider_name", "npi").agg(*_tally()))
+
+
+def _ballots(raw: DataFrame, strip_float_suffix: bool) -> DataFrame:
+    npi = normalize_npi("provider_npi", strip_float_suffix)
+    return raw.withColumns({"provider_name": standardize_text("provider_name"), "npi": npi})
+
+
+def _tally() -> list[Column]:
+    return [F.count("provider_npi").alias("votes"), F.count("*").alias("rows")]
+
+
+def _names_to_fill(tallies: DataFrame) -> DataFrame:
     standing = F.struct(-F.col("votes"), F.isnull("npi"), "npi")
     names = tallies.groupBy("provider_name").agg(
         F.min(standing)["npi"].alias("known_npi"),
@@ -134,16 +145,48 @@ class EncounterCleaner:
         return self._known.fill(cleaned, "provider_npi", "known_npi")
 
     def visits(self, raw: DataFrame) -> DataFrame:
-        """Clean ``raw`` and keep one row per visit."""
-        cleaned = self.clean(spread(raw, *RAW_VISIT_KEY))
-        return keep_first(cleaned, VISIT_KEY, copy_order()).select(*VISIT_COLUMNS)
+        """Clean ``raw`` and keep one row per visit. Each row is read once, and shuffled."""
+        cleaned = clean_encounters(spread(raw, *RAW_VISIT_KEY), self._strip_float_suffix)
+        return keep_first(self._filled(cleaned), VISIT_KEY, copy_order()).select(*VISIT_COLUMNS)
+
+    def _filled(self, cleaned: DataFrame) -> DataFrame:
+        name = sought = F.col("provider_name")
+        if not self._known.is_small:
+            # A row that has its NPI ignores whatever it is joined to. A stand-in for its name
+            # keeps a busy provider's rows, and exact copies, from gathering in one task.
+            stand_in = F.xxhash64(*VISIT_KEY, F.spark_partition_id()).cast("string")
+            sought = F.when(F.isnull("provider_npi"), name).otherwise(stand_in)
+        joined = self._known.join(cleaned.withColumns({"_name": name, "provider_name": sought}))
+        npi = F.coalesce("provider_npi", "known_npi")
+        return joined.withColumns({"provider_name": F.col("_name"), "provider_npi": npi})
+
+
+def distinct_visits(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+    """Clean an extract, fill in the NPIs that its rows vote for, and keep one row per visit.
+
+    Most rows have an NPI and are their visit's only one, so they are cleaned where they lie. The
+    scan that tallies the votes also counts digests of the keys, to tell which rows those are.
+    """
+    if reads_little(raw):
+        return EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
+    ballots = _ballots(raw, strip_float_suffix).withColumn("digest", key_digest(*RAW_VISIT_KEY))
+    choice, is_tally = ["provider_name", "npi"], F.isnull("digest")
+    counts = ballots.groupingSets([choice, ["digest"]], *choice, "digest").agg(*_tally())
+    counts = checkpoint(counts.where(is_tally | (F.col("rows") > 1)))
+
+    repeated = KeyFilter(counts.where(~is_tally), F.col("digest"))
+    lacks_npi = F.isnull(normalize_npi("provider_npi", strip_float_suffix))
+    unsettled, settled = repeated.split(raw, RAW_VISIT_KEY, also=lacks_npi)
+    names = _names_to_fill(counts.where(is_tally))
+    chosen = EncounterCleaner(names, strip_float_suffix, "rows_to_fill").visits(unsettled)
+    return clean_encounters(settled, strip_float_suffix).select(*VISIT_COLUMNS).unionByName(chosen)
 
 
 def stage_encounters(
     raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False
 ) -> DataFrame:
     """Return one cleaned row per visit, with missing NPIs filled from the provider's name."""
-    visits = EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
+    visits = distinct_visits(raw, strip_float_suffix)
     return as_staged_encounters(visits.withColumn("loaded_at", F.lit(loaded_at)))
 
 

@@ -16,8 +16,8 @@ from caretally.models.employees import as_staged_employees, newest_versions
 from caretally.models.encounters import (
     VISIT_COLUMNS,
     VISIT_KEY,
-    EncounterCleaner,
     as_staged_encounters,
+    distinct_visits,
     known_npis,
 )
 from caretally.operators.frames import union_all
@@ -116,7 +116,7 @@ def store(
     raw = recipe.raw_rows(warehouse.spark, "raw_encounters", warehouse)
     npis = warehouse.table("provider_npis")
     npis.replace(known_npis(raw, recipe.repair_npis))
-    visits = EncounterCleaner(npis.read(), recipe.repair_npis).visits(raw).select(*visit_columns)
+    visits = distinct_visits(raw, recipe.repair_npis).select(*visit_columns)
     added |= {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
     visit_table(warehouse).replace(visits.withColumns(added), **notes, npis_version=npis.version())
 

@@ -181,7 +181,10 @@ def stop_before_commit(table_name):
 
 @contextmanager
 def rows_moved(spark):
-    """Count the rows that the block's tasks read from files and write to them."""
+    """Count the rows that the block's tasks read from files and write to them.
+
+    The counter also holds the bytes shuffled and written, and the rows of the largest shuffle.
+    """
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -195,6 +198,8 @@ def rows_moved(spark):
     newest_first = stages()
     while (stage := newest_first.next()).stageId() > last_before:
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(bytes_shuffled=stage.shuffleWriteBytes(), bytes_written=stage.outputBytes())
+        moved["largest_shuffle"] = max(moved["largest_shuffle"], stage.shuffleWriteRecords())
 
 
 def files_in(folder):
