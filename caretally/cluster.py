@@ -49,11 +49,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide rows whose readers need few columns."""
     path = scratch_dir(rows.sparkSession)
     _scratch_tables.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from caretally.domain import LOADED_AT
 from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
-from caretally.models.encounters import stage_encounters
+from caretally.models.encounters import as_staged_encounters, stage_encounters
 from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
 from caretally.sources.exports import load_lines
@@ -196,7 +196,7 @@ class Build:
             staging.store(self.warehouse, name, self.recipe)
             rows = staging.read(self.warehouse, name)
         else:
-            rows = scratch_table(self.layers.compute(name))
+            rows = _set_aside(name, self.layers.compute(name))
             staging.define_view(self.warehouse, name, self.recipe, rows.schema)
         self.layers[name] = publish_view(name, rows)
         return rows
@@ -212,6 +212,13 @@ class Build:
         return self.layers
 
 
+def _set_aside(model: str, rows: DataFrame) -> DataFrame:
+    """Compute a staging model once. The visits' key copies their id, so it is not written."""
+    if model == staging.ENCOUNTERS:
+        return as_staged_encounters(scratch_table(rows.drop("encounter_key"), compression="zstd"))
+    return scratch_table(rows)
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` available to SQL in this session under ``name``, and return them."""
     rows.createOrReplaceTempView(name)

@@ -25,6 +25,7 @@ VISITS, DEPARTMENT_BYTES = 1500, 2000
 # How often each job has to shuffle the visits with all their columns, to store them by month.
 FULL_SHUFFLES = {
     "quality_check_history": 0,
+    "daily_full_refresh": 0,
 }
 
 

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from caretally.models.layers import MODELS, Layers
+from caretally.models.layers import MODELS, Build, Layers
 from caretally.plans import queries as jobs
 from caretally.sources.landing import SourceSchemaError
 from caretally.sources.merging import KeyedTable
@@ -242,3 +242,10 @@ def test_loading_exports_again_adds_no_rows(spark, source, warehouse):
     assert by_key(result, "line_id", "provider_name") == {2: "DOE, JO", 3: None, 4: "DOE, JO"}
     quarantine = warehouse.table("quarantine_encounter_exports").read()
     assert rows_of(quarantine) == [(3, "a.csv", 3, "cut,off", "bad_layout")]
+
+
+def test_a_build_does_not_write_the_visit_id_twice(spark, awkward_dir):
+    visits = Build(spark, awkward_dir).publish("stg_encounters")
+    assert "encounter_key" not in spark.read.parquet(*visits.inputFiles()).columns
+    keys, ids = zip(*rows_of(visits, "encounter_key", "encounter_id"))
+    assert keys == ids
