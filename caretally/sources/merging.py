@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from caretally.cluster import checkpoint, fits_broadcast, reads_little
 from caretally.operators.dedup import keep_first
+from caretally.operators.key_filter import split_by_partner
 from caretally.sources.folders import Folder
 from caretally.sources.warehouse import Table, Warehouse, without_bookkeeping
 
@@ -70,7 +71,8 @@ class KeyedTable(Table):
     def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """Return the rows with the keys of ``wanted``, which is read several times.
 
-        Only their partitions are opened, and of those only the stretches around the keys.
+        Only their partitions are opened, and of those only the stretches around the keys. If the
+        keys are too many to broadcast, only the rows that may have one of them are shuffled.
         """
         wanted, stored = wanted.select(*self.keys), self.read_stored([], version)
         if self.partitions(version):
@@ -79,7 +81,10 @@ class KeyedTable(Table):
             stored = self.read_stored(settled + corrections, version)
         if not reads_little(stored):
             stored = near_keys(stored, wanted, self.keys[0])
-            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+            if fits_broadcast(wanted):
+                wanted = F.broadcast(wanted)
+            else:
+                stored, _ = split_by_partner(stored, wanted, self.keys)
         return without_bookkeeping(self._newest(stored.join(wanted, self.keys, "left_semi")))
 
     def written_between(self, start: int, end: int | None = None) -> DataFrame:
@@ -139,6 +144,9 @@ class KeyedTable(Table):
             return rows
         newer = self.read_stored(corrections, version)
         older = self.read_stored(corrected, version)
+        if not reads_little(newer):
+            older, untouched = split_by_partner(older, newer, self.keys)
+            rows = rows.unionByName(untouched)
         standing = older.join(newer.select(*self.keys), self.keys, "left_anti")
         return rows.unionByName(standing).unionByName(self._newest(newer))
 

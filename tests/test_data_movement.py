@@ -26,6 +26,7 @@ VISITS, DEPARTMENT_BYTES = 1500, 2000
 FULL_SHUFFLES = {
     "quality_check_history": 0,
     "daily_full_refresh": 0,
+    "merge_encounter_loads": 1,
 }
 
 

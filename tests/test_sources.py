@@ -8,7 +8,7 @@ from caretally.sources.landing import SourceSchemaError, Sources
 from caretally.sources.merging import KeyedTable, append_new, near_keys, refresh_summary
 from caretally.sources.schemas import SCHEMAS
 from caretally.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, files_in, frame, rows_of, stop_before_commit
+from tests.support import assert_same_rows, files_in, frame, rows_moved, rows_of, stop_before_commit
 
 
 @pytest.fixture
@@ -159,3 +159,16 @@ def test_a_summary_catches_up_on_all_writes_that_it_missed(spark, tmp_path, tabl
     table.replace_partitions(rows(), emptied=["1"])
     assert refresh() == refresh() == {0: 2, 2: 1}
     assert summary.version() == 2
+
+
+def test_corrections_too_many_to_broadcast_leave_the_other_rows_in_place(spark, keyed, as_if_large):
+    def revised(step, revision):
+        keys = spark.range(0, 30, step)
+        return keys.select(F.col("id").cast("int").alias("key"), F.lit(revision).alias("revision"))
+
+    keyed.replace(revised(1, 5))
+    with rows_moved(spark) as moved:
+        keyed.upsert(revised(10, 6), [F.desc("revision")])
+        current = rows_of(keyed.read())
+    assert_same_rows(current, [(key, 5 if key % 10 else 6) for key in range(30)])
+    assert moved["largest_shuffle"] < 15
