@@ -14,6 +14,7 @@ from caretally.models.encounters import (
     VISIT_KEY,
     VISIT_VALUES,
     EncounterCleaner,
+    distinct_visits,
     known_npis,
 )
 from caretally.operators.dedup import repeated_rows
@@ -45,7 +46,7 @@ def suffix_repair_impact(raw: DataFrame, employees: DataFrame) -> DataFrame:
     """
 
     def costs(prefix: str, strip_float_suffix: bool) -> DataFrame:
-        visits = EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
+        visits = distinct_visits(raw, strip_float_suffix)
         figures = [F.col(name).alias(prefix + name) for name in ("total_wrvu", "cost_per_wrvu")]
         return clinician_costs(employees, provider_output(visits)).select("employee_key", *figures)
 

@@ -27,6 +27,7 @@ FULL_SHUFFLES = {
     "quality_check_history": 0,
     "daily_full_refresh": 0,
     "merge_encounter_loads": 1,
+    "npi_repair_impact": 0,
 }
 
 
