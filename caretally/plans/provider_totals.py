@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, scratch_table
+from caretally.cluster import checkpoint, fits_one_task, shuffle_partitions
 from caretally.functions import present
 from caretally.models.encounters import is_completed
 from caretally.sources.merging import KeyedTable
@@ -38,10 +38,21 @@ class ProviderTotals:
         return self._totals.read()
 
     def _count_all(self, version: int) -> None:
-        counts = scratch_table(_per_id(self._visits.read().withColumn("sign", F.lit(1))))
-        totals = counts.select("npi", F.lit(1).alias("completed_encounters"), "total_wrvu")
+        """Store the counts as they are made, with their ``_work``, and sum the totals from there.
+
+        The ids note the version last, so a stop before that leads to another count.
+        """
+        stored = self._visits.read_stored()
+        tasks = 1 if fits_one_task(stored) else shuffle_partitions(stored.sparkSession)
+        # Ids seldom repeat, so summing before the shuffle would only fill memory and spill.
+        dealt = self._visits.read().repartition(tasks, "encounter_id", "provider_npi")
+        counts = _per_id(dealt.withColumn("sign", F.lit(1)))
+        self._ids.replace(counts.withColumnRenamed("total_wrvu", "_work"), rebalance=False)
+        totals = self._ids.read_stored().select(
+            "npi", F.lit(1).alias("completed_encounters"), F.col("_work").alias("total_wrvu")
+        )
         self._totals.replace(_summed(totals), visits_version=version)
-        self._ids.replace(counts.select(*_ID_AND_NPI, "visits"), visits_version=version)
+        self._ids.annotate(visits_version=version)
 
     def _advance(self, start: int, end: int) -> None:
         changes = _per_id(self._visits.changes(start, end))
@@ -63,7 +74,8 @@ class ProviderTotals:
             totals = totals.union(counts.select("npi", "ids", F.lit(0)))
             totals = totals.union(changes.select("npi", F.lit(0), "total_wrvu"))
             self._totals.replace(_summed(totals), visits_version=end)
-        self._ids.put(counts.drop("ids"), visits_version=end)
+        counts = counts.drop("ids").withColumn("_work", F.lit(None).cast(_WORK))
+        self._ids.put(counts, visits_version=end)
 
 
 def _reflected(table: Table) -> int:

@@ -130,9 +130,12 @@ class Table:
         if self.notes() | notes != self.notes():
             self._extend(StructType.fromJson(self._load().schema), {}, (), notes)
 
-    def replace(self, rows: DataFrame, **notes: object) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows.schema, self._write(rows), notes)
+    def replace(self, rows: DataFrame, *, rebalance: bool = True, **notes: object) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        Without ``rebalance`` they are not shuffled, and each task writes a file per partition.
+        """
+        self._commit(rows.schema, self._write(rows, rebalance), notes)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and ``emptied`` even if none does."""
@@ -181,11 +184,12 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> _Folders:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> _Folders:
         write_id, split_by = uuid.uuid4().hex, [] if self._partition is None else [_PART]
         if split_by:
+            rows = rows.select("*", self._partition)
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.select("*", self._partition).hint("rebalance", _PART)
+            rows = rows.hint("rebalance", _PART) if rebalance else rows
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*split_by, *self._sorted_by)
         rows.write.parquet(self._path(write_id), partitionBy=split_by or None)

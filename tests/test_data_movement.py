@@ -28,6 +28,7 @@ FULL_SHUFFLES = {
     "daily_full_refresh": 0,
     "merge_encounter_loads": 1,
     "npi_repair_impact": 0,
+    "stream_cost_per_wrvu": 0,
 }
 
 

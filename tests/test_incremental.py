@@ -166,3 +166,23 @@ def test_a_correction_does_not_recount_its_large_month(spark, tmp_path, as_if_la
     assert moved["written"] == 3 and moved["read"] < 41_000
     counts = by_key(volume, "encounter_status", "encounter_count")
     assert counts == {"COMPLETED": STORED_ROWS - 1, "CANCELLED": 1}
+
+
+def test_the_first_count_writes_each_encounter_id_once(spark, tmp_path):
+    visits = [encounter(f"X{n}") for n in range(100)]
+    staff = [employee("E1", npi="1000000001")]
+    source = write_sources(tmp_path, raw_employees=staff, raw_encounters=visits)
+    with rows_moved(spark) as moved:
+        costs = CostPerWrvu(spark, source)
+    # Besides the visits and their ids, there is a row each for the lookup, the totals and the cost.
+    assert moved["written"] == 2 * len(visits) + 3
+    assert rows_of(costs.result(), "completed_encounters", "total_wrvu") == [(100, 100)]
+
+
+def test_a_first_count_that_stopped_before_the_totals_is_made_again(spark, tmp_path):
+    staff, visits = [employee("E1", npi="1000000001")], [encounter("X1"), encounter("X2")]
+    source = write_sources(tmp_path / "source", raw_employees=staff, raw_encounters=visits)
+    with stop_before_commit("provider_output"):
+        CostPerWrvu(spark, source, str(tmp_path / "warehouse"))
+    costs = CostPerWrvu(spark, source, str(tmp_path / "warehouse"))
+    assert rows_of(costs.result(), "completed_encounters", "total_wrvu") == [(2, 2)]
