@@ -192,7 +192,7 @@ class Table:
             rows = rows.hint("rebalance", _PART) if rebalance else rows
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*split_by, *self._sorted_by)
-        rows.write.parquet(self._path(write_id), partitionBy=split_by or None)
+        rows.write.parquet(self._path(write_id), partitionBy=split_by or None, compression="zstd")
         if not split_by:
             return {_ONLY_PARTITION: [write_id]}
         return {part: [folder] for part, folder in self._partition_folders(write_id).items()}

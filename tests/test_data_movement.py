@@ -29,6 +29,7 @@ FULL_SHUFFLES = {
     "merge_encounter_loads": 1,
     "npi_repair_impact": 0,
     "stream_cost_per_wrvu": 0,
+    "incremental_marts_refresh": 1,
 }
 
 

@@ -190,3 +190,9 @@ def test_every_visit_has_exactly_one_provider(spark, tmp_path):
 
 def test_orders_are_given_only_for_queries_that_exist():
     assert ORDERS.keys() <= queries().keys()
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    Warehouse(spark, tmp_path).table("numbers").replace(spark.range(3, numPartitions=1))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
