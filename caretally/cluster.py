@@ -1,5 +1,6 @@
 """What the jobs ask of the cluster: shared scratch space and the size limits that pick a plan."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -84,6 +85,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows`` and return a number of partitions that keeps within :func:`rows_per_task`."""
+    spark = rows.sparkSession
+    return max(shuffle_partitions(spark), math.ceil(rows.count() / rows_per_task(spark)))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Tell, without running a job, whether all inputs of ``rows`` are a few megabytes at most.
 

@@ -1,9 +1,9 @@
 """Completed work cut in ways that the marts do not keep: by place, by history and by patient."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint
+from caretally.cluster import checkpoint, reads_little, scratch_table, shuffle_partitions, tasks_for
 from caretally.functions import present
 from caretally.functions.dates import days_between, month_of
 from caretally.functions.numbers import sum_if
@@ -25,27 +25,49 @@ def drilldown(employees: DataFrame, encounters: DataFrame) -> DataFrame:
     lines = holders.select(
         F.col("npi").alias("provider_npi"), F.col("department").alias("service_line")
     )
-    # Patients mostly return to the same provider, so this shrinks what the rollup has to copy.
-    visits = (
-        encounters.where(is_completed())
-        .groupBy("department", "provider_npi", "patient_id")
-        .agg(F.count("*").alias("visits"), *[F.sum(c).alias(c) for c in ("wrvu", "charge_amount")])
-    )
+    visits = _visits_per_patient(encounters.where(is_completed()))
     placed = Lookup(lines, ["provider_npi"]).join(visits)
+    if not reads_little(visits):
+        placed = placed.repartition(tasks_for(visits), "patient_id")
+    firsts = {f"first_{depth}": _opens_group(depth) for depth in range(len(DRILL_PATH) + 1)}
+    level = len(DRILL_PATH) - F.bit_count(F.grouping_id())
     figures = {
+        "drill_level": level.cast("long"),
         "completed_visits": F.sum("visits"),
-        "distinct_patients": F.count_distinct("patient_id"),
+        "distinct_patients": F.array(*map(F.count_if, firsts))[level],
         "total_wrvu": F.sum("wrvu").cast("double"),
         "total_charges": F.sum("charge_amount").cast("double"),
     }
-    level = (len(DRILL_PATH) - F.bit_count(F.grouping_id())).cast("long")
     return (
-        placed.rollup(*DRILL_PATH)
-        .agg(level.alias("drill_level"), *[value.alias(name) for name, value in figures.items()])
-        .select("drill_level", *DRILL_PATH, *figures)
+        placed.withColumns(firsts)
+        .rollup(*DRILL_PATH)
+        .agg(*[value.alias(name) for name, value in figures.items()])
+        .select("drill_level", *DRILL_PATH, *list(figures)[1:])
     )
 
 
+def _visits_per_patient(visits: DataFrame) -> DataFrame:
+    """Total each patient's visits per department and provider, so that no patient has many rows."""
+    grain = ["department", "provider_npi", "patient_id"]
+    totals = F.count("*").alias("visits"), *[F.sum(c).alias(c) for c in ("wrvu", "charge_amount")]
+    if reads_little(visits):
+        return visits.groupBy(*grain).agg(*totals)
+    # Few visits of one input split share a group, so summing before the shuffle would hold nearly
+    # the whole split in memory.
+    dealt = visits.repartition(shuffle_partitions(visits.sparkSession), *grain)
+    return scratch_table(dealt.groupBy(*grain).agg(*totals))
+
+
+def _opens_group(depth: int) -> Column:
+    """Tell whether a row is its patient's first in its group at that level.
+
+    Counting such rows counts distinct patients, without a set of them per group and level.
+    """
+    group = F.struct("patient_id", *DRILL_PATH[:depth])
+    in_order = Window.partitionBy("patient_id").orderBy(*DRILL_PATH)
+    return ~F.lag(group).over(in_order).eqNullSafe(group)
+
+
 def output_by_line_at_the_time(
     employees: DataFrame, periods: DataFrame, encounters: DataFrame
 ) -> DataFrame:

@@ -18,8 +18,9 @@ from caretally.operators.ranking import ranked
 from caretally.plans import archive
 from caretally.plans.queries import annual_cost_snapshots
 from caretally.quality.suites import audit_encounters
+from caretally.reports.completed_work import drilldown
 from caretally.reports.queries import volume_since
-from tests.support import plan_of, rows_moved, rows_of, settings
+from tests.support import frame, plan_of, rows_moved, rows_of, settings
 
 ROWS = 60_000
 
@@ -135,3 +136,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         cluster.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_drilldown_does_not_copy_its_patients_for_every_level(spark):
+    staff = frame(spark, "employee_key string, npi string, department string", [("E1", "1", "A")])
+    visits = spark.range(1000, numPartitions=2).selectExpr(
+        "'Clinic' AS department",
+        "CAST(id % 2 AS string) AS provider_npi",
+        "CAST(id DIV 2 AS string) AS patient_id",
+        "'COMPLETED' AS encounter_status",
+        "1 AS wrvu",
+        "2 AS charge_amount",
+    )
+    with rows_moved(spark) as moved:
+        levels = rows_of(drilldown(staff, visits), "drill_level", "distinct_patients")
+    assert sorted(levels) == [(level, 500) for level in (0, 1, 2, 2, 3, 3)]
+    assert moved["largest_shuffle"] <= 1000
