@@ -13,8 +13,15 @@ from pyspark.sql.types import StructType
 
 from caretally.models import staging
 from caretally.models.employees import EMPLOYEE_COLUMNS, cleaned_employee_values, version_order
-from caretally.models.encounters import VISIT_COLUMNS, VISIT_KEY, cleaned_values, copy_order
+from caretally.models.encounters import (
+    RAW_VISIT_KEY,
+    VISIT_COLUMNS,
+    VISIT_KEY,
+    cleaned_values,
+    copy_order,
+)
 from caretally.operators.frames import empty_frame
+from caretally.operators.key_filter import filter_mask, filter_word, key_digest
 from caretally.quality.checks import passes, result_columns
 from caretally.quality.suites import Section
 from caretally.sources.exports import accepted_table
@@ -111,27 +118,53 @@ def _newest_versions(warehouse: Warehouse, recipe: staging.Recipe) -> str:
 
 
 def _visits(warehouse: Warehouse, recipe: staging.Recipe) -> str:
-    example = empty_frame(warehouse.spark, RAW_ENCOUNTERS)
-    cleaned = f"""(
-        SELECT encounter_id, patient_mrn AS patient_id, encounter_date,
-            provider_npi IS NOT NULL AS votes,
-            {_printed(example, cleaned_values(recipe.repair_npis))}
-        FROM ({_raw_rows(warehouse, recipe, "raw_encounters")}))"""
-    tallies = f"""
-        SELECT provider_name, provider_npi AS known_npi, count(*) AS frequency
-        FROM {cleaned} WHERE votes GROUP BY provider_name, provider_npi"""
-    known = _first_per_key(tallies, ["provider_name"], "frequency DESC, known_npi NULLS LAST")
+    """Shuffle only the rows that lack an NPI or may repeat a visit, as the jobs do.
+
+    A name's NPI is copied for just those salts under which it has rows to fill.
+    """
+    example, digest = empty_frame(warehouse.spark, RAW_ENCOUNTERS), F.col("digest")
+    values = cleaned_values(recipe.repair_npis) | {"digest": key_digest(*RAW_VISIT_KEY)}
+    placed = _printed(
+        example.withColumns(values), {"word": filter_word(digest), "mask": filter_mask(digest)}
+    )
     identified = " AND ".join(f"{key} IS NOT NULL" for key in VISIT_KEY)
     columns = ", ".join(VISIT_COLUMNS)
-    filled = f"""
-        SELECT {columns} FROM {cleaned} WHERE {identified} AND provider_npi IS NOT NULL
+    unsettled = f"""
+        SELECT {columns} FROM marked WHERE may_repeat
         UNION ALL
         SELECT {columns.replace("provider_npi", "known_npi")}
-        FROM (SELECT *, pmod(hash({", ".join(VISIT_KEY)}), {_SALTS}) AS salt FROM {cleaned})
-        LEFT JOIN (SELECT *, explode(sequence(0, {_SALTS - 1})) AS salt FROM ({known}))
-        USING (provider_name, salt)
-        WHERE {identified} AND provider_npi IS NULL"""
-    return _first_per_key(filled, VISIT_KEY, _printed_order(example, copy_order()))
+        FROM identified LEFT JOIN known USING (provider_name, salt)
+        WHERE provider_npi IS NULL"""
+    return f"""
+        WITH cleaned AS (
+            SELECT encounter_id, patient_mrn AS patient_id, encounter_date,
+                provider_npi IS NOT NULL AS votes,
+                pmod(hash({", ".join(RAW_VISIT_KEY)}), {_SALTS}) AS salt,
+                {_printed(example, values)}
+            FROM ({_raw_rows(warehouse, recipe, "raw_encounters")})),
+        tallies AS (
+            SELECT provider_name, provider_npi AS npi, count_if(votes) AS votes,
+                bit_or(shiftleft(1L, salt)) FILTER (WHERE provider_npi IS NULL) AS salts
+            FROM cleaned GROUP BY provider_name, provider_npi),
+        known AS (
+            SELECT provider_name, known_npi,
+                explode(filter(sequence(0, {_SALTS - 1}), n -> getbit(salts, n) = 1)) AS salt
+            FROM (
+                SELECT provider_name, min(struct(-votes, npi IS NULL, npi)).npi AS known_npi,
+                    bit_or(salts) AS salts
+                FROM tallies GROUP BY provider_name)),
+        identified AS (SELECT * FROM cleaned WHERE {identified}),
+        repeated AS (
+            SELECT word, bit_or(mask) AS bits
+            FROM (SELECT {placed} FROM identified GROUP BY digest HAVING count(*) > 1)
+            GROUP BY word),
+        marked AS (
+            SELECT /*+ BROADCAST(repeated) */ *, (coalesce(bits, 0) & mask) = mask AS may_repeat
+            FROM (SELECT *, {placed} FROM identified WHERE provider_npi IS NOT NULL)
+            LEFT JOIN repeated USING (word))
+        SELECT {columns} FROM marked WHERE NOT may_repeat
+        UNION ALL
+        {_first_per_key(unsettled, VISIT_KEY, _printed_order(example, copy_order()))}"""
 
 
 def _current_rows(table: KeyedTable) -> str:

@@ -30,6 +30,7 @@ FULL_SHUFFLES = {
     "npi_repair_impact": 0,
     "stream_cost_per_wrvu": 0,
     "incremental_marts_refresh": 1,
+    "publish_catalog": 0,
 }
 
 
