@@ -16,6 +16,7 @@ from caretally.cluster import scratch_table, shuffle_partitions
 from caretally.operators.dedup import keep_first
 from caretally.operators.frames import ascending
 from caretally.operators.joins import salted_join
+from caretally.operators.key_filter import split_by_partner
 from caretally.operators.ranking import ranked
 
 # Each kind of pattern: its number of gaps, and how many characters the first and second one hide.
@@ -46,9 +47,12 @@ def nearest_texts(
     )
     patterns = _patterns(texts.join(scratch_table(_forks(texts)), "id", "left"), max_distance)
 
-    preferred = patterns.where(_is_candidate()).groupBy(*_PATTERN).agg(F.min("id").alias("match"))
+    # Few of the candidates' patterns are any probe's, and the others need not be shuffled.
+    sought = patterns.where(~_is_candidate())
+    offered, _ = split_by_partner(patterns.where(_is_candidate()), sought, _PATTERN)
+    preferred = offered.groupBy(*_PATTERN).agg(F.min("id").alias("match"))
     # Spark sizes both sides by their texts, not by their many patterns, and would broadcast one.
-    offers = patterns.where(~_is_candidate()).join(preferred.hint("merge"), _PATTERN)
+    offers = sought.join(preferred.hint("merge"), _PATTERN)
     nearest = keep_first(offers, ["id"], ascending("distance", "match")).join(probes, "id")
     matches = scratch_table(nearest.select("probe", "distance", F.col("match").alias("id")))
     return salted_join(matches, candidates, ["id"], "inner").drop("id")

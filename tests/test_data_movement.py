@@ -31,6 +31,7 @@ FULL_SHUFFLES = {
     "stream_cost_per_wrvu": 0,
     "incremental_marts_refresh": 1,
     "publish_catalog": 0,
+    "provider_name_matches": 0,
 }
 
 

@@ -15,7 +15,7 @@ from caretally.operators.joins import Lookup, join_groups, salted_join
 from caretally.operators.quantiles import quantiles
 from caretally.operators.ranking import ranked, running_total, tile
 from caretally.operators.similarity import nearest_texts
-from tests.support import assert_same_rows, by_key, edit_distance, frame, rows_of
+from tests.support import assert_same_rows, by_key, edit_distance, frame, rows_moved, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +158,20 @@ def test_a_lone_pair_is_found_from_its_own_forks(spark, probe, candidate):
     pair = frame(spark, "probe string, candidate string", [(probe, candidate)])
     found = nearest_texts(pair.select("probe"), pair.select("candidate"), 2, ascending("candidate"))
     assert rows_of(found) == [(probe, edit_distance(probe, candidate), candidate)]
+
+
+def test_patterns_that_no_probe_has_are_not_shuffled(spark):
+    rng = random.Random(5)
+    texts = sorted({"".join(rng.choices("abcd", k=12)) for _ in range(600)})
+    probes = [text + "x" for text in texts[::20]]
+    with rows_moved(spark) as moved:
+        found = nearest_texts(
+            frame(spark, "probe string", zip([*probes, *texts[1::20]])),
+            frame(spark, "candidate string", zip(texts)),
+            2,
+            ascending("candidate"),
+        )
+        distances = by_key(found, "probe", "distance")
+    assert distances == dict.fromkeys(probes, 1) | dict.fromkeys(texts[1::20], 0)
+    # Finding the forks takes a row per letter and direction; a text has far more patterns.
+    assert moved["largest_shuffle"] < 30 * len(texts)
