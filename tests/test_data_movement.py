@@ -32,6 +32,7 @@ FULL_SHUFFLES = {
     "incremental_marts_refresh": 1,
     "publish_catalog": 0,
     "provider_name_matches": 0,
+    "no_show_risk": 0,
 }
 
 
