@@ -33,6 +33,7 @@ FULL_SHUFFLES = {
     "publish_catalog": 0,
     "provider_name_matches": 0,
     "no_show_risk": 0,
+    "build_with_test_gates": 2,
 }
 
 
