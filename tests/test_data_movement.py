@@ -34,6 +34,7 @@ FULL_SHUFFLES = {
     "provider_name_matches": 0,
     "no_show_risk": 0,
     "build_with_test_gates": 2,
+    "incremental_volume_refresh": 1,
 }
 
 
