@@ -35,6 +35,7 @@ FULL_SHUFFLES = {
     "no_show_risk": 0,
     "build_with_test_gates": 2,
     "incremental_volume_refresh": 1,
+    "run_all_models": 0,
 }
 
 
