@@ -36,6 +36,7 @@ FULL_SHUFFLES = {
     "build_with_test_gates": 2,
     "incremental_volume_refresh": 1,
     "run_all_models": 0,
+    "provider_dimension": 0,
 }
 
 
