@@ -37,6 +37,7 @@ FULL_SHUFFLES = {
     "incremental_volume_refresh": 1,
     "run_all_models": 0,
     "provider_dimension": 0,
+    "failing_checks": 0,
 }
 
 
