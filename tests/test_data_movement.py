@@ -38,6 +38,7 @@ FULL_SHUFFLES = {
     "run_all_models": 0,
     "provider_dimension": 0,
     "failing_checks": 0,
+    "record_quality_checks": 0,
 }
 
 
