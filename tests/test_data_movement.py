@@ -39,6 +39,7 @@ FULL_SHUFFLES = {
     "provider_dimension": 0,
     "failing_checks": 0,
     "record_quality_checks": 0,
+    "backfill_and_repair_build": 0,
 }
 
 
