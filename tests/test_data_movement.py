@@ -40,6 +40,7 @@ FULL_SHUFFLES = {
     "failing_checks": 0,
     "record_quality_checks": 0,
     "backfill_and_repair_build": 0,
+    "publish_clustered_marts": 0,
 }
 
 
