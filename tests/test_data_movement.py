@@ -41,6 +41,7 @@ FULL_SHUFFLES = {
     "record_quality_checks": 0,
     "backfill_and_repair_build": 0,
     "publish_clustered_marts": 0,
+    "column_test_failing_values": 0,
 }
 
 
