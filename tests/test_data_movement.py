@@ -42,6 +42,7 @@ FULL_SHUFFLES = {
     "backfill_and_repair_build": 0,
     "publish_clustered_marts": 0,
     "column_test_failing_values": 0,
+    "schema_test_report": 0,
 }
 
 
