@@ -39,14 +39,14 @@ LEAST_PROBABILITY = 1e-6
 
 def score_visits(encounters: DataFrame, patients: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the kept and missed visits before ``cutoff`` and score those from it on."""
-    visits = scratch_table(_describe(encounters, patients))
     in_training = F.col("encounter_date") < cutoff
+    visits = scratch_table(_describe(encounters, patients, in_training), compression="zstd")
     visits = visits.withColumn("odds", _fit_odds(visits.where(in_training)))
-    training, scored = visits.where(in_training), visits.where(~in_training).drop(*TRAITS)
+    scored = visits.where(~in_training).drop(*TRAITS)
     for key, prior in RECORDS.items():
-        factors = Lookup(_record_factors(training, key, prior), [key])
+        factors = Lookup(_record_factors(visits, in_training, key, prior), [key], "to_score")
         adjusted = F.col("odds") * F.coalesce("factor", F.lit(1.0))
-        scored = factors.join(scored).withColumn("odds", adjusted).drop("factor")
+        scored = factors.join(scored).withColumn("odds", adjusted).drop("factor", "to_score")
     bounded = F.greatest(
         F.least(_probability(), F.lit(1 - LEAST_PROBABILITY)), F.lit(LEAST_PROBABILITY)
     )
@@ -57,10 +57,15 @@ def _probability() -> Column:
     return F.col("odds") / (F.col("odds") + 1)
 
 
-def _describe(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Give each kept or missed visit its outcome and traits. An unlisted value becomes null."""
+def _describe(encounters: DataFrame, patients: DataFrame, in_training: Column) -> DataFrame:
+    """Give each kept or missed visit its outcome and traits. An unlisted value becomes null.
+
+    Training visits are only ever counted, so they travel without their ids.
+    """
     booked = encounters.where(F.col("encounter_status").isin(COMPLETED, NO_SHOW)).select(
-        *VISIT_KEY,
+        F.when(~in_training, F.col("encounter_id")).alias("encounter_id"),
+        "patient_id",
+        "encounter_date",
         "provider_npi",
         "visit_type",
         (F.col("encounter_status") == NO_SHOW).alias("no_show"),
@@ -74,7 +79,7 @@ def _describe(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     }
     listed = [F.when(raw.isin(*TRAITS[name]), raw).alias(name) for name, raw in traits.items()]
     # The search for hot patients would otherwise stage the visits a second time.
-    booked = booked if reads_little(booked) else scratch_table(booked)
+    booked = booked if reads_little(booked) else scratch_table(booked, compression="zstd")
     described = salted_join(booked, people, ["patient_id"], "left")
     return described.select(*VISIT_KEY, "provider_npi", "no_show", *listed)
 
@@ -102,9 +107,13 @@ def _fit_odds(training: DataFrame) -> Column:
     return F.exp(sum(terms, F.lit(model.intercept)))
 
 
-def _record_factors(training: DataFrame, key: str, prior: float) -> DataFrame:
-    """Give each key its missed visits over the expected ones, with ``prior`` added to both."""
+def _record_factors(visits: DataFrame, in_training: Column, key: str, prior: float) -> DataFrame:
+    """Give each key its missed training visits over the expected ones, ``prior`` added to both.
+
+    Only keys with visits ``to_score`` are listed. Null matches nothing but may be hot, so it stays.
+    """
     # Decimals add up to the same figure in any order, so reruns agree to the last digit.
-    expected = F.sum(_probability().cast("decimal(8,7)")).cast("double")
-    factor = (F.count_if("no_show") + prior) / (expected + prior)
-    return training.where(present(key)).groupBy(key).agg(factor.alias("factor"))
+    expected = F.sum(F.when(in_training, _probability()).cast("decimal(8,7)")).cast("double")
+    factor = (F.count_if(in_training & F.col("no_show")) + prior) / (expected + prior)
+    figures = factor.alias("factor"), F.count_if(~in_training).alias("to_score")
+    return visits.groupBy(key).agg(*figures).where(F.col("to_score") > 0)

@@ -1,11 +1,13 @@
 """Jobs shuffle only the visits that have to move."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from caretally.catalog import queries
+from caretally.estimates.no_shows import score_visits
 from caretally.models.encounters import distinct_visits
 from caretally.operators.key_filter import split_by_partner
 from tests.support import (
@@ -95,3 +97,23 @@ def test_a_split_misses_no_partner_and_loses_no_row(spark):
     maybe, never = (rows_of(part) for part in split_by_partner(rows, other, ["id"]))
     assert sorted(maybe + never) == [(n,) for n in range(-5000, 5000)]
     assert set(rows_of(other)) <= set(maybe) and len(maybe) < 1010
+
+
+def test_training_visits_are_neither_written_nor_shuffled_with_their_ids(spark, as_if_large):
+    # The ids are made up for the test: 64 random bytes each, which no codec can shrink.
+    visits = spark.range(20_000, numPartitions=2).selectExpr(
+        "sha2(CAST(id AS string), 512) AS encounter_id",
+        "CAST(id % 7 AS string) AS patient_id",
+        "IF(id < 10, DATE '2024-08-01', DATE '2024-01-01') AS encounter_date",
+        "'1000000001' AS provider_npi",
+        "'FOLLOW-UP' AS visit_type",
+        "'COMPLETED' AS encounter_status",
+    )
+    patients = spark.range(7).selectExpr(
+        "CAST(id AS string) AS patient_mrn", "DATE '1980-01-01' AS birth_date", "'' AS payer_class"
+    )
+    with rows_moved(spark) as moved:
+        scored = rows_of(score_visits(visits, patients, date(2024, 7, 1)), "encounter_id")
+    later = visits.where("encounter_date > DATE '2024-07-01'")
+    assert sorted(scored) == sorted(rows_of(later, "encounter_id"))
+    assert moved["bytes_shuffled"] + moved["bytes_written"] < 20_000 * 32
