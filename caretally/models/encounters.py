@@ -59,17 +59,22 @@ def copy_order() -> list[Column]:
     return ascending(*VISIT_VALUES)
 
 
-def known_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+def known_npis(
+    raw: DataFrame, strip_float_suffix: bool = False, counts: DataFrame | None = None
+) -> DataFrame:
     """Return each provider name's most frequent NPI as ``known_npi``, with ``npi_frequency``.
 
     Every raw row with a name and an NPI votes, even one that staging drops. Junk votes as null and
-    can win, so a name that mostly comes with junk is not given an NPI that strayed in.
+    can win, so a name that mostly comes with junk is not given an NPI that strayed in. Given the
+    ``counts`` of :func:`count_extract`, it takes the votes from them and does not scan ``raw``.
     """
-    votes = raw.where(present("provider_name", "provider_npi")).select(
-        standardize_text("provider_name").alias("provider_name"),
-        normalize_npi("provider_npi", strip_float_suffix).alias("known_npi"),
+    if counts is None:
+        voted = F.isnotnull("provider_npi").cast("long")
+        counts = _ballots(raw, strip_float_suffix).withColumn("votes", voted)
+    votes = counts.where(present("provider_name") & (F.col("votes") > 0)).select(
+        "provider_name", F.col("npi").alias("known_npi"), "votes"
     )
-    return most_frequent(votes, "provider_name", "known_npi", "npi_frequency")
+    return most_frequent(votes, "provider_name", "known_npi", "npi_frequency", weight="votes")
 
 
 def needed_npis(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
@@ -161,19 +166,31 @@ class EncounterCleaner:
         return joined.withColumns({"provider_name": F.col("_name"), "provider_npi": npi})
 
 
-def distinct_visits(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+def count_extract(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+    """Count, in one scan, the ``votes`` and ``rows`` of each name and NPI, and the repeated keys.
+
+    A row has either the ``digest`` of a key that may repeat, or a ``provider_name`` and ``npi``.
+    """
+    ballots = _ballots(raw, strip_float_suffix).withColumn("digest", key_digest(*RAW_VISIT_KEY))
+    choice = ["provider_name", "npi"]
+    counts = ballots.groupingSets([choice, ["digest"]], *choice, "digest").agg(*_tally())
+    return checkpoint(counts.where(F.isnull("digest") | (F.col("rows") > 1)))
+
+
+def distinct_visits(
+    raw: DataFrame, strip_float_suffix: bool = False, counts: DataFrame | None = None
+) -> DataFrame:
     """Clean an extract, fill in the NPIs that its rows vote for, and keep one row per visit.
 
     Most rows have an NPI and are their visit's only one, so they are cleaned where they lie. The
-    scan that tallies the votes also counts digests of the keys, to tell which rows those are.
+    ``counts`` of :func:`count_extract`, which are taken here unless given, tell which those are.
     """
     if reads_little(raw):
         return EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
-    ballots = _ballots(raw, strip_float_suffix).withColumn("digest", key_digest(*RAW_VISIT_KEY))
-    choice, is_tally = ["provider_name", "npi"], F.isnull("digest")
-    counts = ballots.groupingSets([choice, ["digest"]], *choice, "digest").agg(*_tally())
-    counts = checkpoint(counts.where(is_tally | (F.col("rows") > 1)))
+    if counts is None:
+        counts = count_extract(raw, strip_float_suffix)
 
+    is_tally = F.isnull("digest")
     repeated = KeyFilter(counts.where(~is_tally), F.col("digest"))
     lacks_npi = F.isnull(normalize_npi("provider_npi", strip_float_suffix))
     unsettled, settled = repeated.split(raw, RAW_VISIT_KEY, also=lacks_npi)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretally.cluster import reads_little
 from caretally.functions.dates import month_of
 from caretally.models.employees import as_staged_employees, newest_versions
 from caretally.models.encounters import (
     VISIT_COLUMNS,
     VISIT_KEY,
     as_staged_encounters,
+    count_extract,
     distinct_visits,
     known_npis,
 )
@@ -115,8 +117,9 @@ def store(
         return
     raw = recipe.raw_rows(warehouse.spark, "raw_encounters", warehouse)
     npis = warehouse.table("provider_npis")
-    npis.replace(known_npis(raw, recipe.repair_npis))
-    visits = distinct_visits(raw, recipe.repair_npis).select(*visit_columns)
+    counts = None if reads_little(raw) else count_extract(raw, recipe.repair_npis)
+    npis.replace(known_npis(raw, recipe.repair_npis, counts))
+    visits = distinct_visits(raw, recipe.repair_npis, counts).select(*visit_columns)
     added |= {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
     visit_table(warehouse).replace(visits.withColumns(added), **notes, npis_version=npis.version())
 

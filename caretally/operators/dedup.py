@@ -21,12 +21,15 @@ def keep_first(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def most_frequent(rows: DataFrame, key: str, value: str, count: str) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, key: str, value: str, count: str, weight: str | None = None
+) -> DataFrame:
     """Return each key's most frequent value, with its number of rows in the column ``count``.
 
     Null is a candidate too, which sets this apart from ``mode``. Ties go to the least value.
+    Where a row stands for several, the column ``weight`` says for how many.
     """
-    votes = rows.groupBy(key, value).agg(F.count("*").alias(count))
+    votes = rows.groupBy(key, value).agg((F.sum(weight) if weight else F.count("*")).alias(count))
     return keep_first(votes, [key], [F.desc(count), *ascending(value)])
 
 

@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretally.catalog import queries
+from caretally.domain import LOADED_AT
 from caretally.estimates.no_shows import score_visits
-from caretally.models.encounters import distinct_visits
+from caretally.models import staging
+from caretally.models.encounters import count_extract, distinct_visits, known_npis
 from caretally.operators.key_filter import split_by_partner
+from caretally.sources.landing import Sources
+from caretally.sources.warehouse import Warehouse
 from tests.support import (
+    assert_matches_sql,
     by_key,
     employee,
     encounter,
@@ -117,3 +122,18 @@ def test_training_visits_are_neither_written_nor_shuffled_with_their_ids(spark,
     later = visits.where("encounter_date > DATE '2024-07-01'")
     assert sorted(scored) == sorted(rows_of(later, "encounter_id"))
     assert moved["bytes_shuffled"] + moved["bytes_written"] < 20_000 * 32
+
+
+def test_storing_the_npi_lookup_takes_no_scan_of_its_own(spark, bulky_dir):
+    warehouse = Warehouse(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        with rows_moved(spark) as moved:
+            staging.store(warehouse, staging.ENCOUNTERS, staging.Recipe(bulky_dir, LOADED_AT))
+    assert rows_of(staging.stored_npis(warehouse)) == [("A", "1000000001", VISITS + 1)]
+    assert moved["read"] / VISITS < 3.1
+
+
+def test_counted_votes_give_the_same_lookup_as_the_rows(spark, awkward_dir):
+    raw = Sources(spark, awkward_dir).read("raw_encounters")
+    lookup = known_npis(raw, counts=count_extract(raw))
+    assert assert_matches_sql(lookup, "provider_npi_lookup", awkward_dir)
