@@ -4,15 +4,17 @@ As a view, a staging model is only its recipe, and readers compute it from the s
 it keeps what a merge needs besides the model's own rows and columns.
 """
 
+import math
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretally.cluster import reads_little
+from caretally.cluster import reads_little, rows_per_task
 from caretally.functions.dates import month_of
+from caretally.functions.numbers import sum_if
 from caretally.models.employees import as_staged_employees, newest_versions
 from caretally.models.encounters import (
     VISIT_COLUMNS,
@@ -121,7 +123,20 @@ def store(
     npis.replace(known_npis(raw, recipe.repair_npis, counts))
     visits = distinct_visits(raw, recipe.repair_npis, counts).select(*visit_columns)
     added |= {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
-    visit_table(warehouse).replace(visits.withColumns(added), **notes, npis_version=npis.version())
+    stretch = None if counts is None else _stretch_of_month(raw, counts)
+    notes["npis_version"] = npis.version()
+    visit_table(warehouse).replace(visits.withColumns(added), stretch=stretch, **notes)
+
+
+def _stretch_of_month(raw: DataFrame, counts: DataFrame) -> Column | None:
+    """Cut the months into runs of days, if one has more rows than a single task should sort."""
+    most = rows_per_task(raw.sparkSession)
+    (all_rows,) = counts.agg(sum_if(F.isnull("digest"), "rows")).first()
+    if all_rows <= most:
+        return None
+    (busiest,) = raw.groupBy(month_of("encounter_date")).count().agg(F.max("count")).first()
+    runs = math.ceil(busiest / most)
+    return F.floor((F.dayofmonth("encounter_date") - 1) / 31 * runs) if runs > 1 else None
 
 
 def ensure_stored(

@@ -44,9 +44,9 @@ class KeyedTable(Table):
         bookkeeping = StructType.fromDDL("_corrects boolean, _since int")
         return super().create(StructType([*schema, *bookkeeping]))
 
-    def replace(self, rows: DataFrame, *, rebalance: bool = True, **notes: object) -> None:
+    def replace(self, rows: DataFrame, **options: object) -> None:
         stamped = rows.withColumns({"_corrects": F.lit(False), "_since": F.lit(self.version() + 1)})
-        super().replace(stamped, rebalance=rebalance, **notes, replaced_in=self.version() + 1)
+        super().replace(stamped, **options, replaced_in=self.version() + 1)
 
     def changed_since(self, version: int) -> list[str]:
         return sorted({part.removesuffix(_CORRECTIONS) for part in super().changed_since(version)})

@@ -25,6 +25,7 @@ from caretally.sources.folders import Folder
 MOST_FOLDERS = 32
 
 _PART = "part"
+_STRETCH = "_stretch"
 _ONLY_PARTITION = "all"
 
 # The data folders of each partition.
@@ -130,12 +131,22 @@ class Table:
         if self.notes() | notes != self.notes():
             self._extend(StructType.fromJson(self._load().schema), {}, (), notes)
 
-    def replace(self, rows: DataFrame, *, rebalance: bool = True, **notes: object) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        stretch: Column | None = None,
+        **notes: object,
+    ) -> None:
         """Make ``rows`` the whole content of the table.
 
         Without ``rebalance`` they are not shuffled, and each task writes a file per partition.
+
+        Rebalancing cannot split what one input task holds of a partition, which for ordered input
+        is all its rows. Rows that differ in ``stretch`` can go to different tasks all the same.
         """
-        self._commit(rows.schema, self._write(rows, rebalance), notes)
+        self._commit(rows.schema, self._write(rows, rebalance, stretch), notes)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and ``emptied`` even if none does."""
@@ -184,14 +195,19 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> _Folders:
+    def _write(
+        self, rows: DataFrame, rebalance: bool = True, stretch: Column | None = None
+    ) -> _Folders:
         write_id, split_by = uuid.uuid4().hex, [] if self._partition is None else [_PART]
         if split_by:
-            rows = rows.select("*", self._partition)
+            finer = {} if stretch is None else {_STRETCH: stretch}
+            rows = rows.select("*", self._partition).withColumns(finer)
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", _PART) if rebalance else rows
+            rows = rows.hint("rebalance", _PART, *finer) if rebalance else rows
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*split_by, *self._sorted_by)
+        if stretch is not None:
+            rows = rows.drop(_STRETCH)
         rows.write.parquet(self._path(write_id), partitionBy=split_by or None, compression="zstd")
         if not split_by:
             return {_ONLY_PARTITION: [write_id]}

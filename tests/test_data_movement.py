@@ -2,7 +2,9 @@
 
 import random
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,22 @@ def test_counted_votes_give_the_same_lookup_as_the_rows(spark, awkward_dir):
     raw = Sources(spark, awkward_dir).read("raw_encounters")
     lookup = known_npis(raw, counts=count_extract(raw))
     assert assert_matches_sql(lookup, "provider_npi_lookup", awkward_dir)
+
+
+def test_a_month_that_one_task_reads_is_sorted_by_several(spark, tmp_path, as_if_large):
+    visits = [encounter(f"X{n}", encounter_date=f"2024-12-{n % 31 + 1:02}") for n in range(310)]
+    recipe = staging.Recipe(write_sources(tmp_path, raw_encounters=visits), LOADED_AT)
+    warehouse = Warehouse(spark)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, many_tasks):
+        staging.store(warehouse, staging.ENCOUNTERS, recipe)
+    table = staging.visit_table(warehouse)
+    files = [pq.ParquetFile(urlparse(file).path).read() for file in table.read().inputFiles()]
+    ids = [file["encounter_id"].to_pylist() for file in files]
+    assert table.partitions() == ["2024-12-01"]
+    assert all(file.column_names == table.read_stored().columns for file in files)
+    assert sorted(sum(ids, [])) == sorted(visit["encounter_id"] for visit in visits)
+    assert all(part == sorted(part) and len(part) < len(visits) / 2 for part in ids)
