@@ -11,26 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import scratch_table
+from caretally.cluster import reads_little, scratch_table
 from caretally.domain import ABOVE_AVERAGE, AT_AVERAGE, BELOW_AVERAGE
 from caretally.functions import present
 from caretally.functions.numbers import mean, percent_change, ratio, rounded
 from caretally.models.encounters import is_completed
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup, salted_join
+from caretally.operators.key_filter import mark_repeats
 from caretally.operators.quantiles import quantiles
 from caretally.operators.ranking import ranked_by_each, tile
 
 
-def provider_output(encounters: DataFrame, period: Sequence[str] = ()) -> DataFrame:
-    """Return each NPI's number of distinct completed encounter ids and their summed work."""
-    return (
-        encounters.where(is_completed() & F.isnotnull("provider_npi"))
-        .groupBy(*period, F.col("provider_npi").alias("npi"))
-        .agg(
-            F.count_distinct("encounter_id").alias("completed_encounters"),
-            F.sum("wrvu").alias("total_wrvu"),
-        )
+def provider_output(
+    encounters: DataFrame, period: Sequence[str] = (), stored: bool = False
+) -> DataFrame:
+    """Return each NPI's number of distinct completed encounter ids and their summed work.
+
+    Encounters that are ``stored`` are cheap to read twice. A first pass then finds the ids that may
+    repeat, and all others are counted where they lie.
+    """
+    completed = encounters.where(is_completed() & F.isnotnull("provider_npi"))
+    ids = F.col("encounter_id")
+    distinct_ids = F.count_distinct(ids)
+    if stored and not reads_little(completed):
+        completed = mark_repeats(completed, [*period, "provider_npi", "encounter_id"], "_doubtful")
+        doubtful = F.col("_doubtful")
+        distinct_ids = F.count(F.when(~doubtful, ids)) + F.count_distinct(F.when(doubtful, ids))
+    return completed.groupBy(*period, F.col("provider_npi").alias("npi")).agg(
+        distinct_ids.alias("completed_encounters"), F.sum("wrvu").alias("total_wrvu")
     )
 
 
@@ -85,10 +94,10 @@ def efficiency_category(cost: Column, median: Column) -> Column:
 
 
 def cost_per_wrvu(
-    employees: DataFrame, encounters: DataFrame, period: Sequence[str] = ()
+    employees: DataFrame, encounters: DataFrame, period: Sequence[str] = (), stored: bool = False
 ) -> DataFrame:
     """Return each employee with completed visits: output, cost and their peers' benchmarks."""
-    return benchmarked_costs(employees, provider_output(encounters, period), period)
+    return benchmarked_costs(employees, provider_output(encounters, period, stored), period)
 
 
 def benchmarked_costs(

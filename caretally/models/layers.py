@@ -119,7 +119,10 @@ class Layers:
         """Apply a model's transformation to its inputs."""
         model = MODELS[name]
         settings = self.recipe(name).arguments(name) if model.layer == STAGING else ()
-        return model.transform(*self.several(model.inputs), *settings)
+        options = {}
+        if name == "int_cost_per_wrvu":
+            options["stored"] = "stg_encounters" in self._kept or self.is_stored("stg_encounters")
+        return model.transform(*self.several(model.inputs), *settings, **options)
 
     def keep(self, *names: str, columns: Sequence[str] = ("*",)) -> "Layers":
         """Set models aside when first computed, for a job that reads ``columns`` several times."""
@@ -186,6 +189,7 @@ class Build:
         self.recipe = Recipe(source, loaded_at, load_sources, with_exports, repair_npis)
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.layers = Layers(spark, source, self.warehouse.location).follow(self.recipe)
+        self.layers.keep(staging.ENCOUNTERS)
         self._store_staging = store_staging
 
     def publish(self, name: str, clustered: bool = False) -> DataFrame:

@@ -36,11 +36,25 @@ class KeyFilter:
 
         The keys must have the types that the digests were made from, and ``also`` is never null.
         """
+        marked, passes = self.mark(rows, keys, "_found"), F.col("_found") | also
+        return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+    def mark(self, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """Add the column ``name``, which tells whether a row's key may be in the filter."""
         digest = key_digest(*keys)
         placed = rows.withColumns({"_word": filter_word(digest), "_mask": filter_mask(digest)})
-        marked = placed.join(F.broadcast(self._words), "_word", "left")
-        passes = (F.zeroifnull("_bits").bitwiseAND(F.col("_mask")) == F.col("_mask")) | also
-        return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+        joined = placed.join(F.broadcast(self._words), "_word", "left")
+        found = F.zeroifnull("_bits").bitwiseAND(F.col("_mask")) == F.col("_mask")
+        return joined.select(*rows.columns, found.alias(name))
+
+
+def mark_repeats(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the column ``name``, which is false only where no other row has the same key.
+
+    ``rows`` are read twice, and nothing but the digests of their keys is shuffled.
+    """
+    digests = rows.groupBy(key_digest(*keys).alias("digest")).count()
+    return KeyFilter(digests.where(F.col("count") > 1), F.col("digest")).mark(rows, keys, name)
 
 
 def split_by_partner(

@@ -12,7 +12,9 @@ from caretally.catalog import queries
 from caretally.domain import LOADED_AT
 from caretally.estimates.no_shows import score_visits
 from caretally.models import staging
+from caretally.models.cost import provider_output
 from caretally.models.encounters import count_extract, distinct_visits, known_npis
+from caretally.models.layers import Build
 from caretally.operators.key_filter import split_by_partner
 from caretally.sources.landing import Sources
 from caretally.sources.warehouse import Warehouse
@@ -30,6 +32,7 @@ from tests.support import (
 )
 
 VISITS, DEPARTMENT_BYTES = 1500, 2000
+ID_BYTES = 2000
 
 # How often each job has to shuffle the visits with all their columns, to store them by month.
 FULL_SHUFFLES = {
@@ -158,3 +161,32 @@ def test_a_month_that_one_task_reads_is_sorted_by_several(spark, tmp_path, as_if
     assert all(file.column_names == table.read_stored().columns for file in files)
     assert sorted(sum(ids, [])) == sorted(visit["encounter_id"] for visit in visits)
     assert all(part == sorted(part) and len(part) < len(visits) / 2 for part in ids)
+
+
+@pytest.fixture(scope="module")
+def long_ids_dir(tmp_path_factory):
+    """Visits whose ids are random text made up for the test, and most of their size."""
+    rng = random.Random(5)
+    visits = [encounter(rng.randbytes(ID_BYTES // 2).hex(), patient_mrn="P") for _ in range(VISITS)]
+    return write_sources(
+        tmp_path_factory.mktemp("long_ids"),
+        raw_employees=[employee("E1", npi="1000000001")],
+        raw_encounters=[*visits, visits[0] | {"patient_mrn": "P-other"}],
+    )
+
+
+def test_a_build_counts_distinct_ids_without_shuffling_them(spark, long_ids_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        with rows_moved(spark) as moved:
+            costs = Build(spark, long_ids_dir).publish_all()["int_cost_per_wrvu"]
+    assert rows_of(costs, "completed_encounters", "total_wrvu") == [(VISITS, VISITS + 1)]
+    assert moved["bytes_shuffled"] / (VISITS * ID_BYTES) < 0.1
+
+
+def test_an_id_counts_once_for_each_npi_and_a_null_never(spark, as_if_large):
+    pairs = [("1", "X"), ("1", "X"), ("1", "Y"), ("1", None), ("2", "X"), ("3", None), ("3", None)]
+    visits = frame(spark, "provider_npi string, encounter_id string", pairs).withColumns(
+        {"encounter_status": F.lit("COMPLETED"), "wrvu": F.lit(1)}
+    )
+    output = rows_of(provider_output(visits, stored=True))
+    assert sorted(output) == [("1", 2, 4), ("2", 1, 1), ("3", 0, 2)]
