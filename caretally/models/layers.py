@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretally.cluster import scratch_table
 from caretally.domain import LOADED_AT
 from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
-from caretally.models.encounters import as_staged_encounters, stage_encounters
+from caretally.models.encounters import stage_encounters
 from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
 from caretally.sources.exports import load_lines
@@ -157,7 +158,7 @@ class Layers:
             return self.sources.read(name)
         if not self.is_stored(name):
             rows = self.compute(name)
-            return scratch_table(rows.select(*self._kept[name])) if name in self._kept else rows
+            return _set_aside(name, rows.select(*self._kept[name])) if name in self._kept else rows
         if layer_of(name) == STAGING:
             return staging.read(self.warehouse, name)
         return self.warehouse.table(name).read()
@@ -217,10 +218,12 @@ class Build:
 
 
 def _set_aside(model: str, rows: DataFrame) -> DataFrame:
-    """Compute a staging model once. The visits' key copies their id, so it is not written."""
-    if model == staging.ENCOUNTERS:
-        return as_staged_encounters(scratch_table(rows.drop("encounter_key"), compression="zstd"))
-    return scratch_table(rows)
+    """Compute a model once. The visits' key copies their id, so it is not written beside it."""
+    if model != staging.ENCOUNTERS:
+        return scratch_table(rows)
+    copies = {"encounter_key": F.col("encounter_id")} if "encounter_id" in rows.columns else {}
+    written = scratch_table(rows.drop(*copies) if copies else rows, compression="zstd")
+    return written.withColumns(copies).select(*rows.columns)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

@@ -190,3 +190,19 @@ def test_an_id_counts_once_for_each_npi_and_a_null_never(spark, as_if_large):
     )
     output = rows_of(provider_output(visits, stored=True))
     assert sorted(output) == [("1", 2, 4), ("2", 1, 1), ("3", 0, 2)]
+
+
+# How often each job has to shuffle every id, which only a test of their uniqueness needs.
+ID_SHUFFLES = {
+    "failing_checks": 1,
+}
+
+
+@pytest.mark.parametrize("name", ID_SHUFFLES)
+def test_ids_are_written_once_and_shuffled_only_to_test_them(spark, long_ids_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        with rows_moved(spark) as moved:
+            assert rows_of(queries()[name](spark, long_ids_dir))
+    assert moved["bytes_shuffled"] / (VISITS * ID_BYTES) < ID_SHUFFLES[name] + 0.5
+    # Hexadecimal text compresses to about half.
+    assert moved["bytes_written"] / (VISITS * ID_BYTES) < 0.75
