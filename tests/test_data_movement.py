@@ -195,6 +195,7 @@ def test_an_id_counts_once_for_each_npi_and_a_null_never(spark, as_if_large):
 # How often each job has to shuffle every id, which only a test of their uniqueness needs.
 ID_SHUFFLES = {
     "failing_checks": 1,
+    "record_quality_checks": 1,
 }
 
 
