@@ -198,6 +198,7 @@ ID_SHUFFLES = {
     "record_quality_checks": 1,
     "backfill_and_repair_build": 0,
     "publish_clustered_marts": 0,
+    "column_test_failing_values": 1,
 }
 
 
