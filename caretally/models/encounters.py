@@ -144,6 +144,11 @@ class EncounterCleaner:
         """Return a cleaner for rows of ``raw``, which fills in the NPIs that they vote for."""
         return cls(needed_npis(raw, strip_float_suffix), strip_float_suffix, "rows_to_fill")
 
+    @property
+    def shuffles_to_fill(self) -> bool:
+        """Whether the names are too many to broadcast, so that rows have to move to meet them."""
+        return not self._known.is_small
+
     def clean(self, raw: DataFrame) -> DataFrame:
         """Apply :func:`clean_encounters` and fill the NPIs that are null or junk."""
         cleaned = clean_encounters(raw, self._strip_float_suffix)
@@ -154,6 +159,11 @@ class EncounterCleaner:
         cleaned = clean_encounters(spread(raw, *RAW_VISIT_KEY), self._strip_float_suffix)
         return keep_first(self._filled(cleaned), VISIT_KEY, copy_order()).select(*VISIT_COLUMNS)
 
+    def single_visits(self, raw: DataFrame) -> DataFrame:
+        """Like :meth:`visits`, for rows that all lack an NPI and are their visit's only one."""
+        joined = self._known.join(clean_encounters(raw, self._strip_float_suffix))
+        return joined.withColumn("provider_npi", F.col("known_npi")).select(*VISIT_COLUMNS)
+
     def _filled(self, cleaned: DataFrame) -> DataFrame:
         name = sought = F.col("provider_name")
         if not self._known.is_small:
@@ -178,12 +188,19 @@ def count_extract(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame
 
 
 def distinct_visits(
-    raw: DataFrame, strip_float_suffix: bool = False, counts: DataFrame | None = None
+    raw: DataFrame,
+    strip_float_suffix: bool = False,
+    counts: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Clean an extract, fill in the NPIs that its rows vote for, and keep one row per visit.
 
     Most rows have an NPI and are their visit's only one, so they are cleaned where they lie. The
     ``counts`` of :func:`count_extract`, which are taken here unless given, tell which those are.
+
+    With too many names to broadcast, the other rows are shuffled by name and again by visit. A
+    result that will be ``stored`` is computed only once, so it can afford a further scan, which
+    spares the rows that merely lack an NPI the second shuffle.
     """
     if reads_little(raw):
         return EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
@@ -195,15 +212,20 @@ def distinct_visits(
     lacks_npi = F.isnull(normalize_npi("provider_npi", strip_float_suffix))
     unsettled, settled = repeated.split(raw, RAW_VISIT_KEY, also=lacks_npi)
     names = _names_to_fill(counts.where(is_tally))
-    chosen = EncounterCleaner(names, strip_float_suffix, "rows_to_fill").visits(unsettled)
+    cleaner = EncounterCleaner(names, strip_float_suffix, "rows_to_fill")
+    if stored and cleaner.shuffles_to_fill:
+        rivals, single = repeated.split(raw, RAW_VISIT_KEY)
+        chosen = cleaner.visits(rivals).unionByName(cleaner.single_visits(single.where(lacks_npi)))
+    else:
+        chosen = cleaner.visits(unsettled)
     return clean_encounters(settled, strip_float_suffix).select(*VISIT_COLUMNS).unionByName(chosen)
 
 
 def stage_encounters(
-    raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False
+    raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False, stored: bool = False
 ) -> DataFrame:
     """Return one cleaned row per visit, with missing NPIs filled from the provider's name."""
-    visits = distinct_visits(raw, strip_float_suffix)
+    visits = distinct_visits(raw, strip_float_suffix, stored=stored)
     return as_staged_encounters(visits.withColumn("loaded_at", F.lit(loaded_at)))
 
 

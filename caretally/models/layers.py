@@ -121,6 +121,8 @@ class Layers:
         model = MODELS[name]
         settings = self.recipe(name).arguments(name) if model.layer == STAGING else ()
         options = {}
+        if name == "stg_encounters":
+            options["stored"] = name in self._kept
         if name == "int_cost_per_wrvu":
             options["stored"] = "stg_encounters" in self._kept or self.is_stored("stg_encounters")
         return model.transform(*self.several(model.inputs), *settings, **options)

@@ -14,7 +14,7 @@ from caretally.estimates.no_shows import score_visits
 from caretally.models import staging
 from caretally.models.cost import provider_output
 from caretally.models.encounters import count_extract, distinct_visits, known_npis
-from caretally.models.layers import Build
+from caretally.models.layers import Build, Layers
 from caretally.operators.key_filter import split_by_partner
 from caretally.sources.landing import Sources
 from caretally.sources.warehouse import Warehouse
@@ -211,3 +211,25 @@ def test_ids_are_written_once_and_shuffled_only_to_test_them(spark, long_ids_dir
     assert moved["bytes_shuffled"] / (VISITS * ID_BYTES) < ID_SHUFFLES[name] + 0.5
     # Hexadecimal text compresses to about half.
     assert moved["bytes_written"] / (VISITS * ID_BYTES) < 0.75
+
+
+def test_a_visit_that_only_lacks_its_npi_is_shuffled_once(spark, tmp_path):
+    # The departments are random text made up for the test, and most of the visits' size.
+    rng = random.Random(7)
+    visits = [
+        encounter(f"X{n}", provider_npi=None, department=rng.randbytes(DEPARTMENT_BYTES // 2).hex())
+        for n in range(VISITS)
+    ]
+    source = write_sources(tmp_path, raw_encounters=[*visits, encounter("Y1")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with rows_moved(spark) as moved:
+            recorded = queries()["record_quality_checks"](spark, source)
+    on_visits = recorded.where("suite = 'quality_checks_encounters'")
+    issues = by_key(on_visits, "check_name", "issue_count")
+    assert (issues["total_records"], issues["provider_npi_null"]) == (VISITS + 1, 0)
+    assert moved["bytes_shuffled"] / (VISITS * DEPARTMENT_BYTES) < 1.5
+
+
+def test_visits_that_are_set_aside_equal_those_of_the_view(spark, awkward_dir, as_if_large):
+    kept = Layers(spark, awkward_dir).keep("stg_encounters")["stg_encounters"]
+    assert assert_matches_sql(kept, "stg_encounters", awkward_dir)
