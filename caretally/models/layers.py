@@ -19,7 +19,7 @@ from caretally.domain import LOADED_AT
 from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
-from caretally.models.encounters import stage_encounters
+from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters
 from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
 from caretally.sources.exports import load_lines
@@ -173,6 +173,9 @@ class Build:
     as a further raw row. ``repair_npis`` drops a final ".0" from visits' NPIs. The staging models
     become views, which the run computes once in its scratch space, unless ``store_staging`` asks
     for tables that merges can go on from.
+
+    A run that does not go on to audit the visits says ``models_only``. Its ``layers`` then hold
+    just the columns of the visits that the later models read, while the view still has them all.
     """
 
     def __init__(
@@ -186,6 +189,7 @@ class Build:
         with_exports: bool = False,
         repair_npis: bool = False,
         store_staging: bool = False,
+        models_only: bool = False,
     ):
         source = Sources(spark, source_dir).qualified()
         load_sources = (source,) if with_loads else ()
@@ -194,6 +198,7 @@ class Build:
         self.layers = Layers(spark, source, self.warehouse.location).follow(self.recipe)
         self.layers.keep(staging.ENCOUNTERS)
         self._store_staging = store_staging
+        self._models_only = models_only
 
     def publish(self, name: str, clustered: bool = False) -> DataFrame:
         """Replace a model and point the session's view of its name at it."""
@@ -201,12 +206,16 @@ class Build:
             return self.layers.store(name, clustered=clustered)
         if self._store_staging:
             staging.store(self.warehouse, name, self.recipe)
-            rows = staging.read(self.warehouse, name)
+            rows = kept = staging.read(self.warehouse, name)
         else:
-            rows = _set_aside(name, self.layers.compute(name))
+            rows = self.layers.compute(name)
+            if self._models_only and name == staging.ENCOUNTERS:
+                kept = _set_aside(name, rows.select(*COUNTED_COLUMNS))
+            else:
+                rows = kept = _set_aside(name, rows)
             staging.define_view(self.warehouse, name, self.recipe, rows.schema)
-        self.layers[name] = publish_view(name, rows)
-        return rows
+        self.layers[name] = kept
+        return publish_view(name, rows)
 
     def publish_all(self, clustered: bool = False) -> Layers:
         """Publish all six models in order, or none if a source is missing or lacks a column."""

@@ -13,7 +13,7 @@ from caretally.domain import LOADED_AT
 from caretally.estimates.no_shows import score_visits
 from caretally.models import staging
 from caretally.models.cost import provider_output
-from caretally.models.encounters import count_extract, distinct_visits, known_npis
+from caretally.models.encounters import VISIT_COLUMNS, count_extract, distinct_visits, known_npis
 from caretally.models.layers import Build, Layers
 from caretally.operators.key_filter import split_by_partner
 from caretally.sources.landing import Sources
@@ -233,3 +233,18 @@ def test_a_visit_that_only_lacks_its_npi_is_shuffled_once(spark, tmp_path):
 def test_visits_that_are_set_aside_equal_those_of_the_view(spark, awkward_dir, as_if_large):
     kept = Layers(spark, awkward_dir).keep("stg_encounters")["stg_encounters"]
     assert assert_matches_sql(kept, "stg_encounters", awkward_dir)
+
+
+BUILDS_WITHOUT_AUDIT = ["backfill_and_repair_build"]
+
+
+@pytest.mark.parametrize("name", BUILDS_WITHOUT_AUDIT)
+def test_a_build_writes_no_column_of_the_visits_that_it_never_reads(spark, bulky_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        with rows_moved(spark) as moved:
+            assert rows_of(queries()[name](spark, bulky_dir))
+    assert moved["bytes_written"] / (VISITS * DEPARTMENT_BYTES) < 0.1
+    view = spark.table("stg_encounters")
+    assert view.columns == ["encounter_key", *VISIT_COLUMNS, "loaded_at"]
+    first = view.where("encounter_id = 'X0'")
+    assert rows_of(first, F.length("department")) == [(DEPARTMENT_BYTES,)]
