@@ -114,6 +114,7 @@ def daily_full_refresh(
         with_exports=last.with_exports,
         repair_npis=last.repair_npis,
         store_staging=layers.is_stored("stg_encounters"),
+        models_only=True,
     )
     mart = refresh.publish_all()["mart_cost_per_wrvu"]
     publishing.refresh_catalog(refresh.warehouse)
@@ -128,7 +129,8 @@ def publish_clustered_marts(
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Build all models with both marts sorted for file skipping, and total what they hold."""
-    layers = Build(spark, source_dir, warehouse_dir, loaded_at).publish_all(clustered=True)
+    build = Build(spark, source_dir, warehouse_dir, loaded_at, models_only=True)
+    layers = build.publish_all(clustered=True)
     publishing.refresh_catalog(layers.warehouse)
     return builds.cluster_contents(layers)
 
@@ -143,7 +145,8 @@ def publish_catalog(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Build, publish all models and check suites in a catalog schema, and list their columns."""
-    warehouse = Build(spark, source_dir, warehouse_dir, loaded_at).publish_all().warehouse
+    build = Build(spark, source_dir, warehouse_dir, loaded_at, models_only=True)
+    warehouse = build.publish_all().warehouse
     publishing.refresh_catalog(warehouse, {schema: as_of})
     return publishing.describe_published(spark, schema)
 

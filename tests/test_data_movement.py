@@ -235,7 +235,7 @@ def test_visits_that_are_set_aside_equal_those_of_the_view(spark, awkward_dir, a
     assert assert_matches_sql(kept, "stg_encounters", awkward_dir)
 
 
-BUILDS_WITHOUT_AUDIT = ["backfill_and_repair_build"]
+BUILDS_WITHOUT_AUDIT = ["backfill_and_repair_build", "publish_clustered_marts", "publish_catalog"]
 
 
 @pytest.mark.parametrize("name", BUILDS_WITHOUT_AUDIT)
