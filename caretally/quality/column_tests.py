@@ -117,23 +117,30 @@ def run_tests(rows: DataFrame, tests: ColumnTests) -> DataFrame:
 
 
 def failing_values(rows: DataFrame, tests: ColumnTests) -> DataFrame:
-    """Return each value that repeats or is not accepted, with its ``row_count``, in one pass."""
+    """Return each value that repeats or is not accepted, with its ``row_count``, in one pass.
+
+    A test for uniqueness counts every value, so the values travel with just their test's number.
+    """
 
     def suspect(column: str, test: str) -> Column:
         value = F.col(column)
         if test == "accepted_values":
             value = F.when(~value.isin(*tests.accepted_values[column]), value)
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(test).alias("test_name"),
-            value.cast("string").alias("failing_value"),
-        )
+        return value.cast("string")
 
+    suspects = F.array(*[suspect(*test) for test in tests.value_tests])
+    columns, names = (F.array(*map(F.lit, labels)) for labels in zip(*tests.value_tests))
     return (
-        rows.select(F.inline(F.array(*[suspect(*test) for test in tests.value_tests])))
+        rows.select(F.posexplode(suspects).alias("test_no", "failing_value"))
         .where(present("failing_value"))
-        .groupBy("column_name", "test_name", "failing_value")
+        .groupBy("test_no", "failing_value")
         .agg(F.count("*").alias("row_count"))
+        .select(
+            columns[F.col("test_no")].alias("column_name"),
+            names[F.col("test_no")].alias("test_name"),
+            "failing_value",
+            "row_count",
+        )
         .where((F.col("test_name") != "unique") | (F.col("row_count") > 1))
     )
 

@@ -16,6 +16,7 @@ from caretally.models.cost import provider_output
 from caretally.models.encounters import VISIT_COLUMNS, count_extract, distinct_visits, known_npis
 from caretally.models.layers import Build, Layers
 from caretally.operators.key_filter import split_by_partner
+from caretally.quality.column_tests import ColumnTests, failing_values
 from caretally.sources.landing import Sources
 from caretally.sources.warehouse import Warehouse
 from tests.support import (
@@ -248,3 +249,13 @@ def test_a_build_writes_no_column_of_the_visits_that_it_never_reads(spark, bulky
     assert view.columns == ["encounter_key", *VISIT_COLUMNS, "loaded_at"]
     first = view.where("encounter_id = 'X0'")
     assert rows_of(first, F.length("department")) == [(DEPARTMENT_BYTES,)]
+
+
+def test_values_are_counted_without_the_names_of_their_tests(spark):
+    # The column's name is random text made up for the test, far longer than its values.
+    column = random.Random(9).randbytes(1000).hex()
+    rows = spark.range(-1, VISITS, numPartitions=2).select(F.abs("id").alias(column))
+    with rows_moved(spark) as moved:
+        failing = rows_of(failing_values(rows, ColumnTests(unique=[column])))
+    assert failing == [(column, "unique", "1", 2)]
+    assert moved["bytes_shuffled"] < VISITS * 32
