@@ -204,4 +204,4 @@ def _shared_layers(
 ) -> Layers:
     """Set aside the costly models that an audit of several layers reads more than once."""
     layers = Layers(spark, source_dir, warehouse_dir).keep("stg_encounters", columns=visit_columns)
-    return layers.keep("int_encounter_volume", "int_cost_per_wrvu")
+    return layers.keep("stg_employees", "int_encounter_volume", "int_cost_per_wrvu")

@@ -259,3 +259,17 @@ def test_values_are_counted_without_the_names_of_their_tests(spark):
         failing = rows_of(failing_values(rows, ColumnTests(unique=[column])))
     assert failing == [(column, "unique", "1", 2)]
     assert moved["bytes_shuffled"] < VISITS * 32
+
+
+@pytest.mark.parametrize("name", ["schema_test_report", "record_quality_checks"])
+def test_an_audit_stages_the_employees_once(spark, tmp_path, name):
+    # The job titles are random text made up for the test, and most of the employees' size.
+    rng, head_count, title_bytes = random.Random(11), 1500, 2000
+    staff = [
+        employee(f"E{n}", npi=str(1000000001 + n), job_title=rng.randbytes(title_bytes // 2).hex())
+        for n in range(head_count)
+    ]
+    source = write_sources(tmp_path, raw_employees=staff, raw_encounters=[encounter("X1")])
+    with rows_moved(spark) as moved:
+        assert rows_of(queries()[name](spark, source))
+    assert moved["bytes_shuffled"] / (head_count * title_bytes) < 1.5
