quality_check_history: look for repeated visits once per build

Symptom: Each build and its audit read every visit nine times: four scans of the billing extract and five of the working copy.
Evidence: On 4.6 million visits the query read 85.9 million rows and shuffled 433 MB. Staging, the cost model and the duplicate id count each searched all visits for repeats.
Fix: A build counts the ids once, then writes the finished visits and the few doubtful ones apart in a single scan. Deduplication, NPI filling and both later searches read only the doubtful ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2530 -> 2037 s, shuffle 4.47 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 6.35 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 11698 -> 8696 s, shuffle 29.90 -> 22.02 GB, spill 0.00 -> 0.00 GB, read 60.69 -> 38.72 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 2441 -> 2057 s, shuffle 4.58 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 6.06 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -18,6 +18,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 _BYTES_PER_FIELD = 24
 _SMALL_INPUT_BYTES = 16 * 1024**2
 _MOST_TASKS_FOR_SMALL_INPUT = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 8
 
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -58,6 +60,35 @@ def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchParts:
+    """A :func:`scratch_table` of a few parts, each of which can be read without the others.
+
+    The text column ``by`` names the part of each row.
+    """
+
+    def __init__(self, rows: DataFrame, by: str):
+        self._spark, self._schema, self._by = rows.sparkSession, rows.schema, by
+        self._path = scratch_dir(self._spark)
+        _scratch_tables.get([]).append(self._path)
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write rows to their parts, all in one pass."""
+        # With a file open for every part, Spark does not sort the rows before it writes them.
+        conf = self._spark.conf
+        before = conf.get(_OPEN_FILES_SETTING)
+        conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+        try:
+            rows.write.parquet(self._path, "append", partitionBy=self._by, compression="zstd")
+        finally:
+            conf.set(_OPEN_FILES_SETTING, before)
+
+    def read(self, *parts: str) -> DataFrame:
+        """Return the rows that those parts hold by now."""
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        return rows.where(F.col(self._by).isin(*parts)).drop(self._by)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the scratch tables that were written in it, and nothing else.

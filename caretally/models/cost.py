@@ -24,18 +24,25 @@ from caretally.operators.ranking import ranked_by_each, tile
 
 
 def provider_output(
-    encounters: DataFrame, period: Sequence[str] = (), stored: bool = False
+    encounters: DataFrame,
+    period: Sequence[str] = (),
+    stored: bool = False,
+    may_share_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Return each NPI's number of distinct completed encounter ids and their summed work.
 
     Encounters that are ``stored`` are cheap to read twice. A first pass then finds the ids that may
-    repeat, and all others are counted where they lie.
+    repeat, and all others are counted where they lie. That pass reads only the encounters that
+    ``may_share_ids``, if it is known which those are.
     """
-    completed = encounters.where(is_completed() & F.isnotnull("provider_npi"))
+    counted = is_completed() & F.isnotnull("provider_npi")
+    completed = encounters.where(counted)
     ids = F.col("encounter_id")
     distinct_ids = F.count_distinct(ids)
     if stored and not reads_little(completed):
-        completed = mark_repeats(completed, [*period, "provider_npi", "encounter_id"], "_doubtful")
+        keys = [*period, "provider_npi", "encounter_id"]
+        among = None if may_share_ids is None else may_share_ids.where(counted)
+        completed = mark_repeats(completed, keys, "_doubtful", among)
         doubtful = F.col("_doubtful")
         distinct_ids = F.count(F.when(~doubtful, ids)) + F.count_distinct(F.when(doubtful, ids))
     return completed.groupBy(*period, F.col("provider_npi").alias("npi")).agg(
@@ -94,10 +101,15 @@ def efficiency_category(cost: Column, median: Column) -> Column:
 
 
 def cost_per_wrvu(
-    employees: DataFrame, encounters: DataFrame, period: Sequence[str] = (), stored: bool = False
+    employees: DataFrame,
+    encounters: DataFrame,
+    period: Sequence[str] = (),
+    stored: bool = False,
+    may_share_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Return each employee with completed visits: output, cost and their peers' benchmarks."""
-    return benchmarked_costs(employees, provider_output(encounters, period, stored), period)
+    output = provider_output(encounters, period, stored, may_share_ids)
+    return benchmarked_costs(employees, output, period)
 
 
 def benchmarked_costs(

@@ -1,11 +1,12 @@
 """Staging of the billing source: cleaned visits, each once, with missing NPIs filled in."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import checkpoint, reads_little, spread
+from caretally.cluster import ScratchParts, checkpoint, reads_little, spread
 from caretally.domain import COMPLETED
 from caretally.functions import present
 from caretally.functions.npi import normalize_npi
@@ -14,7 +15,7 @@ from caretally.functions.text import standardize_text
 from caretally.operators.dedup import keep_first, most_frequent
 from caretally.operators.frames import ascending
 from caretally.operators.joins import Lookup
-from caretally.operators.key_filter import KeyFilter, key_digest
+from caretally.operators.key_filter import KeyFilter, key_digest, repeated_digests
 
 # Encounter ids are reused, so it takes the patient and the date as well to identify a visit.
 VISIT_KEY = ["encounter_id", "patient_id", "encounter_date"]
@@ -176,12 +177,14 @@ class EncounterCleaner:
         return joined.withColumns({"provider_name": F.col("_name"), "provider_npi": npi})
 
 
-def count_extract(raw: DataFrame, strip_float_suffix: bool = False) -> DataFrame:
+def count_extract(
+    raw: DataFrame, strip_float_suffix: bool = False, keys: list[str] = RAW_VISIT_KEY
+) -> DataFrame:
     """Count, in one scan, the ``votes`` and ``rows`` of each name and NPI, and the repeated keys.
 
     A row has either the ``digest`` of a key that may repeat, or a ``provider_name`` and ``npi``.
     """
-    ballots = _ballots(raw, strip_float_suffix).withColumn("digest", key_digest(*RAW_VISIT_KEY))
+    ballots = _ballots(raw, strip_float_suffix).withColumn("digest", key_digest(*keys))
     choice = ["provider_name", "npi"]
     counts = ballots.groupingSets([choice, ["digest"]], *choice, "digest").agg(*_tally())
     return checkpoint(counts.where(F.isnull("digest") | (F.col("rows") > 1)))
@@ -202,9 +205,9 @@ def distinct_visits(
     result that will be ``stored`` is computed only once, so it can afford a further scan, which
     spares the rows that merely lack an NPI the second shuffle.
     """
-    if reads_little(raw):
-        return EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
     if counts is None:
+        if reads_little(raw):
+            return EncounterCleaner.for_extract(raw, strip_float_suffix).visits(raw)
         counts = count_extract(raw, strip_float_suffix)
 
     is_tally = F.isnull("digest")
@@ -222,13 +225,65 @@ def distinct_visits(
 
 
 def stage_encounters(
-    raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False, stored: bool = False
+    raw: DataFrame,
+    loaded_at: datetime,
+    strip_float_suffix: bool = False,
+    stored: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Return one cleaned row per visit, with missing NPIs filled from the provider's name."""
-    visits = distinct_visits(raw, strip_float_suffix, stored=stored)
+    visits = distinct_visits(raw, strip_float_suffix, counts, stored)
     return as_staged_encounters(visits.withColumn("loaded_at", F.lit(loaded_at)))
 
 
+class WorkingCopy(NamedTuple):
+    """All staged ``visits``, and some of them, which include every one whose id repeats."""
+
+    visits: DataFrame
+    may_share_ids: DataFrame
+
+
+def stage_working_copy(
+    raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False
+) -> WorkingCopy:
+    """Stage a large extract into the scratch space, in two scans.
+
+    The first counts ids and votes. The second writes the rows that have an NPI and an id of their
+    own as finished visits, and puts the others beside them for :func:`stage_encounters`.
+    """
+    is_tally = F.isnull("digest")
+    by_id = count_extract(raw, strip_float_suffix, ["encounter_id"])
+    repeated = KeyFilter(by_id.where(~is_tally), F.col("digest"))
+    marked = repeated.mark(raw.where(present(*RAW_VISIT_KEY)), ["encounter_id"], "_shares_id")
+    cleaned = cleaned_values(strip_float_suffix)
+    state = (
+        F.when(F.col("_shares_id"), "shares_id")
+        .when(F.isnull(cleaned["provider_npi"]), "lacks_npi")
+        .otherwise("settled")
+    )
+    values = {
+        name: F.when(F.col("state") == "settled", value).otherwise(F.col(name))
+        for name, value in cleaned.items()
+    }
+    rows = marked.withColumn("state", state).withColumnRenamed("patient_mrn", "patient_id")
+    parts = ScratchParts(rows.withColumns(values).select(*VISIT_COLUMNS, "state"), by="state")
+
+    def still_raw(*states: str) -> DataFrame:
+        return parts.read(*states).withColumnRenamed("patient_id", "patient_mrn")
+
+    # One id may be on very many visits. Counting whole keys keeps those out of the shuffle.
+    by_key = repeated_digests(still_raw("shares_id"), RAW_VISIT_KEY)
+    counts = by_id.where(is_tally).unionByName(by_key, allowMissingColumns=True)
+    unsettled = still_raw("shares_id", "lacks_npi")
+    staged = stage_encounters(unsettled, loaded_at, strip_float_suffix, stored=True, counts=counts)
+    parts.add(staged.select(*VISIT_COLUMNS, F.lit("staged").alias("state")))
+
+    def finished(*states: str) -> DataFrame:
+        return as_staged_encounters(parts.read(*states).withColumn("loaded_at", F.lit(loaded_at)))
+
+    return WorkingCopy(finished("settled", "staged"), may_share_ids=finished("staged"))
+
+
 def as_staged_encounters(visits: DataFrame) -> DataFrame:
     """Give visits that have a ``loaded_at`` the columns of the staging model."""
     return visits.select(F.col("encounter_id").alias("encounter_key"), *VISIT_COLUMNS, "loaded_at")

@@ -14,12 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.cluster import scratch_table
+from caretally.cluster import reads_little, scratch_table
 from caretally.domain import LOADED_AT
 from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
-from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters
+from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters, stage_working_copy
 from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
 from caretally.sources.exports import load_lines
@@ -67,6 +67,8 @@ class Layers:
     Builds, merges and reports all resolve a name here. A model that is stored in ``warehouse_dir``
     is read from there. Any other is computed from its inputs, once per instance. The raw tables are
     those that the warehouse was built from, with the loads and exports that it has taken in.
+
+    If staging has found out which visits ``may_share_ids``, only those are searched for repeats.
     """
 
     def __init__(
@@ -78,6 +80,7 @@ class Layers:
     ):
         self.sources = Sources(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        self.may_share_ids: DataFrame | None = None
         self._plain_recipe = Recipe(self.sources.location, loaded_at)
         self._recipes: dict[str, Recipe] = {}
         self._kept: dict[str, Sequence[str]] = {}
@@ -91,6 +94,8 @@ class Layers:
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` stand for a relation in whatever is computed from now on."""
         self._frames[name] = rows
+        if name == staging.ENCOUNTERS:
+            self.may_share_ids = None
 
     def several(self, names: Iterable[str]) -> list[DataFrame]:
         """Return the relations of those names."""
@@ -125,6 +130,7 @@ class Layers:
             options["stored"] = name in self._kept
         if name == "int_cost_per_wrvu":
             options["stored"] = "stg_encounters" in self._kept or self.is_stored("stg_encounters")
+            options["may_share_ids"] = self.may_share_ids
         return model.transform(*self.several(model.inputs), *settings, **options)
 
     def keep(self, *names: str, columns: Sequence[str] = ("*",)) -> "Layers":
@@ -207,6 +213,10 @@ class Build:
         if self._store_staging:
             staging.store(self.warehouse, name, self.recipe)
             rows = kept = staging.read(self.warehouse, name)
+        elif name == staging.ENCOUNTERS and not (
+            self._models_only or reads_little(self.layers["raw_encounters"])
+        ):
+            return self._publish_many_visits()
         else:
             rows = self.layers.compute(name)
             if self._models_only and name == staging.ENCOUNTERS:
@@ -227,6 +237,14 @@ class Build:
             self.publish(name, clustered)
         return self.layers
 
+    def _publish_many_visits(self) -> DataFrame:
+        name = staging.ENCOUNTERS
+        copy = stage_working_copy(self.layers["raw_encounters"], *self.recipe.arguments(name))
+        staging.define_view(self.warehouse, name, self.recipe, copy.visits.schema)
+        self.layers[name] = copy.visits
+        self.layers.may_share_ids = copy.may_share_ids
+        return publish_view(name, copy.visits)
+
 
 def _set_aside(model: str, rows: DataFrame) -> DataFrame:
     """Compute a model once. The visits' key copies their id, so it is not written beside it."""

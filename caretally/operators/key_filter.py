@@ -48,13 +48,22 @@ class KeyFilter:
         return joined.select(*rows.columns, found.alias(name))
 
 
-def mark_repeats(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+def repeated_digests(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Return each :func:`key_digest` that is on several rows, as ``digest``."""
+    digests = rows.groupBy(key_digest(*keys).alias("digest")).count()
+    return digests.where(F.col("count") > 1).select("digest")
+
+
+def mark_repeats(
+    rows: DataFrame, keys: list[str], name: str, among: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``name``, which is false only where no other row has the same key.
 
-    ``rows`` are read twice, and nothing but the digests of their keys is shuffled.
+    ``rows`` are read twice, and nothing but the digests of their keys is shuffled. If all rows
+    whose key repeats are known to be ``among`` some of them, the first pass reads only those.
     """
-    digests = rows.groupBy(key_digest(*keys).alias("digest")).count()
-    return KeyFilter(digests.where(F.col("count") > 1), F.col("digest")).mark(rows, keys, name)
+    repeated = repeated_digests(rows if among is None else among, keys)
+    return KeyFilter(repeated, F.col("digest")).mark(rows, keys, name)
 
 
 def split_by_partner(

@@ -32,10 +32,17 @@ class Check:
         return self.statistics is not None or self.name.endswith(ROW_TOTAL)
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Return ``check_name``, ``issue_count``, ``expected`` and ``statistics`` for each check."""
-    results = [map(result_columns, group) for group in passes(checks)]
-    return union_all(aggregate_to_rows(rows, group) for group in results)
+def run_checks(
+    rows: DataFrame, checks: Sequence[Check], suspects: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Return ``check_name``, ``issue_count``, ``expected`` and ``statistics`` for each check.
+
+    A check that is named in ``suspects`` reads just those of the rows. No others may offend it.
+    """
+    suspects = suspects or {}
+    scans = [(rows, group) for group in passes([c for c in checks if c.name not in suspects])]
+    scans += [(suspects[check.name], [check]) for check in checks if check.name in suspects]
+    return union_all(aggregate_to_rows(read, map(result_columns, group)) for read, group in scans)
 
 
 def passes(checks: Sequence[Check]) -> list[list[Check]]:

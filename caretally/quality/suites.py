@@ -56,7 +56,7 @@ class Section:
 def run_suite(sections: Sequence[Section], models: Layers | Mapping[str, DataFrame]) -> DataFrame:
     """Return the results of all checks of a suite."""
     return union_all(
-        run_checks(section.audited(models[section.relation]), section.checks)
+        run_checks(section.audited(models[section.relation]), section.checks, _suspects(models))
         for section in sections
     )
 
@@ -258,6 +258,12 @@ def cleaning_effect(layers: Layers, as_of: date) -> DataFrame:
     )
 
 
+def _suspects(models: Layers | Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    if isinstance(models, Layers) and models.may_share_ids is not None:
+        return {checks.no_duplicates("encounter_id").name: models.may_share_ids}
+    return {}
+
+
 def _monthly_rules(visits: str, first_label: str, last_label: str) -> list[Check]:
     months = {first_label: F.min("encounter_month"), last_label: F.max("encounter_month")}
     return [
