@@ -73,7 +73,7 @@ class ScratchParts:
         self.add(rows)
 
     def add(self, rows: DataFrame) -> None:
-        """Write rows to their parts, all in one pass."""
+        """Write rows to their parts, all in one pass. Columns that they lack read as null."""
         # With a file open for every part, Spark does not sort the rows before it writes them.
         conf = self._spark.conf
         before = conf.get(_OPEN_FILES_SETTING)

@@ -13,7 +13,7 @@ from caretally.functions.npi import normalize_npi
 from caretally.functions.numbers import clamp_non_negative, sum_if
 from caretally.functions.text import standardize_text
 from caretally.operators.dedup import keep_first, most_frequent
-from caretally.operators.frames import ascending
+from caretally.operators.frames import ascending, union_all
 from caretally.operators.joins import Lookup
 from caretally.operators.key_filter import KeyFilter, key_digest, repeated_digests
 
@@ -237,36 +237,47 @@ def stage_encounters(
 
 
 class WorkingCopy(NamedTuple):
-    """All staged ``visits``, and some of them, which include every one whose id repeats."""
+    """All staged ``visits``, and those of their columns that are ``written`` and so cheap to read.
+
+    ``may_share_ids`` are some of the written rows, which include every one whose id repeats.
+    """
 
     visits: DataFrame
+    written: DataFrame
     may_share_ids: DataFrame
 
 
 def stage_working_copy(
-    raw: DataFrame, loaded_at: datetime, strip_float_suffix: bool = False
+    raw: DataFrame,
+    loaded_at: datetime,
+    strip_float_suffix: bool = False,
+    columns: list[str] = VISIT_COLUMNS,
 ) -> WorkingCopy:
     """Stage a large extract into the scratch space, in two scans.
 
     The first counts ids and votes. The second writes the rows that have an NPI and an id of their
-    own as finished visits, and puts the others beside them for :func:`stage_encounters`.
+    own as finished visits, and puts the others beside them for :func:`stage_encounters`. Of a
+    finished visit, only ``columns`` are written.
     """
     is_tally = F.isnull("digest")
     by_id = count_extract(raw, strip_float_suffix, ["encounter_id"])
     repeated = KeyFilter(by_id.where(~is_tally), F.col("digest"))
     marked = repeated.mark(raw.where(present(*RAW_VISIT_KEY)), ["encounter_id"], "_shares_id")
-    cleaned = cleaned_values(strip_float_suffix)
+    cleaned = cleaned_values(strip_float_suffix) | {"provider_npi": F.col("_npi")}
     state = (
         F.when(F.col("_shares_id"), "shares_id")
-        .when(F.isnull(cleaned["provider_npi"]), "lacks_npi")
+        .when(F.isnull("_npi"), "lacks_npi")
         .otherwise("settled")
     )
-    values = {
-        name: F.when(F.col("state") == "settled", value).otherwise(F.col(name))
-        for name, value in cleaned.items()
-    }
-    rows = marked.withColumn("state", state).withColumnRenamed("patient_mrn", "patient_id")
-    parts = ScratchParts(rows.withColumns(values).select(*VISIT_COLUMNS, "state"), by="state")
+    settled = F.col("state") == "settled"
+    rows = (
+        marked.withColumn("_npi", normalize_npi("provider_npi", strip_float_suffix))
+        .withColumn("state", state)
+        .withColumnRenamed("patient_mrn", "patient_id")
+        .withColumns({c: F.when(settled, cleaned[c]).otherwise(F.col(c)) for c in cleaned})
+    )
+    spared = {c: F.when(~settled, F.col(c)) for c in VISIT_COLUMNS if c not in columns}
+    parts = ScratchParts(rows.withColumns(spared).select(*VISIT_COLUMNS, "state"), by="state")
 
     def still_raw(*states: str) -> DataFrame:
         return parts.read(*states).withColumnRenamed("patient_id", "patient_mrn")
@@ -276,12 +287,13 @@ def stage_working_copy(
     counts = by_id.where(is_tally).unionByName(by_key, allowMissingColumns=True)
     unsettled = still_raw("shares_id", "lacks_npi")
     staged = stage_encounters(unsettled, loaded_at, strip_float_suffix, stored=True, counts=counts)
-    parts.add(staged.select(*VISIT_COLUMNS, F.lit("staged").alias("state")))
-
-    def finished(*states: str) -> DataFrame:
-        return as_staged_encounters(parts.read(*states).withColumn("loaded_at", F.lit(loaded_at)))
+    parts.add(staged.select(*columns, F.lit("staged").alias("state")))
 
-    return WorkingCopy(finished("settled", "staged"), may_share_ids=finished("staged"))
+    whole = written = parts.read("settled", "staged").select(*columns)
+    if spared:
+        whole = union_all(part.select(*VISIT_COLUMNS) for part in (rows.where(settled), staged))
+    visits = as_staged_encounters(whole.withColumn("loaded_at", F.lit(loaded_at)))
+    return WorkingCopy(visits, written, may_share_ids=parts.read("staged").select(*columns))
 
 
 def as_staged_encounters(visits: DataFrame) -> DataFrame:

@@ -19,7 +19,12 @@ from caretally.domain import LOADED_AT
 from caretally.models import staging
 from caretally.models.cost import cost_per_wrvu, cost_rankings
 from caretally.models.employees import stage_employees
-from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters, stage_working_copy
+from caretally.models.encounters import (
+    COUNTED_COLUMNS,
+    VISIT_COLUMNS,
+    stage_encounters,
+    stage_working_copy,
+)
 from caretally.models.staging import Recipe
 from caretally.models.volume import encounter_volume, volume_trend
 from caretally.sources.exports import load_lines
@@ -213,9 +218,7 @@ class Build:
         if self._store_staging:
             staging.store(self.warehouse, name, self.recipe)
             rows = kept = staging.read(self.warehouse, name)
-        elif name == staging.ENCOUNTERS and not (
-            self._models_only or reads_little(self.layers["raw_encounters"])
-        ):
+        elif name == staging.ENCOUNTERS and not reads_little(self.layers["raw_encounters"]):
             return self._publish_many_visits()
         else:
             rows = self.layers.compute(name)
@@ -238,10 +241,11 @@ class Build:
         return self.layers
 
     def _publish_many_visits(self) -> DataFrame:
-        name = staging.ENCOUNTERS
-        copy = stage_working_copy(self.layers["raw_encounters"], *self.recipe.arguments(name))
+        name, raw = staging.ENCOUNTERS, self.layers["raw_encounters"]
+        columns = COUNTED_COLUMNS if self._models_only else VISIT_COLUMNS
+        copy = stage_working_copy(raw, *self.recipe.arguments(name), columns)
         staging.define_view(self.warehouse, name, self.recipe, copy.visits.schema)
-        self.layers[name] = copy.visits
+        self.layers[name] = copy.written if self._models_only else copy.visits
         self.layers.may_share_ids = copy.may_share_ids
         return publish_view(name, copy.visits)
 

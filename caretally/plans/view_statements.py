@@ -120,7 +120,11 @@ def _newest_versions(warehouse: Warehouse, recipe: staging.Recipe) -> str:
 def _visits(warehouse: Warehouse, recipe: staging.Recipe) -> str:
     """Shuffle only the rows that lack an NPI or may repeat a visit, as the jobs do.
 
-    A name's NPI is copied for just those salts under which it has rows to fill.
+    A name's NPI is copied for just those salts under which it has rows to fill. Only the tally of
+    its null NPIs has salts, so that comes first on its ballot, and its best real NPI second.
+
+    Spark shares this window, and the shuffles after it, among all uses of the view in one query.
+    With an aggregate of structs in its place, it would run them again for each.
     """
     example, digest = empty_frame(warehouse.spark, RAW_ENCOUNTERS), F.col("digest")
     values = cleaned_values(recipe.repair_npis) | {"digest": key_digest(*RAW_VISIT_KEY)}
@@ -146,13 +150,17 @@ def _visits(warehouse: Warehouse, recipe: staging.Recipe) -> str:
             SELECT provider_name, provider_npi AS npi, count_if(votes) AS votes,
                 bit_or(shiftleft(1L, salt)) FILTER (WHERE provider_npi IS NULL) AS salts
             FROM cleaned GROUP BY provider_name, provider_npi),
+        standings AS (
+            SELECT provider_name, npi, votes, row_number() OVER ballot AS place,
+                first(votes) OVER ballot AS null_votes, first(salts) OVER ballot AS salts
+            FROM tallies
+            WINDOW ballot AS (
+                PARTITION BY provider_name ORDER BY salts NULLS LAST, votes DESC, npi
+                ROWS UNBOUNDED PRECEDING)),
         known AS (
-            SELECT provider_name, known_npi,
+            SELECT provider_name, npi AS known_npi,
                 explode(filter(sequence(0, {_SALTS - 1}), n -> getbit(salts, n) = 1)) AS salt
-            FROM (
-                SELECT provider_name, min(struct(-votes, npi IS NULL, npi)).npi AS known_npi,
-                    bit_or(salts) AS salts
-                FROM tallies GROUP BY provider_name)),
+            FROM standings WHERE place = 2 AND votes >= null_votes),
         identified AS (SELECT * FROM cleaned WHERE {identified}),
         repeated AS (
             SELECT word, bit_or(mask) AS bits

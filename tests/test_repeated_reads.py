@@ -1,5 +1,6 @@
 """Jobs read their large inputs few times, and odd rows come out as they do from the plain SQL."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,18 +8,22 @@ import pytest
 
 from caretally.cluster import ScratchParts, scratch_scope
 from caretally.domain import AS_OF, LOADED_AT
-from caretally.models.encounters import stage_encounters, stage_working_copy
+from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters, stage_working_copy
 from caretally.models.layers import Build
+from caretally.plans.queries import publish_catalog
+from caretally.plans.view_statements import staging_statement
 from caretally.quality.queries import quality_check_history
 from caretally.quality.suites import encounter_suite, run_suite
 from caretally.sources.landing import Sources
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    by_key,
     employee,
     encounter,
     files_in,
     loaded,
+    plan_of,
     rows_moved,
     rows_of,
     settings,
@@ -106,3 +111,51 @@ def test_scratch_parts_are_read_apart_and_leave_nothing_behind(spark):
         folder = Path(urlparse(parts.read("few").inputFiles()[0]).path).parents[1]
         assert moved["read"] == 2 and files_in(folder)
     assert not folder.exists()
+
+
+def test_publishing_deduplicates_the_visits_once_for_all_views(
+    spark, many_visits_dir, only_visits_are_large
+):
+    with rows_moved(spark) as moved:
+        described = publish_catalog(spark, many_visits_dir, schema="many_visits")
+    visits = described.where("relation = 'stg_encounters'")
+    assert set(rows_of(visits, "row_count", "null_count")) == {(VISITS + 2, 0)}
+    # The build reads each visit four times, and the views seven times.
+    assert moved["read"] / VISITS < 11.1
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_a_narrow_copy_and_both_views_agree_on_odd_rows(spark, request, tables, as_if_large):
+    source, name = request.getfixturevalue(tables), "stg_encounters"
+    build = Build(spark, source, models_only=True)
+    view = build.publish(name)
+    assert_matches_sql(view, name, source)
+    assert_matches_sql(spark.sql(staging_statement(build.warehouse, name)), name, source)
+    assert_same_rows(rows_of(build.layers[name]), rows_of(view, *COUNTED_COLUMNS))
+
+
+def test_the_view_elects_an_npi_without_gathering_all_those_of_a_name(spark, tmp_path):
+    votes = {
+        "most": ["1", "2", "2"],
+        "tie": ["2", "10"],
+        "tie with junk": ["junk", "3"],
+        "junk wins": ["junk", "junk", "4"],
+        "nulls abstain": [None, None, "5"],
+        "no votes": [],
+        None: ["6"],
+    }
+    voters = [
+        encounter(f"{name} {n}", provider_name=name, provider_npi=npi)
+        for name, npis in votes.items()
+        for n, npi in enumerate(npis)
+    ]
+    lacking = [
+        encounter("Y", patient_mrn=f"P-{name}", provider_name=name, provider_npi=None)
+        for name in votes
+    ]
+    build = Build(spark, write_sources(tmp_path, raw_encounters=voters + lacking))
+    build.publish("stg_encounters")
+    view = spark.sql(staging_statement(build.warehouse, "stg_encounters"))
+    filled = by_key(view.where("encounter_id = 'Y'"), "provider_name", "provider_npi")
+    assert filled == dict(zip(votes, ["2", "10", "3", None, "5", None, None]))
+    assert re.search(r"WindowGroupLimit \[provider_name.*, 2, Partial", plan_of(view))
