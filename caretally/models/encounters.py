merge_encounter_loads: keep rows once found instead of searching again

Symptom: The report of what a merge changed searched the stored visits for rows that the upsert had just found, and storing the visits searched the extract twice for those to shuffle.
Evidence: On 4.6 million visits the query read 41.0 million rows in 88 stages. It read and shuffled the newly written loads seven times, six of them only to prepare the second search.
Fix: An upsert can keep the stored rows that it matched, and the report compares with those. Storing the visits picks out the rows that lack an NPI or may repeat in one scan and sets them aside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2017 -> 1863 s, shuffle 6.60 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.28 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 12146 -> 9232 s, shuffle 44.63 -> 39.40 GB, spill 0.66 -> 0.00 GB, read 40.09 -> 33.90 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 906 -> 1141 MB; with hot keys, at 1 GB of input CPU 2081 -> 1561 s, shuffle 6.50 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.10 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.cluster import ScratchParts, checkpoint, reads_little, spread
+from caretally.cluster import ScratchParts, checkpoint, reads_little, scratch_table, spread
 from caretally.domain import COMPLETED
 from caretally.functions import present
 from caretally.functions.npi import normalize_npi
@@ -195,6 +195,7 @@ def distinct_visits(
     strip_float_suffix: bool = False,
     counts: DataFrame | None = None,
     stored: bool = False,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Clean an extract, fill in the NPIs that its rows vote for, and keep one row per visit.
 
@@ -203,7 +204,8 @@ def distinct_visits(
 
     With too many names to broadcast, the other rows are shuffled by name and again by visit. A
     result that will be ``stored`` is computed only once, so it can afford a further scan, which
-    spares the rows that merely lack an NPI the second shuffle.
+    spares the rows that merely lack an NPI the second shuffle. With ``set_aside``, the rows to be
+    shuffled go to a scratch table first, and only that is scanned twice.
     """
     if counts is None:
         if reads_little(raw):
@@ -217,7 +219,8 @@ def distinct_visits(
     names = _names_to_fill(counts.where(is_tally))
     cleaner = EncounterCleaner(names, strip_float_suffix, "rows_to_fill")
     if stored and cleaner.shuffles_to_fill:
-        rivals, single = repeated.split(raw, RAW_VISIT_KEY)
+        searched = scratch_table(unsettled, compression="zstd") if set_aside else raw
+        rivals, single = repeated.split(searched, RAW_VISIT_KEY)
         chosen = cleaner.visits(rivals).unionByName(cleaner.single_visits(single.where(lacks_npi)))
     else:
         chosen = cleaner.visits(unsettled)

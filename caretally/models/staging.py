@@ -121,11 +121,12 @@ def store(
     npis = warehouse.table("provider_npis")
     counts = None if reads_little(raw) else count_extract(raw, recipe.repair_npis)
     npis.replace(known_npis(raw, recipe.repair_npis, counts))
-    visits = distinct_visits(raw, recipe.repair_npis, counts, stored=True).select(*visit_columns)
+    visits = distinct_visits(raw, recipe.repair_npis, counts, stored=True, set_aside=True)
     added |= {field.name: F.lit(None).cast(field.dataType) for field in LOAD_STAMP}
     stretch = None if counts is None else _stretch_of_month(raw, counts)
     notes["npis_version"] = npis.version()
-    visit_table(warehouse).replace(visits.withColumns(added), stretch=stretch, **notes)
+    rows = visits.select(*visit_columns).withColumns(added)
+    visit_table(warehouse).replace(rows, stretch=stretch, **notes)
 
 
 def _stretch_of_month(raw: DataFrame, counts: DataFrame) -> Column | None:

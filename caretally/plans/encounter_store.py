@@ -37,21 +37,25 @@ class EncounterStore:
         self._cleaner = EncounterCleaner(staging.stored_npis(warehouse), recipe.repair_npis)
         self.table = staging.visit_table(warehouse)
 
-    def merge(self, loads: DataFrame) -> None:
-        """Clean ``loads`` and let the latest row of each visit replace the stored one."""
+    def merge(self, loads: DataFrame, keep_matched: bool = False) -> DataFrame:
+        """Clean ``loads`` and let the latest row of each visit replace the stored one.
+
+        Return what was stored for those visits before, which ``keep_matched`` makes cheap to read.
+        """
         arrivals = self._cleaner.clean(loads).select(
             *self._columns, F.lit(self._loaded_at).alias("loaded_at"), *LOAD_STAMP.names
         )
-        self.table.upsert(arrivals, latest_load_first(), recipe=self._recipe.to_note())
+        recipe = self._recipe.to_note()
+        return self.table.upsert(arrivals, latest_load_first(), keep_matched, recipe=recipe)
 
-    def compared_with(self, version: int) -> DataFrame:
-        """Return all visits, each with what the merges since ``version`` did to it.
+    def compared_with(self, version: int, matched: DataFrame) -> DataFrame:
+        """Return all visits, each with what the merge since ``version`` did to it.
 
-        Only the rows that those merges wrote are looked up in that version.
+        The rows that it wrote are compared with those that it ``matched`` in that version.
         """
         written = self.table.written_between(version)
         values = F.struct(*[column for column in self._columns if column not in VISIT_KEY])
-        before = self.table.matching(written, version).select(*VISIT_KEY, values.alias("before"))
+        before = matched.select(*VISIT_KEY, values.alias("before"))
         action = (
             F.when(F.isnull("before"), "inserted")
             .when(F.col("before") != values, "updated")

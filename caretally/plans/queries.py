@@ -163,9 +163,9 @@ def merge_encounter_loads(
     loads = sources.read_feed("encounter_loads")
     store = EncounterStore(warehouse, sources, loaded_at)
     start = store.table.version()
-    store.merge(loads)
+    matched = store.merge(loads, keep_matched=True)
     publishing.refresh_catalog(warehouse)
-    return store.compared_with(start)
+    return store.compared_with(start, matched)
 
 
 def merge_employee_loads(

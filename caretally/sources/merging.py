@@ -103,14 +103,23 @@ class KeyedTable(Table):
         """Return the rows that were there in ``version`` already."""
         return without_bookkeeping(self._current(None, None).where(F.col("_since") <= version))
 
-    def upsert(self, arrivals: DataFrame, order: list[Column], **notes: object) -> None:
+    def upsert(
+        self, arrivals: DataFrame, order: list[Column], keep_matched: bool = False, **notes: object
+    ) -> DataFrame:
         """Keep, for each key, whichever stored or arriving row comes first in ``order``.
 
         The outcome is the same however the arrivals are batched, ordered or repeated.
+
+        Return the rows that were stored under the arriving keys. A caller that will read them says
+        ``keep_matched``, so that the table is searched only once.
         """
         arrivals = checkpoint(keep_first(arrivals, self.keys, order))
-        winners = _winning_arrivals(self.matching(arrivals), arrivals, self.keys, order)
+        matched = self.matching(arrivals)
+        if keep_matched:
+            matched = checkpoint(matched)
+        winners = _winning_arrivals(matched, arrivals, self.keys, order)
         self.put(checkpoint(winners), **notes)
+        return matched
 
     def put(self, rows: DataFrame, **notes: object) -> None:
         """Store rows of distinct keys. Their column ``_corrects`` marks the keys stored already."""

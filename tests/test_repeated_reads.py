@@ -10,7 +10,7 @@ from caretally.cluster import ScratchParts, scratch_scope
 from caretally.domain import AS_OF, LOADED_AT
 from caretally.models.encounters import COUNTED_COLUMNS, stage_encounters, stage_working_copy
 from caretally.models.layers import Build
-from caretally.plans.queries import publish_catalog
+from caretally.plans.queries import merge_encounter_loads, publish_catalog
 from caretally.plans.view_statements import staging_statement
 from caretally.quality.queries import quality_check_history
 from caretally.quality.suites import encounter_suite, run_suite
@@ -22,6 +22,7 @@ from tests.support import (
     employee,
     encounter,
     files_in,
+    land,
     loaded,
     plan_of,
     rows_moved,
@@ -159,3 +160,36 @@ def test_the_view_elects_an_npi_without_gathering_all_those_of_a_name(spark, tmp
     filled = by_key(view.where("encounter_id = 'Y'"), "provider_name", "provider_npi")
     assert filled == dict(zip(votes, ["2", "10", "3", None, "5", None, None]))
     assert re.search(r"WindowGroupLimit \[provider_name.*, 2, Partial", plan_of(view))
+
+
+def test_a_merge_searches_the_stored_visits_once(spark, many_visits_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with rows_moved(spark) as moved:
+            merged = merge_encounter_loads(spark, many_visits_dir)
+            actions = rows_of(merged, "encounter_id", "merge_action")
+    changed = sorted(row for row in actions if row[1] != "unchanged")
+    assert changed == [("X2", "updated"), ("X3", "inserted")] and len(actions) == VISITS + 3
+    # Staging reads each visit three times, the search once, and the result twice.
+    assert moved["read"] / VISITS < 6.1
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_a_large_merge_reports_odd_rows(spark, request, tables, as_if_large):
+    source = request.getfixturevalue(tables)
+    assert_matches_sql(merge_encounter_loads(spark, source), "merge_encounter_loads", source)
+
+
+def test_a_later_merge_is_compared_with_the_earlier_corrections(spark, tmp_path):
+    first = [encounter("X1", wrvu="5"), encounter("X2", wrvu="5"), encounter("X3")]
+    source = write_sources(
+        tmp_path / "source",
+        raw_encounters=[encounter("X1"), encounter("X2")],
+        encounter_loads=[loaded(n, "2025-02-02", row) for n, row in enumerate(first)],
+    )
+    merge_encounter_loads(spark, source, tmp_path / "warehouse")
+    second = [encounter("X1"), first[1], encounter("X3", department=None), encounter(None)]
+    loads = [loaded(n, "2025-02-03", row) for n, row in enumerate(second, len(first))]
+    land(source, "encounter_loads", loads * 2)
+    merged = merge_encounter_loads(spark, source, tmp_path / "warehouse")
+    actions = by_key(merged, "encounter_id", "merge_action")
+    assert actions == {"X1": "updated", "X2": "unchanged", "X3": "updated"}
